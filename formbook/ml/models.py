@@ -1,12 +1,18 @@
 """Fitting, saving and applying the MLlib models."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import PCA, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -23,8 +29,14 @@ FOREST_ROWS_PER_TASK = 100_000
 MIN_FOREST_TASKS = 8
 PARALLEL_FITS = 3
 
+# Without this, a forest that saw only home losses would have no probability for a win.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
+# PySpark 4.1 reads every cached property while it looks for a model's parameters, and so wraps all
+# trees on each fit and load: some 36,000 JVM calls for 400. A plain property waits until asked.
+if isinstance(RandomForestClassificationModel.trees, cached_property):
+    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
@@ -43,9 +55,7 @@ def train_logistic(
     """
     features = features or feature_columns(train)
     rows = _count_rows(train)
-    assemble = assembler(features)
-    vectors = assemble.transform(_labelled(train, features)).select("features", LABEL).persist()
-    try:
+    with _cached_vectors(train, features) as vectors:
         # A covariance needs two rows.
         spread = vectors if rows > 1 else vectors.union(vectors)
         rotate = PCA(k=len(features), inputCol="features", outputCol="rotated").fit(spread)
@@ -57,11 +67,8 @@ def train_logistic(
             maxIter=max_iter,
             regParam=1 / rows,
             standardization=False,
-            tol=1e-8,
         ).fit(trim.transform(rotate.transform(vectors)))
-    finally:
-        vectors.unpersist()
-    return PipelineModel([assemble, rotate, trim, logistic])
+    return PipelineModel([assembler(features), rotate, trim, logistic])
 
 
 def logistic_terms(model: PipelineModel) -> dict[str, float]:
@@ -90,19 +97,15 @@ def train_forest(
         .repartition(tasks, "_content")
         .sortWithinPartitions("_content")
     )
-    assemble = assembler(features)
-    vectors = assemble.transform(_labelled(laid_out, features)).select("features", LABEL).persist()
-    try:
+    with _cached_vectors(laid_out, features) as vectors:
         forest = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=num_trees,
             maxDepth=max_depth,
             featureSubsetStrategy="sqrt",
             seed=seed,
-        ).fit(vectors)
-    finally:
-        vectors.unpersist()
-    return PipelineModel([assemble, forest])
+        ).fit(vectors.withMetadata(LABEL, _TWO_CLASSES))
+    return PipelineModel([assembler(features), forest])
 
 
 def forest_importances(model: PipelineModel) -> dict[str, float]:
@@ -179,10 +182,15 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(versions[-1])
 
 
-def _labelled(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Features and a label declared as binary, which it then is even if one class is absent."""
-    label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)
-    return finite_features(train.select(*features, label), features)
+@contextmanager
+def _cached_vectors(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+    """Labelled feature vectors, kept for the several passes of one fit."""
+    rows = finite_features(train.select(*features, LABEL), features)
+    vectors = assembler(features).transform(rows).select("features", LABEL).persist()
+    try:
+        yield vectors
+    finally:
+        vectors.unpersist()
 
 
 def _count_rows(train: DataFrame) -> int:

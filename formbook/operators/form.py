@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formbook.defaults import MEAN_WINDOWS, WIN_WINDOWS
-from formbook.functions.values import flag
+from formbook.functions.values import flag, quoted
 from formbook.operators.columns import statistic_columns
 from formbook.operators.dedup import BATCH_NO, dedup_keep_last, last_rows, union_batches
 from formbook.operators.joins import lookup
@@ -26,16 +26,26 @@ def team_timeline(like: DataFrame, tie_breakers: Sequence[str] = ("game_id",)) -
     return sliced_window(like, ["team_id"], [*nulls_last("game_date"), *map(F.col, tie_breakers)])
 
 
+def earlier_lines(history: WindowSpec, statistics: Sequence[str], games: int) -> dict[str, Column]:
+    """``_back_n``: the statistics of the game ``n`` before, from 0 to ``games``, for ``mean_columns``."""
+    line = F.struct(*statistics)
+    return {"_back_0": line} | {f"_back_{n}": F.lag(line, n).over(history) for n in range(1, games + 1)}
+
+
 def mean_columns(
-    history: WindowSpec, statistics: Sequence[str], windows: Sequence[int] = MEAN_WINDOWS, lag: int = 1
+    statistics: Sequence[str], windows: Sequence[int] = MEAN_WINDOWS, lag: int = 1
 ) -> dict[str, Column]:
-    """``X_roll_w``: the mean of ``w`` games that end ``lag`` games back, if all have a value."""
-    frames = {games: history.rowsBetween(1 - lag - games, -lag) for games in windows}
-    return {
-        f"{name}_roll_{games}": F.when(F.count(name).over(frame) == games, F.avg(name).over(frame))
-        for name in statistics
-        for games, frame in frames.items()
-    }
+    """``X_roll_w``: the mean of ``w`` games that end ``lag`` games back, if all have a value.
+
+    Adding up ``earlier_lines`` runs in generated code, where a sliding frame would aggregate every
+    statistic anew for each row. A missing value makes the sum null by itself.
+    """
+
+    def mean(name: str, games: int) -> Column:
+        values = [f"_back_{n}.{quoted(name)}" for n in range(lag, lag + games)]
+        return F.expr(f"(0D + {' + '.join(values)}) / {games}")
+
+    return {f"{name}_roll_{games}": mean(name, games) for name in statistics for games in windows}
 
 
 def win_columns(
@@ -63,13 +73,14 @@ def rolling_means(
     timeline: SlicedWindow | None = None,
 ) -> DataFrame:
     """Add each statistic's means over the team's previous games. Rows without a team get none."""
-
-    def means(history: WindowSpec) -> dict[str, Column]:
-        has_team = F.col("team_id").isNotNull()
-        columns = mean_columns(history, statistics, windows)
-        return {name: F.when(has_team, mean) for name, mean in columns.items()}
-
-    return (timeline or team_timeline(df)).with_neighbours(df, means, before=max(windows))
+    reach = max(windows)
+    has_team = F.col("team_id").isNotNull()
+    means = mean_columns(statistics, windows)
+    return (
+        (timeline or team_timeline(df))
+        .with_neighbours(df, lambda history: earlier_lines(history, statistics, reach), before=reach)
+        .select(*df.columns, *[F.when(has_team, mean).alias(name) for name, mean in means.items()])
+    )
 
 
 def rolling_wins(df: DataFrame, windows: Sequence[int] = WIN_WINDOWS) -> DataFrame:
@@ -99,12 +110,34 @@ def add_form(lines: DataFrame, timeline: SlicedWindow | None = None) -> DataFram
     """Add all rolling means, win counts and rest columns, with one shuffle and one sort."""
     statistics = statistic_columns(lines)
 
-    def form(history: WindowSpec) -> dict[str, Column]:
-        means = mean_columns(history, statistics)
-        return means | win_columns(history) | previous_date_column(history)
+    def look_back(history: WindowSpec) -> dict[str, Column]:
+        earlier = earlier_lines(history, statistics, LONGEST_WINDOW)
+        return earlier | win_columns(history) | previous_date_column(history)
 
     timeline = timeline or team_timeline(lines)
-    return rest_flags(rest_days(timeline.with_neighbours(lines, form, before=LONGEST_WINDOW)))
+    seen = timeline.with_neighbours(lines, look_back, before=LONGEST_WINDOW)
+    means = [mean.alias(name) for name, mean in mean_columns(statistics).items()]
+    wins = [f"win_streak_{games}" for games in WIN_WINDOWS]
+    return rest_flags(rest_days(seen.select(*lines.columns, *means, *wins, "prev_game_date")))
+
+
+def closing_form(
+    lines: DataFrame, team: str, order: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
+    """A ``team``'s last line, or its last ``per`` day or season, with the ``form`` after that game.
+
+    ``per`` must lead the ``order``. Only the last few lines of each such period are shuffled.
+    """
+    statistics = statistic_columns(lines)
+    history = Window.partitionBy(team).orderBy(*order)
+    means, wins = mean_columns(statistics, lag=0), win_columns(history, lag=0)
+    form = F.struct(*[mean.alias(name) for name, mean in means.items()], *wins)
+    return (
+        last_rows(lines, [team, *per], order, LONGEST_WINDOW, "_from_end")
+        .withColumns(earlier_lines(history, statistics, LONGEST_WINDOW - 1) | wins)
+        .where(F.col("_from_end") == 1)
+        .select(*lines.columns, form.alias("form"))
+    )
 
 
 def revise_form(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -131,21 +164,14 @@ def latest_per_team(team_games: DataFrame) -> DataFrame:
 def current_form(lines: DataFrame) -> DataFrame:
     """Every team's form after its last dated game, that game included."""
     dated = lines.where(F.col("game_date").isNotNull())
-    order = ["game_date", "game_id"]
-    recent = Window.partitionBy("team_id").orderBy(*order)
-    form = mean_columns(recent, statistic_columns(lines), lag=0) | win_columns(recent, lag=0)
-    last_game = (
-        last_rows(dated, ["team_id"], order, LONGEST_WINDOW, "from_end")
-        .withColumns(form)
-        .where(F.col("from_end") == 1)
-    )
+    last_game = closing_form(dated, "team_id", ["game_date", "game_id"])
     games = dated.groupBy("team_id").agg(F.count("*").alias("games"))
     return last_game.join(games, "team_id").select(
         "team_id",
         "games",
         F.col("game_id").alias("last_game_id"),
         F.col("game_date").alias("last_game_date"),
-        *form,
+        "form.*",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.values import is_blank
-from formbook.operators.joins import lookup
+from formbook.operators.dedup import BATCH_NO, dedup_keep_last, union_batches
 from formbook.sources.scratch import materialize
 
 # Lengths of the opening by which a name is looked for inside the known names.
@@ -69,19 +69,13 @@ def resolve_names(names: DataFrame, teams: DataFrame, aliases: DataFrame) -> Dat
     """
     names = materialize(names, "schedule-names")
     blank = is_blank(F.col("schedule_name"))
-
-    def offer(settled: DataFrame, tier: str, matches: DataFrame) -> DataFrame:
-        return settled.join(matches.withColumnRenamed("team_name", tier), "schedule_name", "left")
-
-    settled = offer(names, "exact", resolve_exact(names, teams))
-    settled = offer(settled, "alias", resolve_alias(names.where(~blank), aliases, teams))
-    leftovers = settled.where(~blank & F.coalesce("exact", "alias").isNull()).select("schedule_name")
-    settled = offer(settled, "substring", resolve_substring(leftovers, teams))
-
-    tiers = ["exact", "alias", "substring"]
-    matched = [F.when(F.col(tier).isNotNull(), tier) for tier in tiers]
-    return settled.select(
-        "schedule_name",
-        F.coalesce(F.when(blank, "blank"), *matched, F.lit("unresolved")).alias("tier"),
-        F.coalesce(*tiers).alias("team_name"),
-    )
+    offers = {
+        "blank": names.where(blank),
+        "exact": resolve_exact(names, teams),
+        "alias": resolve_alias(names, aliases, teams),
+        "substring": resolve_substring(names.where(~blank), teams),
+        "unresolved": names,
+    }
+    best_last = [rows.withColumn("tier", F.lit(tier)) for tier, rows in reversed(offers.items())]
+    best = dedup_keep_last(union_batches(best_last), ["schedule_name"], [BATCH_NO])
+    return best.select("schedule_name", "tier", "team_name")

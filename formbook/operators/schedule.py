@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from formbook import schemas
 from formbook.functions.dates import parse_dates
@@ -22,44 +22,44 @@ _SNAPSHOT = ["snapshot_id", "league_id", "fetched_at"]
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``status`` and, if that is ``ok``, its array of ``dates``.
 
-    Spark's parser stops at the end of the first JSON value. Parsing the body inside an envelope
-    makes it prove that the value is complete and that nothing follows.
+    A body that fits the declared schema is parsed once. Only the others are looked at again, to
+    tell broken JSON from sound JSON with a value of the wrong type.
     """
-    envelope = record(values=ArrayType(schemas.SCHEDULE_DOCUMENT), end=BooleanType(), broken=TEXT)
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"end":true}'))
-    parsed = F.from_json(wrapped, envelope, {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"})
-
-    body, document = F.col("body"), F.col("document")
-    is_json = (
-        document["end"].isNotNull()
-        & document["broken"].isNull()
-        & (F.coalesce(F.array_size(document["values"]), F.lit(1)) == 1)
+    body, declared = F.col("body"), F.col("declared")
+    fits = _is_one_value(declared)
+    is_json = fits | _is_one_value(_parse_whole(body, TEXT))
+    dates = F.when(fits, declared["values"][0]["leagueSchedule"]["gameDates"]).when(
+        F.col("is_json"), _parse_by_element(body)
     )
-    declared = F.get(document["values"], 0)["leagueSchedule"]["gameDates"]
-    dates = F.when(_lost_an_array(body, declared), _parse_by_element(body)).otherwise(declared)
     status = (
         F.when(body.isNull() | (body == ""), "no_body")
-        .when(~is_json, "not_json")
+        .when(~F.col("is_json"), "not_json")
         .when(F.col("dates").isNull(), "no_schedule")
         .otherwise("ok")
     )
     return (
-        snapshots.withColumn("document", evaluated_once(parsed))
-        .withColumn("dates", evaluated_once(F.when(is_json, dates)))
+        snapshots.withColumn("declared", evaluated_once(_parse_whole(body, schemas.SCHEDULE_DOCUMENT)))
+        .withColumn("is_json", is_json)
+        .withColumn("dates", evaluated_once(dates))
         .withColumn("status", status)
-        .drop("body", "document")
+        .drop("body", "declared", "is_json")
     )
 
 
-def _lost_an_array(body: Column, dates: Column) -> Column:
-    """Whether an array came back null, as it does when a single element is not an object."""
-    game_lists = F.array_size(F.array_compact(dates["games"]))
-    written = F.regexp_count(body, F.lit(r'"games"\s*:\s*\['))
-    return dates.isNull() | ((game_lists < F.array_size(dates)) & (game_lists < written))
+def _parse_whole(body: Column, value_type: DataType) -> Column:
+    """Parse a body as the only element of an array, because Spark ignores what follows a value."""
+    envelope = record(values=ArrayType(value_type), end=BooleanType(), broken=TEXT)
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"end":true}'))
+    return F.from_json(wrapped, envelope, {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"})
+
+
+def _is_one_value(envelope: Column) -> Column:
+    single = F.array_size(envelope["values"]).eqNullSafe(1)
+    return envelope["broken"].isNull() & envelope["end"].isNotNull() & single
 
 
 def _parse_by_element(body: Column) -> Column:
-    """The slower reading that parses every array element on its own and so loses only bad ones."""
+    """Parse every array element on its own; otherwise one that is no object voids its array."""
 
     def parse(text: Column, schema: StructType) -> Column:
         return F.from_json(text, schema, _STRICT_JSON)

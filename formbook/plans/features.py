@@ -20,6 +20,7 @@ from formbook.operators.point_in_time import form_from_known_lines
 from formbook.schemas import DELIVERY, LOG_KEY
 from formbook.sources.landed import read_team_logs
 from formbook.sources.scratch import materialize
+from formbook.sources.versioned import VersionedTable, current_versions
 from formbook.sources.workspace import Workspace
 
 TEAM_GAMES = "team_games"
@@ -89,10 +90,11 @@ def update_team_games(
     """
     logs = read_team_logs(spark, data_dir)
     since = run_date - timedelta(days - 1)
-    earlier = team_games_from(filter_by_cutoff(logs, since, "past", "landed_at"), "log_id")
-    table = Workspace(spark, output_dir).table("team_games_current", earlier.schema, LOG_KEY)
-    if not table.exists():
-        table.replace(earlier)
+    path = Workspace(spark, output_dir).path("team_games_current")
+    if not current_versions(spark, path):
+        earlier = team_games_from(filter_by_cutoff(logs, since, "past", "landed_at"), "log_id")
+        VersionedTable(spark, path, earlier.schema, LOG_KEY).replace(earlier)
+    table = VersionedTable.open(spark, path)
 
     arrived = flag_lines(newest_lines(filter_by_cutoff(logs, since, "upcoming", "landed_at")))
     arrived = arrived.drop(*set(DELIVERY.names) - {"log_id"})

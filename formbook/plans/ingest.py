@@ -116,7 +116,9 @@ def backfill_log_history(
     """Unite CSV exports and landed logs in ``log_history``, in folders by season and type."""
     file_lines = accepted_lines(_parsed_files(spark, data_dir))
     history = unite_history(file_lines, read_team_logs(spark, data_dir))
-    return Workspace(spark, output_dir).write("log_history", history, ["season", "season_type"])
+    folders = ["season", "season_type"]
+    # A folder name cannot hold empty text, which therefore reads back as null.
+    return Workspace(spark, output_dir).write("log_history", history, folders).na.fill("", folders)
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,8 @@ from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
 from formbook.plans.features import build_team_games, matchups, pregame_feature_matrix
 from formbook.plans.schedule import upcoming_matchups
 from formbook.plans.training import score_each, split_matchups
+from formbook.schemas import DOUBLE, INT, LONG, TEXT, record
+from formbook.sources.literal import literal_table
 from formbook.sources.scratch import materialize
 
 CANDIDATE_DEPTHS = (4, 8, 12)
@@ -67,8 +69,8 @@ def forest_feature_importance(
         (feature, feature_no, importance, ranking.index(feature) + 1)
         for feature_no, (feature, importance) in enumerate(importances.items(), start=1)
     ]
-    schema = "feature string, feature_no int, importance double, importance_rank int"
-    return spark.createDataFrame(rows, schema)
+    schema = record(feature=TEXT, feature_no=INT, importance=DOUBLE, importance_rank=INT)
+    return literal_table(spark, rows, schema)
 
 
 def compare_feature_policies(
@@ -155,7 +157,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
             of(False, "auc").alias("auc"),
         )
     )
-    tested = spark.createDataFrame(list(games_before.items()), "season string, train_rows bigint")
+    tested = literal_table(spark, games_before.items(), record(season=TEXT, train_rows=LONG))
     return tested.join(measured, "season")
 
 

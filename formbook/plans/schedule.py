@@ -24,16 +24,11 @@ from formbook.operators.scoring import LISTED_NAME, attach_team_names, listing_s
 from formbook.operators.summaries import distinct_teams
 from formbook.plans.features import team_games_from, team_lines
 from formbook.schemas import LISTING_KEY
-from formbook.sources.landed import read_documents, read_table, read_team_logs
+from formbook.sources.landed import read_snapshots, read_table, read_team_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed schedule snapshots."""
-    return read_documents(spark, data_dir, "schedule_snapshots")
-
-
 def all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game listed in any snapshot, with the time of its fetch."""
     return flatten_results(parse_snapshots(read_snapshots(spark, data_dir)))

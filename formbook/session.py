@@ -9,8 +9,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A matchup row has over 100 columns, the default limit of whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM never compiles longer methods, and wide feature rows can generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterative and streaming jobs repeat more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no jars per session, and looking for them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan anew after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -37,6 +37,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read one small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def mark_done(spark: SparkSession, folder: str) -> None:
     """Record that everything in a folder has been written."""
     write_text(spark, join(folder, _DONE), "")

@@ -12,6 +12,7 @@ from formbook.functions.dates import utc_day, utc_time_of
 from formbook.functions.values import evaluated_once
 from formbook.operators.columns import lowercase_columns, require_columns, statistic_columns
 from formbook.sources import files
+from formbook.sources.literal import empty_table
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -83,6 +84,13 @@ def scan_schedule_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed schedule snapshots: their table, or else a folder of saved responses."""
+    if files.exists(spark, table_path(data_dir, "schedule_snapshots")):
+        return read_documents(spark, data_dir, "schedule_snapshots")
+    return scan_schedule_json(spark, files.join(data_dir, "schedule_snapshots"))
+
+
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a Parquet table, or give an empty one of the same shape if none is stored yet."""
     if files.exists(spark, path):
@@ -90,11 +98,6 @@ def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return empty_table(spark, schema)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer removes from joins and unions."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
 def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified games of the landed master with their dates read; empty if there is none."""
     return (

@@ -5,6 +5,7 @@ the table. So every save goes to a new numbered folder, which counts once it is
 One job at a time may write to a table.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,10 +16,11 @@ from pyspark.sql.types import BooleanType, StructType
 from formbook import schemas
 from formbook.operators.dedup import dedup_keep_last
 from formbook.sources import files
-from formbook.sources.landed import empty_table
+from formbook.sources.literal import empty_table
 
 _FULL = "full"
 _CHANGES = "changes"
+_LAYOUT = "_layout.json"
 
 
 def add_version(
@@ -62,6 +64,15 @@ class VersionedTable:
     order: Sequence[str] = ()
     compact_after: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
+        """A table that some job has saved, with the schema, key and order it was saved with."""
+        versions = current_versions(spark, root)
+        if not versions:
+            raise FileNotFoundError(f"No completely saved table at {root}")
+        layout = json.loads(files.read_text(spark, files.join(versions[0], _LAYOUT)))
+        return cls(spark, root, StructType.fromJson(layout["schema"]), layout["key"], layout["order"])
+
     def exists(self) -> bool:
         """Whether anything has been saved yet."""
         return bool(current_versions(self.spark, self.root))
@@ -88,7 +99,13 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table."""
-        add_version(self.spark, self.root, rows.select(self.schema.names).write.parquet)
+        layout = {"schema": self.schema.jsonValue(), "key": self.key, "order": self.order}
+
+        def write(folder: str) -> None:
+            rows.select(self.schema.names).write.parquet(folder)
+            files.write_text(self.spark, files.join(folder, _LAYOUT), json.dumps(layout))
+
+        add_version(self.spark, self.root, write)
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, whose keys must be distinct.

@@ -9,7 +9,8 @@ from formbook.functions.games import squared_error
 from formbook.operators.forecasts import FORECAST_KEY, grade
 from formbook.operators.joins import lookup
 from formbook.operators.master import label_games
-from formbook.sources.landed import empty_table, read_games_master
+from formbook.sources.landed import read_games_master
+from formbook.sources.literal import empty_table
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off

@@ -10,7 +10,7 @@ from formbook.operators.joins import lookup
 from formbook.operators.logs import flag_lines, newest_lines
 from formbook.operators.matchups import matchup_label, pair_matchups, stat_differentials
 from formbook.schemas import LOG_KEY, PAIR_KEY
-from formbook.sources.landed import empty_table
+from formbook.sources.literal import empty_table
 from formbook.sources.versioned import VersionedTable
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off
