@@ -8,6 +8,7 @@ from formbook.plans import (
     log_reports,
     master,
     model_studies,
+    names,
     predictions,
     schedule,
     teams,
@@ -45,10 +46,13 @@ _JOBS = (
     schedule.snapshot_intake_report,
     schedule.game_revision_history,
     schedule.upcoming_schedule,
-    schedule.resolve_schedule_names,
     schedule.upcoming_game_features,
-    schedule.skipped_games_report,
     schedule.fresh_game_features,
+    names.resolve_schedule_names,
+    names.ambiguous_name_matches,
+    names.audit_team_aliases,
+    names.skipped_games_report,
+    names.doubtful_form_report,
     master.upsert_games_master,
     master.label_clean_games,
     master.refresh_team_form,
@@ -61,6 +65,7 @@ _JOBS = (
     training.score_with_saved_forest,
     training.fit_logistic_coefficients,
     predictions.predict_upcoming_games,
+    predictions.predict_with_fresh_form,
     predictions.predict_score_margins,
     predictions.expected_remaining_wins,
     daily.logs_to_predictions,

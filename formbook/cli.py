@@ -35,7 +35,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             today = datetime.now(UTC).date()
             command.add_argument(option, type=date.fromisoformat, default=today, help="default: today")
         else:
-            command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
+            default = parameter.default
+            command.add_argument(option, type=int, default=default, help=f"default: {default}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.values import flag, quoted
 from formbook.operators.columns import numeric_columns
+from formbook.sources.scratch import materialize
 
 LABEL = "home_win"
 POLICIES = ("pregame", "all_numeric")
@@ -31,12 +32,17 @@ def feature_columns(df: DataFrame, label: str = LABEL, policy: str = "pregame")
     return [name for name in df.columns if name in numeric or name.endswith("_id")]
 
 
-def feature_matrix(model_data: DataFrame, *keep: str, policy: str = "pregame") -> DataFrame:
-    """Matchups cut down to their key, label, features and the columns to ``keep``."""
-    wanted = ["home_team_id", "away_team_id", LABEL, *feature_columns(model_data, policy=policy), *keep]
+def feature_matrix(model_data: DataFrame, *keep: str) -> DataFrame:
+    """Matchups cut down to their key, label, pre-game features and the columns to ``keep``."""
+    wanted = ["home_team_id", "away_team_id", LABEL, *feature_columns(model_data), *keep]
     return model_data.select(F.col("home_game_id").alias("game_id"), *dict.fromkeys(wanted))
 
 
+def stored_matrix(model_data: DataFrame, *keep: str) -> DataFrame:
+    """The feature matrix as a stored table, since splitting, fitting and scoring each read it."""
+    return materialize(feature_matrix(model_data, *keep), "matrix")
+
+
 def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The columns to ``keep``, then exactly ``features`` in their order; an absent one is 0."""
     present = set(df.columns)

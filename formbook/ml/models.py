@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from formbook import defaults
 from formbook.functions.games import picks_home
 from formbook.ml.features import LABEL, align_features, assembler, feature_columns, finite_features
+from formbook.operators.dedup import stack
 from formbook.sources.versioned import add_version, current_versions
 
 # A forest holds one bagging weight per tree and row, so its tasks get few rows.
 FOREST_ROWS_PER_TASK = 100_000
 MIN_FOREST_TASKS = 8
 PARALLEL_FITS = 3
+RIDGE_PENALTY = 1_000
 
 # Without this, a forest that saw only home losses would have no probability for a win.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -118,11 +120,11 @@ def train_linear(
 ) -> PipelineModel:
     """Fit one ridge regression per target, each in one pass; ``targets`` maps label to output.
 
-    The penalty is worth about a fixed number of rows, so it steadies small samples and fades in
+    The penalty is shared out over the rows, so it steadies small samples and fades in
     large ones.
     """
     features = features or feature_columns(train)
-    penalty = 1_000 / _count_rows(train)
+    penalty = RIDGE_PENALTY / _count_rows(train)
     regressions = [
         LinearRegression(labelCol=label, predictionCol=output, regParam=penalty, solver="normal")
         for label, output in targets.items()
@@ -164,6 +166,14 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
 
 
+def score_each(models: Mapping[str, PipelineModel], rows: DataFrame, name: str) -> DataFrame:
+    """The label and every model's ``p_home``, with the model's key in the column ``name``."""
+    return stack(
+        score(model, rows).select(F.lit(key).alias(name), LABEL, "p_home")
+        for key, model in models.items()
+    )
+
+
 def persist_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save a model with its feature list. The earlier one stays in use until this is complete."""
     add_version(spark, path, model.save)

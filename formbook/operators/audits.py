@@ -1,5 +1,6 @@
 """Checks that look across lines, feeds or forecasts for things that do not add up."""
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.games import picks_home, score_value
+from formbook.operators.names import name_pieces
 from formbook.schemas import SIDES
 
 
@@ -93,3 +95,67 @@ def visitor_blindness(forecasts: DataFrame) -> DataFrame:
             F.try_divide(blind, tested).alias("blind_share"),
         )
     )
+
+
+def alias_effects(aliases: DataFrame, teams: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each distinct alias row with its ``status``; ``resolved`` is how the aliases resolve as names.
+
+    A row is ``chosen``, has an ``unknown_target``, is ``outranked`` by another row, or is
+    ``never_asked`` because its alias is blank or a known name itself.
+    """
+    outcome = resolved.withColumnsRenamed({"schedule_name": "alias", "team_name": "resolved_to"})
+    status = (
+        F.when(F.col("is_known").isNull(), "unknown_target")
+        .when(F.col("tier") != "alias", "never_asked")
+        .when(F.col("resolved_to") != F.col("team_name"), "outranked")
+        .otherwise("chosen")
+    )
+    return (
+        aliases.distinct()
+        .join(teams.withColumn("is_known", F.lit(True)), "team_name", "left")
+        .join(outcome, "alias")
+        .select(*aliases.columns, status.alias("status"), "resolved_to")
+    )
+
+
+def ambiguous_matches(resolved: DataFrame, named_ids: DataFrame) -> DataFrame:
+    """The names resolved by substring that occur in the names of more than one team id."""
+    guessed = resolved.where(F.col("tier") == "substring").drop("tier")
+    rivals = (
+        name_pieces(guessed, named_ids)
+        .groupBy("schedule_name")
+        .agg(
+            F.count_distinct("team_name").alias("matching_names"),
+            F.count_distinct("team_id").alias("matching_team_ids"),
+        )
+    )
+    return guessed.join(rivals, "schedule_name").where(F.col("matching_team_ids") > 1)
+
+
+def doubtful_form(sides: DataFrame, latest: DataFrame, as_of: date, max_age_days: int) -> DataFrame:
+    """The teams on listing ``sides`` whose newest row is a poor basis for scoring, and why.
+
+    The ``problem`` is the first of ``undated``, ``future_date``, ``stale`` and ``gaps``, the last
+    meaning that some rolling mean is missing and is scored as 0.
+    """
+    age = F.datediff(F.lit(as_of), "game_date")
+    means = F.array(*[name for name in latest.columns if "_roll_" in name])
+    missing = F.size(means) - F.size(F.array_compact(means))
+    problem = (
+        F.when(age.isNull(), "undated")
+        .when(age < 0, "future_date")
+        .when(age > max_age_days, "stale")
+        .when(missing > 0, "gaps")
+    )
+    listings = sides.groupBy("team_name").agg(F.count("*").alias("listings"))
+    return (
+        latest.join(listings, "team_name")
+        .where(problem.isNotNull())
+        .select(
+            "team_name",
+            problem.alias("problem"),
+            F.col("game_date").alias("last_game_date"),
+            missing.alias("missing_means"),
+            "listings",
+        )
+    )

@@ -54,7 +54,7 @@ def head_to_head(graded: DataFrame) -> DataFrame:
         .groupBy("game_id")
         .agg(verdicts.alias("verdicts"))
         .where(F.size("verdicts") > 1)
-        .select(F.to_json(pattern).alias("pattern"), "verdicts")
+        .select(F.sha2(F.to_json(pattern), 256).alias("pattern"), "verdicts")
         .select("pattern", F.inline("verdicts"))
         .groupBy("pattern", "model_name", (F.col("correct") == 1).alias("right"))
         .agg(F.count("*").alias("games"), F.sum("error").alias("error"))

@@ -13,7 +13,7 @@ from formbook.defaults import MEAN_WINDOWS, WIN_WINDOWS
 from formbook.functions.values import flag, quoted
 from formbook.operators.columns import statistic_columns
 from formbook.operators.dedup import BATCH_NO, dedup_keep_last, last_rows, union_batches
-from formbook.operators.joins import lookup
+from formbook.operators.joins import having_keys, stored_keys
 from formbook.operators.slices import SlicedWindow, nulls_last, sliced_window
 from formbook.schemas import LOG_KEY
 from formbook.sources.scratch import materialize
@@ -27,7 +27,7 @@ def team_timeline(like: DataFrame, tie_breakers: Sequence[str] = ("game_id",)) -
 
 
 def earlier_lines(history: WindowSpec, statistics: Sequence[str], games: int) -> dict[str, Column]:
-    """``_back_n``: the statistics of the game ``n`` before, from 0 to ``games``, for ``mean_columns``."""
+    """``_back_n``: the statistics of the game ``n`` before, for ``n`` from 0 to ``games``."""
     line = F.struct(*statistics)
     return {"_back_0": line} | {f"_back_{n}": F.lag(line, n).over(history) for n in range(1, games + 1)}
 
@@ -146,7 +146,7 @@ def revise_form(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     Both tables hold a line at most once, with its ``log_id``. ``action`` tells whether a row was
     ``inserted``, ``replaced`` by a line at least as new, or only ``recomputed``.
     """
-    touched = lookup(stored.select(arrived.columns), arrived.select("team_id").distinct(), ["team_id"])
+    touched = having_keys(stored.select(arrived.columns), stored_keys(arrived, "team_id"))
     was_stored = F.min(BATCH_NO).over(Window.partitionBy(*LOG_KEY)) == 0
     action = F.when(F.col(BATCH_NO) == 0, "recomputed").when(was_stored, "replaced")
     candidates = union_batches([touched, arrived]).withColumn("action", action.otherwise("inserted"))

@@ -1,15 +1,33 @@
-"""Joins on keys that may be hot."""
+"""Joins on keys that may be hot.
+
+Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows, and beyond
+that shuffles and lets adaptive execution split the hot keys.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from formbook.sources.scratch import materialize
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has just been grouped by the join keys.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a
-    side that reuses the partitioning of its aggregate does not. Rebalancing that side, the smaller
-    one, restores this. Spark still broadcasts it when its measured size allows.
+    side that reuses the partitioning of its aggregate does not. Rebalancing it restores that.
     """
     return rows.join(table.hint("rebalance"), list(on), how)
+
+
+def stored_keys(df: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of some columns, stored so that Spark knows their size when it plans.
+
+    Without a known size, a large table is shuffled before its few wanted keys turn out to be few.
+    """
+    return materialize(df.select(*columns).distinct(), "keys")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of ``keys`` in all of its columns."""
+    return rows.join(keys, keys.columns, "left_semi").select(rows.columns)

@@ -7,7 +7,6 @@ from formbook.operators.columns import numeric_columns
 from formbook.operators.dedup import BATCH_NO, dedup_keep_last, union_batches
 from formbook.operators.filters import filter_completed
 from formbook.operators.form import rolling_means, team_timeline
-from formbook.operators.joins import lookup
 from formbook.operators.matchups import home_win_from_scores, unpivot_sides
 from formbook.operators.slices import sliced_window
 from formbook.schemas import GAMES_MASTER, LOG_KEY
@@ -56,7 +55,7 @@ def find_id_twins(master: DataFrame) -> DataFrame:
         .agg(F.max(F.length(game_id)).alias("_longest"), F.count("*").alias("stored_rows"))
         .where(F.col("stored_rows") > 1)
     )
-    return lookup(keyed, twins, ["_game"], "left").select(
+    return keyed.join(materialize(twins, "id-twins"), "_game", "left").select(
         *master.columns,
         F.coalesce("stored_rows", F.lit(1)).alias("stored_rows"),
         F.coalesce(F.lpad("_game", F.col("_longest"), "0"), game_id).alias("kept_id"),

@@ -38,11 +38,17 @@ def resolve_alias(names: DataFrame, aliases: DataFrame, teams: DataFrame) -> Dat
 
 
 def resolve_substring(names: DataFrame, teams: DataFrame) -> DataFrame:
-    """A name stands for the smallest known name that contains it.
+    """A name stands for the smallest known name that contains it."""
+    smallest = F.min("team_name").alias("team_name")
+    return name_pieces(names, teams).groupBy("schedule_name").agg(smallest).join(names, "schedule_name")
 
-    Names are never compared pair by pair. Wherever the opening of some sought name occurs in a
-    known name, a piece of that name's length is cut out, and the pieces are joined by equality.
-    A position yields at most one piece per distinct length, however many names share an opening.
+
+def name_pieces(names: DataFrame, teams: DataFrame) -> DataFrame:
+    """Known names with pieces of themselves as ``schedule_name``, among them all sought names.
+
+    This spares comparing names pair by pair. Wherever the opening of a sought name occurs in a
+    known name, a piece of the sought length is cut out, ready to be joined by equality. A position
+    yields one piece per distinct length, however many names share an opening.
     """
     name, team = F.col("schedule_name"), F.col("team_name")
     opening = F.coalesce(*[F.when(F.length(name) >= n, name.substr(1, n)) for n in OPENING_LENGTHS])
@@ -53,12 +59,8 @@ def resolve_substring(names: DataFrame, teams: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(team))))
         .withColumn("opening", F.explode(F.array_distinct(openings_here)))
     )
-    return (
-        positions.join(sought, "opening")
-        .groupBy(F.substring(team, "start", "length").alias("schedule_name"))
-        .agg(F.min(team).alias("team_name"))
-        .join(names, "schedule_name")
-    )
+    piece = F.substring(team, "start", "length").alias("schedule_name")
+    return positions.join(sought, "opening").select(piece, *teams.columns)
 
 
 def resolve_names(names: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, tolerance: float = 1e
     meetings = _meetings(scored, scored=(home_pts, away_pts), conceded=(away_pts, home_pts))
     means = meetings.groupBy("season").agg((F.sum("scored") / F.sum("games")).alias("mean"))
     beyond_mean = {n: F.col(n) - F.col("games") * F.col("mean") for n in ("scored", "conceded")}
-    centred = materialize(lookup(meetings, means, ["season"]).withColumns(beyond_mean), "meetings")
+    centred = meetings.join(materialize(means, "season-means"), "season").withColumns(beyond_mean)
+    centred = materialize(centred, "meetings")
     teams = centred.groupBy(*TEAM).agg(F.sum("games").alias("games"), F.max("mean").alias("mean"))
 
     def best_reply(points: str, ratings: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, tolerance: float = 1e
     """Bradley-Terry strengths: a team of strength a beats one of b with chance a / (a + b).
 
     Every team also gets ``prior_wins`` imagined wins and as many losses against strength 1, which
-    keeps unbeaten and winless teams finite. The update is Zermelo's, on logarithms.
+    keeps unbeaten and winless teams finite. The update is that of Newman (2023), on logarithms.
     """
     home_win = F.col("home_win")
     meetings = _meetings(pairs, wins=(home_win, 1 - home_win))
@@ -64,13 +65,15 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, tolerance: float = 1e
 
     def improve(logarithms: DataFrame) -> DataFrame:
         strengths = logarithms.select(*TEAM, F.exp("value"))
-        real = F.sum(F.col("games") / (F.col("own") + F.col("other")))
-        imagined = 2 * prior_wins / (F.max("own") + 1)
+        own, other, wins = F.col("own"), F.col("other"), F.col("wins")
+        imagined = prior_wins / (F.max(own) + 1)
+        upward = F.sum(wins * other / (own + other)) + imagined
+        downward = F.sum((F.col("games") - wins) / (own + other)) + imagined
         return (
             meetings.join(strengths.toDF(*TEAM, "own"), TEAM)
             .join(strengths.toDF(*OPPONENT, "other"), OPPONENT)
             .groupBy(*TEAM)
-            .agg(F.log((F.sum("wins") + prior_wins) / (real + imagined)).alias("value"))
+            .agg(F.log(upward / downward).alias("value"))
         )
 
     solved = solve_fixed_point(teams.select(TEAM), improve, tolerance)

@@ -11,7 +11,7 @@ from formbook.functions.dates import parse_dates
 from formbook.functions.values import evaluated_once, flag
 from formbook.operators.dedup import dedup_keep_last
 from formbook.operators.filters import filter_by_cutoff, filter_completed
-from formbook.operators.joins import lookup
+from formbook.operators.joins import having_keys, lookup
 from formbook.schemas import LISTING_KEY, TEXT, record
 from formbook.sources.scratch import materialize
 
@@ -137,11 +137,11 @@ def newest_usable(snapshots: DataFrame) -> DataFrame:
     Parsing is the main cost and the newest fetch is nearly always good, so older ones are parsed
     only for the leagues where it is not.
     """
-    latest_ids = snapshots.groupBy("league_id").agg(F.max("snapshot_id").alias("snapshot_id"))
-    latest = snapshots.join(latest_ids.select("snapshot_id"), "snapshot_id")
-    served = materialize(_usable(latest), "latest-snapshots")
-    waiting = latest_ids.join(served, "league_id", "left_anti").select("league_id")
-    older = _usable(lookup(snapshots, waiting, ["league_id"]))
+    latest = snapshots.groupBy("league_id").agg(F.max("snapshot_id").alias("snapshot_id"))
+    latest = materialize(latest, "latest-fetches")
+    served = materialize(_usable(having_keys(snapshots, latest)), "latest-snapshots")
+    waiting = latest.join(served, "league_id", "left_anti").select("league_id")
+    older = _usable(having_keys(snapshots, waiting))
     return served.unionByName(dedup_keep_last(older, ["league_id"], ["snapshot_id"]))
 
 

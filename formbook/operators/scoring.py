@@ -8,6 +8,7 @@ from formbook.operators.columns import prefix_columns
 from formbook.operators.dedup import dedup_keep_last
 from formbook.operators.matchups import rolled_statistics, stat_differentials
 from formbook.operators.names import listed_names, resolve_names
+from formbook.operators.point_in_time import attach_form_as_of
 from formbook.schemas import LISTING_KEY, SIDES
 from formbook.sources.scratch import materialize
 
@@ -54,6 +55,17 @@ def scoring_rows(schedule: DataFrame, latest: DataFrame, aliases: DataFrame) ->
     return rows.na.fill(0, subset=rows.drop(*named.columns).columns)
 
 
+def fresh_scoring_rows(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """Listings with two known teams and, as features, both teams' form on the listed day."""
+    sides = materialize(attach_form_as_of(listing_sides(named), lines), "fresh-form")
+    form = sides.drop(*LISTING_KEY, "side", "team_name", "game_date").columns
+    rows = named
+    for side in SIDES:
+        prefixed = [F.col(name).alias(f"{side}_{name}") for name in form]
+        rows = rows.join(sides.where(F.col("side") == side).select(*LISTING_KEY, *prefixed), LISTING_KEY)
+    return rows
+
+
 def listing_sides(schedule: DataFrame) -> DataFrame:
     """One row per listing and side whose name resolved."""
     sides = [

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook import defaults, schemas
-from formbook.ml.features import LABEL, feature_matrix
+from formbook.ml.features import feature_matrix
 from formbook.ml.metrics import quality
 from formbook.ml.models import has_model, load_model, persist_model, score, train_forest
-from formbook.ml.split import stratified_split, train_and_test
+from formbook.ml.split import split_matchups, train_and_test
 from formbook.operators.audits import compare_with_master
 from formbook.operators.dedup import dedup_keep_last, upsert_games
 from formbook.operators.form import add_form
@@ -50,12 +50,15 @@ def refresh_games(workspace: Workspace, data_dir: str) -> Refresh:
     A first run starts from the landed master, or from an empty one if none has landed.
     """
     spark = workspace.spark
-    table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"])
-    before = table.read() if table.exists() else _landed_master(spark, data_dir)
+    table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"], order=["snapshot_id"])
+    first_run = not table.exists()
+    before = _landed_master(spark, data_dir) if first_run else table.read()
     results = materialize(last_results(all_listings(spark, data_dir)), "results")
     found = results.count()
-    if found:
-        table.replace(upsert_games(before, results, ["snapshot_id"]))
+    if found and first_run:
+        table.replace(upsert_games(before, results, table.order))
+    elif found:
+        table.merge(results)
     after = table.read() if found else before
     refresh = Refresh(after, after.count(), found)
     workspace.report(
@@ -129,7 +132,7 @@ def refresh_and_retrain(
     workspace = Workspace(spark, output_dir)
     refresh = refresh_games(workspace, data_dir)
     model_data = workspace.write(MODEL_DATA, model_rows(_save_team_rows(workspace, refresh.master)))
-    train, test = train_and_test(stratified_split(feature_matrix(model_data), LABEL, ["game_id"]))
+    train, test = train_and_test(split_matchups(feature_matrix(model_data)))
 
     path = workspace.path(FOREST)
     if refresh.results == 0 and has_model(spark, path):

@@ -1,45 +1,28 @@
 """Jobs that question the models: leakage, drift, depth, importance and quality over time."""
 
 from datetime import date
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook import defaults
 from formbook.functions.dates import season_label, season_start
-from formbook.functions.values import flag
+from formbook.ml import validation
 from formbook.ml.features import (
-    LABEL,
     POLICIES,
     feature_columns,
     feature_drift,
-    feature_matrix,
     label_correlations,
+    stored_matrix,
 )
-from formbook.ml.metrics import quality
-from formbook.ml.models import (
-    apply_model,
-    fit_each,
-    forest_importances,
-    score,
-    train_forest,
-    train_linear,
-    train_logistic,
-)
-from formbook.ml.split import fold_number, train_and_test
-from formbook.operators.dedup import stack
-from formbook.operators.filters import filter_by_cutoff
+from formbook.ml.models import forest_importances, train_forest
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
-from formbook.plans.features import build_team_games, matchups, pregame_feature_matrix
+from formbook.plans.features import build_team_games, matchups
 from formbook.plans.schedule import upcoming_matchups
-from formbook.plans.training import score_each, split_matchups
-from formbook.schemas import DOUBLE, INT, LONG, TEXT, record
+from formbook.schemas import DOUBLE, INT, TEXT, record
 from formbook.sources.literal import literal_table
-from formbook.sources.scratch import materialize
 
 CANDIDATE_DEPTHS = (4, 8, 12)
-FOLDS = 3
 
 
 def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +42,7 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, trees: int = defaults.LIGHT_FOREST_TREES
 ) -> DataFrame:
     """Rank the pre-game features by how much a forest fitted on all matchups relies on them."""
-    matrix = materialize(pregame_feature_matrix(spark, data_dir), "matrix")
+    matrix = stored_matrix(matchups(spark, data_dir))
     if matrix.isEmpty():
         importances = dict.fromkeys(feature_columns(matrix), 0.0)
     else:
@@ -79,117 +62,28 @@ def compare_feature_policies(
     """Fit one forest on every numeric column and one on pre-game columns, to show what leaks."""
     model_data = matchups(spark, data_dir)
     features = {policy: feature_columns(model_data, policy=policy) for policy in POLICIES}
-    matrix = materialize(feature_matrix(model_data, policy="all_numeric"), "matrix")
-    train, test = train_and_test(split_matchups(matrix))
-    forests = fit_each(spark, lambda policy: train_forest(train, features[policy], trees), POLICIES)
-    sizes = [F.when(F.col("policy") == policy, len(names)) for policy, names in features.items()]
-    return quality(score_each(forests, test, "policy"), ["policy"]).select(
-        "policy",
-        F.coalesce(*sizes).alias("n_features"),
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
-        F.col("games").alias("test_rows"),
-        "accuracy",
-        "auc",
-    )
-
-
-def tune_forest_depth(spark: SparkSession, data_dir: str, trees: int = 20) -> DataFrame:
+    matrix = stored_matrix(model_data, *features["all_numeric"])
+    return validation.compare_feature_sets(matrix, features, trees)
+
+
+def tune_forest_depth(spark: SparkSession, data_dir: str, trees: int = 20, folds: int = 3) -> DataFrame:
     """Cross-validate the forest's depth limit and mark the one with the best mean AUC."""
-    matrix = pregame_feature_matrix(spark, data_dir).withColumn("fold", fold_number("game_id", FOLDS))
-    matrix = materialize(matrix, "matrix")
-
-    def held_out_scores(setting: tuple[int, int]) -> DataFrame:
-        depth, fold = setting
-        held_out = F.col("fold") == fold
-        forest = train_forest(matrix.where(~held_out), num_trees=trees, max_depth=depth)
-        return score(forest, matrix.where(held_out)).withColumn("max_depth", F.lit(depth))
-
-    settings = [(depth, fold) for depth in CANDIDATE_DEPTHS for fold in range(FOLDS)]
-    scored = stack(fit_each(spark, held_out_scores, settings).values())
-    best_first = Window.orderBy(F.desc("mean_auc"), "max_depth")
-    return (
-        quality(scored, ["max_depth", "fold"])
-        .groupBy("max_depth")
-        .agg(
-            F.sum("games").alias("rows_scored"),
-            F.avg("auc").alias("mean_auc"),
-            F.min("auc").alias("min_auc"),
-            F.max("auc").alias("max_auc"),
-        )
-        .withColumn("chosen", flag(F.row_number().over(best_first) == 1))
-    )
+    matrix = stored_matrix(matchups(spark, data_dir))
+    return validation.cross_validate_depths(matrix, CANDIDATE_DEPTHS, folds, trees)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the logistic model as it is used: fit on all earlier seasons, predict the next.
-
-    ``baseline_auc`` ranks the same games by the gap in wins over the last ten games alone.
-    """
-    dated = matchups(spark, data_dir).withColumn("season", season_label(F.col("home_game_date")))
-    matrix = materialize(feature_matrix(dated.dropna(subset=["season"]), "season"), "matrix")
-    # One row per season; the label's length puts years before 1000 in order too.
-    sizes = matrix.groupBy("season").agg(F.count("*"), F.sum(LABEL)).collect()
-    seasons, games, wins = zip(*sorted(sizes, key=lambda s: (len(s[0]), s[0]))) if sizes else [()] * 3
-    games_before = dict(zip(seasons[1:], accumulate(games)))
-    wins_before = dict(zip(seasons[1:], accumulate(wins)))
-
-    def model_scores(season: str) -> DataFrame:
-        model = train_logistic(matrix.where(F.col("season").isin(*seasons[: seasons.index(season)])))
-        return score(model, matrix.where(F.col("season") == season))
-
-    learnable = [season for season in seasons[1:] if 0 < wins_before[season] < games_before[season]]
-    form_gap = (F.col("home_win_streak_10") - F.col("away_win_streak_10")).cast("double")
-    baseline = matrix.select("season", LABEL, form_gap.alias("p_home"), F.lit(True).alias("baseline"))
-    modelled = fit_each(spark, model_scores, learnable).values()
-    scored = stack([baseline, *[rows.withColumn("baseline", F.lit(False)) for rows in modelled]])
-
-    def of(is_baseline: bool, measure: str) -> Column:
-        return F.max(F.when(F.col("baseline") == is_baseline, F.col(measure)))
-
-    measured = (
-        quality(scored, ["season", "baseline"])
-        .groupBy("season")
-        .agg(
-            of(True, "games").alias("test_rows"),
-            of(True, "positives").alias("test_home_wins"),
-            of(True, "auc").alias("baseline_auc"),
-            of(False, "accuracy").alias("accuracy"),
-            of(False, "auc").alias("auc"),
-        )
-    )
-    tested = literal_table(spark, games_before.items(), record(season=TEXT, train_rows=LONG))
-    return tested.join(measured, "season")
+    """Test the logistic model as it is used: fit on all earlier seasons, predict the next."""
+    games = matchups(spark, data_dir).withColumn("season", season_label(F.col("home_game_date")))
+    return validation.walk_forward(stored_matrix(games.dropna(subset=["home_game_date"]), "season"))
 
 
 def evaluate_margin_model(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
-    """Measure how well earlier seasons project the point margins of the current one.
-
-    The baseline always projects the mean margin of the earlier seasons.
-    """
-    margin = F.col("home_pts").cast("double") - F.col("away_pts")
-    pairs = matchup_label(pair_matchups(build_team_games(spark, data_dir))).withColumn("margin", margin)
+    """Measure how well earlier seasons project the point margins of the current one."""
+    pairs = matchup_label(pair_matchups(build_team_games(spark, data_dir)))
+    games = pairs.withColumn("margin", F.col("home_pts").cast("double") - F.col("away_pts"))
     known = ["home_game_date", "margin"]
-    matrix = materialize(feature_matrix(pairs.dropna(subset=known), *known), "matrix")
-    train, test = (
-        filter_by_cutoff(matrix, season_start(run_date), keep, "home_game_date")
-        for keep in ("past", "upcoming")
-    )
-    train_rows, mean_margin = train.agg(F.count("*"), F.avg("margin")).first()
-    if train_rows:
-        test = apply_model(train_linear(train, {"margin": "projected"}), test, ["projected"])
-    else:
-        test = test.withColumn("projected", F.lit(None))
-
-    def errors(projected: Column, prefix: str) -> list[Column]:
-        error = F.col("margin") - projected
-        rmse, mae = F.sqrt(F.avg(error * error)), F.avg(F.abs(error))
-        return [rmse.alias(f"{prefix}rmse"), mae.alias(f"{prefix}mae")]
-
-    return test.agg(
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
-        F.count("*").alias("test_rows"),
-        *errors(F.lit(mean_margin), "baseline_"),
-        *errors(F.col("projected"), ""),
-    )
+    matrix = stored_matrix(games.dropna(subset=known), *known)
+    return validation.margin_errors(matrix, season_start(run_date))

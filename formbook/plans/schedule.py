@@ -2,15 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from formbook import defaults
-from formbook.functions.values import is_blank
 from formbook.ml.features import feature_columns
 from formbook.operators.form import latest_per_team
 from formbook.operators.master import revision_history
-from formbook.operators.names import listed_names, resolve_names
 from formbook.operators.point_in_time import attach_form_as_of
 from formbook.operators.schedule import (
     flatten_results,
@@ -20,11 +17,11 @@ from formbook.operators.schedule import (
     parse_snapshots,
     upcoming_listings,
 )
-from formbook.operators.scoring import LISTED_NAME, attach_team_names, listing_sides, scoring_rows
+from formbook.operators.scoring import attach_team_names, listing_sides, scoring_rows
 from formbook.operators.summaries import distinct_teams
 from formbook.plans.features import team_games_from, team_lines
 from formbook.schemas import LISTING_KEY
-from formbook.sources.landed import read_snapshots, read_table, read_team_logs
+from formbook.sources.landed import read_aliases, read_snapshots, read_team_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
@@ -59,10 +56,16 @@ def upcoming_schedule(
     return upcoming_listings(newest_usable(read_snapshots(spark, data_dir)), run_date)
 
 
-def resolve_schedule_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every team name in the schedules to the history: exactly, by alias or by substring."""
-    names = listed_names(all_listings(spark, data_dir), "team_name_home", "team_name_away")
-    return resolve_names(names, _known_teams(team_lines(spark, data_dir)), _aliases(spark, data_dir))
+def known_teams(lines: DataFrame) -> DataFrame:
+    """The team names of a history, stored for the several reads that resolving names makes."""
+    return materialize(distinct_teams(lines), "known-teams")
+
+
+def upcoming_with_teams(teams: DataFrame, data_dir: str, run_date: date) -> DataFrame:
+    """The upcoming listings with ``home_team`` and ``away_team``, null where unresolved."""
+    spark = teams.sparkSession
+    schedule = materialize(upcoming_schedule(spark, data_dir, run_date), "upcoming")
+    return attach_team_names(schedule, teams, read_aliases(spark, data_dir))
 
 
 def upcoming_matchups(team_games: DataFrame, data_dir: str, run_date: date) -> DataFrame:
@@ -70,7 +73,7 @@ def upcoming_matchups(team_games: DataFrame, data_dir: str, run_date: date) -> D
     spark = team_games.sparkSession
     schedule = materialize(upcoming_schedule(spark, data_dir, run_date), "upcoming")
     latest = materialize(latest_per_team(team_games), "latest-team-games")
-    return scoring_rows(schedule, latest, _aliases(spark, data_dir))
+    return scoring_rows(schedule, latest, read_aliases(spark, data_dir))
 
 
 def upcoming_game_features(
@@ -82,26 +85,6 @@ def upcoming_game_features(
     return rows.select(*LISTING_KEY, "game_date", *names, *feature_columns(rows))
 
 
-def skipped_games_report(
-    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
-) -> DataFrame:
-    """List the upcoming games that get no prediction and which of their names is to blame."""
-
-    def problem(side: str, listed: str) -> Column:
-        unknown = F.col(f"{side}_team").isNull()
-        reason = F.when(is_blank(F.col(listed)), "no_name").when(unknown, "unknown_name")
-        return reason.alias(f"{listed}_problem")
-
-    schedule = materialize(upcoming_schedule(spark, data_dir, run_date), "upcoming")
-    teams = _known_teams(team_lines(spark, data_dir))
-    problems = [problem(side, listed) for side, listed in LISTED_NAME.items()]
-    return (
-        attach_team_names(schedule, teams, _aliases(spark, data_dir))
-        .where(F.col("home_team").isNull() | F.col("away_team").isNull())
-        .select(*LISTING_KEY, "game_date", "home", "visitor", *problems)
-    )
-
-
 def fresh_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give both sides of every currently listed game their form and rest as of its own date.
 
@@ -109,13 +92,5 @@ def fresh_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = materialize(team_lines(spark, data_dir), "team-lines")
     listings = materialize(flatten_schedule(newest_usable(read_snapshots(spark, data_dir))), "listed")
-    named = attach_team_names(listings, _known_teams(lines), _aliases(spark, data_dir))
+    named = attach_team_names(listings, known_teams(lines), read_aliases(spark, data_dir))
     return attach_form_as_of(listing_sides(named), lines)
-
-
-def _known_teams(lines: DataFrame) -> DataFrame:
-    return materialize(distinct_teams(lines), "known-teams")
-
-
-def _aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "team_aliases")

@@ -105,3 +105,8 @@ def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("game_id").isNotNull())
         .withColumn("game_date", utc_day(F.col("game_date")))
     )
+
+
+def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept aliases; empty if there are none."""
+    return scan_or_empty(spark, table_path(data_dir, "team_aliases"), schemas.TEAM_ALIASES)

@@ -15,6 +15,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from formbook import schemas
 from formbook.operators.dedup import dedup_keep_last
+from formbook.operators.joins import having_keys
 from formbook.sources import files
 from formbook.sources.literal import empty_table
 
@@ -91,18 +92,26 @@ class VersionedTable:
         key = list(self.key)
         touched = changes.select(key)
         if self.order:
-            rivals = base.join(touched, key, "left_semi")
+            rivals = having_keys(base, touched)
             changes = changes.unionByName(_as_changes(rivals, merge_no=0, live=True))
         winners = dedup_keep_last(changes, key, [*self.order, "_merge_no", "_live"]).where("_live")
         untouched = base.join(touched, key, "left_anti")
         return untouched.select(self.schema.names).union(winners.select(self.schema.names))
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys``. Stored data outside their range is skipped."""
+        ranges = keys.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
+        rows = self.read()
+        for name, (low, high) in zip(keys.columns, ranges):
+            rows = rows.where(F.col(name).between(low, high))
+        return having_keys(rows, keys)
+
     def replace(self, rows: DataFrame) -> None:
         """Save ``rows`` as the whole table."""
         layout = {"schema": self.schema.jsonValue(), "key": self.key, "order": self.order}
 
         def write(folder: str) -> None:
-            rows.select(self.schema.names).write.parquet(folder)
+            rows.select(self.schema.names).sortWithinPartitions(*self.key).write.parquet(folder)
             files.write_text(self.spark, files.join(folder, _LAYOUT), json.dumps(layout))
 
         add_version(self.spark, self.root, write)
@@ -119,7 +128,7 @@ class VersionedTable:
             return
         changes = _as_changes(rows.select(self.schema.names), merge_no, live=True)
         if replacing is not None:
-            withdrawn = self.read().join(replacing, replacing.columns, "left_semi")
+            withdrawn = self.read_matching(replacing)
             changes = changes.unionByName(_as_changes(withdrawn, merge_no, live=False))
         add_version(self.spark, self.root, changes.write.parquet, _CHANGES)
         if merge_no >= self.compact_after:

@@ -7,7 +7,7 @@ from formbook import schemas
 from formbook.functions.dates import week_start
 from formbook.functions.games import squared_error
 from formbook.operators.forecasts import FORECAST_KEY, grade
-from formbook.operators.joins import lookup
+from formbook.operators.joins import stored_keys
 from formbook.operators.master import label_games
 from formbook.sources.landed import read_games_master
 from formbook.sources.literal import empty_table
@@ -39,11 +39,10 @@ def stream_forecast_accuracy(
     grades = workspace.table("forecast_accuracy/grades", nothing.schema, FORECAST_KEY, ["forecast_id"])
     weeks = workspace.table("forecast_accuracy/weeks", weekly_accuracy(nothing).schema, MODEL_WEEK)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         arrived = materialize(graded(batch), "grades")
         grades.merge(arrived)
-        touched = arrived.select(MODEL_WEEK).distinct()
-        weeks.merge(weekly_accuracy(lookup(grades.read(), touched, MODEL_WEEK)))
+        weeks.merge(weekly_accuracy(grades.read_matching(stored_keys(arrived, *MODEL_WEEK))))
 
     stream = read_stream(spark, data_dir, "forecast_archive", files_per_batch)
     work_off(stream, workspace, "forecast_accuracy", apply_batch)

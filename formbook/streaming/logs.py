@@ -1,12 +1,12 @@
 """Streams over the team logs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook import schemas
 from formbook.functions.dates import utc_day
 from formbook.operators.form import current_form
-from formbook.operators.joins import lookup
+from formbook.operators.joins import stored_keys
 from formbook.operators.logs import flag_lines, newest_lines
 from formbook.operators.matchups import matchup_label, pair_matchups, stat_differentials
 from formbook.schemas import LOG_KEY, PAIR_KEY
@@ -33,7 +33,7 @@ def stream_log_ingest(
     workspace = Workspace(spark, output_dir)
     lines = _line_table(workspace, "log_ingest")
     stream = read_stream(spark, data_dir, "team_logs", files_per_batch)
-    work_off(stream, workspace, "log_ingest", lambda batch: lines.merge(newest_lines(batch)))
+    work_off(stream, workspace, "log_ingest", lambda batch, _: lines.merge(newest_lines(batch)))
     return lines.read()
 
 
@@ -53,10 +53,10 @@ def stream_team_form(
     schema = current_form(flag_lines(empty_table(spark, STORED_LINES))).schema
     form = workspace.table("team_form/form", schema, ["team_id"])
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         lines.merge(newest_lines(batch))
-        teams = batch.select("team_id").distinct()
-        form.merge(current_form(flag_lines(lookup(lines.read(), teams, ["team_id"]))), teams)
+        teams = stored_keys(batch, "team_id")
+        form.merge(current_form(flag_lines(lines.read_matching(teams))), replacing=teams)
 
     stream = read_stream(spark, data_dir, "team_logs", files_per_batch)
     work_off(stream, workspace, "team_form", apply_batch)
@@ -78,10 +78,10 @@ def stream_matchup_pairing(
     schema = _results(empty_table(spark, STORED_LINES)).schema
     pairs = workspace.table("matchup_pairing/pairs", schema, PAIR_KEY)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         lines.merge(newest_lines(batch))
-        games = batch.select("game_id").distinct()
-        pairs.merge(_results(lookup(lines.read(), games, ["game_id"])), games)
+        games = stored_keys(batch, "game_id")
+        pairs.merge(_results(lines.read_matching(games)), replacing=games)
 
     stream = read_stream(spark, data_dir, "team_logs", files_per_batch)
     work_off(stream, workspace, "matchup_pairing", apply_batch)
@@ -103,33 +103,50 @@ def stream_feed_health(
 ) -> DataFrame:
     """Count repeated, late, undated and unfinished lines per landing day in ``feed_health``.
 
-    Spark's state store holds the ids seen so far and each day's counters, so a batch costs only
-    its own rows and rewrites only the days it touches.
+    Each batch's deliveries are tallied under its number, so a replay overwrites them instead of
+    adding to them. The days that it touches are then summed again.
     """
     workspace = Workspace(spark, output_dir)
-    health = daily_health(read_stream(spark, data_dir, "team_logs", files_per_batch))
-    days = workspace.table("feed_health/days", health.schema, ["landing_date"])
-    work_off(health, workspace, "feed_health", days.merge, output_mode="update")
+    nothing = _tally(empty_table(spark, schemas.TEAM_LOGS), 0)
+    tally_key = ["landing_date", "log_id", "batch_no"]
+    tallies = workspace.table("feed_health/tallies", nothing.schema, tally_key)
+    days = workspace.table("feed_health/days", _daily_health(nothing).schema, ["landing_date"])
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        tallies.merge(_tally(batch, batch_no))
+        touched = stored_keys(batch.select(_landing_date()), "landing_date")
+        days.merge(_daily_health(tallies.read_matching(touched)))
+
+    stream = read_stream(spark, data_dir, "team_logs", files_per_batch)
+    work_off(stream, workspace, "feed_health", apply_batch)
     return days.read()
 
 
-def daily_health(logs: DataFrame) -> DataFrame:
-    """The feed's health per landing day, from a stream or a table of delivered lines."""
-    landing_date = F.to_date("landed_at").alias("landing_date")
-    is_line, delay = F.col("log_id").isNotNull(), F.col("delay")
-    lines = logs.select(
-        "log_id",
-        landing_date,
-        F.datediff(F.to_date("landed_at"), utc_day(F.col("game_date"))).alias("delay"),
-        F.col("wl").isNull().alias("unfinished"),
-    ).dropDuplicates(["log_id"])
+def _landing_date() -> Column:
+    return F.to_date("landed_at").alias("landing_date")
+
+
+def _tally(batch: DataFrame, batch_no: int) -> DataFrame:
+    """Each line of a batch once, with its delay in days and how often the batch delivered it."""
+    return (
+        batch.groupBy(_landing_date(), "log_id", "game_date", F.col("wl").isNull().alias("unfinished"))
+        .agg(F.count("*").alias("deliveries"))
+        .withColumn("delay", F.datediff("landing_date", utc_day(F.col("game_date"))))
+        .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+        .drop("game_date")
+    )
+
+
+def _daily_health(tallies: DataFrame) -> DataFrame:
+    delay = F.col("delay")
     return (
-        lines.unionByName(logs.select(landing_date), allowMissingColumns=True)
+        tallies.groupBy("landing_date", "log_id", "delay", "unfinished")
+        .agg(F.sum("deliveries").alias("deliveries"))
         .groupBy("landing_date")
         .agg(
-            F.count_if(~is_line).alias("deliveries"),
-            F.count_if(is_line).alias("log_lines"),
-            F.count_if(is_line & delay.isNull()).alias("undated_lines"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("log_lines"),
+            F.count_if(delay.isNull()).alias("undated_lines"),
             F.count_if(delay > LATE_AFTER_DAYS).alias("late_lines"),
             F.count_if("unfinished").alias("unfinished_lines"),
             F.max(delay).alias("max_delay_days"),

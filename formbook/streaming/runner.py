@@ -21,20 +21,15 @@ def read_stream(
 
 
 def work_off(
-    stream: DataFrame,
-    workspace: Workspace,
-    name: str,
-    apply_batch: Callable[[DataFrame], None],
-    output_mode: str = "append",
+    stream: DataFrame, workspace: Workspace, name: str, apply_batch: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand every micro-batch since the checkpoint ``name`` to ``apply_batch``, then stop.
+    """Hand every numbered micro-batch since the checkpoint ``name`` to ``apply_batch``, then stop.
 
     After a stop the last batch comes again, so applying one twice must do no harm.
     """
     query = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", workspace.path(name, "checkpoint"))
-        .foreachBatch(lambda batch, _: apply_batch(batch))
         .trigger(availableNow=True)
         .start()
     )

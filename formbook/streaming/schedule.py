@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook import defaults
-from formbook.ml.features import feature_matrix
+from formbook.ml.features import stored_matrix
 from formbook.ml.models import has_model, load_model, persist_model, score, train_forest
 from formbook.operators.form import latest_per_team
 from formbook.operators.matchups import model_rows
@@ -18,7 +18,7 @@ from formbook.operators.scoring import add_picks, scoring_rows
 from formbook.plans.features import TEAM_GAMES, build_team_games
 from formbook.plans.master import last_results
 from formbook.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, STORED_MASTER, TEXT, record
-from formbook.sources.landed import read_table
+from formbook.sources.landed import read_aliases
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off
@@ -47,7 +47,7 @@ def stream_master_upsert(
     workspace = Workspace(spark, output_dir)
     master = workspace.table("master_upsert/games", STORED_MASTER, ["game_id"], ["snapshot_id"])
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         master.merge(last_results(flatten_results(parse_snapshots(batch))))
 
     stream = read_stream(spark, data_dir, "schedule_snapshots", files_per_batch)
@@ -73,16 +73,16 @@ def stream_schedule_scoring(
     team_games = workspace.read(TEAM_GAMES)
     model_path = workspace.path("schedule_scoring", "forest")
     if not has_model(spark, model_path):
-        matrix = materialize(feature_matrix(model_rows(team_games)), "matrix")
+        matrix = stored_matrix(model_rows(team_games))
         persist_model(spark, train_forest(matrix, num_trees=trees), model_path)
 
     forest = load_model(spark, model_path)
     latest = materialize(latest_per_team(team_games), "latest-team-games")
-    aliases = read_table(spark, data_dir, "team_aliases")
+    aliases = read_aliases(spark, data_dir)
     leagues = workspace.table("schedule_scoring/leagues", SCORED_LEAGUES, ["league_id"])
     predictions = workspace.table("schedule_scoring/predictions", LEAGUE_PREDICTIONS, LISTING_KEY)
 
-    def apply_batch(batch: DataFrame) -> None:
+    def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         scored = leagues.read().withColumnRenamed("snapshot_id", "scored_id")
         is_newer = F.col("scored_id").isNull() | (F.col("snapshot_id") > F.col("scored_id"))
         newer = batch.join(scored, "league_id", "left").where(is_newer).drop("scored_id")

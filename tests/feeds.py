@@ -227,6 +227,7 @@ def _forecasts(chance: random.Random, days: list[date]) -> list[dict]:
             "p_home": chance.choice([chance.random(), chance.randrange(5) / 4, odd]),
         }
         rows += [row] * chance.choice([1] * 9 + [2])
-    rows.append({**rows[0], "forecast_id": 500, "model_name": "one game", "game_id": "001", "p_home": 0.7})
+    lone = {"forecast_id": 500, "model_name": "one game", "game_id": "001", "p_home": 0.7}
+    rows.append(rows[0] | lone)
     chance.shuffle(rows)
     return rows

@@ -12,7 +12,8 @@ from formbook.catalog import JOBS
 
 def test_a_job_runs_with_its_options(spark, awkward_data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    folders = ["--data-dir", awkward_data, "--output-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    folders = ["--data-dir", awkward_data, "--output-dir", f"{tmp_path}/out"]
+    folders += ["--result", f"{tmp_path}/result"]
     cli.main(["ingest_recent_logs", *folders, "--run-date", "2025-09-30", "--days", "30"])
     days = pd.read_parquet(tmp_path / "result").game_date
     assert date(2025, 9, 1) <= days.min() < days.max() <= date(2025, 9, 30)

@@ -80,6 +80,7 @@ def test_known_form_follows_late_lines_and_corrections(table):
         "log_id bigint, landed_at timestamp_ntz, game_id string, game_date string",
         [(no, datetime(2025, 1, at), game, on and str(day(on))) for no, at, game, on in deliveries],
     ).selectExpr("*", "1L AS team_id", "int(log_id) AS pts", "0 AS plus_minus", "'W' AS wl")
-    known = form_from_known_lines(logs, games=2).select("game_id", "known_games", "pts_roll_2", "rest_days")
+    shown = ["game_id", "known_games", "pts_roll_2", "rest_days"]
+    known = form_from_known_lines(logs, games=2).select(shown)
     expected = [("late", 1, None, 1), ("b", 2, 2.0, 2), ("moved", 2, 2.5, 2), ("c", 3, 4.5, 13)]
     assert_same_table(known.toArrow(), table(known.schema.toDDL(), expected).toArrow())

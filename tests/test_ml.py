@@ -19,7 +19,8 @@ def games(table):
     home, away = chance.normal(100, 8, (2, 300))
     won = home - away + chance.normal(2, 10, 300) > 0
     rows = [(f"{no:03d}", home[no], away[no], 0, int(won[no])) for no in range(300)]
-    return table(f"game_id string, {FORM[0]} double, {FORM[1]} double, {FORM[2]} int, home_win int", rows)
+    form = ", ".join(f"{name} double" for name in FORM)
+    return table(f"game_id string, {form}, home_win int", rows)
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def of_model(df, name):
 
 def test_the_pregame_policy_leaves_out_what_gives_the_result_away(table):
     schema = "home_game_id string, home_team_name string, home_pts int, home_pts_roll_3 double,"
-    df = table(schema + " away_rest_days int, diff_pts double, home_win int", [("007", "A", 9, 8.0, None, 1.0, 1)])
+    schema += " away_rest_days int, diff_pts double, home_win int"
+    df = table(schema, [("007", "A", 9, 8.0, None, 1.0, 1)])
     assert features.feature_columns(df) == ["home_pts_roll_3", "away_rest_days"]
     assert list(features.assemble_features(df).first().features) == [8, 0]
     assert list(features.assemble_features(df, policy="all_numeric").first().features) == [7, 9, 8, 0, 1]
@@ -68,7 +70,8 @@ def test_the_split_is_exact_unbiased_and_independent_of_layout(spark):
 
 def test_counts_and_class_report_of_worked_scores(scored):
     assert of_model(metrics.accuracy(scored), "worked") == [(5, 3, 0.6, 0.6)]
-    assert of_model(metrics.confusion_matrix(scored), "worked") == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 2)]
+    cells = of_model(metrics.confusion_matrix(scored), "worked")
+    assert cells == [(0, 0, 1), (0, 1, 1), (1, 0, 1), (1, 1, 2)]
     report = metrics.classification_report(scored)
     assert [line[3] for line in of_model(report, "worked")] == pytest.approx([1 / 2, 2 / 3, 7 / 12, 0.6])
     assert of_model(report, "no wins")[1] == ("1", 0, 0, 0, 0)
@@ -103,7 +106,8 @@ def test_a_forest_depends_on_neither_layout_nor_saving(spark, games, tmp_path):
     loaded = models.load_model(spark, str(tmp_path))
 
     assert models.model_features(loaded) == FORM
-    assert chances(loaded, games.select("game_id", FORM[1], FORM[0], F.lit(1).alias("extra"))) == expected
+    unaligned = games.select("game_id", FORM[1], FORM[0], F.lit(1).alias("extra"))
+    assert chances(loaded, unaligned) == expected
     assert len(set(expected.values())) > 2 and all(0 <= p <= 1 for p in expected.values())
 
 

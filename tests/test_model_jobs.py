@@ -5,8 +5,10 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from formbook.ml.models import load_model, score
 from formbook.ml.split import class_quotas
 from formbook.plans import daily, master, model_studies, predictions, training
 from formbook.schemas import LISTING_KEY, PAIR_KEY
@@ -89,18 +91,30 @@ def test_both_models_keep_up_with_plain_form_and_do_not_leak(trained, matrix, fo
     assert len(pd.read_parquet(output / "evaluation/class_report")) == 8
 
 
-def test_predictions_come_from_the_saved_forest_and_follow_both_teams(spark, medium_data, trained, upcoming):
+def test_predictions_use_the_saved_forest_and_both_teams(spark, medium_data, trained, upcoming):
     output, _ = trained
     rows = with_features(predictions.predict_upcoming_games(spark, medium_data, str(output)), upcoming)
     assert_sound_picks(rows)
     assert rows.home_win_pct.corr(form_gap(rows)) >= 0.5
     assert len(list((output / training.FOREST).iterdir())) == 1
 
-    assert [line[0] for line in read_sheet(output / "prediction_sheet")] == sorted(map(str, rows.game_date))
+    sheet = read_sheet(output / "prediction_sheet")
+    assert [line[0] for line in sheet] == sorted(map(str, rows.game_date))
     report = json.loads((output / "reports/predict_upcoming_games.json").read_text())
     assert report["games_scored"] == len(rows)
 
 
+def test_fresh_predictions_score_the_form_of_the_listed_day(spark, medium_data, trained):
+    output, _ = trained
+    rows = predictions.predict_with_fresh_form(spark, medium_data, str(output)).toPandas()
+    sides = defined(medium_data, "fresh_game_features").set_index(LISTING_KEY)
+    home, away = (sides[sides.side == side].add_prefix(f"{side}_") for side in ("home", "away"))
+    games = spark.createDataFrame(pa.Table.from_pandas(home.join(away, how="inner").reset_index()))
+    scored = score(load_model(spark, str(output / training.FOREST)), games)
+    both = rows.merge(scored.select(*LISTING_KEY, "p_home").toPandas(), on=LISTING_KEY, how="outer")
+    assert np.allclose(both.home_win_pct, 100 * both.p_home, rtol=0, atol=0.05)
+
+
 def test_bulk_scoring_uses_the_forest_that_was_evaluated(spark, medium_data, trained, matrix):
     scored = training.score_with_saved_forest(spark, medium_data).toPandas()
     assert len(scored) == len(matrix) == len(scored.merge(matrix, on=[*PAIR_KEY, "home_win"]))
@@ -172,7 +186,7 @@ def test_expected_wins_add_up_to_the_games_left(spark, medium_data, upcoming):
 def test_retraining_on_the_master_keeps_up_with_rolling_points(spark, medium_data):
     (result,) = master.refresh_and_retrain(spark, medium_data).collect()
     sides = defined(medium_data, "refresh_team_form").fillna({"stat_pts_roll_10": 0})
-    games = sides.pivot(index="game_id", columns="home_away_flag", values=["stat_pts_roll_10", "team_win"])
+    games = sides.set_index(["game_id", "home_away_flag"]).unstack()
     assert result.master_rows == len(defined(medium_data, "upsert_games_master"))
     assert result.clean_games == result.train_rows + result.test_rows == len(games)
     gap = games.stat_pts_roll_10.home - games.stat_pts_roll_10.away
@@ -213,5 +227,6 @@ def test_the_backtest_learns_from_earlier_seasons_only(spark, medium_data):
         season = games[first_years == year]
         assert result[1:4] == ((first_years < year).sum(), len(season), season.home_win.sum())
         if min(result.train_rows, result.test_rows) >= 2_000:
-            assert result.baseline_auc == pytest.approx(auc(season.home_win, form_gap(season, "win_streak_10")))
+            by_wins = auc(season.home_win, form_gap(season, "win_streak_10"))
+            assert result.baseline_auc == pytest.approx(by_wins)
             assert result.baseline_auc - 0.05 <= result.auc < LEAKING_AUC

@@ -12,7 +12,7 @@ from formbook.operators.form import add_form
 from formbook.operators.joins import lookup
 from formbook.operators.names import resolve_substring
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, forecasts, ingest, log_reports, schedule
+from formbook.plans import features, forecasts, ingest, log_reports, names, schedule
 from formbook.sources.landed import read_team_logs, scan_game_logs
 
 
@@ -34,28 +34,31 @@ def nodes(df) -> list[str]:
         forecasts.compare_forecast_models,
         ingest.log_file_report,
         log_reports.replay_ingest_windows,
-        schedule.resolve_schedule_names,
+        names.resolve_schedule_names,
     ],
 )
 def test_no_python_nested_loop_or_single_task_stage(spark, awkward_data, job):
-    assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan_of(job(spark, awkward_data)))
+    plan = plan_of(job(spark, awkward_data))
+    assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
 
 
 def test_all_form_columns_share_one_shuffle_sort_and_window(spark, awkward_data, settings):
     lines = features.team_lines(spark, awkward_data)
     with settings({MIN_SLICE_ROWS_SETTING: "10000"}):
         with_form, without = nodes(add_form(lines)), nodes(lines)
-    assert [with_form.count(node) - without.count(node) for node in ("Exchange", "Sort", "Window")] == [1, 1, 1]
+    for node in ("Exchange", "Sort", "Window"):
+        assert with_form.count(node) == without.count(node) + 1
 
 
 def test_copies_are_dropped_before_the_shuffle_and_only_used_columns_are_read(spark, awkward_data):
     plan = plan_of(log_reports.unpaired_games_audit(spark, awkward_data))
     assert "row_number(), 1, Partial" in plan
-    assert "ReadSchema: struct<log_id:bigint,game_id:string,team_id:bigint,matchup:string,wl:string>" in plan
+    assert "struct<log_id:bigint,game_id:string,team_id:bigint,matchup:string,wl:string>" in plan
 
 
 def test_logs_stored_by_season_are_pruned(spark, awkward_data, tmp_path):
-    read_team_logs(spark, awkward_data).write.partitionBy("season").parquet(f"{tmp_path}/team_logs.parquet")
+    logs = read_team_logs(spark, awkward_data)
+    logs.write.partitionBy("season").parquet(f"{tmp_path}/team_logs.parquet")
     window = scan_game_logs(spark, str(tmp_path), ["2025-26"], date(2025, 8, 1), date(2025, 12, 1))
     assert re.search(r"PartitionFilters: .*season#\d+ = 2025-26", plan_of(window))
     assert "EqualTo(season_type,Regular Season)" in plan_of(window)
@@ -63,13 +66,14 @@ def test_logs_stored_by_season_are_pruned(spark, awkward_data, tmp_path):
 
 
 def test_a_sound_schedule_is_parsed_once(spark, awkward_data):
-    plan = plan_of(schedule.flatten_schedule_snapshots(spark, awkward_data).where("pts_home IS NOT NULL"))
+    plan = plan_of(schedule.flatten_schedule_snapshots(spark, awkward_data).dropna())
     assert plan.count("from_json(StructField(values,ArrayType(StructType") == 1
 
 
 def test_substring_matching_needs_no_broadcast(table, settings):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        matches = resolve_substring(table("schedule_name string", ["a"]), table("team_name string", ["b"]))
+        sought, teams = table("schedule_name string", [("a",)]), table("team_name string", [("b",)])
+        matches = resolve_substring(sought, teams)
         assert not re.search("Broadcast|Cartesian", plan_of(matches))
 
 

@@ -23,17 +23,18 @@ def test_a_body_must_be_json_as_a_whole(table):
     statuses = {
         "no_body": [None, ""],
         "not_json": [" ", BODY[:-1], BODY + "x", BODY + "}", BODY * 2, f"{BODY},{BODY}", "{'a': 1}"],
-        "no_schedule": ["{}", "5", "null", '"text"', f"[{BODY}]", '{"leagueSchedule": {"gameDates": {}}}'],
+        "no_schedule": ["{}", "5", "null", '"text"', f"[{BODY}]", '{"leagueSchedule":{"gameDates":{}}}'],
         "ok": [BODY, f"\n {BODY}\n", schedule_body(), '{"leagueSchedule": {"gameDates": [5]}}'],
     }
     bodies = [body for group in statuses.values() for body in group]
-    found = [status for _, status in sorted(parsed(table, bodies).select("snapshot_id", "status").collect())]
+    found = [snapshot.status for snapshot in parsed(table, bodies).orderBy("snapshot_id").collect()]
     assert found == [status for status, group in statuses.items() for _ in group]
 
 
 def test_a_bad_piece_loses_nothing_but_itself(table):
     mistyped = {"gameId": 8, "homeTeam": {"teamId": 1.5, "score": "PPD"}, "awayTeam": []}
-    days = [("2025-12-01", None), ("TBD", [GAME]), ("2025-12-02", "none"), ("2025-12-03", [5, mistyped, GAME])]
+    days = [("2025-12-01", None), ("TBD", [GAME]), ("2025-12-02", "none")]
+    days.append(("2025-12-03", [5, mistyped, GAME]))
     listings = flatten_results(parsed(table, [schedule_body(*days)]))
     found = listings.select("date_pos", "game_pos", "game_id", "team_id_home", "pts_home", "pts_away")
     assert sorted(found.collect()) == [
@@ -80,6 +81,8 @@ def test_substring_matches_equal_a_search_of_all_pairs(table):
     names |= {team[chance.randrange(5) :][: chance.randrange(1, 30)] for team in sorted(teams)} - {""}
     names |= {"b" * 400 + "end", "b" * 501}
 
-    expected = {name: min(t for t in teams if name in t) for name in names if any(name in t for t in teams)}
-    found = resolve_substring(table("schedule_name string", zip(names)), table("team_name string", zip(teams)))
+    containing = {name: [team for team in teams if name in team] for name in names}
+    expected = {name: min(matches) for name, matches in containing.items() if matches}
+    sought, known = table("schedule_name string", zip(names)), table("team_name string", zip(teams))
+    found = resolve_substring(sought, known)
     assert dict(found.collect()) == expected

@@ -22,7 +22,8 @@ def data_dir(request):
 
 def test_distinct_counts(spark, data_dir):
     exact = run_sql(data_dir, EXACT_COUNTS).to_pandas().itertuples(index=False, name=None)
-    for estimated, counted in zip(sorted(approx_log_summary(spark, data_dir).collect()), exact, strict=True):
+    estimates = sorted(approx_log_summary(spark, data_dir).collect())
+    for estimated, counted in zip(estimates, exact, strict=True):
         assert estimated[:3] == counted[:3]
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
@@ -37,7 +38,8 @@ def test_quantiles(spark, data_dir):
         assert profile[2:6] == (len(values), column.isna().sum(), values.min(), values.max())
         for name, level in QUANTILES.items():
             assert (values == profile[name]).any()
-            assert (values < profile[name]).mean() - 0.005 <= level <= (values <= profile[name]).mean() + 0.005
+            assert (values < profile[name]).mean() <= level + 0.005
+            assert (values <= profile[name]).mean() >= level - 0.005
 
 
 def test_plotting_curve(spark, data_dir):
@@ -50,5 +52,6 @@ def test_plotting_curve(spark, data_dir):
         assert points.tpr.is_monotonic_increasing and points.tpr.iloc[-1] == 1
         assert set(points.games) == {curve.tp.max() + curve.fp.max()}
         for percent, tpr in zip(points.fpr_pct, points.tpr):
-            low, high = (max(curve.tpr[curve.fpr <= percent / 100 + slack], default=0) for slack in (-0.005, 0.005))
+            low = max(curve.tpr[curve.fpr <= percent / 100 - 0.005], default=0)
+            high = max(curve.tpr[curve.fpr <= percent / 100 + 0.005])
             assert low - 0.005 <= tpr <= high + 0.005

@@ -18,7 +18,9 @@ def skewed(table):
     chance = random.Random(1)
     keys = ["hot"] * 20 + [None] * 10 + [f"cold {no}" for no in range(30)]
     days = [None, None, 0, 0, 0, *range(1, 6)]
-    rows = [(chance.choice(keys), chance.choice(days), str(no), chance.randrange(99)) for no in range(ROWS)]
+    rows = [
+        (chance.choice(keys), chance.choice(days), str(no), chance.randrange(99)) for no in range(ROWS)
+    ]
     return materialize(table("key string, day int, id string, value int", rows), "skewed")
 
 

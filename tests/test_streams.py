@@ -59,7 +59,9 @@ def test_shuffled_batches_with_a_stop_give_the_batch_answer(spark, tmp_path, mon
     assert_same_table(job().toArrow(), defined_result(data_dir, name))
 
 
-@pytest.mark.parametrize("job, before, after", [(stream_team_form, 2, 1), (stream_matchup_pairing, 1, 0)])
+@pytest.mark.parametrize(
+    "job, before, after", [(stream_team_form, 2, 1), (stream_matchup_pairing, 1, 0)]
+)
 def test_a_correction_can_withdraw_a_stored_row(spark, tmp_path, job, before, after):
     line = {"game_id": "1", "game_date": "2025-11-01", "matchup": "A @ B"}
     home = {**line, "log_id": 1, "team_id": 1, "matchup": "B vs. A"}
