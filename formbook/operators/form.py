@@ -181,14 +181,8 @@ def result_runs(lines: DataFrame, timeline: SlicedWindow | None = None) -> DataF
     A run is the distance from a team's last loss to its last win, so two running maxima give it.
     """
     timeline = timeline or team_timeline(lines)
-    placed = timeline.row_number(materialize(lines, "results"), "_place")
-    previous = timeline.with_neighbours(
-        placed, lambda history: {"_previous": F.lag("team_win").over(history)}, before=1
-    )
-    after = {
-        name: F.when(F.col("_previous") == result, F.col("_place") - 1).otherwise(0)
-        for name, result in (("_last_win", 1), ("_last_loss", 0))
-    }
-    return timeline.running_max(materialize(previous, "previous-results"), **after).select(
-        *lines.columns, (F.col("_last_win") - F.col("_last_loss")).alias("run_before")
-    )
+    placed = timeline.row_number(timeline.tag(lines), "_place")
+    won, place = F.col("team_win") == 1, F.col("_place")
+    marked = timeline.max_before(placed, _last_win=F.when(won, place), _last_loss=F.when(~won, place))
+    run = F.zeroifnull("_last_win") - F.zeroifnull("_last_loss")
+    return marked.select(*lines.columns, run.alias("run_before"))

@@ -12,6 +12,8 @@ from formbook.functions.dates import utc_day
 from formbook.functions.values import evaluated_once
 from formbook.schemas import BOX_SCORE, LOG_KEY
 
+LINES_PER_CHUNK = 2_000
+
 _FILE = ["file_id", "season", "season_type"]
 
 
@@ -22,10 +24,11 @@ def parse_log_files(log_files: DataFrame) -> DataFrame:
     says why the line is rejected, or is null. In a rejected file every line has the file's reason.
     """
     lines = (
-        log_files.withColumn("lines", F.split("csv_text", r"\r?\n"))
-        .withColumn("names", split_fields(F.lower(F.col("lines")[0])))
-        .withColumn("header", _describe_header(F.col("names"), F.col("csv_text") == ""))
-        .select(*_FILE, "header", F.posexplode_outer("lines").alias("position", "line"))
+        _chunks(log_files)
+        .withColumn("names", split_fields(F.lower("first_line")))
+        .withColumn("header", _describe_header(F.col("names"), F.col("is_empty")))
+        .select(*_FILE, "header", "offset", F.posexplode_outer("lines").alias("position", "line"))
+        .withColumn("position", F.col("offset") + F.col("position"))
         .where((F.col("position") == 0) | (F.col("line") != ""))
         .withColumn("fields", evaluated_once(split_fields(F.col("line"))))
     )
@@ -70,6 +73,28 @@ def summarize_files(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _chunks(log_files: DataFrame) -> DataFrame:
+    """Files cut into runs of lines and dealt out evenly, so that no long file holds up a task."""
+    offsets = F.sequence(F.lit(0), F.size("all_lines") - 1, F.lit(LINES_PER_CHUNK))
+
+    def chunk(offset: Column) -> Column:
+        lines = F.slice("all_lines", offset + 1, LINES_PER_CHUNK)
+        return F.struct(offset.alias("offset"), lines.alias("lines"))
+
+    cores = log_files.sparkSession.sparkContext.defaultParallelism
+    return (
+        log_files.withColumn("all_lines", evaluated_once(F.split("csv_text", r"\r?\n")))
+        .select(
+            *_FILE,
+            (F.col("csv_text") == "").alias("is_empty"),
+            F.col("all_lines")[0].alias("first_line"),
+            F.transform(offsets, chunk).alias("chunks"),
+        )
+        .select(*_FILE, "is_empty", "first_line", F.inline_outer("chunks"))
+        .repartition(max(cores, log_files.rdd.getNumPartitions()))
+    )
+
+
 def _describe_header(names: Column, is_empty: Column) -> Column:
     known = F.lit(BOX_SCORE.names)
     status = (

@@ -44,7 +44,8 @@ class Cuts:
 class SlicedWindow:
     """Groups by ``keys``, each ascending by the ``order`` expressions, nulls first.
 
-    The order must tell the rows of a group apart. Build it with ``sliced_window``.
+    The order must tell the rows of a group apart. Build it with ``sliced_window``. The rows of cut
+    groups are read more than once, so the table that it is applied to must be deterministic.
     """
 
     keys: Sequence[str]
@@ -59,22 +60,22 @@ class SlicedWindow:
         after: int = 0,
     ) -> DataFrame:
         """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead."""
-        own = self._tag(df)
+        own = self.tag(df)
         rows = own.withColumn("_borrowed", F.lit(False))
         for reach, backwards in ((before, False), (after, True)):
             if self.cuts and reach:
                 lent = self._lend(own, reach, backwards)
                 rows = rows.unionByName(lent.withColumn("_borrowed", F.lit(True)))
         computed = rows.withColumns(dict(columns(self._within_slice())))
-        return computed.where(~F.col("_borrowed")).drop("_borrowed", _SLICE)
+        return _untag(computed.where(~F.col("_borrowed")).drop("_borrowed"), df)
 
     def running_sum(self, df: DataFrame, **values: Column) -> DataFrame:
         """Add the sum of each non-null value from the start of the group to the row itself."""
-        return self._running(df, values, F.sum, lambda here, past: here + F.coalesce(past, F.lit(0)))
+        return self._running(df, values, F.sum, lambda here, past: here + F.zeroifnull(past), 0)
 
-    def running_max(self, df: DataFrame, **values: Column) -> DataFrame:
-        """Add the maximum of each value from the start of the group to the row itself."""
-        return self._running(df, values, F.max, F.greatest)
+    def max_before(self, df: DataFrame, **values: Column) -> DataFrame:
+        """Add the maximum of each value over the earlier rows of the group."""
+        return self._running(df, values, F.max, F.greatest, -1)
 
     def row_number(self, df: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1, in 64 bits.
@@ -83,7 +84,10 @@ class SlicedWindow:
         """
         return self.running_sum(df, **{name: F.lit(1)})
 
-    def _tag(self, df: DataFrame) -> DataFrame:
+    def tag(self, df: DataFrame) -> DataFrame:
+        """Mark each row with its slice. Running totals chained on tagged rows share one shuffle."""
+        if _SLICE in df.columns:
+            return df
         if not self.cuts:
             return df.withColumn(_SLICE, F.lit(0))
         return df.withColumn(_SLICE, F.when(self.cuts.covers, self.cuts.slice_no).otherwise(0))
@@ -116,12 +120,13 @@ class SlicedWindow:
         values: Mapping[str, Column],
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
+        last_row: int,
     ) -> DataFrame:
-        tagged = self._tag(df)
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        tagged = self.tag(df)
+        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, last_row)
         within = {name: aggregate(value).over(so_far) for name, value in values.items()}
         if not self.cuts:
-            return tagged.withColumns(within).drop(_SLICE)
+            return _untag(tagged.withColumns(within), df)
 
         slice_id = F.struct(*self.keys, _SLICE)
         in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)
@@ -140,12 +145,16 @@ class SlicedWindow:
         if not self.keys:
             tagged = tagged.repartitionById(self.cuts.count + 1, _SLICE)
         # Only a slice that starts at a cut has a past, so at most MAX_SLICES rows are broadcast.
-        return (
+        completed = (
             tagged.withColumns(within)
             .join(F.broadcast(carried), slice_id == F.col("_slice_id"), "left")
             .withColumns({name: combine(F.col(name), F.col("_past")[name]) for name in values})
-            .drop(_SLICE, *carried.columns)
         )
+        return _untag(completed.drop(*carried.columns), df)
+
+
+def _untag(result: DataFrame, given: DataFrame) -> DataFrame:
+    return result if _SLICE in given.columns else result.drop(_SLICE)
 
 
 def sliced_window(

@@ -20,7 +20,7 @@ from formbook.operators.ordering import number_rows
 from formbook.operators.summaries import clean_summary
 from formbook.schemas import LOG_KEY
 from formbook.sources.csv_tables import scan_csv, write_csv
-from formbook.sources.landed import read_documents, read_team_logs, scan_game_logs
+from formbook.sources.landed import read_table, read_team_logs, scan_game_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
@@ -122,7 +122,7 @@ def backfill_log_history(
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_log_files(read_documents(spark, data_dir, "log_files"))
+    return parse_log_files(read_table(spark, data_dir, "log_files"))
 
 
 def export_sorted_logs(

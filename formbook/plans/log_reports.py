@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formbook import defaults
 from formbook.operators import summaries
 from formbook.operators.audits import pairing_problems
+from formbook.operators.joins import having_keys
 from formbook.operators.logs import (
     clean_logs,
     describe_dates,
@@ -56,8 +57,13 @@ def team_name_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_logs_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Show the earliest team games."""
-    return first_n(clean_logs(read_team_logs(spark, data_dir)), ["game_date", *LOG_KEY], rows)
+    """Show the earliest team games.
+
+    They are found by keys and dates alone, so only those few lines are shuffled whole.
+    """
+    logs, order = read_team_logs(spark, data_dir), ["game_date", *LOG_KEY]
+    earliest = first_n(newest_lines(logs), order, rows).select("log_id")
+    return first_n(clean_logs(having_keys(logs, earliest)), order, rows)
 
 
 def replay_ingest_windows(

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles longer methods, and wide feature rows can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A row can hold a whole document, so the default of 4,096 rows can take a gigabyte per task.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Iterative and streaming jobs repeat more distinct stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The jobs add no jars per session, and looking for them slows every compilation.

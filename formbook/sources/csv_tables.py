@@ -30,19 +30,19 @@ def scan_csv(
     path: str,
     schema: StructType | None = None,
     empty_as_null: bool = False,
-    line_end: str = "\n",
+    line_end: str | None = "\n",
 ) -> DataFrame:
     """Read CSV files with a header.
 
     With a schema, a header or value that does not fit it is an error. Without one, types are
-    inferred, which costs a pass and strips the leading zeros of ids.
+    inferred, which costs a pass and strips the leading zeros of ids. A ``line_end`` of None is
+    detected per file, at the price of changing line breaks inside values.
     """
     reader = spark.read.options(
         **_DIALECT,
         multiLine=True,
-        lineSep=line_end,
         mode="FAILFAST",
         enforceSchema=False,
         nullValue="" if empty_as_null else _NULL_TEXT,
     )
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None)
+    return reader.csv(str(path), schema=schema, inferSchema=schema is None, lineSep=line_end)

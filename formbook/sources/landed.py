@@ -12,6 +12,7 @@ from formbook.functions.dates import utc_day, utc_time_of
 from formbook.functions.values import evaluated_once
 from formbook.operators.columns import lowercase_columns, require_columns, statistic_columns
 from formbook.sources import files
+from formbook.sources.csv_tables import scan_csv
 from formbook.sources.literal import empty_table
 
 
@@ -25,17 +26,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(table_path(data_dir, table))
 
 
-def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table of whole documents so that every core gets some to parse.
-
-    Documents compress so well that a modest table fits into one input split. Tables with enough
-    splits are not shuffled.
-    """
-    documents = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
-
-
 def read_team_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed team logs under their declared schema.
 
@@ -85,23 +75,32 @@ def scan_schedule_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed schedule snapshots: their table, or else a folder of saved responses."""
-    if files.exists(spark, table_path(data_dir, "schedule_snapshots")):
-        return read_documents(spark, data_dir, "schedule_snapshots")
-    return scan_schedule_json(spark, files.join(data_dir, "schedule_snapshots"))
+    """The landed schedule snapshots: a folder of saved responses, or else their table.
+
+    Documents compress so well that a modest table fits into one input split, so it is spread over
+    the cores for parsing. A table with enough splits is not shuffled.
+    """
+    saved_responses = files.join(data_dir, "schedule_snapshots")
+    if files.exists(spark, saved_responses):
+        return scan_schedule_json(spark, saved_responses)
+    snapshots = read_table(spark, data_dir, "schedule_snapshots")
+    cores = spark.sparkContext.defaultParallelism
+    return snapshots.repartition(cores) if snapshots.rdd.getNumPartitions() < cores else snapshots
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table, or give an empty one of the same shape if none is stored yet."""
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(str(path))
+    """Read ``PATH.parquet`` or else ``PATH.csv``; if neither is stored, give an empty table."""
+    if files.exists(spark, f"{path}.parquet"):
+        return spark.read.schema(schema).parquet(f"{path}.parquet")
+    if files.exists(spark, f"{path}.csv"):
+        return scan_csv(spark, f"{path}.csv", schema, line_end=None)
     return empty_table(spark, schema)
 
 
 def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified games of the landed master with their dates read; empty if there is none."""
     return (
-        scan_or_empty(spark, table_path(data_dir, "games_master"), schemas.GAMES_MASTER)
+        scan_or_empty(spark, files.join(data_dir, "games_master"), schemas.GAMES_MASTER)
         .where(F.col("game_id").isNotNull())
         .withColumn("game_date", utc_day(F.col("game_date")))
     )
@@ -109,4 +108,4 @@ def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept aliases; empty if there are none."""
-    return scan_or_empty(spark, table_path(data_dir, "team_aliases"), schemas.TEAM_ALIASES)
+    return scan_or_empty(spark, files.join(data_dir, "team_aliases"), schemas.TEAM_ALIASES)

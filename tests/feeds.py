@@ -141,6 +141,7 @@ def _log_files() -> list[dict]:
             ]
         ),
         "team_id,game_id,wl\n2,900,W\n2,900,W\n\n\n",
+        "game_id,team_id,pts\n" + "".join(f"long,1,{pts}\n" for pts in range(4_500)),
     ]
     request = {"landed_at": datetime(2022, 5, 1), "season": "2021-22", "season_type": "Playoffs"}
     return [{"file_id": file_id, "csv_text": text, **request} for file_id, text in enumerate(texts)]

@@ -47,8 +47,12 @@ def test_sliced_windows_equal_plain_ones(skewed, settings, keys, partitions):
 
     seen = sliced.with_neighbours(skewed, neighbours, before=7, after=2)
     assert_same_table(seen.toArrow(), skewed.withColumns(neighbours(plain)).toArrow())
-    for running, aggregate in ((sliced.running_sum, F.sum), (sliced.running_max, F.max)):
-        expected = skewed.withColumn("so_far", aggregate(value).over(plain))
+    totals = [
+        (sliced.running_sum, F.sum(value).over(plain)),
+        (sliced.max_before, F.max(value).over(plain.rowsBetween(Window.unboundedPreceding, -1))),
+    ]
+    for running, so_far in totals:
+        expected = skewed.withColumn("so_far", so_far)
         assert_same_table(running(skewed, so_far=value).toArrow(), expected.toArrow())
 
 
