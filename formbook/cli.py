@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 from formbook.catalog import JOBS
 from formbook.session import build_session
+from formbook.sources.scratch import scratch_scope
 
 PREVIEW_ROWS = 20
 
@@ -17,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formbook", description="Run one formbook job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the landed tables")
         command.add_argument("--result", help="new folder for the result; default: show a preview")
@@ -46,8 +47,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(PREVIEW_ROWS)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = job(spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(PREVIEW_ROWS)

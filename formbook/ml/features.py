@@ -66,8 +66,13 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 def assemble_features(df: DataFrame, label: str = LABEL, policy: str = "pregame") -> DataFrame:
     """Matchups as ``features`` vectors with their label, ready for any MLlib estimator."""
-    features = feature_columns(df, label, policy)
-    return assembler(features).transform(finite_features(df, features)).select("features", label)
+    return feature_vectors(df, feature_columns(df, label, policy), [label])
+
+
+def feature_vectors(df: DataFrame, features: Sequence[str], labels: Sequence[str]) -> DataFrame:
+    """The named features as one ``features`` vector, followed by the labels."""
+    rows = finite_features(df.select(*features, *labels), features)
+    return assembler(features).transform(rows).select("features", *labels)
 
 
 def label_correlations(model_data: DataFrame) -> DataFrame:
@@ -112,7 +117,8 @@ def feature_drift(train: DataFrame, upcoming: DataFrame) -> DataFrame:
 
 def _feature_values(df: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """One row per value. A narrow aggregate over these compiles far better than a very wide one."""
-    return df.select(*keep, F.posexplode(F.array(*map(_finite, features))).alias("place", "value"))
+    numbers = F.array(*[F.col(name).try_cast("double") for name in features])
+    return finite_features(df.select(*keep, F.posexplode(numbers).alias("place", "value")), ["value"])
 
 
 def _feature_list(df: DataFrame, features: Sequence[str]) -> DataFrame:

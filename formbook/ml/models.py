@@ -7,7 +7,7 @@ from functools import cached_property
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassificationModel,
@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from formbook import defaults
 from formbook.functions.games import picks_home
-from formbook.ml.features import LABEL, align_features, assembler, feature_columns, finite_features
+from formbook.ml.features import (
+    LABEL,
+    align_features,
+    assembler,
+    feature_columns,
+    feature_vectors,
+    finite_features,
+)
 from formbook.operators.dedup import stack
 from formbook.sources.versioned import add_version, current_versions
 
@@ -125,12 +132,13 @@ def train_linear(
     """
     features = features or feature_columns(train)
     penalty = RIDGE_PENALTY / _count_rows(train)
-    regressions = [
-        LinearRegression(labelCol=label, predictionCol=output, regParam=penalty, solver="normal")
-        for label, output in targets.items()
-    ]
-    rows = finite_features(train.select(*features, *targets), features)
-    return Pipeline(stages=[assembler(features), *regressions]).fit(rows)
+    ridge = LinearRegression(regParam=penalty, solver="normal")
+    with _cached_vectors(train, features, list(targets)) as vectors:
+        regressions = [
+            ridge.fit(vectors, {ridge.labelCol: label, ridge.predictionCol: output})
+            for label, output in targets.items()
+        ]
+    return PipelineModel([assembler(features), *regressions])
 
 
 def fit_each[Setting, Model](
@@ -193,10 +201,11 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 @contextmanager
-def _cached_vectors(train: DataFrame, features: Sequence[str]) -> Iterator[DataFrame]:
+def _cached_vectors(
+    train: DataFrame, features: Sequence[str], labels: Sequence[str] = (LABEL,)
+) -> Iterator[DataFrame]:
     """Labelled feature vectors, kept for the several passes of one fit."""
-    rows = finite_features(train.select(*features, LABEL), features)
-    vectors = assembler(features).transform(rows).select("features", LABEL).persist()
+    vectors = feature_vectors(train, features, labels).persist()
     try:
         yield vectors
     finally:

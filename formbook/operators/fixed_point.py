@@ -12,47 +12,49 @@ from formbook.sources.scratch import materialize
 log = logging.getLogger("formbook")
 
 MEMORY = 10
+# Changes this small are floating-point noise, whatever tolerance is asked for.
+NOISE = 1e-12
 # Extrapolation starts afresh once the changes have grown this much over the smallest so far.
 SETBACK = 4.0
 
 
 def solve_fixed_point(
-    nodes: DataFrame,
-    improve: Callable[[DataFrame], DataFrame],
-    tolerance: float,
-    max_passes: int = 500,
+    nodes: DataFrame, improve: Callable[[DataFrame], DataFrame], max_passes: int = 500
 ) -> DataFrame:
-    """Give every row of ``nodes`` the ``value`` that ``improve`` moves by at most ``tolerance``.
+    """Give every node the ``value`` that ``improve`` moves by at most the node's ``tolerance``.
 
-    ``improve`` maps a table of the nodes' columns and ``value`` to a better one; values start at
-    0. Each pass continues from the blend of the last few results whose changes cancel best
-    (Anderson acceleration), which takes a fraction of the passes of plain repetition. Values stay
-    in stored tables throughout, and only a few sums per pass are collected.
+    The other columns of ``nodes`` are their key. ``improve`` maps a table of keys and values to a
+    better one; values start at 0. Each pass continues from the blend of the last few results whose
+    changes cancel best (Anderson acceleration), which takes a fraction of the passes of plain
+    repetition. Values stay in stored tables, and only a few sums per pass are collected.
     """
-    keys = nodes.columns
+    keys = nodes.drop("tolerance").columns
     empty = F.array().cast("array<double>")
     current = nodes.withColumns({"value": F.lit(0.0), "results": empty, "changes": empty})
+    changes = F.col("changes")
+    is_settled = F.abs(changes[0]) <= F.greatest("tolerance", F.lit(NOISE))
     products = np.zeros((0, 0))
+
     for pass_no in range(1, max_passes + 1):
         improved = improve(current.select(*keys, "value")).withColumnRenamed("value", "result")
         depth = min(len(products) + 1, MEMORY)
         newest = {"results": F.col("result"), "changes": F.col("result") - F.col("value")}
         history = [F.slice(F.array_prepend(n, v), 1, depth).alias(n) for n, v in newest.items()]
-        state = materialize(current.join(improved, keys).select(*keys, *history), "fixed-point")
+        state = materialize(current.join(improved, keys).select(*nodes.columns, *history), "values")
 
-        changes = F.col("changes")
-        largest, *with_newest = state.agg(
-            F.max(F.abs(changes[0])), *[F.sum(changes[0] * changes[age]) for age in range(depth)]
+        unsettled, *with_newest = state.agg(
+            F.count("*") - F.count_if(is_settled),
+            *[F.sum(changes[0] * changes[age]) for age in range(depth)],
         ).first()
-        log.debug("pass %d: largest change %s", pass_no, largest)
-        if largest is None or largest <= tolerance:
+        log.info("Pass %d leaves %d values unsettled.", pass_no, unsettled)
+        if not unsettled:
             return state.select(*keys, F.col("results")[0].alias("value"))
 
         products = _extend_products(products, with_newest)
         blend = F.zip_with("results", F.lit(_blend_weights(products)), lambda r, w: r * w)
         total = F.aggregate(F.array_compact(blend), F.lit(0.0), lambda a, b: a + b)
         current = state.withColumn("value", total)
-    raise RuntimeError(f"Values still change by {largest} after {max_passes} passes.")
+    raise RuntimeError(f"{unsettled} values still change after {max_passes} passes.")
 
 
 def _extend_products(products: np.ndarray, with_newest: Sequence[float]) -> np.ndarray:

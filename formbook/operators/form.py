@@ -26,18 +26,18 @@ def team_timeline(like: DataFrame, tie_breakers: Sequence[str] = ("game_id",)) -
     return sliced_window(like, ["team_id"], [*nulls_last("game_date"), *map(F.col, tie_breakers)])
 
 
-def earlier_lines(history: WindowSpec, statistics: Sequence[str], games: int) -> dict[str, Column]:
+def _earlier_lines(history: WindowSpec, statistics: Sequence[str], games: int) -> dict[str, Column]:
     """``_back_n``: the statistics of the game ``n`` before, for ``n`` from 0 to ``games``."""
     line = F.struct(*statistics)
     return {"_back_0": line} | {f"_back_{n}": F.lag(line, n).over(history) for n in range(1, games + 1)}
 
 
-def mean_columns(
+def _mean_columns(
     statistics: Sequence[str], windows: Sequence[int] = MEAN_WINDOWS, lag: int = 1
 ) -> dict[str, Column]:
     """``X_roll_w``: the mean of ``w`` games that end ``lag`` games back, if all have a value.
 
-    Adding up ``earlier_lines`` runs in generated code, where a sliding frame would aggregate every
+    Adding up ``_earlier_lines`` runs in generated code, where a sliding frame would aggregate every
     statistic anew for each row. A missing value makes the sum null by itself.
     """
 
@@ -48,7 +48,7 @@ def mean_columns(
     return {f"{name}_roll_{games}": mean(name, games) for name in statistics for games in windows}
 
 
-def win_columns(
+def _win_columns(
     history: WindowSpec, windows: Sequence[int] = WIN_WINDOWS, lag: int = 1
 ) -> dict[str, Column]:
     """``win_streak_w``: the wins, consecutive or not, in ``w`` games that end ``lag`` games back."""
@@ -61,7 +61,7 @@ def win_columns(
     }
 
 
-def previous_date_column(history: WindowSpec) -> dict[str, Column]:
+def _previous_date_column(history: WindowSpec) -> dict[str, Column]:
     """``prev_game_date``: the date of the game before."""
     return {"prev_game_date": F.lag("game_date").over(history)}
 
@@ -75,24 +75,25 @@ def rolling_means(
     """Add each statistic's means over the team's previous games. Rows without a team get none."""
     reach = max(windows)
     has_team = F.col("team_id").isNotNull()
-    means = mean_columns(statistics, windows)
+    means = _mean_columns(statistics, windows)
     return (
         (timeline or team_timeline(df))
-        .with_neighbours(df, lambda history: earlier_lines(history, statistics, reach), before=reach)
+        .with_neighbours(df, lambda history: _earlier_lines(history, statistics, reach), before=reach)
         .select(*df.columns, *[F.when(has_team, mean).alias(name) for name, mean in means.items()])
     )
 
 
-def rolling_wins(df: DataFrame, windows: Sequence[int] = WIN_WINDOWS) -> DataFrame:
+def rolling_wins(
+    df: DataFrame, windows: Sequence[int] = WIN_WINDOWS, timeline: SlicedWindow | None = None
+) -> DataFrame:
     """Add the number of wins in the team's previous games."""
-    return team_timeline(df).with_neighbours(
-        df, lambda history: win_columns(history, windows), before=max(windows)
-    )
+    timeline = timeline or team_timeline(df)
+    return timeline.with_neighbours(df, lambda history: _win_columns(history, windows), max(windows))
 
 
-def previous_game_date(df: DataFrame) -> DataFrame:
+def previous_game_date(df: DataFrame, timeline: SlicedWindow | None = None) -> DataFrame:
     """Add the date of the team's previous game."""
-    return team_timeline(df).with_neighbours(df, previous_date_column, before=1)
+    return (timeline or team_timeline(df)).with_neighbours(df, _previous_date_column, before=1)
 
 
 def rest_days(df: DataFrame) -> DataFrame:
@@ -111,12 +112,12 @@ def add_form(lines: DataFrame, timeline: SlicedWindow | None = None) -> DataFram
     statistics = statistic_columns(lines)
 
     def look_back(history: WindowSpec) -> dict[str, Column]:
-        earlier = earlier_lines(history, statistics, LONGEST_WINDOW)
-        return earlier | win_columns(history) | previous_date_column(history)
+        earlier = _earlier_lines(history, statistics, LONGEST_WINDOW)
+        return earlier | _win_columns(history) | _previous_date_column(history)
 
     timeline = timeline or team_timeline(lines)
     seen = timeline.with_neighbours(lines, look_back, before=LONGEST_WINDOW)
-    means = [mean.alias(name) for name, mean in mean_columns(statistics).items()]
+    means = [mean.alias(name) for name, mean in _mean_columns(statistics).items()]
     wins = [f"win_streak_{games}" for games in WIN_WINDOWS]
     return rest_flags(rest_days(seen.select(*lines.columns, *means, *wins, "prev_game_date")))
 
@@ -130,11 +131,11 @@ def closing_form(
     """
     statistics = statistic_columns(lines)
     history = Window.partitionBy(team).orderBy(*order)
-    means, wins = mean_columns(statistics, lag=0), win_columns(history, lag=0)
+    means, wins = _mean_columns(statistics, lag=0), _win_columns(history, lag=0)
     form = F.struct(*[mean.alias(name) for name, mean in means.items()], *wins)
     return (
         last_rows(lines, [team, *per], order, LONGEST_WINDOW, "_from_end")
-        .withColumns(earlier_lines(history, statistics, LONGEST_WINDOW - 1) | wins)
+        .withColumns(_earlier_lines(history, statistics, LONGEST_WINDOW - 1) | wins)
         .where(F.col("_from_end") == 1)
         .select(*lines.columns, form.alias("form"))
     )

@@ -30,9 +30,9 @@ def newest_lines(logs: DataFrame) -> DataFrame:
     return read_values(dedup_keep_last(logs, LOG_KEY, ["log_id"]))
 
 
-def clean_logs(logs: DataFrame) -> DataFrame:
-    """The newest lines without the columns that only describe their delivery."""
-    return drop_columns(newest_lines(logs), schemas.DELIVERY.names)
+def clean_logs(logs: DataFrame, *keep: str) -> DataFrame:
+    """The newest lines without the columns that describe their delivery, but for those to ``keep``."""
+    return drop_columns(newest_lines(logs), set(schemas.DELIVERY.names) - set(keep))
 
 
 def flag_lines(lines: DataFrame) -> DataFrame:

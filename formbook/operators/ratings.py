@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from formbook.functions.dates import season_label
 from formbook.operators.fixed_point import solve_fixed_point
-from formbook.operators.joins import lookup
 from formbook.sources.scratch import materialize
 
 TEAM = ["season", "team_id"]
 OPPONENT = ["season", "opponent_id"]
 
 
-def adjusted_points(pairs: DataFrame, penalty: float = 10, tolerance: float = 1e-7) -> DataFrame:
+def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e-6) -> DataFrame:
     """Ridge ratings under which a side scores its ``offence`` plus the other's ``defence``,
     less the season's mean score. ``penalty`` pulls every rating toward that mean.
 
@@ -35,15 +34,14 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, tolerance: float = 1e
     def best_reply(points: str, ratings: DataFrame) -> DataFrame:
         unexplained = F.sum(F.col(points) - F.col("games") * F.col("value"))
         return (
-            lookup(centred, ratings.withColumnRenamed("team_id", "opponent_id"), OPPONENT)
+            centred.join(ratings.withColumnRenamed("team_id", "opponent_id"), OPPONENT)
             .groupBy(*TEAM)
             .agg((unexplained / (F.sum("games") + penalty)).alias("value"))
         )
 
     defence = solve_fixed_point(
-        teams.select(TEAM),
-        lambda defences: best_reply("conceded", best_reply("scored", defences)),
-        tolerance,
+        _with_tolerance(teams, max_error, anchor_games=penalty),
+        lambda defences: best_reply("conceded", materialize(best_reply("scored", defences), "offences")),
     )
     offence = best_reply("scored", defence)
     return (
@@ -53,7 +51,7 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, tolerance: float = 1e
     )
 
 
-def win_strengths(pairs: DataFrame, prior_wins: float = 5, tolerance: float = 1e-8) -> DataFrame:
+def win_strengths(pairs: DataFrame, prior_wins: float = 5, max_error: float = 1e-7) -> DataFrame:
     """Bradley-Terry strengths: a team of strength a beats one of b with chance a / (a + b).
 
     Every team also gets ``prior_wins`` imagined wins and as many losses against strength 1, which
@@ -76,10 +74,19 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, tolerance: float = 1e
             .agg(F.log(upward / downward).alias("value"))
         )
 
-    solved = solve_fixed_point(teams.select(TEAM), improve, tolerance)
+    solved = solve_fixed_point(_with_tolerance(teams, max_error, anchor_games=2 * prior_wins), improve)
     return teams.join(solved, TEAM).select(*teams.columns, F.exp("value").alias("strength"))
 
 
+def _with_tolerance(teams: DataFrame, max_error: float, anchor_games: float) -> DataFrame:
+    """How little each team's rating must move in a pass to be within ``max_error`` of its limit.
+
+    An error that a team shares with its opponents shrinks only by the anchor's share of its games.
+    """
+    share = anchor_games / (F.col("games") + anchor_games)
+    return materialize(teams.select(*TEAM, (max_error * share).alias("tolerance")), "teams")
+
+
 def _meetings(pairs: DataFrame, **values: tuple[Column, Column]) -> DataFrame:
     """Per season, team and opponent: ``games`` and the sums of (home, away) ``values``."""
     teams = (F.col("home_team_id"), F.col("away_team_id"))

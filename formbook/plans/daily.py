@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook import defaults
+from formbook.ml.models import NoTrainingRows
 from formbook.operators.form import add_form
 from formbook.operators.logs import flag_lines
 from formbook.operators.matchups import model_rows
@@ -31,8 +32,14 @@ def logs_to_predictions(
     marked once it has finished, so a stopped run resumes at its first unfinished stage.
     """
     run = Workspace(spark, Workspace(spark, output_dir).path("runs", run_date.isoformat()))
+
+    def ingest() -> None:
+        # Failing here leaves the stage open, so a rerun sees the logs that have landed since.
+        if ingest_recent_logs(spark, data_dir, run.root, run_date).isEmpty():
+            raise NoTrainingRows(f"No regular-season logs in the window that ends on {run_date}.")
+
     stages = {
-        "ingest": lambda: ingest_recent_logs(spark, data_dir, run.root, run_date),
+        "ingest": ingest,
         "form": lambda: run.write(TEAM_GAMES, add_form(flag_lines(read_clean_logs(run, data_dir)))),
         "matchups": lambda: run.write(MODEL_DATA, model_rows(run.read(TEAM_GAMES))),
         "training": lambda: train_and_evaluate(spark, data_dir, run.root),

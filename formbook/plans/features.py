@@ -14,10 +14,10 @@ from formbook.operators.form import (
     revise_form,
     team_timeline,
 )
-from formbook.operators.logs import clean_logs, flag_lines, newest_lines, read_values
+from formbook.operators.logs import clean_logs, flag_lines, read_values
 from formbook.operators.matchups import model_rows
 from formbook.operators.point_in_time import form_from_known_lines
-from formbook.schemas import DELIVERY, LOG_KEY
+from formbook.schemas import LOG_KEY
 from formbook.sources.landed import read_team_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.versioned import VersionedTable, current_versions
@@ -34,8 +34,7 @@ def team_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_games_from(logs: DataFrame, *keep: str) -> DataFrame:
     """Delivered lines as team games with form, retaining the delivery columns to ``keep``."""
-    lines = flag_lines(newest_lines(logs)).drop(*set(DELIVERY.names) - set(keep))
-    return add_form(lines, team_timeline(read_values(logs)))
+    return add_form(flag_lines(clean_logs(logs, *keep)), team_timeline(read_values(logs)))
 
 
 def build_team_games(
@@ -86,7 +85,8 @@ def update_team_games(
     """Apply the lines landed in the last ``days`` days to the stored table ``team_games_current``.
 
     Only the teams that those lines touch are recomputed, written and returned. If nothing is
-    stored, the table is first built from the lines that landed earlier.
+    stored, the table is first built from the lines that landed earlier. Overlap between runs is
+    harmless, so after a pause raise ``days`` to cover it.
     """
     logs = read_team_logs(spark, data_dir)
     since = run_date - timedelta(days - 1)
@@ -96,8 +96,7 @@ def update_team_games(
         VersionedTable(spark, path, earlier.schema, LOG_KEY).replace(earlier)
     table = VersionedTable.open(spark, path)
 
-    arrived = flag_lines(newest_lines(filter_by_cutoff(logs, since, "upcoming", "landed_at")))
-    arrived = arrived.drop(*set(DELIVERY.names) - {"log_id"})
+    arrived = flag_lines(clean_logs(filter_by_cutoff(logs, since, "upcoming", "landed_at"), "log_id"))
     revised = materialize(revise_form(table.read(), arrived), "revised-teams")
     table.merge(revised)
     return revised.drop("log_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook import defaults
 from formbook.functions.dates import seasons_in_window
 from formbook.operators.dedup import merge_with_actions
-from formbook.operators.filters import filter_by_cutoff
+from formbook.operators.filters import filter_by_cutoff, filter_trailing_window
 from formbook.operators.log_files import (
     accepted_lines,
     parse_log_files,
@@ -88,8 +88,9 @@ def append_recent_logs(
 
 
 def _window_lines(spark: SparkSession, data_dir: str, run_date: date, days: int) -> DataFrame:
-    seasons = seasons_in_window(run_date - timedelta(days), run_date)
-    return scan_game_logs(spark, data_dir, seasons, run_date - timedelta(days - 1), run_date)
+    start = run_date - timedelta(days)
+    requested = scan_game_logs(spark, data_dir, seasons_in_window(start, run_date), start, run_date)
+    return filter_trailing_window(requested, run_date, days)
 
 
 def load_log_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

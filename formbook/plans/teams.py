@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.clubs import group_clubs
+from formbook.operators.form import previous_game_date, rest_days, rest_flags, team_timeline
+from formbook.operators.logs import flag_lines, newest_lines, read_values
 from formbook.operators.matchups import matchup_label, pair_matchups
 from formbook.operators.ratings import adjusted_points, win_strengths
 from formbook.operators.records import home_record_by_situation, season_splits
@@ -12,7 +14,9 @@ from formbook.sources.landed import read_team_logs
 
 def team_season_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each team's record and scoring per season, split by home, away and back-to-back."""
-    return season_splits(team_games_from(read_team_logs(spark, data_dir), "season", "season_type"))
+    logs = read_team_logs(spark, data_dir)
+    games = previous_game_date(flag_lines(newest_lines(logs)), team_timeline(read_values(logs)))
+    return season_splits(rest_flags(rest_days(games)))
 
 
 def win_rate_by_rest_and_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,17 +75,20 @@ def scan_schedule_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed schedule snapshots: a folder of saved responses, or else their table.
-
-    Documents compress so well that a modest table fits into one input split, so it is spread over
-    the cores for parsing. A table with enough splits is not shuffled.
-    """
+    """The landed schedule snapshots: a folder of saved responses, or else their table."""
     saved_responses = files.join(data_dir, "schedule_snapshots")
     if files.exists(spark, saved_responses):
         return scan_schedule_json(spark, saved_responses)
-    snapshots = read_table(spark, data_dir, "schedule_snapshots")
-    cores = spark.sparkContext.defaultParallelism
-    return snapshots.repartition(cores) if snapshots.rdd.getNumPartitions() < cores else snapshots
+    return spread_documents(read_table(spark, data_dir, "schedule_snapshots"))
+
+
+def spread_documents(scan: DataFrame) -> DataFrame:
+    """Give every core documents to parse. A scan with enough input splits is not shuffled.
+
+    Documents compress so well that a great deal of parsing fits into one split.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -100,7 +103,7 @@ def scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identified games of the landed master with their dates read; empty if there is none."""
     return (
-        scan_or_empty(spark, files.join(data_dir, "games_master"), schemas.GAMES_MASTER)
+        _optional_table(spark, data_dir, "games_master")
         .where(F.col("game_id").isNotNull())
         .withColumn("game_date", utc_day(F.col("game_date")))
     )
@@ -108,4 +111,11 @@ def read_games_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept aliases; empty if there are none."""
-    return scan_or_empty(spark, files.join(data_dir, "team_aliases"), schemas.TEAM_ALIASES)
+    return _optional_table(spark, data_dir, "team_aliases")
+
+
+def _optional_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    # A mistyped folder must not pass for a first run, whose empty result would replace good output.
+    if not files.exists(spark, data_dir):
+        raise FileNotFoundError(f"No data folder at {data_dir}")
+    return scan_or_empty(spark, files.join(data_dir, table), schemas.LANDED_TABLES[table])

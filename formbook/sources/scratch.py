@@ -3,16 +3,40 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources import files
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch paths made in the current scope")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses, in this application's part of ``spark.checkpoint.dir``."""
     application = f"formbook-{spark.sparkContext.applicationId}"
-    return files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    path = files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this thread made inside it.
+
+    DataFrames from inside the block may read those folders, so save or collect them before it ends.
+    """
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            file_system, folder = files.locate(spark, path)
+            file_system.delete(folder, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

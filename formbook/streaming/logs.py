@@ -11,6 +11,7 @@ from formbook.operators.logs import flag_lines, newest_lines
 from formbook.operators.matchups import matchup_label, pair_matchups, stat_differentials
 from formbook.schemas import LOG_KEY, PAIR_KEY
 from formbook.sources.literal import empty_table
+from formbook.sources.scratch import materialize
 from formbook.sources.versioned import VersionedTable
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off
@@ -81,7 +82,8 @@ def stream_matchup_pairing(
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         lines.merge(newest_lines(batch))
         games = stored_keys(batch, "game_id")
-        pairs.merge(_results(lines.read_matching(games)), replacing=games)
+        touched = lines.read_matching(games).select(*LOG_KEY, "game_date", "matchup", "wl", "pts")
+        pairs.merge(_results(materialize(touched, "touched-games")), replacing=games)
 
     stream = read_stream(spark, data_dir, "team_logs", files_per_batch)
     work_off(stream, workspace, "matchup_pairing", apply_batch)

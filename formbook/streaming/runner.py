@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.schemas import LANDED_TABLES
 from formbook.sources import files
+from formbook.sources.scratch import scratch_scope
 from formbook.sources.workspace import Workspace
 
 
@@ -27,8 +28,13 @@ def work_off(
 
     After a stop the last batch comes again, so applying one twice must do no harm.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(workspace.spark):
+            apply_batch(batch, batch_no)
+
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .option("checkpointLocation", workspace.path(name, "checkpoint"))
         .trigger(availableNow=True)
         .start()

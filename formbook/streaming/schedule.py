@@ -18,7 +18,7 @@ from formbook.operators.scoring import add_picks, scoring_rows
 from formbook.plans.features import TEAM_GAMES, build_team_games
 from formbook.plans.master import last_results
 from formbook.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, STORED_MASTER, TEXT, record
-from formbook.sources.landed import read_aliases
+from formbook.sources.landed import read_aliases, spread_documents
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off
@@ -48,7 +48,7 @@ def stream_master_upsert(
     master = workspace.table("master_upsert/games", STORED_MASTER, ["game_id"], ["snapshot_id"])
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
-        master.merge(last_results(flatten_results(parse_snapshots(batch))))
+        master.merge(last_results(flatten_results(parse_snapshots(spread_documents(batch)))))
 
     stream = read_stream(spark, data_dir, "schedule_snapshots", files_per_batch)
     work_off(stream, workspace, "master_upsert", apply_batch)

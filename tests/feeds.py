@@ -3,12 +3,14 @@
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from formbook.functions.dates import seasons_in_window
 from formbook.schemas import LANDED_TABLES
 
 HOT_TEAM = 2**40
@@ -27,6 +29,7 @@ SCHEDULE_NAMES = [
 ]
 BAD_DATES = [None, "", "TBD", "2025-02-30", "2025-1-5", " 2025-11-01", "2025-11-01 24:00:00"]
 SCORES = [101, 99, 99, 87, 0, "95", " 90 ", "1e2", "88.0", "PPD", "NaN", "Infinity", "", None]
+LOW_COUNTS = {"pts": 95, "fgm": 35, "fga": 80, "reb": 40, "ast": 20, "tov": 10, "plus_minus": -5}
 FIRST_DAY = date(2025, 5, 10)
 GAMES = 150
 
@@ -65,6 +68,51 @@ def awkward_feeds(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def league_feeds(teams: int = 24, games: int = 3_000, seed: int = 11) -> dict[str, list[dict]]:
+    """The awkward feeds plus three seasons of a league whose teams really differ in strength.
+
+    The awkward lines keep all their faults, but their random counts are brought to a real size.
+    """
+    chance, feeds = random.Random(seed), awkward_feeds()
+    feeds["team_logs"] = [
+        row | {name: low + row[name] % 10 for name, low in LOW_COUNTS.items() if row[name] is not None}
+        for row in feeds["team_logs"]
+    ]
+    for game_no in range(games):
+        day = date(2023, 8, 1) + timedelta(game_no * 850 // games)
+        home, away = chance.sample(range(teams), 2)
+        points = {team: round(chance.gauss(90 + 0.9 * team, 9)) for team in (home, away)}
+        points[home] += 2
+        for team, other, matchup in ((home, away, "A vs. B"), (away, home, "B @ A")):
+            line = {
+                "log_id": 10_000 + len(feeds["team_logs"]),
+                "landed_at": datetime.combine(day, datetime.max.time()),
+                "season": seasons_in_window(day, day)[0],
+                "season_type": "Regular Season",
+                "game_id": f"9{game_no:05d}",
+                "team_id": 100 + team,
+                "team_name": f"League Club {team:02d}",
+                "game_date": _date_text(chance, day),
+                "matchup": matchup,
+                "wl": "W" if points[team] > points[other] else "L",
+                **{name: low + chance.randrange(10) for name, low in LOW_COUNTS.items()},
+                "fg_pct": chance.uniform(0.4, 0.5),
+                "pts": points[team],
+                "plus_minus": points[team] - points[other],
+            }
+            feeds["team_logs"].append(line)
+        result = {"game_id": line["game_id"], "game_date": str(day)}
+        for side, team in (("home", home), ("away", away)):
+            result |= {f"team_id_{side}": 100 + team, f"pts_{side}": str(points[team])}
+        feeds["games_master"].append(result)
+
+    clubs = [{"teamName": f"Club {team:02d}"} for team in range(teams)]
+    fixtures = [{"homeTeam": home, "awayTeam": away} for home, away in permutations(clubs, 2)]
+    fetch = {"fetched_at": datetime(2025, 12, 1), "body": schedule_body(("2025-12-02", fixtures))}
+    feeds["schedule_snapshots"].append({"snapshot_id": 100, "league_id": 100, **fetch})
+    return feeds
+
+
 def _date_text(chance: random.Random, day: date) -> str | None:
     forms = [f"{day}"] * 8 + [f"{day} 23:59:59", f"{day:%m/%d/%Y} 00:00:00", f"{day}T19:30:00Z"]
     forms += [f"{day}T22:00:00-05:00", f"{day}T00:15:00+00:30", chance.choice(BAD_DATES)]
@@ -86,7 +134,6 @@ def _team_logs(chance: random.Random, days: list[date]) -> list[dict]:
                 stated = day + timedelta(chance.choice([0] * 12 + [-30, -2, 3, 365]))
                 delay = timedelta(hours=chance.choice([0, 5, 24, 30, 30, 30, 100, 900, -60]))
                 side = "A vs. B" if place == 0 else "B @ A"
-                counts = ["pts", "fgm", "fga", "reb", "ast", "tov", "plus_minus"]
                 row = {
                     "log_id": next(log_ids),
                     "landed_at": datetime.combine(day, datetime.min.time()) + delay,
@@ -101,7 +148,7 @@ def _team_logs(chance: random.Random, days: list[date]) -> list[dict]:
                     "matchup": chance.choice([side] * 12 + ["A VS. B", "A vs B", None]),
                     "wl": chance.choice(["W"] * 7 + ["L"] * 5 + ["w", None]),
                     "fg_pct": sometimes_null(chance.choice([chance.random()] * 40 + [float("nan")])),
-                    **{name: sometimes_null(chance.randrange(-20, 130)) for name in counts},
+                    **{name: sometimes_null(chance.randrange(-20, 130)) for name in LOW_COUNTS},
                 }
                 rows += [row] * chance.choice([1] * 9 + [3])
     chance.shuffle(rows)

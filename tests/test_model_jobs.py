@@ -8,12 +8,14 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from formbook.ml.models import load_model, score
+from formbook.defaults import RUN_DATE
+from formbook.ml.models import NoTrainingRows, load_model, score
 from formbook.ml.split import class_quotas
 from formbook.plans import daily, master, model_studies, predictions, training
 from formbook.schemas import LISTING_KEY, PAIR_KEY
 from tests.brute_force import auc, form_gap, logistic_minimum, logistic_objective
 from tests.comparison import defined_result
+from tests.feeds import league_feeds, write_feeds
 
 SHEET_HEADER = ["Date", "Visitor", "Home", "Home_Win_Probability (%)", "Predicted_Winner"]
 LEAKING_AUC = 0.85
@@ -24,8 +26,13 @@ def defined(data_dir, name) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def matrix(medium_data):
-    return defined(medium_data, "pregame_feature_matrix")
+def league_data(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("league"), **league_feeds())
+
+
+@pytest.fixture(scope="module")
+def matrix(league_data):
+    return defined(league_data, "pregame_feature_matrix")
 
 
 @pytest.fixture(scope="module")
@@ -34,14 +41,14 @@ def form_auc(matrix):
 
 
 @pytest.fixture(scope="module")
-def upcoming(medium_data):
-    return defined(medium_data, "upcoming_game_features")
+def upcoming(league_data):
+    return defined(league_data, "upcoming_game_features")
 
 
 @pytest.fixture(scope="module")
-def trained(spark, medium_data, tmp_path_factory):
+def trained(spark, league_data, tmp_path_factory):
     output = tmp_path_factory.mktemp("trained")
-    return output, training.train_and_evaluate(spark, medium_data, str(output)).collect()
+    return output, training.train_and_evaluate(spark, league_data, str(output)).collect()
 
 
 def read_sheet(folder):
@@ -91,9 +98,9 @@ def test_both_models_keep_up_with_plain_form_and_do_not_leak(trained, matrix, fo
     assert len(pd.read_parquet(output / "evaluation/class_report")) == 8
 
 
-def test_predictions_use_the_saved_forest_and_both_teams(spark, medium_data, trained, upcoming):
+def test_predictions_use_the_saved_forest_and_both_teams(spark, league_data, trained, upcoming):
     output, _ = trained
-    rows = with_features(predictions.predict_upcoming_games(spark, medium_data, str(output)), upcoming)
+    rows = with_features(predictions.predict_upcoming_games(spark, league_data, str(output)), upcoming)
     assert_sound_picks(rows)
     assert rows.home_win_pct.corr(form_gap(rows)) >= 0.5
     assert len(list((output / training.FOREST).iterdir())) == 1
@@ -104,10 +111,11 @@ def test_predictions_use_the_saved_forest_and_both_teams(spark, medium_data, tra
     assert report["games_scored"] == len(rows)
 
 
-def test_fresh_predictions_score_the_form_of_the_listed_day(spark, medium_data, trained):
+def test_fresh_predictions_score_the_form_of_the_listed_day(spark, league_data, trained):
     output, _ = trained
-    rows = predictions.predict_with_fresh_form(spark, medium_data, str(output)).toPandas()
-    sides = defined(medium_data, "fresh_game_features").set_index(LISTING_KEY)
+    rows = predictions.predict_with_fresh_form(spark, league_data, str(output)).toPandas()
+    sides = defined(league_data, "fresh_game_features").set_index(LISTING_KEY)
+    sides = sides[sides.game_date >= RUN_DATE]
     home, away = (sides[sides.side == side].add_prefix(f"{side}_") for side in ("home", "away"))
     games = spark.createDataFrame(pa.Table.from_pandas(home.join(away, how="inner").reset_index()))
     scored = score(load_model(spark, str(output / training.FOREST)), games)
@@ -115,8 +123,8 @@ def test_fresh_predictions_score_the_form_of_the_listed_day(spark, medium_data,
     assert np.allclose(both.home_win_pct, 100 * both.p_home, rtol=0, atol=0.05)
 
 
-def test_bulk_scoring_uses_the_forest_that_was_evaluated(spark, medium_data, trained, matrix):
-    scored = training.score_with_saved_forest(spark, medium_data).toPandas()
+def test_bulk_scoring_uses_the_forest_that_was_evaluated(spark, league_data, trained, matrix):
+    scored = training.score_with_saved_forest(spark, league_data).toPandas()
     assert len(scored) == len(matrix) == len(scored.merge(matrix, on=[*PAIR_KEY, "home_win"]))
     assert (scored.predicted == (scored.p_home > 0.5)).all()
     test = scored[scored.split == "test"]
@@ -124,26 +132,33 @@ def test_bulk_scoring_uses_the_forest_that_was_evaluated(spark, medium_data, tra
     assert auc(test.home_win, test.p_home) == pytest.approx(forest.auc)
 
 
-def test_the_daily_run_resumes_at_the_stage_that_stopped(spark, small_data, tmp_path, monkeypatch):
+def test_the_daily_run_resumes_at_the_stage_that_stopped(spark, league_data, tmp_path, monkeypatch):
     def stop(*_):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(daily, "train_and_evaluate", stop)
-        daily.logs_to_predictions(spark, small_data, str(tmp_path))
+        daily.logs_to_predictions(spark, league_data, str(tmp_path))
     for finished in ("ingest_recent_logs", "add_form", "model_rows"):
         monkeypatch.setattr(daily, finished, stop)
-    rows = daily.logs_to_predictions(spark, small_data, str(tmp_path)).toPandas()
+    rows = daily.logs_to_predictions(spark, league_data, str(tmp_path)).toPandas()
 
     assert_sound_picks(rows)
-    assert {*rows.home_team, *rows.away_team} <= set(defined(small_data, "ingest_recent_logs").team_name)
+    recent_names = set(defined(league_data, "ingest_recent_logs").team_name)
+    assert {*rows.home_team, *rows.away_team} <= recent_names
     assert len(read_sheet(tmp_path / "runs/2025-12-01/prediction_sheet")) == len(rows)
     for finished in ("train_and_evaluate", "publish_predictions"):
         monkeypatch.setattr(daily, finished, stop)
-    assert daily.logs_to_predictions(spark, small_data, str(tmp_path)).toPandas().equals(rows)
+    assert daily.logs_to_predictions(spark, league_data, str(tmp_path)).toPandas().equals(rows)
+
+
+def test_a_daily_run_without_logs_leaves_its_ingest_open(spark, tmp_path):
+    with pytest.raises(NoTrainingRows, match="2025-12-01"):
+        daily.logs_to_predictions(spark, write_feeds(tmp_path), str(tmp_path / "out"))
+    assert not (tmp_path / "out/runs/2025-12-01/stages").exists()
 
 
-@pytest.mark.parametrize("feeds", ["awkward_data", "medium_data"])
+@pytest.mark.parametrize("feeds", ["awkward_data", "league_data"])
 def test_published_coefficients_minimise_the_objective(spark, request, feeds):
     data_dir = request.getfixturevalue(feeds)
     terms = training.fit_logistic_coefficients(spark, data_dir).toPandas().sort_values("term_no")
@@ -154,9 +169,9 @@ def test_published_coefficients_minimise_the_objective(spark, request, feeds):
     assert reached == pytest.approx(logistic_minimum(inputs, labels), rel=1e-3)
 
 
-def test_projected_scores_are_plausible(spark, medium_data, upcoming):
-    rows = with_features(predictions.predict_score_margins(spark, medium_data), upcoming)
-    played = defined(medium_data, "pairs")
+def test_projected_scores_are_plausible(spark, league_data, upcoming):
+    rows = with_features(predictions.predict_score_margins(spark, league_data), upcoming)
+    played = defined(league_data, "pairs")
     for side in ("home_pts", "away_pts"):
         assert np.isfinite(rows[side]).all()
         assert rows[side].mean() == pytest.approx(played[side].mean(), abs=5)
@@ -164,37 +179,37 @@ def test_projected_scores_are_plausible(spark, medium_data, upcoming):
     assert rows.margin.corr(form_gap(rows)) >= 0.5
 
 
-def test_the_margin_model_beats_the_mean_without_leaking(spark, medium_data):
-    (result,) = model_studies.evaluate_margin_model(spark, medium_data).collect()
-    played = defined(medium_data, "pairs").dropna(subset=["home_game_date", "home_pts", "away_pts"])
+def test_the_margin_model_beats_the_mean_without_leaking(spark, league_data):
+    (result,) = model_studies.evaluate_margin_model(spark, league_data).collect()
+    played = defined(league_data, "pairs").dropna(subset=["home_game_date", "home_pts", "away_pts"])
     is_earlier = played.home_game_date.astype(str) < "2025-08-01"
     assert (result.train_rows, result.test_rows) == (is_earlier.sum(), (~is_earlier).sum())
     assert 0.7 * result.baseline_rmse < result.rmse < result.baseline_rmse
 
 
-def test_expected_wins_add_up_to_the_games_left(spark, medium_data, upcoming):
-    teams = predictions.expected_remaining_wins(spark, medium_data).toPandas()
-    ids = upcoming.merge(defined(medium_data, "upcoming_schedule"), on=LISTING_KEY).game_id
+def test_expected_wins_add_up_to_the_games_left(spark, league_data, upcoming):
+    teams = predictions.expected_remaining_wins(spark, league_data).toPandas()
+    ids = upcoming.merge(defined(league_data, "upcoming_schedule"), on=LISTING_KEY).game_id
     games = ids.nunique() + ids.isna().sum()
     assert teams.home_games.sum() == teams.away_games.sum() == games
     assert teams.expected_wins.sum() == pytest.approx(games)
-    teams = teams.merge(defined(medium_data, "latest_team_features"), on="team_name")
+    teams = teams.merge(defined(league_data, "latest_team_features"), on="team_name")
     per_game = teams.expected_wins / (teams.home_games + teams.away_games)
     assert per_game.corr(teams.plus_minus_roll_10.fillna(0)) >= 0.5
 
 
-def test_retraining_on_the_master_keeps_up_with_rolling_points(spark, medium_data):
-    (result,) = master.refresh_and_retrain(spark, medium_data).collect()
-    sides = defined(medium_data, "refresh_team_form").fillna({"stat_pts_roll_10": 0})
+def test_retraining_on_the_master_keeps_up_with_rolling_points(spark, league_data):
+    (result,) = master.refresh_and_retrain(spark, league_data).collect()
+    sides = defined(league_data, "refresh_team_form").fillna({"stat_pts_roll_10": 0})
     games = sides.set_index(["game_id", "home_away_flag"]).unstack()
-    assert result.master_rows == len(defined(medium_data, "upsert_games_master"))
+    assert result.master_rows == len(defined(league_data, "upsert_games_master"))
     assert result.clean_games == result.train_rows + result.test_rows == len(games)
     gap = games.stat_pts_roll_10.home - games.stat_pts_roll_10.away
     assert auc(games.team_win.home, gap) - 0.05 <= result.auc < LEAKING_AUC
 
 
-def test_recent_margins_matter_most_to_the_forest(spark, medium_data, matrix):
-    ranked = model_studies.forest_feature_importance(spark, medium_data).toPandas()
+def test_recent_margins_matter_most_to_the_forest(spark, league_data, matrix):
+    ranked = model_studies.forest_feature_importance(spark, league_data).toPandas()
     assert list(ranked.sort_values("feature_no").feature) == list(matrix.columns[4:])
     assert ranked.importance.sum() == pytest.approx(1)
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
@@ -202,31 +217,31 @@ def test_recent_margins_matter_most_to_the_forest(spark, medium_data, matrix):
     assert top.str.startswith("home_plus_minus").any() and top.str.startswith("away_plus_minus").any()
 
 
-def test_only_the_all_numeric_policy_leaks(spark, medium_data, form_auc):
-    leaking, pregame = sorted(model_studies.compare_feature_policies(spark, medium_data).collect())
+def test_only_the_all_numeric_policy_leaks(spark, league_data, form_auc):
+    leaking, pregame = sorted(model_studies.compare_feature_policies(spark, league_data).collect())
     assert (leaking.n_features, pregame.n_features) == (94, 62)
     assert leaking.auc >= 0.98
     assert form_auc - 0.05 <= pregame.auc < LEAKING_AUC
 
 
-def test_cross_validation_scores_every_row_once_per_depth(spark, medium_data, matrix, form_auc):
-    depths = sorted(model_studies.tune_forest_depth(spark, medium_data).collect())
+def test_cross_validation_scores_every_row_once_per_depth(spark, league_data, matrix, form_auc):
+    depths = sorted(model_studies.tune_forest_depth(spark, league_data).collect())
     assert [(d.max_depth, d.rows_scored) for d in depths] == [(d, len(matrix)) for d in (4, 8, 12)]
     assert all(d.min_auc <= d.mean_auc <= d.max_auc for d in depths)
     (chosen,) = [depth for depth in depths if depth.chosen]
     assert form_auc - 0.04 <= chosen.mean_auc == max(d.mean_auc for d in depths) < LEAKING_AUC
 
 
-def test_the_backtest_learns_from_earlier_seasons_only(spark, medium_data):
-    results = sorted(model_studies.walk_forward_backtest(spark, medium_data).collect())
-    games = defined(medium_data, "build_model_data").dropna(subset=["home_game_date"])
+def test_the_backtest_learns_from_earlier_seasons_only(spark, league_data):
+    results = sorted(model_studies.walk_forward_backtest(spark, league_data).collect())
+    games = defined(league_data, "build_model_data").dropna(subset=["home_game_date"])
     first_years = games.home_game_date.map(lambda day: day.year - (day.month < 8))
     assert [int(result.season[:4]) for result in results] == sorted(set(first_years))[1:]
     for result in results:
         year = int(result.season[:4])
         season = games[first_years == year]
         assert result[1:4] == ((first_years < year).sum(), len(season), season.home_win.sum())
-        if min(result.train_rows, result.test_rows) >= 2_000:
+        if min(result.train_rows, result.test_rows) >= 400:
             by_wins = auc(season.home_win, form_gap(season, "win_streak_10"))
             assert result.baseline_auc == pytest.approx(by_wins)
             assert result.baseline_auc - 0.05 <= result.auc < LEAKING_AUC
