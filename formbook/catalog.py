@@ -42,12 +42,14 @@ _JOBS = (
     features.update_team_games,
     features.form_as_known_then,
     features.consecutive_result_runs,
+    features.head_to_head_form,
     schedule.flatten_schedule_snapshots,
     schedule.snapshot_intake_report,
     schedule.game_revision_history,
     schedule.upcoming_schedule,
     schedule.upcoming_game_features,
     schedule.fresh_game_features,
+    schedule.planned_rest_days,
     names.resolve_schedule_names,
     names.ambiguous_name_matches,
     names.audit_team_aliases,
@@ -55,6 +57,7 @@ _JOBS = (
     names.doubtful_form_report,
     master.upsert_games_master,
     master.label_clean_games,
+    master.unpivot_game_sides,
     master.refresh_team_form,
     master.refresh_and_retrain,
     master.repair_master_ids,

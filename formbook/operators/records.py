@@ -1,9 +1,12 @@
-"""Win-loss records by team and by situation."""
+"""Win-loss records by team, by situation and between two teams."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.schemas import SIDES
+from formbook.functions.values import flag
+from formbook.operators.slices import nulls_last, sliced_window
+from formbook.schemas import PAIR_KEY, SIDES
+from formbook.sources.scratch import materialize
 
 
 def season_splits(team_games: DataFrame) -> DataFrame:
@@ -42,3 +45,39 @@ def home_record_by_situation(pairs: DataFrame) -> DataFrame:
         F.avg("home_win").alias("home_win_rate"),
         F.avg(F.col("home_pts").cast("double") - F.col("away_pts")).alias("mean_margin"),
     )
+
+
+def earlier_meetings(pairs: DataFrame) -> DataFrame:
+    """Per matchup, the two teams' earlier meetings at either venue, as the home team fared in them.
+
+    Meetings are summed from the side of the lower team id and turned about where that team visits.
+    """
+    home, away = F.col("home_team_id"), F.col("away_team_id")
+    sign = F.when(home < away, 1).otherwise(-1)
+    meetings = pairs.select(
+        F.col("home_game_id").alias("game_id"),
+        home,
+        away,
+        F.col("home_game_date").alias("game_date"),
+        F.least(home, away).alias("low_id"),
+        F.greatest(home, away).alias("high_id"),
+        (sign * (2 * F.col("home_win") - 1)).alias("lead"),
+        (sign * (F.col("home_pts").cast("bigint") - F.col("away_pts"))).alias("margin"),
+    )
+    meetings = materialize(meetings, "meetings")
+    own = {
+        "games": F.lit(1),
+        "leads": F.col("lead"),
+        "scored_games": flag(F.col("margin").isNotNull()),
+        "margins": F.zeroifnull("margin"),
+    }
+    before = {name: F.col(name) - value for name, value in own.items()}
+    order = [*nulls_last("game_date"), F.col("game_id")]
+    summed = sliced_window(meetings, ["low_id", "high_id"], order).running_sum(meetings, **own)
+    return summed.select(
+        *PAIR_KEY,
+        "game_date",
+        before["games"].alias("meetings_before"),
+        F.shiftright(before["games"] + sign * before["leads"], 1).alias("wins_before"),
+        F.try_divide(sign * before["margins"], before["scored_games"]).alias("mean_margin_before"),
+    )

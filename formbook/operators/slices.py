@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 MIN_SLICE_ROWS_SETTING = "spark.formbook.minSliceRows"
 MIN_SLICE_ROWS = 10_000
 MAX_SLICES = 20_000
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 SAMPLES_PER_SLICE = 25
 
 _SLICE = "_slice"

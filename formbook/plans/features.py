@@ -15,8 +15,9 @@ from formbook.operators.form import (
     team_timeline,
 )
 from formbook.operators.logs import clean_logs, flag_lines, read_values
-from formbook.operators.matchups import model_rows
+from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
 from formbook.operators.point_in_time import form_from_known_lines
+from formbook.operators.records import earlier_meetings
 from formbook.schemas import LOG_KEY
 from formbook.sources.landed import read_team_logs
 from formbook.sources.scratch import materialize
@@ -61,8 +62,11 @@ def saved_features(workspace: Workspace, data_dir: str, table: str) -> DataFrame
 
 
 def matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``model_data`` unsaved, so that the join carries only the columns a job uses."""
-    return model_rows(build_team_games(spark, data_dir))
+    """The rows of ``model_data`` without saving anything.
+
+    Both sides of the pairing share one shuffle, and only the columns that a job uses are computed.
+    """
+    return model_rows(team_games_from(read_team_logs(spark, data_dir)))
 
 
 def pregame_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +115,9 @@ def consecutive_result_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every team's game the unbroken winning or losing run that the team went in with."""
     results = team_lines(spark, data_dir).select(*LOG_KEY, "game_date", "team_win")
     return result_runs(results, team_timeline(read_values(read_team_logs(spark, data_dir))))
+
+
+def head_to_head_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every matchup the record of its two teams against each other going in."""
+    pairs = matchup_label(pair_matchups(team_lines(spark, data_dir)))
+    return earlier_meetings(pairs)

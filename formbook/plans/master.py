@@ -19,7 +19,7 @@ from formbook.operators.master import (
     label_games,
     rolling_team_rows,
 )
-from formbook.operators.matchups import model_rows
+from formbook.operators.matchups import model_rows, unpivot_sides
 from formbook.operators.schedule import completed_games
 from formbook.plans.features import team_lines
 from formbook.plans.schedule import all_listings
@@ -102,6 +102,11 @@ def label_clean_games(
     return scan_csv(spark, path, clean.schema)
 
 
+def unpivot_game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each labelled game of the landed master into one row per team."""
+    return unpivot_sides(label_games(read_games_master(spark, data_dir)))
+
+
 def refresh_team_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

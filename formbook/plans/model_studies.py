@@ -17,9 +17,10 @@ from formbook.ml.features import (
 )
 from formbook.ml.models import forest_importances, train_forest
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
-from formbook.plans.features import build_team_games, matchups
+from formbook.plans.features import build_team_games, matchups, team_games_from
 from formbook.plans.schedule import upcoming_matchups
 from formbook.schemas import DOUBLE, INT, TEXT, record
+from formbook.sources.landed import read_team_logs
 from formbook.sources.literal import literal_table
 
 CANDIDATE_DEPTHS = (4, 8, 12)
@@ -82,7 +83,7 @@ def evaluate_margin_model(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Measure how well earlier seasons project the point margins of the current one."""
-    pairs = matchup_label(pair_matchups(build_team_games(spark, data_dir)))
+    pairs = matchup_label(pair_matchups(team_games_from(read_team_logs(spark, data_dir))))
     games = pairs.withColumn("margin", F.col("home_pts").cast("double") - F.col("away_pts"))
     known = ["home_game_date", "margin"]
     matrix = stored_matrix(games.dropna(subset=known), *known)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook import defaults
 from formbook.ml.features import feature_columns
+from formbook.operators.filters import filter_by_cutoff
 from formbook.operators.form import latest_per_team
 from formbook.operators.master import revision_history
-from formbook.operators.point_in_time import attach_form_as_of
+from formbook.operators.point_in_time import attach_form_as_of, attach_planned_rest
 from formbook.operators.schedule import (
     flatten_results,
     flatten_schedule,
@@ -94,3 +95,12 @@ def fresh_game_features(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = materialize(flatten_schedule(newest_usable(read_snapshots(spark, data_dir))), "listed")
     named = attach_team_names(listings, known_teams(lines), read_aliases(spark, data_dir))
     return attach_form_as_of(listing_sides(named), lines)
+
+
+def planned_rest_days(
+    spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Give both sides of every upcoming game the rest they will have if the schedule holds."""
+    lines = materialize(team_lines(spark, data_dir).select("team_name", "game_date"), "team-days")
+    sides = listing_sides(upcoming_with_teams(known_teams(lines), data_dir, run_date))
+    return attach_planned_rest(sides, filter_by_cutoff(lines, run_date, "past"))
