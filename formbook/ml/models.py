@@ -58,9 +58,9 @@ def train_logistic(
 ) -> PipelineModel:
     """Minimise the summed log loss plus half the squared weights of the unscaled features.
 
-    Rolling means over nested windows are nearly collinear, which costs the solver hundreds of
-    passes. Turning them onto their principal axes leaves the penalty, and so the minimum,
-    unchanged and takes a small fraction of those. Axes without variance would get no weight.
+    Rolling means over nested windows are nearly collinear, which costs the solver many
+    passes. On their principal axes it needs about ten, and a rotation changes neither the penalty
+    nor the minimum. Axes without variance would get no weight and are left out.
     """
     features = features or feature_columns(train)
     rows = _count_rows(train)
@@ -127,8 +127,7 @@ def train_linear(
 ) -> PipelineModel:
     """Fit one ridge regression per target, each in one pass; ``targets`` maps label to output.
 
-    The penalty is shared out over the rows, so it steadies small samples and fades in
-    large ones.
+    The penalty is shared out over the rows, so it steadies small samples and fades in large ones.
     """
     features = features or feature_columns(train)
     penalty = RIDGE_PENALTY / _count_rows(train)

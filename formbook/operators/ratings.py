@@ -16,11 +16,11 @@ OPPONENT = ["season", "opponent_id"]
 
 
 def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e-6) -> DataFrame:
-    """Ridge ratings under which a side scores its ``offence`` plus the other's ``defence``,
-    less the season's mean score. ``penalty`` pulls every rating toward that mean.
+    """Each team's ``offence`` and ``defence`` per season, by ridge regression on points.
 
-    Given all defences, each best offence has a closed form, and the other way about. Alternating
-    the two leads to the minimum of the squared errors.
+    A side is expected to score its offence plus the other's defence, less the season's mean score,
+    and ``penalty`` pulls every rating toward that mean. Given all defences, each best offence has a
+    closed form, and the other way about. Alternating the two leads to the least squared error.
     """
     scored = pairs.dropna(subset=["home_pts", "away_pts"])
     home_pts, away_pts = F.col("home_pts"), F.col("away_pts")

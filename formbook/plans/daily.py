@@ -15,6 +15,7 @@ from formbook.plans.ingest import ingest_recent_logs, read_clean_logs
 from formbook.plans.predictions import PREDICTIONS, publish_predictions
 from formbook.plans.training import train_and_evaluate
 from formbook.sources import files
+from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
 log = logging.getLogger("formbook")
@@ -38,9 +39,13 @@ def logs_to_predictions(
         if ingest_recent_logs(spark, data_dir, run.root, run_date).isEmpty():
             raise NoTrainingRows(f"No regular-season logs in the window that ends on {run_date}.")
 
+    def form() -> None:
+        lines = materialize(flag_lines(read_clean_logs(run, data_dir)), "team-lines")
+        run.write(TEAM_GAMES, add_form(lines))
+
     stages = {
         "ingest": ingest,
-        "form": lambda: run.write(TEAM_GAMES, add_form(flag_lines(read_clean_logs(run, data_dir)))),
+        "form": form,
         "matchups": lambda: run.write(MODEL_DATA, model_rows(run.read(TEAM_GAMES))),
         "training": lambda: train_and_evaluate(spark, data_dir, run.root),
         "predictions": lambda: publish_predictions(run, data_dir, run_date),

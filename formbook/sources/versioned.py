@@ -19,8 +19,8 @@ from formbook.operators.joins import having_keys
 from formbook.sources import files
 from formbook.sources.literal import empty_table
 
-_FULL = "full"
-_CHANGES = "changes"
+# A version holds the whole table, one merge's rows, or all rows merged since the last full version.
+_KINDS = _FULL, _CHANGES, _GATHERED = "full", "changes", "gathered"
 _LAYOUT = "_layout.json"
 
 
@@ -38,7 +38,8 @@ def current_versions(spark: SparkSession, root: str) -> list[str]:
     """The newest finished full version and the finished changes after it, oldest first."""
     current = []
     for name in reversed(_version_names(spark, root)):
-        if files.is_done(spark, files.join(root, name)):
+        superseded = current and current[0].endswith(_GATHERED) and not name.endswith(_FULL)
+        if not superseded and files.is_done(spark, files.join(root, name)):
             current.insert(0, files.join(root, name))
             if name.endswith(_FULL):
                 break
@@ -46,16 +47,17 @@ def current_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def _version_names(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.child_names(spark, root) if name.endswith((_FULL, _CHANGES))]
+    return [name for name in files.child_names(spark, root) if name.endswith(_KINDS)]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A Parquet table with one row per non-null key.
 
-    ``merge`` writes only the changed rows, and every ``compact_after`` merges they are folded into
-    a full version. Of two rows with one key the higher ``order`` wins, then the later merge, so
-    replaying a merge changes nothing and a stale row never displaces a newer one.
+    ``merge`` writes only the changed rows. Of two rows with one key the higher ``order`` wins, then
+    the later merge, so replaying a merge changes nothing and a stale row never displaces a newer
+    one. After ``compact_after`` merges their rows are gathered into one folder; the whole table is
+    rewritten only once they amount to ``rewrite_share`` of it.
     """
 
     spark: SparkSession
@@ -64,6 +66,7 @@ class VersionedTable:
     key: Sequence[str]
     order: Sequence[str] = ()
     compact_after: int = 16
+    rewrite_share: float = 0.1
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
@@ -87,14 +90,13 @@ class VersionedTable:
         if len(versions) == 1:
             return base
 
-        change_schema = schemas.record(self.schema, _merge_no=schemas.INT, _live=BooleanType())
-        changes = self.spark.read.schema(change_schema).parquet(*versions[1:])
+        changes = self._read_changes(versions[1:])
         key = list(self.key)
         touched = changes.select(key)
         if self.order:
             rivals = having_keys(base, touched)
             changes = changes.unionByName(_as_changes(rivals, merge_no=0, live=True))
-        winners = dedup_keep_last(changes, key, [*self.order, "_merge_no", "_live"]).where("_live")
+        winners = self._newest(changes).where("_live")
         untouched = base.join(touched, key, "left_anti")
         return untouched.select(self.schema.names).union(winners.select(self.schema.names))
 
@@ -132,7 +134,23 @@ class VersionedTable:
             changes = changes.unionByName(_as_changes(withdrawn, merge_no, live=False))
         add_version(self.spark, self.root, changes.write.parquet, _CHANGES)
         if merge_no >= self.compact_after:
+            self._compact()
+
+    def _compact(self) -> None:
+        full, *later = current_versions(self.spark, self.root)
+        changes = self._read_changes(later)
+        if changes.count() >= self.rewrite_share * self.spark.read.parquet(full).count():
             self.replace(self.read())
+        else:
+            gathered = self._newest(changes).withColumn("_merge_no", F.lit(1))
+            add_version(self.spark, self.root, gathered.write.parquet, _GATHERED)
+
+    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
+        schema = schemas.record(self.schema, _merge_no=schemas.INT, _live=BooleanType())
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return dedup_keep_last(changes, self.key, [*self.order, "_merge_no", "_live"])
 
 
 def _as_changes(rows: DataFrame, merge_no: int, live: bool) -> DataFrame:
