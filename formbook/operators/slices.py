@@ -158,17 +158,22 @@ def _untag(result: DataFrame, given: DataFrame) -> DataFrame:
 
 
 def sliced_window(
-    like: DataFrame, keys: Sequence[str], order: Sequence[Column], rows: int | None = None
+    like: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    rows: int | None = None,
+    min_rows: int = MIN_SLICE_ROWS,
 ) -> SlicedWindow:
     """Plan a window for tables whose groups are about as large as those of ``like``.
 
     This counts ``like``, unless ``rows`` is given, and samples its key and order columns. It need
     not be the table that the window is applied to: a raw scan is cheaper than its cleaned form.
+    Groups of up to ``min_rows`` stay whole, unless the session sets another size.
     """
     conf = like.sparkSession.conf
     rows = like.count() if rows is None else rows
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), -(-rows // slices))
+    slice_rows = max(int(conf.get(MIN_SLICE_ROWS_SETTING, str(min_rows))), -(-rows // slices))
     cuts = _find_cuts(like, keys, order, slice_rows) if rows > slice_rows else None
     return SlicedWindow(keys, order, cuts)
 

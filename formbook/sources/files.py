@@ -27,6 +27,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, location = locate(spark, path)
