@@ -50,6 +50,22 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Like ``materialize``, but in buckets of ``key``: joins on it leave these rows where they are.
+
+    Every task writes a file for each bucket that it has rows of.
+    """
+    spark = df.sparkSession
+    name = f"formbook_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, label)
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    stored = spark.table(name)
+    # The DataFrame has taken the layout from the catalog, and dropping the entry leaves the files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
