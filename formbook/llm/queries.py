@@ -5,10 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.llm import personal_data, secret_scan
-from formbook.llm.corpus import read_documents
+from formbook.llm import personal_data, secret_scan, toxicity
+from formbook.llm.corpus import read_documents, read_labels
+from formbook.llm.near_duplicates import find_near_duplicates
+from formbook.llm.packing import pack_documents
+from formbook.llm.piece_encoding import decode_ids, encode_documents
+from formbook.llm.piece_model import PieceModel
 from formbook.llm.quality import assess_quality
 from formbook.llm.spans import count_kind, describe_spans
+from formbook.llm.token_shards import describe_sequences, write_token_shards
+from formbook.llm.tokens import Vocabulary, tokenizer_file
+
+TRAINING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +54,63 @@ def _span_report(found: DataFrame, spans: str, base: Column, kinds: Sequence[str
         F.sha2(describe_spans(base), 256).alias("base_sha256"),
         describe_spans(F.col(spans)).alias("spans"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the lowest id and the size of its class of exact and near copies."""
+    return find_near_duplicates(read_documents(spark, data_dir))
+
+
+def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit the toxicity model on the labelled documents that are not held out."""
+    labels = read_labels(spark, data_dir).where(~_is_held_out())
+    return toxicity.train_toxicity_model(read_documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document. The model has not seen the labels of the ``held_out`` quarter."""
+    model = corpus_toxicity_model(spark, data_dir)
+    return toxicity.score_toxicity(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def sentencepiece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document, decode it again and say whether that gave the text back."""
+    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_documents(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        (F.xxhash64(decode_ids(F.col("ids"), model)) == F.col("text_hash")).alias("round_trip"),
+        "ids",
+    )
+
+
+def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The tokenizer that training sequences are made with."""
+    return Vocabulary.from_file(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place every piece of every document in one of as few training sequences as possible."""
+    return pack_documents(read_documents(spark, data_dir), training_vocabulary(tokenizer_dir))
+
+
+def token_shard_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as binary shards, and describe every sequence as it reads back."""
+    docs, vocabulary = read_documents(spark, data_dir), training_vocabulary(tokenizer_dir)
+    return describe_sequences(write_token_shards(docs, vocabulary, output_dir))
