@@ -10,9 +10,11 @@ from formbook.plans import (
     model_studies,
     names,
     predictions,
+    routines,
     schedule,
     teams,
     training,
+    updates,
 )
 from formbook.streaming import forecasts as forecast_streams
 from formbook.streaming import logs as log_streams
@@ -39,7 +41,7 @@ _JOBS = (
     features.build_model_data,
     features.pregame_feature_matrix,
     features.latest_team_features,
-    features.update_team_games,
+    updates.update_team_games,
     features.form_as_known_then,
     features.consecutive_result_runs,
     features.head_to_head_form,
@@ -72,6 +74,11 @@ _JOBS = (
     predictions.predict_score_margins,
     predictions.expected_remaining_wins,
     daily.logs_to_predictions,
+    routines.update_train_predict,
+    routines.rescore_after_new_logs,
+    routines.backfill_to_model_data,
+    routines.refresh_and_grade,
+    routines.settle_past_predictions,
     model_studies.feature_leakage_screen,
     model_studies.training_serving_drift,
     model_studies.forest_feature_importance,

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import Literal, get_args, get_origin
 
 from formbook.catalog import JOBS
 from formbook.session import build_session
@@ -36,8 +37,15 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             today = datetime.now(UTC).date()
             command.add_argument(option, type=date.fromisoformat, default=today, help="default: today")
         else:
-            default = parameter.default
-            command.add_argument(option, type=int, default=default, help=f"default: {default}")
+            default, values = parameter.default, _accepted_values(parameter.annotation)
+            command.add_argument(option, default=default, help=f"default: {default}", **values)
+
+
+def _accepted_values(annotation: object) -> dict:
+    if get_origin(annotation) is Literal:
+        return {"choices": get_args(annotation)}
+    kind = (get_args(annotation) or [annotation])[0]
+    return {"type": date.fromisoformat if kind is date else kind}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -6,6 +6,7 @@ The library never reads the clock, so a run can be repeated. The command line pa
 from datetime import date
 
 RUN_DATE = date(2025, 12, 1)
+PAST_RUN_DATE = date(2025, 10, 15)
 HISTORY_DAYS = 182
 RECENT_DAYS = 30
 REGULAR_SEASON = "Regular Season"
@@ -18,6 +19,6 @@ SEED = 42
 TEST_SHARE = 0.2
 LOGISTIC_ITERATIONS = 500
 FOREST_TREES = 400
-FOREST_DEPTH = 6
-# Forest size for studies and frequent retraining, where many fits matter more than the last digit.
-LIGHT_FOREST_TREES = 50
+FOREST_DEPTH = 8
+# Forest size for studies, whose forests are compared and never saved.
+STUDY_FOREST_TREES = 50

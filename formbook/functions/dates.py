@@ -60,12 +60,16 @@ def utc_day(text: Column) -> Column:
 def format_dates(time: Column, pattern: str | None = None) -> Column:
     """Cut a time down to its day, or write that day in a Spark datetime ``pattern``."""
     day = time.cast("date")
-    return F.date_format(day, pattern) if pattern else day
+    if not pattern:
+        return day
+    # date_format goes through midnight in the session's zone, where a day may not exist at all.
+    return F.get_json_object(F.to_json(F.array(day), {"dateFormat": pattern}), "$[0]")
 
 
 def request_date(day: Column) -> Column:
     """A day in the form that requests to the log feed use."""
-    return format_dates(day, "MM/dd/yyyy")
+    text = F.format_string("%02d/%02d/%04d", F.month(day), F.dayofmonth(day), F.year(day))
+    return F.when(day.isNotNull(), text)
 
 
 def week_start(day: Column) -> Column:

@@ -14,6 +14,7 @@ from formbook.sources.scratch import materialize
 LABEL = "home_win"
 POLICIES = ("pregame", "all_numeric")
 
+_TEXT_IDS = ("home_game_id", "away_game_id", "home_season_id", "away_season_id")
 _PREGAME = re.compile(r"(home|away)_(.+_roll_\d+|win_streak_\d+|rest_days|is_b2b|rest_3plus)")
 
 
@@ -29,7 +30,7 @@ def feature_columns(df: DataFrame, label: str = LABEL, policy: str = "pregame")
     if policy == "pregame":
         return [name for name in df.columns if _PREGAME.fullmatch(name)]
     numeric = set(numeric_columns(df, exclude=[label]))
-    return [name for name in df.columns if name in numeric or name.endswith("_id")]
+    return [name for name in df.columns if name in numeric or name in _TEXT_IDS]
 
 
 def feature_matrix(model_data: DataFrame, *keep: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cached_property
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -13,9 +12,10 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,7 @@ from formbook.ml.features import (
     finite_features,
 )
 from formbook.operators.dedup import stack
+from formbook.sources import files
 from formbook.sources.versioned import add_version, current_versions
 
 # A forest holds one bagging weight per tree and row, so its tasks get few rows.
@@ -41,10 +42,33 @@ RIDGE_PENALTY = 1_000
 # Without this, a forest that saw only home losses would have no probability for a win.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# PySpark 4.1 reads every cached property while it looks for a model's parameters, and so wraps all
-# trees on each fit and load: some 36,000 JVM calls for 400. A plain property waits until asked.
-if isinstance(RandomForestClassificationModel.trees, cached_property):
-    RandomForestClassificationModel.trees = property(RandomForestClassificationModel.trees.func)
+# An axis whose squared deviations add up to less than this is constant but for rounding. Any weight
+# on it could lower the objective by about this share at most, whatever the other axes hold.
+_ROUNDING_NOISE = 1e-9
+
+
+class _ForestModel(RandomForestClassificationModel):
+    """A forest that wraps its trees only when asked for them.
+
+    PySpark 4.1 reads every cached property while it looks for a model's parameters, and so wraps
+    all trees on each fit and load: some 36,000 JVM calls for 400.
+    """
+
+    @property
+    def trees(self):
+        return super().trees
+
+    @classmethod
+    def load(cls, path: str) -> "_ForestModel":
+        stored = RandomForestClassificationModel.read()._jread.load(path)
+        model = cls(stored)
+        model._transfer_params_from_java()
+        return model
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
 
 
 class NoTrainingRows(ValueError):
@@ -60,7 +84,7 @@ def train_logistic(
 
     Rolling means over nested windows are nearly collinear, which costs the solver many
     passes. On their principal axes it needs about ten, and a rotation changes neither the penalty
-    nor the minimum. Axes without variance would get no weight and are left out.
+    nor the minimum. Only an axis on which all rows are equal is left out, since it gets no weight.
     """
     features = features or feature_columns(train)
     rows = _count_rows(train)
@@ -68,15 +92,18 @@ def train_logistic(
         # A covariance needs two rows.
         spread = vectors if rows > 1 else vectors.union(vectors)
         rotate = PCA(k=len(features), inputCol="features", outputCol="rotated").fit(spread)
-        rank = max(1, int(np.sum(rotate.explainedVariance.toArray() > 1e-14)))
-        trim = VectorSlicer(inputCol="rotated", outputCol="axes", indices=list(range(rank)))
+        rotated = rotate.transform(vectors)
+        variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
+        varying = np.flatnonzero(rows * variances > _ROUNDING_NOISE).tolist()
+        trim = VectorSlicer(inputCol="rotated", outputCol="axes", indices=varying or [0])
         logistic = LogisticRegression(
             featuresCol="axes",
             labelCol=LABEL,
             maxIter=max_iter,
             regParam=1 / rows,
             standardization=False,
-        ).fit(trim.transform(rotate.transform(vectors)))
+            tol=1e-9,
+        ).fit(trim.transform(rotated))
     return PipelineModel([assembler(features), rotate, trim, logistic])
 
 
@@ -107,7 +134,7 @@ def train_forest(
         .sortWithinPartitions("_content")
     )
     with _cached_vectors(laid_out, features) as vectors:
-        forest = RandomForestClassifier(
+        forest = _Forest(
             labelCol=LABEL,
             numTrees=num_trees,
             maxDepth=max_depth,
@@ -181,9 +208,11 @@ def score_each(models: Mapping[str, PipelineModel], rows: DataFrame, name: str)
     )
 
 
-def persist_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+def persist_model(
+    spark: SparkSession, model: PipelineModel, path: str, note: Mapping | None = None
+) -> None:
     """Save a model with its feature list. The earlier one stays in use until this is complete."""
-    add_version(spark, path, model.save)
+    add_version(spark, path, model.save, note=note)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -196,6 +225,10 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
     versions = current_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"No completely saved model at {path}")
+    folder = files.join(versions[-1], "stages")
+    first, *_, last = [files.join(folder, name) for name in files.child_names(spark, folder)]
+    if _Forest.__name__ in last.removeprefix(folder):
+        return PipelineModel([VectorAssembler.load(first), _ForestModel.load(last)])
     return PipelineModel.load(versions[-1])
 
 

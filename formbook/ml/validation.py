@@ -25,11 +25,15 @@ from formbook.schemas import LONG, TEXT, record
 from formbook.sources.literal import literal_table
 
 
-def compare_feature_sets(matrix: DataFrame, feature_sets: dict[str, list[str]], trees: int) -> DataFrame:
+def compare_feature_sets(
+    matrix: DataFrame, feature_sets: dict[str, list[str]], trees: int, max_depth: int
+) -> DataFrame:
     """The hold-out quality of equal forests that each see one named set of features."""
     train, test = train_and_test(split_matchups(matrix))
     forests = fit_each(
-        matrix.sparkSession, lambda name: train_forest(train, feature_sets[name], trees), feature_sets
+        matrix.sparkSession,
+        lambda name: train_forest(train, feature_sets[name], trees, max_depth),
+        feature_sets,
     )
     sizes = [F.when(F.col("policy") == name, len(features)) for name, features in feature_sets.items()]
     return quality(score_each(forests, test, "policy"), ["policy"]).select(

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import RollingScratch, materialize
 
 log = logging.getLogger("formbook")
 
@@ -26,7 +26,8 @@ def solve_fixed_point(
     The other columns of ``nodes`` are their key. ``improve`` maps a table of keys and values to a
     better one; values start at 0. Each pass continues from the blend of the last few results whose
     changes cancel best (Anderson acceleration), which takes a fraction of the passes of plain
-    repetition. Values stay in stored tables, and only a few sums per pass are collected.
+    repetition. Values stay in stored tables, which the next pass frees, and only a few sums per
+    pass are collected.
     """
     keys = nodes.drop("tolerance").columns
     empty = F.array().cast("array<double>")
@@ -34,13 +35,15 @@ def solve_fixed_point(
     changes = F.col("changes")
     is_settled = F.abs(changes[0]) <= F.greatest("tolerance", F.lit(NOISE))
     products = np.zeros((0, 0))
+    scratch = RollingScratch(nodes.sparkSession)
 
     for pass_no in range(1, max_passes + 1):
-        improved = improve(current.select(*keys, "value")).withColumnRenamed("value", "result")
         depth = min(len(products) + 1, MEMORY)
         newest = {"results": F.col("result"), "changes": F.col("result") - F.col("value")}
         history = [F.slice(F.array_prepend(n, v), 1, depth).alias(n) for n, v in newest.items()]
-        state = materialize(current.join(improved, keys).select(*nodes.columns, *history), "values")
+        with scratch.step():
+            improved = improve(current.select(*keys, "value")).withColumnRenamed("value", "result")
+            state = materialize(current.join(improved, keys).select(*nodes.columns, *history), "values")
 
         unsettled, *with_newest = state.agg(
             F.count("*") - F.count_if(is_settled),

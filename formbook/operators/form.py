@@ -13,7 +13,6 @@ from formbook.defaults import MEAN_WINDOWS, WIN_WINDOWS
 from formbook.functions.values import flag, quoted
 from formbook.operators.columns import statistic_columns
 from formbook.operators.dedup import BATCH_NO, dedup_keep_last, last_rows, union_batches
-from formbook.operators.joins import having_keys, stored_keys
 from formbook.operators.slices import SlicedWindow, nulls_last, sliced_window
 from formbook.schemas import LOG_KEY
 from formbook.sources.scratch import materialize
@@ -142,12 +141,12 @@ def closing_form(
 
 
 def revise_form(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Recompute the whole histories of the teams that newly ``arrived`` lines touch.
+    """Recompute the ``stored`` histories of some teams together with their newly ``arrived`` lines.
 
     Both tables hold a line at most once, with its ``log_id``. ``action`` tells whether a row was
     ``inserted``, ``replaced`` by a line at least as new, or only ``recomputed``.
     """
-    touched = having_keys(stored.select(arrived.columns), stored_keys(arrived, "team_id"))
+    touched = stored.select(arrived.columns)
     was_stored = F.min(BATCH_NO).over(Window.partitionBy(*LOG_KEY)) == 0
     action = F.when(F.col(BATCH_NO) == 0, "recomputed").when(was_stored, "replaced")
     candidates = union_batches([touched, arrived]).withColumn("action", action.otherwise("inserted"))

@@ -70,14 +70,19 @@ def resolve_names(names: DataFrame, teams: DataFrame, aliases: DataFrame) -> Dat
     read several times, so pass a stored table.
     """
     names = materialize(names, "schedule-names")
-    blank = is_blank(F.col("schedule_name"))
-    offers = {
-        "blank": names.where(blank),
+    by_lookup = {
+        "blank": names.where(is_blank(F.col("schedule_name"))),
         "exact": resolve_exact(names, teams),
         "alias": resolve_alias(names, aliases, teams),
-        "substring": resolve_substring(names.where(~blank), teams),
         "unresolved": names,
     }
-    best_last = [rows.withColumn("tier", F.lit(tier)) for tier, rows in reversed(offers.items())]
+    best_last = [rows.withColumn("tier", F.lit(tier)) for tier, rows in reversed(by_lookup.items())]
     best = dedup_keep_last(union_batches(best_last), ["schedule_name"], [BATCH_NO])
-    return best.select("schedule_name", "tier", "team_name")
+    looked_up = materialize(best.select("schedule_name", "tier", "team_name"), "looked-up-names")
+
+    # Searching inside names is the dear tier, so it sees only what the others have left.
+    is_left = F.col("tier") == "unresolved"
+    leftovers = looked_up.where(is_left).select("schedule_name")
+    tier = F.when(F.col("team_name").isNull(), "unresolved").otherwise("substring")
+    searched = leftovers.join(resolve_substring(leftovers, teams), "schedule_name", "left")
+    return looked_up.where(~is_left).unionByName(searched.withColumn("tier", tier))

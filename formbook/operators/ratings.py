@@ -1,7 +1,7 @@
 """Season ratings that allow for the strength of the opposition.
 
-Games are first summed per team and opponent. Each pass then joins those sums to the ratings and
-aggregates, so neither a season nor a hot team ever has to fit into one task.
+Games are first summed per team and opponent, and laid out once by opponent. Each pass then sends
+the ratings to those sums and aggregates, so neither a season nor a hot team has to fit into one task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +9,48 @@ from pyspark.sql import functions as F
 
 from formbook.functions.dates import season_label
 from formbook.operators.fixed_point import solve_fixed_point
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import materialize, materialize_bucketed
 
 TEAM = ["season", "team_id"]
 OPPONENT = ["season", "opponent_id"]
+MEETINGS_PER_ROUTE = 100_000
+
+
+class RoutedMeetings:
+    """Meetings in buckets of their opponent's route, so that joining its rating does not move them.
+
+    A route is a team and a salt. A team has one for every ``MEETINGS_PER_ROUTE`` of its opponents.
+    """
+
+    def __init__(self, meetings: DataFrame):
+        ways = meetings.groupBy(*TEAM).agg(F.ceil(F.count("*") / MEETINGS_PER_ROUTE).alias("ways"))
+        self._hot_teams = materialize(ways.where(F.col("ways") > 1), "hot-teams")
+        partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = min(partitions, meetings.count() // MEETINGS_PER_ROUTE + 2)
+        for team, other in (("team_id", "opponent_id"), ("opponent_id", "team_id")):
+            salt = F.pmod(F.xxhash64(other), F.coalesce("ways", F.lit(1)))
+            salted = meetings.join(self._hot_teams.toDF("season", team, "ways"), ["season", team], "left")
+            meetings = salted.withColumn(f"{team}_route", _route(team, salt)).drop("ways")
+        key = "opponent_id_route"
+        self._rows = materialize_bucketed(meetings.repartition(buckets, key), key, "meetings", buckets)
+
+    def with_opponents(self, ratings: DataFrame) -> DataFrame:
+        """The meetings with their opponent's ``value`` as ``other``."""
+        return self._rows.join(self._on_routes(ratings, "opponent_id", "other"), "opponent_id_route")
+
+    def with_both(self, ratings: DataFrame) -> DataFrame:
+        """The meetings with ``other`` and, for one shuffle, also the team's ``own`` value."""
+        own = self._on_routes(ratings, "team_id", "own")
+        return self.with_opponents(ratings).join(own, "team_id_route")
+
+    def _on_routes(self, ratings: DataFrame, team: str, name: str) -> DataFrame:
+        salts = F.sequence(F.lit(0), F.coalesce("ways", F.lit(1)) - 1)
+        salted = ratings.join(self._hot_teams, TEAM, "left").withColumn("salt", F.explode(salts))
+        return salted.select(_route("team_id", F.col("salt")), "value").toDF(f"{team}_route", name)
+
+
+def _route(team: str, salt: Column) -> Column:
+    return F.concat_ws("/", "season", team, salt)
 
 
 def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e-6) -> DataFrame:
@@ -30,11 +68,12 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e
     centred = meetings.join(materialize(means, "season-means"), "season").withColumns(beyond_mean)
     centred = materialize(centred, "meetings")
     teams = centred.groupBy(*TEAM).agg(F.sum("games").alias("games"), F.max("mean").alias("mean"))
+    routed = RoutedMeetings(centred)
 
     def best_reply(points: str, ratings: DataFrame) -> DataFrame:
-        unexplained = F.sum(F.col(points) - F.col("games") * F.col("value"))
+        unexplained = F.sum(F.col(points) - F.col("games") * F.col("other"))
         return (
-            centred.join(ratings.withColumnRenamed("team_id", "opponent_id"), OPPONENT)
+            routed.with_opponents(ratings)
             .groupBy(*TEAM)
             .agg((unexplained / (F.sum("games") + penalty)).alias("value"))
         )
@@ -60,16 +99,15 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, max_error: float = 1e
     home_win = F.col("home_win")
     meetings = _meetings(pairs, wins=(home_win, 1 - home_win))
     teams = meetings.groupBy(*TEAM).agg(*[F.sum(name).alias(name) for name in ("games", "wins")])
+    routed = RoutedMeetings(meetings)
 
     def improve(logarithms: DataFrame) -> DataFrame:
-        strengths = logarithms.select(*TEAM, F.exp("value"))
         own, other, wins = F.col("own"), F.col("other"), F.col("wins")
         imagined = prior_wins / (F.max(own) + 1)
         upward = F.sum(wins * other / (own + other)) + imagined
         downward = F.sum((F.col("games") - wins) / (own + other)) + imagined
         return (
-            meetings.join(strengths.toDF(*TEAM, "own"), TEAM)
-            .join(strengths.toDF(*OPPONENT, "other"), OPPONENT)
+            routed.with_both(logarithms.withColumn("value", F.exp("value")))
             .groupBy(*TEAM)
             .agg(F.log(upward / downward).alias("value"))
         )

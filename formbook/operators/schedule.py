@@ -1,10 +1,11 @@
 """From nested schedule documents to one row per listed game."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from formbook import schemas
 from formbook.functions.dates import parse_dates
@@ -26,9 +27,11 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     tell broken JSON from sound JSON with a value of the wrong type.
     """
     body, declared = F.col("body"), F.col("declared")
-    fits = _is_one_value(declared)
-    is_json = fits | _is_one_value(_parse_whole(body, TEXT))
-    dates = F.when(fits, declared["values"][0]["leagueSchedule"]["gameDates"]).when(
+    fits = _is_one_value(declared, declared["values"]["seal"], body)
+    as_texts = _parse_whole(body, TEXT)
+    is_json = fits | _is_one_value(as_texts, as_texts["values"], body)
+    document = record(schemas.SCHEDULE_DOCUMENT, seal=TEXT)
+    dates = F.when(fits, declared["values"][1]["leagueSchedule"]["gameDates"]).when(
         F.col("is_json"), _parse_by_element(body)
     )
     status = (
@@ -38,7 +41,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        snapshots.withColumn("declared", evaluated_once(_parse_whole(body, schemas.SCHEDULE_DOCUMENT)))
+        snapshots.withColumn("declared", evaluated_once(_parse_whole(body, document)))
         .withColumn("is_json", is_json)
         .withColumn("dates", evaluated_once(dates))
         .withColumn("status", status)
@@ -47,34 +50,48 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def _parse_whole(body: Column, value_type: DataType) -> Column:
-    """Parse a body as the only element of an array, because Spark ignores what follows a value."""
-    envelope = record(values=ArrayType(value_type), end=BooleanType(), broken=TEXT)
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"end":true}'))
+    """Parse a body between two seals in an array, because Spark ignores what follows a value.
+
+    The seal is the body's own hash, so a body that closes the array early cannot supply it.
+    """
+    envelope = record(values=ArrayType(value_type), broken=TEXT)
+    seal = F.concat(F.lit('{"seal":"'), _seal(body), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"values":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
     return F.from_json(wrapped, envelope, {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"})
 
 
-def _is_one_value(envelope: Column) -> Column:
-    single = F.array_size(envelope["values"]).eqNullSafe(1)
-    return envelope["broken"].isNull() & envelope["end"].isNotNull() & single
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
+
+
+def _is_one_value(envelope: Column, seals: Column, body: Column) -> Column:
+    first, last = (F.get(seals, place).contains(_seal(body)) for place in (0, 2))
+    return (envelope["broken"].isNull() & (F.array_size(seals) == 3) & first & last).eqNullSafe(True)
 
 
 def _parse_by_element(body: Column) -> Column:
     """Parse every array element on its own; otherwise one that is no object voids its array."""
+    texts = ArrayType(TEXT)
 
     def parse(text: Column, schema: StructType) -> Column:
         return F.from_json(text, schema, _STRICT_JSON)
 
+    def objects(text: Column, elements: Callable[[Column], Column]) -> Column:
+        # Read as text, a string that holds JSON looks like an object. With all escapes taken out
+        # first, only a real object still has quotes in it.
+        unescaped = elements(F.regexp_replace(text, r"\\.", ""))
+        return F.zip_with(elements(text), unescaped, lambda one, bare: F.when(bare.contains('"'), one))
+
+    def days_of(text: Column) -> Column:
+        return parse(text, record(leagueSchedule=record(gameDates=texts)))["leagueSchedule"]["gameDates"]
+
     def with_games(day: Column) -> Column:
-        games = F.transform(day["games"], lambda game: parse(game, schemas.SCHEDULE_GAME))
-        return F.struct(day["gameDate"].alias("gameDate"), games.alias("games"))
+        listed = objects(day, lambda text: parse(text, record(games=texts))["games"])
+        games = F.transform(listed, lambda game: parse(game, schemas.SCHEDULE_GAME))
+        game_date = parse(day, record(gameDate=TEXT))["gameDate"]
+        return F.struct(game_date.alias("gameDate"), games.alias("games"))
 
-    texts = ArrayType(TEXT)
-    document = parse(body, record(leagueSchedule=record(gameDates=texts)))
-    days = F.transform(
-        document["leagueSchedule"]["gameDates"],
-        lambda day: parse(day, record(gameDate=TEXT, games=texts)),
-    )
-    return F.transform(days, with_games)
+    return F.transform(objects(body, days_of), with_games)
 
 
 def flatten_results(parsed: DataFrame) -> DataFrame:

@@ -83,6 +83,33 @@ def add_picks(scored: DataFrame) -> DataFrame:
     return scored.withColumns({"home_win_pct": percentage(p_home), "predicted_winner": winner})
 
 
+def compare_scoring_runs(earlier: DataFrame, later: DataFrame, touched_teams: DataFrame) -> DataFrame:
+    """Every listing of either run with its ``action``: added, dropped, rescored or kept.
+
+    A listing is rescored if either run used a row of a touched team. It is also if its features
+    differ for any other reason, such as an update after which the job stopped.
+    """
+    shown = ["game_date", "visitor", "home"]
+
+    def summary(run: DataFrame, name: str) -> DataFrame:
+        for side in SIDES:
+            marks = touched_teams.toDF(f"{side}_team_id").withColumn(f"{side}_touched", F.lit(True))
+            run = run.join(marks, f"{side}_team_id", "left")
+        touched = F.coalesce("home_touched", "away_touched", F.lit(False)).alias("touched")
+        return run.select(*LISTING_KEY, F.struct(*shown, "features_hash", touched).alias(name))
+
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old.isNull(), "added")
+        .when(new.isNull(), "dropped")
+        .when(old.touched | new.touched | (old.features_hash != new.features_hash), "rescored")
+        .otherwise("kept")
+    )
+    both = summary(earlier, "old").join(summary(later, "new"), LISTING_KEY, "full")
+    listed = [F.coalesce(new, old)[name].alias(name) for name in shown]
+    return both.select(*LISTING_KEY, *listed, action.alias("action"))
+
+
 def format_predictions(picks: DataFrame, *keep: str) -> DataFrame:
     """The five columns of the published sheet under their headings, after any to ``keep``."""
     return picks.select(*keep, *SHEET_HEADINGS).withColumnsRenamed(SHEET_HEADINGS)

@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook import defaults
 from formbook.ml.models import NoTrainingRows
-from formbook.operators.form import add_form
-from formbook.operators.logs import flag_lines
-from formbook.operators.matchups import model_rows
-from formbook.plans.features import MODEL_DATA, TEAM_GAMES
-from formbook.plans.ingest import ingest_recent_logs, read_clean_logs
-from formbook.plans.predictions import PREDICTIONS, publish_predictions
+from formbook.plans.features import MODEL_DATA, build_team_games, saved_features
+from formbook.plans.ingest import CLEAN_LOGS, ingest_recent_logs
+from formbook.plans.predictions import PREDICTED_GAME, PREDICTIONS, publish_predictions
 from formbook.plans.training import train_and_evaluate
 from formbook.sources import files
-from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
 log = logging.getLogger("formbook")
@@ -26,6 +22,8 @@ def logs_to_predictions(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = defaults.RUN_DATE,
+    trees: int = defaults.FOREST_TREES,
+    max_depth: int = defaults.FOREST_DEPTH,
 ) -> DataFrame:
     """Ingest six months of logs, build features, train both models and predict the schedule.
 
@@ -39,15 +37,11 @@ def logs_to_predictions(
         if ingest_recent_logs(spark, data_dir, run.root, run_date).isEmpty():
             raise NoTrainingRows(f"No regular-season logs in the window that ends on {run_date}.")
 
-    def form() -> None:
-        lines = materialize(flag_lines(read_clean_logs(run, data_dir)), "team-lines")
-        run.write(TEAM_GAMES, add_form(lines))
-
     stages = {
         "ingest": ingest,
-        "form": form,
-        "matchups": lambda: run.write(MODEL_DATA, model_rows(run.read(TEAM_GAMES))),
-        "training": lambda: train_and_evaluate(spark, data_dir, run.root),
+        "form": lambda: build_team_games(spark, data_dir, run.root, CLEAN_LOGS),
+        "matchups": lambda: saved_features(run, data_dir, MODEL_DATA),
+        "training": lambda: train_and_evaluate(spark, data_dir, run.root, trees, max_depth),
         "predictions": lambda: publish_predictions(run, data_dir, run_date),
     }
     for name, stage in stages.items():
@@ -57,4 +51,4 @@ def logs_to_predictions(
         else:
             stage()
             files.mark_done(spark, marker)
-    return run.read(PREDICTIONS)
+    return run.read(PREDICTIONS).select(PREDICTED_GAME)

@@ -1,29 +1,23 @@
 """Jobs that build team form and matchup features from the logs."""
 
-from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formbook import defaults
 from formbook.ml.features import feature_matrix
-from formbook.operators.filters import filter_by_cutoff
-from formbook.operators.form import (
-    add_form,
-    latest_per_team,
-    result_runs,
-    revise_form,
-    team_timeline,
-)
+from formbook.operators.form import add_form, latest_per_team, result_runs, team_timeline
 from formbook.operators.logs import clean_logs, flag_lines, read_values
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
 from formbook.operators.point_in_time import form_from_known_lines
 from formbook.operators.records import earlier_meetings
+from formbook.plans.ingest import CleanDataset, read_clean_dataset
 from formbook.schemas import LOG_KEY
 from formbook.sources.landed import read_team_logs
-from formbook.sources.scratch import materialize
-from formbook.sources.versioned import VersionedTable, current_versions
 from formbook.sources.workspace import Workspace
 
+LogSource = Literal["feed", CleanDataset]
+
 TEAM_GAMES = "team_games"
 MODEL_DATA = "model_data"
 
@@ -38,27 +32,50 @@ def team_games_from(logs: DataFrame, *keep: str) -> DataFrame:
     return add_form(flag_lines(clean_logs(logs, *keep)), team_timeline(read_values(logs)))
 
 
+def save_team_games(workspace: Workspace, logs: DataFrame) -> DataFrame:
+    """Save the team games of delivered lines, each with the ``log_id`` that updates compare."""
+    return workspace.write(TEAM_GAMES, team_games_from(logs, "log_id")).drop("log_id")
+
+
 def build_team_games(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: LogSource = "feed"
 ) -> DataFrame:
-    """Give every team's game its form and rest going in, and save them as ``team_games``."""
-    team_games = team_games_from(read_team_logs(spark, data_dir))
-    return Workspace(spark, output_dir).write(TEAM_GAMES, team_games)
+    """Give every team's game its form and rest going in, and save them as ``team_games``.
+
+    ``source`` is the landed feed or a clean dataset that an ingest job saved in the output folder.
+    """
+    workspace = Workspace(spark, output_dir)
+    if source == "feed":
+        return save_team_games(workspace, read_team_logs(spark, data_dir))
+    team_games = add_form(flag_lines(read_clean_dataset(workspace, data_dir, source)))
+    saved = workspace.write(TEAM_GAMES, team_games.withColumn("log_id", F.lit(None).cast("bigint")))
+    return saved.drop("log_id")
 
 
 def build_model_data(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, source: LogSource = "feed"
 ) -> DataFrame:
     """Build ``team_games``, pair both sides of every game and save them as ``model_data``."""
     workspace = Workspace(spark, output_dir)
-    return workspace.write(MODEL_DATA, model_rows(build_team_games(spark, data_dir, workspace.root)))
+    build_team_games(spark, data_dir, workspace.root, source)
+    return saved_features(workspace, data_dir, MODEL_DATA)
 
 
 def saved_features(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
-    """Read ``team_games`` or ``model_data``, building both first if that one is not saved."""
-    if not workspace.has(table):
-        build_model_data(workspace.spark, data_dir, workspace.root)
-    return workspace.read(table)
+    """Read ``team_games`` or ``model_data``.
+
+    Missing team games are built from the feed. The model data is built whenever it does not stem
+    from the current team games, so that training sees every update.
+    """
+    if not workspace.has(TEAM_GAMES):
+        build_team_games(workspace.spark, data_dir, workspace.root)
+    team_games = workspace.read(TEAM_GAMES).drop("log_id")
+    if table == TEAM_GAMES:
+        return team_games
+    made_from = {TEAM_GAMES: workspace.revision(TEAM_GAMES)}
+    if workspace.note(MODEL_DATA) == made_from:
+        return workspace.read(MODEL_DATA)
+    return workspace.write(MODEL_DATA, model_rows(team_games), note=made_from)
 
 
 def matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,33 +96,6 @@ def latest_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_team(team_games_from(read_team_logs(spark, data_dir)))
 
 
-def update_team_games(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: date = defaults.RUN_DATE,
-    days: int = 3,
-) -> DataFrame:
-    """Apply the lines landed in the last ``days`` days to the stored table ``team_games_current``.
-
-    Only the teams that those lines touch are recomputed, written and returned. If nothing is
-    stored, the table is first built from the lines that landed earlier. Overlap between runs is
-    harmless, so after a pause raise ``days`` to cover it.
-    """
-    logs = read_team_logs(spark, data_dir)
-    since = run_date - timedelta(days - 1)
-    path = Workspace(spark, output_dir).path("team_games_current")
-    if not current_versions(spark, path):
-        earlier = team_games_from(filter_by_cutoff(logs, since, "past", "landed_at"), "log_id")
-        VersionedTable(spark, path, earlier.schema, LOG_KEY).replace(earlier)
-    table = VersionedTable.open(spark, path)
-
-    arrived = flag_lines(clean_logs(filter_by_cutoff(logs, since, "upcoming", "landed_at"), "log_id"))
-    revised = materialize(revise_form(table.read(), arrived), "revised-teams")
-    table.merge(revised)
-    return revised.drop("log_id")
-
-
 def form_as_known_then(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each team's form from only the lines landed before game day, for honest backtests."""
     return form_from_known_lines(read_team_logs(spark, data_dir))

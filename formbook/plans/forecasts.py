@@ -1,4 +1,7 @@
-"""Jobs that grade, compare and publish archived forecasts."""
+"""Jobs that grade, compare and publish archived forecasts.
+
+They grade against the landed master, unless ``master`` names the folder of one that a job saved.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +16,9 @@ from formbook.operators.forecasts import (
 )
 from formbook.operators.master import label_games
 from formbook.operators.scoring import SHEET_HEADINGS, add_picks, format_predictions
+from formbook.plans.master import chosen_master
 from formbook.sources.csv_tables import write_csv
-from formbook.sources.landed import read_games_master, read_table
+from formbook.sources.landed import read_table
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
@@ -23,49 +27,51 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_archive")
 
 
-def grade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_forecasts(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Match each model's newest usable forecast of a game with the game's result."""
-    return grade(_archive(spark, data_dir), label_games(read_games_master(spark, data_dir)))
+    return grade(_archive(spark, data_dir), label_games(chosen_master(spark, data_dir, master)))
 
 
-def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_accuracy(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Give each model's share of right picks beside that of always picking the home team."""
-    return metrics.accuracy(grade_forecasts(spark, data_dir))
+    return metrics.accuracy(grade_forecasts(spark, data_dir, master))
 
 
-def forecast_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_class_report(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Give each model's precision, recall, F1 and support per class, with their averages."""
-    return metrics.classification_report(grade_forecasts(spark, data_dir))
+    return metrics.classification_report(grade_forecasts(spark, data_dir, master))
 
 
-def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_confusion_matrix(
+    spark: SparkSession, data_dir: str, master: str | None = None
+) -> DataFrame:
     """Count each model's games by actual and predicted class."""
-    return metrics.confusion_matrix(grade_forecasts(spark, data_dir))
+    return metrics.confusion_matrix(grade_forecasts(spark, data_dir, master))
 
 
-def forecast_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_roc_curve(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Give each model's whole ROC curve, one point per distinct probability."""
-    return metrics.roc_curve(grade_forecasts(spark, data_dir))
+    return metrics.roc_curve(grade_forecasts(spark, data_dir, master))
 
 
-def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_roc_curve(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Give each model's ROC curve as 101 points for plotting, without sorting the forecasts."""
-    return metrics.sketched_roc_curve(grade_forecasts(spark, data_dir))
+    return metrics.sketched_roc_curve(grade_forecasts(spark, data_dir, master))
 
 
-def forecast_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_roc_auc(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Give each model's exact area under the ROC curve."""
-    return metrics.roc_auc(grade_forecasts(spark, data_dir))
+    return metrics.roc_auc(grade_forecasts(spark, data_dir, master))
 
 
-def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_calibration(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Check each model's stated chances against how often the home team really won."""
-    return metrics.calibration(grade_forecasts(spark, data_dir))
+    return metrics.calibration(grade_forecasts(spark, data_dir, master))
 
 
-def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_forecast_models(spark: SparkSession, data_dir: str, master: str | None = None) -> DataFrame:
     """Compare every two models on exactly the games that both forecast."""
-    return head_to_head(grade_forecasts(spark, data_dir))
+    return head_to_head(grade_forecasts(spark, data_dir, master))
 
 
 def visitor_blindness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

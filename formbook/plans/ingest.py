@@ -1,6 +1,7 @@
 """Jobs that turn landed logs and CSV exports into clean stored datasets."""
 
 from datetime import date, timedelta
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from formbook.sources.landed import read_table, read_team_logs, scan_game_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
-CLEAN_LOGS = "clean_logs"
+CleanDataset = Literal["clean_logs", "log_dataset", "log_history"]
+CLEAN_LOGS, LOG_DATASET, LOG_HISTORY = get_args(CleanDataset)
 
 
 def ingest_recent_logs(
@@ -55,10 +57,12 @@ def ingest_recent_logs(
     return saved
 
 
-def read_clean_logs(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The dataset that ``ingest_recent_logs`` saved, with the statistics of the landed logs."""
+def read_clean_dataset(workspace: Workspace, data_dir: str, name: CleanDataset) -> DataFrame:
+    """The clean lines that the ingest, the append or the backfill saved."""
+    if name != CLEAN_LOGS:
+        return workspace.read(name).drop("season", "season_type", "origin")
     schema = clean_logs(read_team_logs(workspace.spark, data_dir)).schema
-    return scan_csv(workspace.spark, workspace.path(CLEAN_LOGS), schema)
+    return materialize(scan_csv(workspace.spark, workspace.path(name), schema), "clean-logs")
 
 
 def append_recent_logs(
@@ -75,7 +79,7 @@ def append_recent_logs(
     Returns the merged dataset, with ``action`` saying kept, replaced or inserted.
     """
     batch = materialize(clean_logs(_window_lines(spark, data_dir, run_date, days)), "recent-logs")
-    dataset = Workspace(spark, output_dir).table("log_dataset", batch.schema, LOG_KEY)
+    dataset = Workspace(spark, output_dir).table(LOG_DATASET, batch.schema, LOG_KEY)
     if not dataset.exists():
         first_run = run_date - timedelta(first_run_lag_days)
         history = _window_lines(spark, data_dir, first_run, defaults.HISTORY_DAYS)
@@ -102,8 +106,8 @@ def load_log_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     parsed = _parsed_files(spark, data_dir).drop("header")
     only_rejected = F.when(F.col("reason").isNotNull(), F.col("line"))
     parsed = materialize(parsed.withColumn("line", only_rejected), "parsed-lines")
-    workspace.write("quarantine/log_files", rejected_lines(parsed))
-    return workspace.write("file_logs", accepted_lines(parsed).drop("season", "season_type"))
+    workspace.export("quarantine/log_files", rejected_lines(parsed))
+    return workspace.export("file_logs", accepted_lines(parsed).drop("season", "season_type"))
 
 
 def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +122,9 @@ def backfill_log_history(
     file_lines = accepted_lines(_parsed_files(spark, data_dir))
     history = unite_history(file_lines, read_team_logs(spark, data_dir))
     folders = ["season", "season_type"]
+    saved = Workspace(spark, output_dir).write(LOG_HISTORY, history.hint("rebalance", *folders), folders)
     # A folder name cannot hold empty text, which therefore reads back as null.
-    return Workspace(spark, output_dir).write("log_history", history, folders).na.fill("", folders)
+    return saved.na.fill("", folders)
 
 
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:

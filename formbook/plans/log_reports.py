@@ -35,7 +35,7 @@ def validate_team_logs(
     """
     verdict = F.when(F.size("problems") > 0, "quarantine").otherwise("sound")
     checked = find_problems(read_team_logs(spark, data_dir)).withColumn("verdict", verdict)
-    saved = Workspace(spark, output_dir).write("checked_logs", checked, ["verdict"])
+    saved = Workspace(spark, output_dir).export("checked_logs", checked, ["verdict"])
     return saved.where(F.col("verdict") == "quarantine").select(
         "log_id", F.explode("problems").alias("problem"), *LOG_KEY
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from formbook import defaults, schemas
 from formbook.ml.features import feature_matrix
 from formbook.ml.metrics import quality
-from formbook.ml.models import has_model, load_model, persist_model, score, train_forest
+from formbook.ml.models import load_model, persist_model, score, train_forest
 from formbook.ml.split import split_matchups, train_and_test
 from formbook.operators.audits import compare_with_master
 from formbook.operators.dedup import dedup_keep_last, upsert_games
 from formbook.operators.form import add_form
+from formbook.operators.joins import having_keys
 from formbook.operators.master import (
     fill_gaps_from_master,
     find_id_twins,
@@ -20,15 +21,17 @@ from formbook.operators.master import (
     rolling_team_rows,
 )
 from formbook.operators.matchups import model_rows, unpivot_sides
-from formbook.operators.schedule import completed_games
+from formbook.operators.schedule import completed_games, flatten_results, parse_snapshots
 from formbook.plans.features import team_lines
 from formbook.plans.schedule import all_listings
 from formbook.sources.csv_tables import scan_csv, write_csv
-from formbook.sources.landed import read_games_master
+from formbook.sources.landed import read_games_master, read_snapshots
 from formbook.sources.scratch import materialize
+from formbook.sources.versioned import VersionedTable, read_saved
 from formbook.sources.workspace import Workspace
 
 MASTER = "master/games"
+APPLIED_SNAPSHOTS = "applied/snapshots"
 CLEAN_GAMES = "master/clean_games"
 TEAM_GAMES = "master/team_games"
 MODEL_DATA = "master/model_data"
@@ -37,7 +40,7 @@ FOREST = "master/forest"
 
 @dataclass(frozen=True)
 class Refresh:
-    """The master after a refresh, its size, and how many games the snapshots had a result for."""
+    """The master after a refresh, its size, and how many games the new snapshots had a result for."""
 
     master: DataFrame
     rows: int
@@ -45,26 +48,61 @@ class Refresh:
 
 
 def refresh_games(workspace: Workspace, data_dir: str) -> Refresh:
-    """Merge the snapshots' results into the stored master; without any, leave it untouched.
+    """Merge the results of the snapshots not yet applied into the stored master.
 
-    A first run starts from the landed master, or from an empty one if none has landed.
+    Only those snapshots are parsed, and only results that beat the stored row are written. A first
+    run starts from the landed master, or from an empty one if none has landed.
     """
     spark = workspace.spark
-    table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"], order=["snapshot_id"])
+    table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"], ["snapshot_id"], ["game_id"])
+    applied = workspace.table(APPLIED_SNAPSHOTS, schemas.record(snapshot_id=schemas.LONG), ["snapshot_id"])
     first_run = not table.exists()
-    before = _landed_master(spark, data_dir) if first_run else table.read()
-    results = materialize(last_results(all_listings(spark, data_dir)), "results")
+    snapshots = read_snapshots(spark, data_dir)
+    if not first_run:
+        snapshots = _not_among(snapshots, applied.read())
+    results = materialize(last_results(flatten_results(parse_snapshots(snapshots))), "results")
     found = results.count()
-    if found and first_run:
-        table.replace(upsert_games(before, results, table.order))
-    elif found:
-        table.merge(results)
-    after = table.read() if found else before
-    refresh = Refresh(after, after.count(), found)
-    workspace.report(
-        "upsert_games_master", rows_before=before.count(), results=found, rows_after=refresh.rows
-    )
-    return refresh
+
+    if first_run:
+        master = _landed_master(spark, data_dir)
+        before = master.count()
+        if found:
+            table.replace(upsert_games(master, results, table.order))
+            master = table.read()
+        after = master.count()
+    else:
+        before = workspace.note(MASTER).get("rows") or table.read().count()
+        after = _merge_newer(table, results, before) if found else before
+        master = table.read()
+    # Noted last: after a stop before this, the same snapshots come again and beat no row.
+    if first_run or not snapshots.isEmpty():
+        applied.merge(snapshots)
+    workspace.report("upsert_games_master", rows_before=before, results=found, rows_after=after)
+    return Refresh(master, after, found)
+
+
+def _not_among(snapshots: DataFrame, applied: DataFrame) -> DataFrame:
+    """The snapshots with other ids than those applied. Stored bodies outside their range are skipped."""
+    new = materialize(snapshots.select("snapshot_id").subtract(applied), "new-snapshots")
+    low, high = new.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    return having_keys(snapshots.where(F.col("snapshot_id").between(low, high)), new)
+
+
+def _merge_newer(table: VersionedTable, results: DataFrame, rows: int) -> int:
+    """Merge the results that are newer than the stored rows; return the table's size after that."""
+    stored = table.read_matching(results.select("game_id"))
+    compared = results.join(stored.select("game_id", F.struct("snapshot_id").alias("old")), "game_id", "left")
+    is_stale = (F.col("snapshot_id") <= F.col("old.snapshot_id")).eqNullSafe(True)
+    newer = materialize(compared.where(~is_stale), "newer-results")
+    changed, replaced = newer.agg(F.count("*"), F.count("old")).first()
+    if changed:
+        table.merge(newer, note={"rows": rows + changed - replaced})
+    return rows + changed - replaced
+
+
+def chosen_master(spark: SparkSession, data_dir: str, master: str | None) -> DataFrame:
+    """The master that a job saved in the folder ``master``, or without one the landed master."""
+    return read_saved(spark, master) if master else read_games_master(spark, data_dir)
 
 
 def last_results(listings: DataFrame) -> DataFrame:
@@ -93,13 +131,20 @@ def upsert_games_master(
 
 
 def label_clean_games(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, master: str | None = None
 ) -> DataFrame:
-    """Label the landed master's completed games and save them as CSV in ``clean_games``."""
-    clean = label_games(read_games_master(spark, data_dir))
-    path = Workspace(spark, output_dir).path("clean_games")
+    """Label a master's completed games and save them as CSV in ``clean_games``.
+
+    ``master`` names a saved one, such as ``OUTPUT/master/games``; by default it is the landed one.
+    """
+    return export_clean_games(Workspace(spark, output_dir), chosen_master(spark, data_dir, master))
+
+
+def export_clean_games(workspace: Workspace, master: DataFrame) -> DataFrame:
+    """Write a master's labelled games as CSV and return them as they read back."""
+    clean, path = label_games(master), workspace.path("clean_games")
     write_csv(clean, path)
-    return scan_csv(spark, path, clean.schema)
+    return scan_csv(workspace.spark, path, clean.schema)
 
 
 def unpivot_game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,12 +172,13 @@ def refresh_and_retrain(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    trees: int = defaults.LIGHT_FOREST_TREES,
+    trees: int = defaults.FOREST_TREES,
+    max_depth: int = defaults.FOREST_DEPTH,
 ) -> DataFrame:
     """Refresh the master and its team form, then retrain and save a forest on rolling points.
 
-    Returns one row of sizes and hold-out quality. If the snapshots hold no result, the earlier
-    forest is kept and measured instead.
+    Returns one row of sizes and hold-out quality. If neither the master nor the forest's size
+    has changed, the earlier forest is kept and measured instead.
     """
     workspace = Workspace(spark, output_dir)
     refresh = refresh_games(workspace, data_dir)
@@ -140,11 +186,12 @@ def refresh_and_retrain(
     train, test = train_and_test(split_matchups(feature_matrix(model_data)))
 
     path = workspace.path(FOREST)
-    if refresh.results == 0 and has_model(spark, path):
+    made_from = {MASTER: workspace.revision(MASTER), "trees": trees, "max_depth": max_depth}
+    if workspace.note(FOREST) == made_from:
         forest = load_model(spark, path)
     else:
-        forest = train_forest(train, num_trees=trees)
-        persist_model(spark, forest, path)
+        forest = train_forest(train, num_trees=trees, max_depth=max_depth)
+        persist_model(spark, forest, path, made_from)
 
     games = F.lit(model_data.count()).cast("bigint")
     return quality(score(forest, test).withColumn("model_name", F.lit("forest"))).select(
@@ -165,10 +212,14 @@ def repair_master_ids(
 
     Saves ``repaired_master``, and in ``removed_games`` each removed row with the id that stays.
     """
-    workspace = Workspace(spark, output_dir)
-    games = find_id_twins(read_games_master(spark, data_dir))
+    return save_repaired_master(Workspace(spark, output_dir), read_games_master(spark, data_dir))
+
+
+def save_repaired_master(workspace: Workspace, master: DataFrame) -> DataFrame:
+    """Save a master with the longest id of each game alone, and beside it what was removed."""
+    games = find_id_twins(master)
     is_kept = F.col("game_id") == F.col("kept_id")
-    workspace.write("removed_games", games.where(~is_kept).drop("stored_rows"))
+    workspace.export("removed_games", games.where(~is_kept).drop("stored_rows"))
     return workspace.write("repaired_master", games.where(is_kept).drop("kept_id"))
 
 

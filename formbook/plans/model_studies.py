@@ -40,14 +40,17 @@ def training_serving_drift(
 
 
 def forest_feature_importance(
-    spark: SparkSession, data_dir: str, trees: int = defaults.LIGHT_FOREST_TREES
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = defaults.STUDY_FOREST_TREES,
+    max_depth: int = defaults.FOREST_DEPTH,
 ) -> DataFrame:
     """Rank the pre-game features by how much a forest fitted on all matchups relies on them."""
     matrix = stored_matrix(matchups(spark, data_dir))
     if matrix.isEmpty():
         importances = dict.fromkeys(feature_columns(matrix), 0.0)
     else:
-        importances = forest_importances(train_forest(matrix, num_trees=trees))
+        importances = forest_importances(train_forest(matrix, num_trees=trees, max_depth=max_depth))
     ranking = sorted(importances, key=importances.get, reverse=True)
     rows = [
         (feature, feature_no, importance, ranking.index(feature) + 1)
@@ -58,13 +61,16 @@ def forest_feature_importance(
 
 
 def compare_feature_policies(
-    spark: SparkSession, data_dir: str, trees: int = defaults.LIGHT_FOREST_TREES
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = defaults.STUDY_FOREST_TREES,
+    max_depth: int = defaults.FOREST_DEPTH,
 ) -> DataFrame:
     """Fit one forest on every numeric column and one on pre-game columns, to show what leaks."""
     model_data = matchups(spark, data_dir)
     features = {policy: feature_columns(model_data, policy=policy) for policy in POLICIES}
     matrix = stored_matrix(model_data, *features["all_numeric"])
-    return validation.compare_feature_sets(matrix, features, trees)
+    return validation.compare_feature_sets(matrix, features, trees, max_depth)
 
 
 def tune_forest_depth(spark: SparkSession, data_dir: str, trees: int = 20, folds: int = 3) -> DataFrame:

@@ -47,7 +47,7 @@ def game_revision_history(
 ) -> DataFrame:
     """Save every version of every game as ``game_versions``, to trace moves and corrections."""
     versions = revision_history(all_listings(spark, data_dir))
-    return Workspace(spark, output_dir).write("game_versions", versions)
+    return Workspace(spark, output_dir).export("game_versions", versions)
 
 
 def upcoming_schedule(
@@ -69,10 +69,16 @@ def upcoming_with_teams(teams: DataFrame, data_dir: str, run_date: date) -> Data
     return attach_team_names(schedule, teams, read_aliases(spark, data_dir))
 
 
-def upcoming_matchups(team_games: DataFrame, data_dir: str, run_date: date) -> DataFrame:
-    """The upcoming listings whose teams are known, each with both teams' newest rows."""
+def upcoming_matchups(
+    team_games: DataFrame, data_dir: str, run_date: date, snapshots: DataFrame | None = None
+) -> DataFrame:
+    """The upcoming listings whose teams are known, each with both teams' newest rows.
+
+    The schedule is that of ``snapshots``, by default of all that have landed.
+    """
     spark = team_games.sparkSession
-    schedule = materialize(upcoming_schedule(spark, data_dir, run_date), "upcoming")
+    newest = newest_usable(read_snapshots(spark, data_dir) if snapshots is None else snapshots)
+    schedule = materialize(upcoming_listings(newest, run_date), "upcoming")
     latest = materialize(latest_per_team(team_games), "latest-team-games")
     return scoring_rows(schedule, latest, read_aliases(spark, data_dir))
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder, none if it is not there."""
     file_system, location = locate(spark, folder)

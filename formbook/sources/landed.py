@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook import defaults, schemas
-from formbook.functions.dates import utc_day, utc_time_of
+from formbook.functions.dates import utc_day
 from formbook.functions.values import evaluated_once
 from formbook.operators.columns import lowercase_columns, require_columns, statistic_columns
 from formbook.sources import files
 from formbook.sources.csv_tables import scan_csv
 from formbook.sources.literal import empty_table
 
+RESPONSE_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+_SAVED_RESPONSE = r"/league_id=(-?\d+)/(\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)Z\.json$"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a landed table lies in a data folder."""
@@ -26,6 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED_TABLES[table]).parquet(table_path(data_dir, table))
 
 
+def landed_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The path, size and modification time of each file of a landed table; none is opened."""
+    listed = spark.read.load(table_path(data_dir, table), "binaryFile", recursiveFileLookup=True)
+    return listed.select([f"_metadata.file_{part}" for part in ("path", "size", "modification_time")])
+
+
 def read_team_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed team logs under their declared schema.
 
@@ -61,24 +70,42 @@ def scan_game_logs(
 
 
 def scan_schedule_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Read responses saved as ``league_id=LEAGUE/SNAPSHOT_ID.json`` as schedule snapshots.
+    """Read a folder of saved responses as schedule snapshots."""
+    return as_snapshots(spark.read.load(str(folder), "binaryFile", **RESPONSE_FILES))
+
 
-    A file's modification time stands for the time of its fetch.
+def as_snapshots(responses: DataFrame) -> DataFrame:
+    """Files named ``league_id=LEAGUE/SNAPSHOT_ID_yyyyMMddTHHmmssZ.json`` as schedule snapshots.
+
+    The time of a fetch decides which games count as played, so it is taken from the name, which
+    survives copying. A file with another name is an error.
     """
-    saved = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(str(folder))
-    return saved.select(
-        F.regexp_extract("path", r"([^/]*)\.json$", 1).cast("bigint").alias("snapshot_id"),
-        F.col("league_id").cast("bigint"),
-        utc_time_of(F.col("modificationTime")).alias("fetched_at"),
+    path = F.col("path")
+    misnamed = F.concat(F.lit("Expected league_id=LEAGUE/SNAPSHOT_ID_yyyyMMddTHHmmssZ.json: "), path)
+    checked = F.when(path.rlike(_SAVED_RESPONSE), path).otherwise(F.raise_error(misnamed))
+    league, snapshot, *time = [F.regexp_extract(checked, _SAVED_RESPONSE, no) for no in range(1, 9)]
+    return responses.select(
+        snapshot.cast("bigint").alias("snapshot_id"),
+        league.cast("bigint").alias("league_id"),
+        F.make_timestamp_ntz(*[part.cast("int") for part in time]).alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
 
 
+def saved_responses(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder of saved responses, if the snapshots have landed as such and not as a table."""
+    folder = files.join(data_dir, "schedule_snapshots")
+    if not files.exists(spark, folder):
+        return None
+    if files.exists(spark, table := table_path(data_dir, "schedule_snapshots")):
+        raise ValueError(f"Snapshots have landed both in {folder} and in {table}; keep one of them.")
+    return folder
+
+
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed schedule snapshots: a folder of saved responses, or else their table."""
-    saved_responses = files.join(data_dir, "schedule_snapshots")
-    if files.exists(spark, saved_responses):
-        return scan_schedule_json(spark, saved_responses)
+    """The landed schedule snapshots, from their table or from a folder of saved responses."""
+    if folder := saved_responses(spark, data_dir):
+        return scan_schedule_json(spark, folder)
     return spread_documents(read_table(spark, data_dir, "schedule_snapshots"))
 
 

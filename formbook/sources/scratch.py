@@ -34,9 +34,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            file_system, folder = files.locate(spark, path)
-            file_system.delete(folder, True)
+        _remove(spark, made)
+
+
+class RollingScratch:
+    """Scratch space for an iteration whose steps each need only the tables of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: list[str] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once this block has finished, remove the scratch folders that the last such block made."""
+        made = []
+        token = _made_in_scope.set(made)
+        try:
+            yield
+        finally:
+            _made_in_scope.reset(token)
+            _made_in_scope.get([]).extend(made)
+        _remove(self._spark, self._previous)
+        self._previous = made
+
+
+def _remove(spark: SparkSession, made: list[str]) -> None:
+    for path in made:
+        file_system, folder = files.locate(spark, path)
+        file_system.delete(folder, True)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -50,14 +75,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_bucketed(df: DataFrame, key: str, label: str) -> DataFrame:
+def materialize_bucketed(df: DataFrame, key: str, label: str, buckets: int | None = None) -> DataFrame:
     """Like ``materialize``, but in buckets of ``key``: joins on it leave these rows where they are.
 
-    Every task writes a file for each bucket that it has rows of.
+    There are as many as shuffle partitions, unless given. Every task writes a file for each bucket
+    that it has rows of.
     """
     spark = df.sparkSession
     name = f"formbook_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, label)
     df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     stored = spark.table(name)

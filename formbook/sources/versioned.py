@@ -1,15 +1,16 @@
 """Stored tables that are updated by adding a folder, never by changing one.
 
 A lazy plan cannot overwrite the files it reads, and a stop in the middle of a rewrite would lose
-the table. So every save goes to a new numbered folder, which counts once it is marked as done.
-One job at a time may write to a table.
+the table. So every save goes to a new numbered folder, which counts once it is marked as done. A
+``note`` saved with it, such as a job's progress, takes effect in the same step. One job at a time
+may write to a table.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -19,19 +20,30 @@ from formbook.operators.joins import having_keys
 from formbook.sources import files
 from formbook.sources.literal import empty_table
 
+BUCKETS_SETTING = "spark.formbook.stateBuckets"
+BUCKETS = 16
+
 # A version holds the whole table, one merge's rows, or all rows merged since the last full version.
 _KINDS = _FULL, _CHANGES, _GATHERED = "full", "changes", "gathered"
-_LAYOUT = "_layout.json"
+_LAYOUT, _NOTE = "_layout.json", "_note.json"
+_BUCKET = "bucket"
 
 
 def add_version(
-    spark: SparkSession, root: str, write: Callable[[str], None], kind: str = _FULL
-) -> None:
-    """Let ``write`` fill the next folder under ``root``, then make that folder count."""
+    spark: SparkSession,
+    root: str,
+    write: Callable[[str], None],
+    kind: str = _FULL,
+    note: Mapping | None = None,
+) -> str:
+    """Let ``write`` fill the next folder under ``root``, make that folder count and return it."""
     number = max((int(name.split("-")[0]) for name in _version_names(spark, root)), default=0) + 1
     folder = files.join(root, f"{number:010d}-{kind}")
     write(folder)
+    if note:
+        files.write_text(spark, files.join(folder, _NOTE), json.dumps(note))
     files.mark_done(spark, folder)
+    return folder
 
 
 def current_versions(spark: SparkSession, root: str) -> list[str]:
@@ -46,6 +58,58 @@ def current_versions(spark: SparkSession, root: str) -> list[str]:
     return current
 
 
+def revision(spark: SparkSession, root: str) -> str | None:
+    """The name of the newest finished version, which changes with every save."""
+    versions = current_versions(spark, root)
+    return versions[-1].rpartition("/")[2] if versions else None
+
+
+def current_note(spark: SparkSession, root: str) -> dict:
+    """What was noted with the newest finished version."""
+    name = revision(spark, root)
+    if not name or not files.exists(spark, path := files.join(root, name, _NOTE)):
+        return {}
+    return json.loads(files.read_text(spark, path))
+
+
+def save_table(
+    df: DataFrame, root: str, partition_by: Sequence[str] = (), note: Mapping | None = None
+) -> None:
+    """Save a table that is only ever replaced as a whole."""
+
+    def write(folder: str) -> None:
+        df.write.partitionBy(*partition_by).parquet(folder)
+        _write_layout(df.sparkSession, folder, df.schema)
+
+    add_version(df.sparkSession, root, write, note=note)
+
+
+def read_saved(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of any table that a job has saved."""
+    schema, layout = _read_layout(spark, root)
+    if layout:
+        return VersionedTable(spark, root, schema, **layout).read()
+    return spark.read.schema(schema).parquet(*current_versions(spark, root)).select(schema.names)
+
+
+def takes_merges(spark: SparkSession, root: str) -> bool:
+    """Whether a saved table has a key, so that it can be opened as a ``VersionedTable``."""
+    return bool(_read_layout(spark, root)[1])
+
+
+def _write_layout(spark: SparkSession, folder: str, schema: StructType, **layout) -> None:
+    text = json.dumps({"schema": schema.jsonValue(), **layout})
+    files.write_text(spark, files.join(folder, _LAYOUT), text)
+
+
+def _read_layout(spark: SparkSession, root: str) -> tuple[StructType, dict]:
+    versions = current_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"No completely saved table at {root}")
+    layout = json.loads(files.read_text(spark, files.join(versions[0], _LAYOUT)))
+    return StructType.fromJson(layout.pop("schema")), layout
+
+
 def _version_names(spark: SparkSession, root: str) -> list[str]:
     return [name for name in files.child_names(spark, root) if name.endswith(_KINDS)]
 
@@ -58,6 +122,12 @@ class VersionedTable:
     the later merge, so replaying a merge changes nothing and a stale row never displaces a newer
     one. After ``compact_after`` merges their rows are gathered into one folder; the whole table is
     rewritten only once they amount to ``rewrite_share`` of it.
+
+    With ``lookup`` columns, whose values must never change for a key, rows lie in ``buckets``
+    folders by a hash of those, and ``read_matching`` opens only the folders that it needs.
+
+    Versions that this very object wrote are removed one compaction after they were superseded, so a
+    long stream does not pile them up. Versions from other runs are never removed.
     """
 
     spark: SparkSession
@@ -65,60 +135,44 @@ class VersionedTable:
     schema: StructType
     key: Sequence[str]
     order: Sequence[str] = ()
+    lookup: Sequence[str] = ()
+    buckets: int = BUCKETS
     compact_after: int = 16
     rewrite_share: float = 0.1
+    _written: list[str] = field(default_factory=list, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
-        """A table that some job has saved, with the schema, key and order it was saved with."""
-        versions = current_versions(spark, root)
-        if not versions:
-            raise FileNotFoundError(f"No completely saved table at {root}")
-        layout = json.loads(files.read_text(spark, files.join(versions[0], _LAYOUT)))
-        return cls(spark, root, StructType.fromJson(layout["schema"]), layout["key"], layout["order"])
+        """A table that some job has saved, with the schema and layout that it was saved with."""
+        schema, layout = _read_layout(spark, root)
+        return cls(spark, root, schema, **layout)
 
     def exists(self) -> bool:
         """Whether anything has been saved yet."""
         return bool(current_versions(self.spark, self.root))
 
     def read(self) -> DataFrame:
-        """The rows as they stand now; later saves do not affect the returned DataFrame."""
-        versions = current_versions(self.spark, self.root)
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        base = self.spark.read.schema(self.schema).parquet(versions[0])
-        if len(versions) == 1:
-            return base
-
-        changes = self._read_changes(versions[1:])
-        key = list(self.key)
-        touched = changes.select(key)
-        if self.order:
-            rivals = having_keys(base, touched)
-            changes = changes.unionByName(_as_changes(rivals, merge_no=0, live=True))
-        winners = self._newest(changes).where("_live")
-        untouched = base.join(touched, key, "left_anti")
-        return untouched.select(self.schema.names).union(winners.select(self.schema.names))
+        """The rows as they stand now. The DataFrame outlasts at least ``compact_after`` merges."""
+        return self._read_buckets(None)
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``. Stored data outside their range is skipped."""
-        ranges = keys.agg(*[F.array(F.min(name), F.max(name)) for name in keys.columns]).first()
-        rows = self.read()
-        for name, (low, high) in zip(keys.columns, ranges):
+        """The rows that match a row of ``keys``, from their buckets and within their range alone."""
+        bucket = self._bucket() if self.lookup and {*self.lookup} <= {*keys.columns} else None
+        ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
+        buckets = F.lit(None) if bucket is None else F.collect_set(bucket)
+        wanted, *bounds = keys.agg(buckets, *ranges).first()
+        rows = self._read_buckets(wanted)
+        for name, (low, high) in zip(keys.columns, bounds):
             rows = rows.where(F.col(name).between(low, high))
         return having_keys(rows, keys)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Save ``rows`` as the whole table."""
-        layout = {"schema": self.schema.jsonValue(), "key": self.key, "order": self.order}
-
-        def write(folder: str) -> None:
-            rows.select(self.schema.names).sortWithinPartitions(*self.key).write.parquet(folder)
-            files.write_text(self.spark, files.join(folder, _LAYOUT), json.dumps(layout))
-
-        add_version(self.spark, self.root, write)
+        self._add(rows.select(self.schema.names), _FULL, note)
 
-    def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, replacing: DataFrame | None = None, note: Mapping | None = None
+    ) -> None:
         """Insert or replace ``rows``, whose keys must be distinct.
 
         ``replacing`` lists groups, such as games or leagues, whose stored rows are withdrawn in
@@ -126,28 +180,80 @@ class VersionedTable:
         """
         merge_no = len(current_versions(self.spark, self.root))
         if merge_no == 0:
-            self.replace(rows)
+            self.replace(rows, note)
             return
         changes = _as_changes(rows.select(self.schema.names), merge_no, live=True)
         if replacing is not None:
             withdrawn = self.read_matching(replacing)
             changes = changes.unionByName(_as_changes(withdrawn, merge_no, live=False))
-        add_version(self.spark, self.root, changes.write.parquet, _CHANGES)
+        self._add(changes, _CHANGES, note)
         if merge_no >= self.compact_after:
-            self._compact()
+            self._compact(note)
 
-    def _compact(self) -> None:
-        full, *later = current_versions(self.spark, self.root)
-        changes = self._read_changes(later)
-        if changes.count() >= self.rewrite_share * self.spark.read.parquet(full).count():
-            self.replace(self.read())
-        else:
-            gathered = self._newest(changes).withColumn("_merge_no", F.lit(1))
-            add_version(self.spark, self.root, gathered.write.parquet, _GATHERED)
+    def _bucket(self) -> Column:
+        values = [F.col(name).cast(self.schema[name].dataType) for name in self.lookup]
+        return F.pmod(F.xxhash64(*values), F.lit(self.buckets))
+
+    def _add(self, rows: DataFrame, kind: str, note: Mapping | None) -> None:
+        folders = [_BUCKET] if self.lookup else []
+        if folders:
+            # Rebalancing gathers each bucket in few files, but splits the bucket of a hot key.
+            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        layout = {"key": self.key, "order": self.order, "lookup": self.lookup, "buckets": self.buckets}
+
+        def write(folder: str) -> None:
+            in_order = rows.sortWithinPartitions(*folders, *self.lookup, *self.key)
+            in_order.write.partitionBy(*folders).parquet(folder)
+            _write_layout(self.spark, folder, self.schema, **layout)
 
-    def _read_changes(self, folders: Sequence[str]) -> DataFrame:
+        self._written.append(add_version(self.spark, self.root, write, kind, note))
+
+    def _read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
+        versions = current_versions(self.spark, self.root)
+        base = self._scan(versions[:1], self.schema, buckets)
+        if len(versions) <= 1:
+            return base
+
+        changes = self._scan_changes(versions[1:], buckets)
+        key = list(self.key)
+        touched = changes.select(key)
+        if self.order:
+            rivals = having_keys(base, touched)
+            changes = changes.unionByName(_as_changes(rivals, merge_no=0, live=True))
+        winners = self._newest(changes).where("_live")
+        untouched = base.join(touched, key, "left_anti")
+        return untouched.select(self.schema.names).union(winners.select(self.schema.names))
+
+    def _scan(self, versions: list[str], schema: StructType, buckets: Sequence[int] | None) -> DataFrame:
+        folders = versions
+        if buckets is not None:
+            wanted = {f"{_BUCKET}={no}" for no in buckets}
+            folders = [
+                files.join(version, name)
+                for version in versions
+                for name in files.child_names(self.spark, version)
+                if name in wanted
+            ]
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _scan_changes(self, versions: list[str], buckets: Sequence[int] | None) -> DataFrame:
         schema = schemas.record(self.schema, _merge_no=schemas.INT, _live=BooleanType())
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._scan(versions, schema, buckets)
+
+    def _compact(self, note: Mapping | None) -> None:
+        full, *later = superseded = current_versions(self.spark, self.root)
+        changes = self._scan_changes(later, None)
+        if changes.count() >= self.rewrite_share * self._scan([full], self.schema, None).count():
+            self.replace(self.read(), note)
+        else:
+            self._add(self._newest(changes).withColumn("_merge_no", F.lit(1)), _GATHERED, note)
+        in_use = {*superseded, *current_versions(self.spark, self.root)}
+        for folder in [folder for folder in self._written if folder not in in_use]:
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._written.remove(folder)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return dedup_keep_last(changes, self.key, [*self.order, "_merge_no", "_live"])

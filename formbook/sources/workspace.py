@@ -2,12 +2,12 @@
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from formbook.sources import files
+from formbook.sources import files, versioned
 from formbook.sources.scratch import scratch_path
 from formbook.sources.versioned import VersionedTable
 
@@ -25,29 +25,53 @@ class Workspace:
         """Where an output lies."""
         return files.join(self.root, *names)
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save a Parquet table in place of earlier output and return the saved rows."""
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), note: Mapping | None = None
+    ) -> DataFrame:
+        """Save a table for other jobs and return the saved rows.
+
+        It takes the place of the earlier one only once it is complete.
+        """
+        versioned.save_table(df, self.path(name), partition_by, note)
+        return self.read(name)
+
+    def export(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Save a table that no job reads as a plain Parquet folder, in place of earlier output."""
         path = self.path(name)
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(path)
-        files.mark_done(self.spark, path)
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def has(self, name: str) -> bool:
-        """Whether a table has been written completely."""
-        return files.is_done(self.spark, self.path(name))
+        """Whether a table has been saved completely."""
+        return self.revision(name) is not None
+
+    def revision(self, name: str) -> str | None:
+        """The name of a table's current version, if it has one."""
+        return versioned.revision(self.spark, self.path(name))
+
+    def note(self, name: str) -> dict:
+        """What was noted with the current version of a table or model."""
+        return versioned.current_note(self.spark, self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """Read a table saved with ``write``."""
-        if not self.has(name):
-            raise FileNotFoundError(f"No completely written table at {self.path(name)}")
-        return self.spark.read.parquet(self.path(name))
+        """The current rows of a saved table."""
+        return versioned.read_saved(self.spark, self.path(name))
 
     def table(
-        self, name: str, schema: StructType, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        lookup: Sequence[str] = (),
     ) -> VersionedTable:
-        """A table that later runs update."""
-        return VersionedTable(self.spark, self.path(name), schema, key, order)
+        """A table that later runs update. Once saved, it keeps the layout that it was given."""
+        path = self.path(name)
+        if self.has(name) and versioned.takes_merges(self.spark, path):
+            return VersionedTable.open(self.spark, path)
+        buckets = int(self.spark.conf.get(versioned.BUCKETS_SETTING, str(versioned.BUCKETS)))
+        return VersionedTable(self.spark, path, schema, key, order, lookup, buckets)
 
     def report(self, job: str, **figures) -> None:
         """Log a job's key figures and keep them as ``reports/JOB.json``."""

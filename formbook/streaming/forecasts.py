@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from formbook import schemas
 from formbook.functions.dates import week_start
 from formbook.functions.games import squared_error
+from formbook.operators.dedup import BATCH_NO, dedup_keep_last, union_batches
 from formbook.operators.forecasts import FORECAST_KEY, grade
 from formbook.operators.joins import stored_keys
 from formbook.operators.master import label_games
@@ -27,22 +28,39 @@ def stream_forecast_accuracy(
     """Track each model's weekly accuracy in ``forecast_accuracy`` as its forecasts arrive.
 
     A newer forecast of a game replaces the model's earlier one, so the weeks that a batch touches
-    are summed again from the stored grades.
+    are summed again from the stored grades. The master is labelled once per run, by its first batch.
     """
     workspace = Workspace(spark, output_dir)
-    dated_games = label_games(read_games_master(spark, data_dir)).dropna(subset=["game_date"])
+    labelled = label_games(read_games_master(spark, data_dir)).dropna(subset=["game_date"])
+    labelled = labelled.select("game_id", "game_date", "home_win")
+    results = Workspace(spark).table("results", labelled.schema, ["game_id"], lookup=["game_id"])
 
-    def graded(forecasts: DataFrame) -> DataFrame:
-        return grade(forecasts, dated_games).withColumn("week_start", week_start(F.col("game_date")))
+    def graded(forecasts: DataFrame, games: DataFrame) -> DataFrame:
+        return grade(forecasts, games).withColumn("week_start", week_start(F.col("game_date")))
 
-    nothing = graded(empty_table(spark, schemas.FORECAST_ARCHIVE))
-    grades = workspace.table("forecast_accuracy/grades", nothing.schema, FORECAST_KEY, ["forecast_id"])
+    nothing = graded(empty_table(spark, schemas.FORECAST_ARCHIVE), labelled)
+    grades = workspace.table(
+        "forecast_accuracy/grades", nothing.schema, FORECAST_KEY, ["forecast_id"], ["game_id"]
+    )
+    by_week = workspace.table(
+        "forecast_accuracy/by_week", nothing.schema, [*FORECAST_KEY, "week_start"], lookup=MODEL_WEEK
+    )
     weeks = workspace.table("forecast_accuracy/weeks", weekly_accuracy(nothing).schema, MODEL_WEEK)
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
-        arrived = materialize(graded(batch), "grades")
+        if not results.exists():
+            results.replace(labelled)
+        games = results.read_matching(stored_keys(batch, "game_id"))
+        arrived = materialize(graded(batch, games), "grades")
+        stored = materialize(grades.read_matching(arrived.select(FORECAST_KEY)), "earlier-grades")
+        rivals = union_batches([stored, arrived])
+        newest = dedup_keep_last(rivals, FORECAST_KEY, ["forecast_id", BATCH_NO])
+        # A game whose date was corrected leaves its old week. Saving its grade last lets a replay
+        # still find that week.
+        by_week.merge(newest, replacing=stored.select(list(by_week.key)))
+        weeks_touched = stored_keys(rivals, *MODEL_WEEK)
+        weeks.merge(weekly_accuracy(by_week.read_matching(weeks_touched)), replacing=weeks_touched)
         grades.merge(arrived)
-        weeks.merge(weekly_accuracy(grades.read_matching(stored_keys(arrived, *MODEL_WEEK))))
 
     stream = read_stream(spark, data_dir, "forecast_archive", files_per_batch)
     work_off(stream, workspace, "forecast_accuracy", apply_batch)

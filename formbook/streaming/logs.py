@@ -20,8 +20,8 @@ STORED_LINES = schemas.record(schemas.CLEAN_LOGS, log_id=schemas.LONG)
 LATE_AFTER_DAYS = 2
 
 
-def _line_table(workspace: Workspace, job: str) -> VersionedTable:
-    return workspace.table(f"{job}/lines", STORED_LINES, LOG_KEY, order=["log_id"])
+def _line_table(workspace: Workspace, job: str, *lookup: str) -> VersionedTable:
+    return workspace.table(f"{job}/lines", STORED_LINES, LOG_KEY, ["log_id"], lookup)
 
 
 def stream_log_ingest(
@@ -50,9 +50,9 @@ def stream_team_form(
     touches are recomputed from their stored lines.
     """
     workspace = Workspace(spark, output_dir)
-    lines = _line_table(workspace, "team_form")
+    lines = _line_table(workspace, "team_form", "team_id")
     schema = current_form(flag_lines(empty_table(spark, STORED_LINES))).schema
-    form = workspace.table("team_form/form", schema, ["team_id"])
+    form = workspace.table("team_form/form", schema, ["team_id"], lookup=["team_id"])
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         lines.merge(newest_lines(batch))
@@ -75,9 +75,9 @@ def stream_matchup_pairing(
     A correction replaces or withdraws the pairs made before, which a join of two streams cannot.
     """
     workspace = Workspace(spark, output_dir)
-    lines = _line_table(workspace, "matchup_pairing")
+    lines = _line_table(workspace, "matchup_pairing", "game_id")
     schema = _results(empty_table(spark, STORED_LINES)).schema
-    pairs = workspace.table("matchup_pairing/pairs", schema, PAIR_KEY)
+    pairs = workspace.table("matchup_pairing/pairs", schema, PAIR_KEY, lookup=["game_id"])
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         lines.merge(newest_lines(batch))
@@ -111,7 +111,7 @@ def stream_feed_health(
     workspace = Workspace(spark, output_dir)
     nothing = _tally(empty_table(spark, schemas.TEAM_LOGS), 0)
     tally_key = ["landing_date", "log_id", "batch_no"]
-    tallies = workspace.table("feed_health/tallies", nothing.schema, tally_key)
+    tallies = workspace.table("feed_health/tallies", nothing.schema, tally_key, lookup=["landing_date"])
     days = workspace.table("feed_health/days", _daily_health(nothing).schema, ["landing_date"])
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:

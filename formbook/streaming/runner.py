@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.schemas import LANDED_TABLES
 from formbook.sources import files
+from formbook.sources.landed import RESPONSE_FILES, as_snapshots, saved_responses, table_path
 from formbook.sources.scratch import scratch_scope
 from formbook.sources.workspace import Workspace
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_stream(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A landed table as a stream under its declared schema."""
-    reader = spark.readStream.schema(LANDED_TABLES[table])
+    """A landed table as a stream under its declared schema, in any layout that batch jobs read."""
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if table == "schedule_snapshots" and (folder := saved_responses(spark, data_dir)):
+        return as_snapshots(reader.load(folder, "binaryFile", _BINARY_FILE, **RESPONSE_FILES))
+
+    path, schema = table_path(data_dir, table), LANDED_TABLES[table]
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No landed table at {path}")
     # The file source takes a single file only if it is named by a pattern.
-    return reader.parquet(files.join(data_dir, f"{{{table}}}.parquet"))
+    source = path if files.is_folder(spark, path) else table_path(data_dir, f"{{{table}}}")
+    return reader.schema(schema).parquet(source).select(schema.names)
 
 
 def work_off(

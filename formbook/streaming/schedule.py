@@ -15,7 +15,7 @@ from formbook.operators.schedule import (
     upcoming_listings,
 )
 from formbook.operators.scoring import add_picks, scoring_rows
-from formbook.plans.features import TEAM_GAMES, build_team_games
+from formbook.plans.features import TEAM_GAMES, saved_features
 from formbook.plans.master import last_results
 from formbook.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, STORED_MASTER, TEXT, record
 from formbook.sources.landed import read_aliases, spread_documents
@@ -60,7 +60,8 @@ def stream_schedule_scoring(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    trees: int = defaults.LIGHT_FOREST_TREES,
+    trees: int = defaults.FOREST_TREES,
+    max_depth: int = defaults.FOREST_DEPTH,
 ) -> DataFrame:
     """Replace a league's predictions in ``schedule_scoring`` whenever a newer schedule arrives.
 
@@ -68,19 +69,19 @@ def stream_schedule_scoring(
     own forest are built if they are missing, and loaded before the stream starts.
     """
     workspace = Workspace(spark, output_dir)
-    if not workspace.has(TEAM_GAMES):
-        build_team_games(spark, data_dir, workspace.root)
-    team_games = workspace.read(TEAM_GAMES)
+    team_games = saved_features(workspace, data_dir, TEAM_GAMES)
     model_path = workspace.path("schedule_scoring", "forest")
     if not has_model(spark, model_path):
         matrix = stored_matrix(model_rows(team_games))
-        persist_model(spark, train_forest(matrix, num_trees=trees), model_path)
+        persist_model(spark, train_forest(matrix, num_trees=trees, max_depth=max_depth), model_path)
 
     forest = load_model(spark, model_path)
     latest = materialize(latest_per_team(team_games), "latest-team-games")
     aliases = read_aliases(spark, data_dir)
     leagues = workspace.table("schedule_scoring/leagues", SCORED_LEAGUES, ["league_id"])
-    predictions = workspace.table("schedule_scoring/predictions", LEAGUE_PREDICTIONS, LISTING_KEY)
+    predictions = workspace.table(
+        "schedule_scoring/predictions", LEAGUE_PREDICTIONS, LISTING_KEY, lookup=["league_id"]
+    )
 
     def apply_batch(batch: DataFrame, _batch_no: int) -> None:
         scored = leagues.read().withColumnRenamed("snapshot_id", "scored_id")

@@ -48,6 +48,33 @@ def write_feeds(folder: Path, **tables: list[dict] | None) -> str:
     return str(folder)
 
 
+def read_feeds(data_dir: str) -> dict[str, list[dict]]:
+    """The rows of every landed table of a data folder."""
+    return {table: pq.read_table(f"{data_dir}/{table}.parquet").to_pylist() for table in LANDED_TABLES}
+
+
+def with_logs(data_dir: str, clean_lines, folder: Path) -> str:
+    """A copy of a data folder whose only logs are the lines of a clean pandas table."""
+    lines = pa.Table.from_pandas(clean_lines.astype({"game_date": str})).to_pylist()
+    logs = [line | {"log_id": no} for no, line in enumerate(lines)]
+    return write_feeds(folder, **read_feeds(data_dir) | {"team_logs": logs})
+
+
+def land(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add one more file to a landed table."""
+    table_folder = folder / f"{table}.parquet"
+    write_rows(table_folder / f"{len(list(table_folder.glob('*')))}.parquet", table, rows)
+
+
+def save_responses(folder: Path, snapshots: list[dict]) -> None:
+    """Land schedule snapshots as one JSON file each."""
+    for snapshot in snapshots:
+        name = "league_id={league_id}/{snapshot_id}_{fetched_at:%Y%m%dT%H%M%S}Z.json".format(**snapshot)
+        path = folder / "schedule_snapshots" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes((snapshot["body"] or "").encode())
+
+
 def schedule_body(*days: tuple[str | None, list | None]) -> str:
     """A schedule document from (date text, games) pairs."""
     dates = [{"gameDate": text, "games": games} for text, games in days]

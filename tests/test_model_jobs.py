@@ -15,7 +15,7 @@ from formbook.plans import daily, master, model_studies, predictions, training
 from formbook.schemas import LISTING_KEY, PAIR_KEY
 from tests.brute_force import auc, form_gap, logistic_minimum, logistic_objective
 from tests.comparison import defined_result
-from tests.feeds import league_feeds, write_feeds
+from tests.feeds import league_feeds, with_logs, write_feeds
 
 SHEET_HEADER = ["Date", "Visitor", "Home", "Home_Win_Probability (%)", "Predicted_Winner"]
 LEAKING_AUC = 0.85
@@ -59,7 +59,8 @@ def read_sheet(folder):
 
 def with_features(result, upcoming):
     listed = [*LISTING_KEY, "game_date", "home", "visitor"]
-    rows = result.toPandas().merge(upcoming, on=listed, how="outer", validate="1:1", indicator=True)
+    result = result if isinstance(result, pd.DataFrame) else result.toPandas()
+    rows = result.merge(upcoming, on=listed, how="outer", validate="1:1", indicator=True)
     assert (rows["_merge"] == "both").all()
     return rows
 
@@ -139,13 +140,16 @@ def test_the_daily_run_resumes_at_the_stage_that_stopped(spark, league_data, tmp
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(daily, "train_and_evaluate", stop)
         daily.logs_to_predictions(spark, league_data, str(tmp_path))
-    for finished in ("ingest_recent_logs", "add_form", "model_rows"):
+    for finished in ("ingest_recent_logs", "build_team_games", "saved_features"):
         monkeypatch.setattr(daily, finished, stop)
     rows = daily.logs_to_predictions(spark, league_data, str(tmp_path)).toPandas()
 
     assert_sound_picks(rows)
     recent_names = set(defined(league_data, "ingest_recent_logs").team_name)
     assert {*rows.home_team, *rows.away_team} <= recent_names
+    recent = with_logs(league_data, defined(league_data, "ingest_recent_logs"), tmp_path / "recent")
+    scored = with_features(rows, defined(recent, "upcoming_game_features"))
+    assert scored.home_win_pct.corr(form_gap(scored, "plus_minus_roll_5")) >= 0.3
     assert len(read_sheet(tmp_path / "runs/2025-12-01/prediction_sheet")) == len(rows)
     for finished in ("train_and_evaluate", "publish_predictions"):
         monkeypatch.setattr(daily, finished, stop)
@@ -158,7 +162,14 @@ def test_a_daily_run_without_logs_leaves_its_ingest_open(spark, tmp_path):
     assert not (tmp_path / "out/runs/2025-12-01/stages").exists()
 
 
-@pytest.mark.parametrize("feeds", ["awkward_data", "league_data"])
+@pytest.fixture
+def outlier_data(tmp_path):
+    feeds = league_feeds()
+    feeds["team_logs"][-1000]["pts"] = 2**31 - 1
+    return write_feeds(tmp_path, **feeds)
+
+
+@pytest.mark.parametrize("feeds", ["awkward_data", "league_data", "outlier_data"])
 def test_published_coefficients_minimise_the_objective(spark, request, feeds):
     data_dir = request.getfixturevalue(feeds)
     terms = training.fit_logistic_coefficients(spark, data_dir).toPandas().sort_values("term_no")

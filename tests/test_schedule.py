@@ -1,13 +1,18 @@
 """Reading schedule documents and resolving their names. All documents are made up for the tests."""
 
-import os
+import json
 import random
-from datetime import UTC, date, datetime
+import shutil
+from datetime import date, datetime
 
+import pytest
+
+from formbook.operators import names as name_tiers
 from formbook.operators.names import resolve_names, resolve_substring
 from formbook.operators.schedule import flatten_results, parse_snapshots
+from formbook.plans.master import upsert_games_master
 from formbook.plans.schedule import all_listings
-from tests.feeds import schedule_body
+from tests.feeds import save_responses, schedule_body, write_feeds
 
 GAME = {"gameId": "007", "homeTeam": {"teamId": 1, "teamName": "Owls", "score": 101}, "awayTeam": None}
 BODY = schedule_body(("2025-12-01", [GAME]))
@@ -44,16 +49,61 @@ def test_a_bad_piece_loses_nothing_but_itself(table):
     ]
 
 
-def test_saved_responses_serve_as_snapshots(spark, tmp_path):
-    response = tmp_path / "schedule_snapshots" / "league_id=3" / "12.json"
-    response.parent.mkdir(parents=True)
-    response.write_text(BODY.replace(", ", ",\n"))
-    fetched = datetime(2025, 12, 2, 6, tzinfo=UTC)
-    os.utime(response, (fetched.timestamp(), fetched.timestamp()))
+@pytest.mark.parametrize(
+    "ending", ['],"x":[0', '],"end":true}<html>', ',{"seal":"0"}]}', f'],"values":[0,{BODY}']
+)
+def test_a_body_cannot_close_what_it_is_parsed_in(table, ending):
+    (snapshot,) = parsed(table, [BODY + ending]).collect()
+    assert (snapshot.status, snapshot.dates) == ("not_json", None)
+
+
+def test_json_inside_a_string_is_no_object(table):
+    quoted_day = json.dumps({"gameDate": "2025-12-01", "games": [GAME]})
+    day = {"gameDate": "2025-12-02", "games": [json.dumps(GAME), GAME | {"gameId": 'a"\\'}]}
+    body = json.dumps({"leagueSchedule": {"gameDates": [quoted_day, day]}})
+    found = flatten_results(parsed(table, [body])).select("date_pos", "game_pos", "game_id")
+    assert sorted(found.collect()) == [(1, 0, None), (1, 1, 'a"\\')]
 
+
+def fetch(snapshot_id, body):
+    return {"snapshot_id": snapshot_id, "league_id": 3, "fetched_at": datetime(2025, 12, 2, 6), "body": body}
+
+
+def test_saved_responses_serve_as_snapshots(spark, tmp_path):
+    save_responses(tmp_path, [fetch(12, BODY.replace(", ", ",\n"))])
     (game,) = all_listings(spark, str(tmp_path)).collect()
     assert (game.snapshot_id, game.league_id, game.game_date) == (12, 3, date(2025, 12, 1))
-    assert game.fetched_at == fetched.replace(tzinfo=None)
+    assert game.fetched_at == datetime(2025, 12, 2, 6)
+
+
+def test_copying_responses_does_not_turn_placeholders_into_results(spark, tmp_path):
+    def game(game_id):
+        return {"gameId": game_id, "homeTeam": {"score": 0}, "awayTeam": {"score": 0}}
+
+    body = schedule_body(("2025-12-01", [game("played")]), ("2025-12-03", [game("unplayed")]))
+    save_responses(tmp_path / "first", [fetch(1, body)])
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", copy_function=shutil.copyfile)
+    for folder in ("first", "copy"):
+        master = upsert_games_master(spark, str(tmp_path / folder))
+        assert [row.game_id for row in master.collect()] == ["played"]
+
+
+def test_a_response_without_its_time_and_two_sources_are_errors(spark, tmp_path):
+    save_responses(tmp_path, [fetch(1, BODY)])
+    (tmp_path / "schedule_snapshots/league_id=3/2.json").write_text(BODY)
+    with pytest.raises(Exception, match="Expected league_id=LEAGUE"):
+        all_listings(spark, str(tmp_path)).collect()
+    with pytest.raises(ValueError, match="keep one of them"):
+        all_listings(spark, write_feeds(tmp_path))
+
+
+def test_only_leftover_names_are_searched_for(table, monkeypatch):
+    sought, pieces = [], name_tiers.name_pieces
+    monkeypatch.setattr(name_tiers, "name_pieces", lambda n, t: sought.extend(n.collect()) or pieces(n, t))
+    names = table("schedule_name string", [("North Owls",), ("N",), ("Owls",), (" ",)])
+    aliases = table("alias string, team_name string, priority int", [("N", "North Owls", 1)])
+    resolve_names(names, table("team_name string", [("North Owls",)]), aliases)
+    assert sought == [("Owls",)]
 
 
 def test_the_first_tier_that_matches_wins(table):

@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formbook.catalog import JOBS
+from formbook.sources.landed import read_table, table_path
 from formbook.sources.versioned import VersionedTable
 from formbook.streaming.logs import stream_matchup_pairing, stream_team_form
-from formbook.streaming.schedule import stream_schedule_scoring
+from formbook.streaming.schedule import stream_master_upsert, stream_schedule_scoring
 from tests.comparison import assert_same_table, defined_result
-from tests.feeds import awkward_feeds, schedule_body, write_feeds, write_rows
+from tests.feeds import awkward_feeds, land, save_responses, schedule_body, write_feeds
 
 STREAMED_TABLE = {
     "stream_log_ingest": "team_logs",
@@ -21,12 +22,8 @@ STREAMED_TABLE = {
     "stream_master_upsert": "schedule_snapshots",
     "stream_forecast_accuracy": "forecast_archive",
 }
-
-
-def land(folder, table, rows):
-    """Add one more file to a landed table."""
-    table_folder = folder / f"{table}.parquet"
-    write_rows(table_folder / f"{len(list(table_folder.glob('*')))}.parquet", table, rows)
+ALL_STREAMS = STREAMED_TABLE | {"stream_schedule_scoring": "schedule_snapshots"}
+FOLDER_COLUMN = {"team_logs": "season", "schedule_snapshots": "league_id", "forecast_archive": "model_name"}
 
 
 def run_until_first_merge(monkeypatch, job):
@@ -95,3 +92,34 @@ def test_a_league_follows_its_newest_usable_schedule(spark, tmp_path, monkeypatc
     games = job()
     assert sorted(game.snapshot_id for game in games) == [12, 12, 13, 13, 21]
     assert {(game.visitor, game.home_win_pct) for game in games} == chances
+
+
+def run_stream(spark, name, data_dir):
+    options = {"trees": 3} if name == "stream_schedule_scoring" else {}
+    return JOBS[name](spark, data_dir, **options).toArrow()
+
+
+@pytest.mark.parametrize("name", ALL_STREAMS)
+def test_a_table_in_folders_streams_like_a_flat_one(spark, awkward_data, tmp_path, name):
+    table = ALL_STREAMS[name]
+    data_dir = write_feeds(tmp_path, **{**awkward_feeds(), table: None})
+    rows = read_table(spark, awkward_data, table)
+    rows.write.partitionBy(FOLDER_COLUMN[table]).parquet(table_path(data_dir, table))
+    flat = run_stream(spark, name, awkward_data)
+    assert len(flat) > 0
+    assert_same_table(run_stream(spark, name, data_dir), flat)
+
+
+@pytest.mark.parametrize("name", ALL_STREAMS)
+def test_a_missing_source_is_an_error(spark, tmp_path, name):
+    data_dir = write_feeds(tmp_path, **{**awkward_feeds(), ALL_STREAMS[name]: None})
+    with pytest.raises(FileNotFoundError, match=ALL_STREAMS[name]):
+        run_stream(spark, name, data_dir)
+
+
+def test_saved_responses_can_be_streamed(spark, awkward_data, tmp_path):
+    snapshots = awkward_feeds()["schedule_snapshots"]
+    for part in (snapshots[8:], snapshots[:8]):
+        save_responses(tmp_path, part)
+        master = stream_master_upsert(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_table(master.toArrow(), defined_result(awkward_data, "stream_master_upsert"))
