@@ -22,6 +22,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def valid_text(name: str = "text") -> Column:
+    """Like ``or_empty``, with broken UTF-8 mended, since Python refuses to read it."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """The leftmost non-overlapping matches of a pattern, or one group of each."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

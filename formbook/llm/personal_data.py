@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from formbook.llm.expressions import or_empty
+from formbook.llm.expressions import valid_text
 from formbook.llm.spans import mask_documents
 
 _SPANS = pa.list_(
@@ -191,9 +191,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     null or empty text has none. Rows are independent and not shuffled: repeated ones stay, and
     other columns may be null.
     """
-    return docs.withColumn("personal_data", personal_spans(or_empty("text")))
+    return docs.withColumn("personal_data", personal_spans(valid_text()))
 
 
 def redact_personal_data(docs: DataFrame, mask: str = "[PERSONAL]") -> DataFrame:
     """Every row with ``mask`` for each identifier in ``text``; a null text stays null."""
-    return mask_documents(docs, personal_spans(or_empty("text")), mask)
+    return mask_documents(docs, personal_spans(valid_text()), mask)

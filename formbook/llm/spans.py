@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.expressions import bind, positions, running
+from formbook.llm.expressions import bind, or_empty, positions, running
 
 
 def describe_spans(spans: Column) -> Column:
@@ -42,8 +42,9 @@ def mask_spans(text: Column, spans: Column, mask: str) -> Column:
 
 
 def mask_documents(docs: DataFrame, spans: Column, mask: str) -> DataFrame:
-    """Documents with the spans of ``text`` masked; ``n_chars``, if there is one, is counted anew."""
+    """Documents with the spans of ``text`` masked; ``n_chars``, where it is given, is counted anew."""
     masked = docs.withColumn("text", mask_spans(F.col("text"), spans, mask))
     if "n_chars" not in docs.columns:
         return masked
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length(or_empty("text")).cast(docs.schema["n_chars"].dataType)
+    return masked.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), length))

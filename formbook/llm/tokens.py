@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from formbook.llm.batches import borders_of, bounded_slices, flat_lists, joined_entries
-from formbook.llm.expressions import or_empty
+from formbook.llm.expressions import valid_text
 
 SEQUENCE_TOKENS = 4096
 
@@ -132,5 +132,5 @@ def token_pieces(
                 encoded = zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows]))
                 yield pa.RecordBatch.from_pylist([p for doc in encoded for p in cut(*doc)], schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(encode_pieces, from_arrow_schema(schema))

@@ -1,14 +1,11 @@
 """Block pages by site rules and by a list of single URLs that may be far too long to broadcast.
 
-The list is condensed into a blocked Bloom filter (Putze, Sanders and Singler, 2007): a URL sets one
-bit in each of the eight words of one block. Only that filter is broadcast. The pages that it clears
-are never shuffled, and the few possible hits go to an exact join that removes the false ones.
+The list is condensed into a blocked Bloom filter, and only that is broadcast. The pages that it clears
+are never shuffled, and the few possible hits go to an exact hash join that removes the false ones.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
@@ -16,13 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.values import evaluated_once, quoted
+from formbook.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
 from formbook.llm.expressions import or_empty
 from formbook.sources.scratch import materialize
 
-BLOCK_WORDS = 8
-# 32 MiB of bits. A list too long for them sends more pages to the join, with the same verdicts.
-MAX_BLOCKS = 1 << 19
-
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Query parameters that only say where a visitor came from.
 _TRACKING = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)"
@@ -66,39 +60,6 @@ def canonical_url(url: Column) -> Column:
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
 
 
-@dataclass(frozen=True)
-class BlockedBloomFilter:
-    """The non-empty ones of ``block_count`` blocks, as a table of ``block`` and its ``bits``."""
-
-    blocks: DataFrame
-    block_count: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, bits_per_key: float) -> "BlockedBloomFilter":
-        """Build a filter of the ``key`` column; every task merges its bits before the shuffle."""
-        count = min(MAX_BLOCKS, int(keys.count() * bits_per_key) // (64 * BLOCK_WORDS) + 1)
-        words = [F.bit_or(_bit_in_word(word)) for word in range(BLOCK_WORDS)]
-        blocks = keys.groupBy(_block(count).alias("block")).agg(F.array(*words).alias("bits"))
-        return cls(blocks, count)
-
-    def probe(self, rows: DataFrame) -> DataFrame:
-        """Add ``possible_hit``, which is true for every ``key`` in the filter and a few others."""
-        is_set = [F.col("bits")[no].bitwiseAND(_bit_in_word(no)) != 0 for no in range(BLOCK_WORDS)]
-        is_hit = reduce(and_, is_set, F.col("key").isNotNull() & F.col("bits").isNotNull())
-        # At most MAX_BLOCKS rows are broadcast.
-        probed = rows.join(F.broadcast(self.blocks), _block(self.block_count) == F.col("block"), "left")
-        return probed.select(*rows.columns, is_hit.alias("possible_hit"))
-
-
-def _block(count: int) -> Column:
-    return F.pmod(F.xxhash64("key"), F.lit(count))
-
-
-def _bit_in_word(word: int) -> Column:
-    place = F.shiftrightunsigned(F.xxhash64(F.xxhash64("key")), 6 * word).bitwiseAND(63)
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-
-
 def _longest_rule(rules: Sequence[SiteRule]) -> Column:
     host, path = F.concat(F.lit("."), F.col("host")), F.col("path")
     fitting = [
@@ -116,7 +77,7 @@ def judge_urls(
     listed: DataFrame,
     rules: Sequence[SiteRule] = (),
     carry: Sequence[str] = ("page_id",),
-    bits_per_url: float = 12,
+    bits_per_url: float = BITS_PER_KEY,
 ) -> DataFrame:
     """Allow or block the ``url`` of every page: by the longest fitting rule, else by the list.
 
