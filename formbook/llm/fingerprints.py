@@ -16,6 +16,7 @@ from formbook.llm.expressions import SHINGLE_WORDS, bind, shingle_hashes
 
 # With this many probes per bin, even a lone filled bin is missed only once in e^16 searches.
 _PROBES_PER_BIN = 16
+_NESTING = 4
 
 
 @dataclass(frozen=True)
@@ -80,23 +81,17 @@ class OnePermutationMinHash:
     def _densify(self, minima: Column) -> Column:
         """Fill every empty bin from the first filled one on its own random walk over the bins.
 
-        A fold cannot stop early, so the probes are nested in rounds that a hit skips as a whole.
+        A fold cannot stop early, so the probes are nested in short folds that a hit skips as a whole.
         """
-        steps = F.sequence(F.lit(1), F.lit(math.isqrt(_PROBES_PER_BIN * self.bins - 1) + 1))
+        steps = F.sequence(F.lit(1), F.lit(math.ceil((_PROBES_PER_BIN * self.bins) ** (1 / _NESTING))))
         nothing = F.lit(None).cast("long")
 
-        def first_hit(probe) -> Column:
-            return F.aggregate(steps, nothing, lambda hit, step: F.coalesce(hit, probe(step)))
+        def borrowed(no: Column, *probe: Column) -> Column:
+            if len(probe) == _NESTING:
+                return minima[F.xxhash64(no, *probe).bitwiseAND(self.bins - 1)]
+            return F.aggregate(steps, nothing, lambda hit, n: F.coalesce(hit, borrowed(no, *probe, n)))
 
-        def filled(own: Column, no: Column) -> Column:
-            borrowed = first_hit(
-                lambda lap: first_hit(
-                    lambda step: minima[F.xxhash64(no, lap, step).bitwiseAND(self.bins - 1)]
-                )
-            )
-            return F.coalesce(own, borrowed, F.array_min(minima))
-
-        return F.transform(minima, filled)
+        return F.transform(minima, lambda own, no: F.coalesce(own, borrowed(no), F.array_min(minima)))
 
     def _pack(self, values: Column) -> Column:
         per_word = 64 // self.bits

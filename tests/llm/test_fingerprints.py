@@ -30,7 +30,7 @@ def plain_fingerprint(text: str | None, bins: int, bits: int) -> str:
         minima[no] = min(value, minima.get(no, value))
 
     def value_of(no: int) -> int:
-        probes = product(range(1, math.isqrt(16 * bins - 1) + 2), repeat=2)
+        probes = product(range(1, math.ceil((16 * bins) ** 0.25) + 1), repeat=4)
         walk = (spark_hash(*[struct.pack("<i", n) for n in (no, *probe)]) % bins for probe in probes)
         return minima[no if no in minima else next(other for other in walk if other in minima)]
 
