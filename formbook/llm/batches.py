@@ -1,9 +1,14 @@
 """Helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+ArrayFunction = Callable[[pa.Array], pa.Array]
+
+_SLICE_BYTES = 1 << 20
 
 
 def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
@@ -16,6 +21,18 @@ def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Texts in runs of about a megabyte, which keeps the temporary arrays made from them small."""
+    return (texts[rows] for rows in bounded_slices(pc.binary_length(texts), _SLICE_BYTES))
+
+
+def distinct_words(texts: pa.Array, cut: ArrayFunction) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words that ``cut`` finds, every word's index among them, and each text's count."""
+    lists = pa.chunked_array(map(cut, text_slices(texts)))
+    words = pc.list_flatten(lists).dictionary_encode().combine_chunks()
+    return words.dictionary, words.indices.to_numpy(), pc.list_value_length(lists).to_numpy()
+
+
 def flat_lists(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of all lists in one array, and the borders of each list in it."""
     lengths = lists.value_lengths().fill_null(0).to_numpy()
@@ -27,7 +44,7 @@ def borders_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def joined_entries(table: pa.Array, picks: pa.Array, borders: np.ndarray) -> pa.Array:
+def joined_entries(table: pa.Array, picks: np.ndarray, borders: np.ndarray) -> pa.Array:
     """Look ``picks`` up in an array of large binaries and join them between each two borders."""
     _, offsets, data = table.take(picks).buffers()
     ends = np.frombuffer(offsets, np.int64)[borders]

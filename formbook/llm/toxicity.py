@@ -8,26 +8,26 @@ Spark extracts and selects the terms, builds the counterfactuals and scores the
 weights are fitted in one place, from the selected terms of a bounded number of labelled rows.
 """
 
-import json
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.values import evaluated_once
-from formbook.llm.expressions import bind, matches, or_empty
+from formbook.llm.batches import bounded_slices
+from formbook.llm.expressions import valid_text
+from formbook.llm.paired_logistic import fit_weights, sigmoid
+from formbook.llm.text_terms import known_terms, term_occurrences
 from formbook.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
 MAX_TERMS = 4_000
-STEM_LENGTHS = (4, 6)
 
 # Neutral names of groups. The words of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -41,37 +41,9 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "elderly", "young"),
 )
 
-_WORD = r"[\p{L}\p{N}]+"
 # The chi-squared value that a term unrelated to the label reaches once in a thousand times.
 _SIGNIFICANT = 10.83
-_MAX_SWEEPS = 100
-
-
-def _words(text: Column) -> Column:
-    return F.array_distinct(matches(F.lower(text), _WORD))
-
-
-def _terms(words: Column) -> Column:
-    """Distinct words, their stems, and as ``stem*`` the stems that several of them share.
-
-    A stem is the start of a word, so a weight carries over to variants that were never labelled.
-    """
-
-    def stems(bound: Column, length: int) -> Column:
-        long_enough = F.filter(bound, lambda word: F.length(word) >= length)
-        return F.transform(long_enough, lambda word: F.substring(word, 1, length))
-
-    def star_repeats(ordered: Column) -> Column:
-        def marked(stem: Column, at: Column) -> Column:
-            return F.when(stem == F.get(ordered, at - 1), F.concat(stem, F.lit("*"))).otherwise(stem)
-
-        return F.transform(ordered, marked)
-
-    def with_stems(bound: Column) -> Column:
-        ordered = F.sort_array(F.concat(*[stems(bound, length) for length in STEM_LENGTHS]))
-        return F.array_union(bound, bind(ordered, star_repeats))
-
-    return bind(words, with_stems)
+_COUNTED_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -81,27 +53,38 @@ class ToxicityModel:
     intercept: float
     weights: Mapping[str, float]
 
-    def score(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
-        """Set the column ``name`` to the chance that a whole text is toxic; null counts as empty."""
-        known = pa.array(list(self.weights), pa.string())
-        weights, intercept = np.array([*self.weights.values(), 0.0]), self.intercept
+    def score(self, text: Column) -> Column:
+        """The chance that a whole, non-null text is toxic."""
+        vocabulary, weights = pa.array(list(self.weights), pa.string()), np.array([*self.weights.values()])
 
         @F.arrow_udf("double")
-        def toxicity(terms: pa.Array) -> pa.Array:
-            found = pc.index_in(terms.flatten(), known).fill_null(len(known)).to_numpy()
-            rows = np.repeat(np.arange(len(terms)), terms.value_lengths())
-            return pa.array(_sigmoid(intercept + np.bincount(rows, weights[found], len(terms))))
+        def toxicity(texts: pa.Array) -> pa.Array:
+            held = known_terms(texts, vocabulary)
+            sums = np.bincount(held.value_parent_indices(), weights[held.flatten().to_numpy()], len(texts))
+            return pa.array(sigmoid(self.intercept + sums))
+
+        return toxicity(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add the ``toxicity`` of the whole ``text``, from 0 to 1, in place of a column of that name.
+
+    Nothing but the text is scored, and a null or empty one gets the model's lowest score. Rows are
+    independent and not shuffled: repeated ones stay, and other columns may be null.
+    """
+    return docs.withColumn("toxicity", model.score(valid_text()))
 
-        # Spark cannot pass nested higher-order functions straight to a Python function.
-        terms = evaluated_once(_terms(_words(F.coalesce(text, F.lit("")))))
-        return rows.withColumn(name, terms).withColumn(name, toxicity(name))
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The whole rows that score below ``threshold``; none of an empty table."""
+    return docs.where(model.score(valid_text()) < threshold)
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    fairness: float = 1.0,
+    fairness: float = 5.0,
     shrinkage: float = 0.1,
     max_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = MAX_TERMS,
@@ -114,27 +97,28 @@ def train_toxicity_model(
     so marked. Without a toxic example, every text scores about 0.
     """
     examples = materialize(_labelled_sample(docs, labels, max_rows), "labelled-texts")
-    rows, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
+    rows, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     prior = math.log((toxic + 0.01) / (rows - toxic + 1))
     if toxic in (0, rows):
         return ToxicityModel(prior, {})
 
-    termed = examples.select("toxic", _terms(_words(F.col("text"))).alias("terms"))
-    vocabulary = _telling_terms(termed, rows, toxic, max_terms)
-
-    def selected(column: str) -> Column:
-        among = F.split(F.lit(" ".join(vocabulary)), " ")
-        return F.sort_array(F.array_intersect(column, among)).alias(column)
-
-    observations = termed.groupBy("toxic", selected("terms")).count()
-    swaps = _counterfactuals(examples, identity_terms).groupBy(selected("lost"), selected("gained"))
-    return _fit(
-        vocabulary,
-        sorted(observations.collect()),
-        sorted(swaps.agg((fairness * F.sum("share")).alias("weight")).collect()),
+    vocabulary = _telling_terms(examples, rows, toxic, max_terms)
+    features = F.arrow_udf(lambda texts: known_terms(texts, vocabulary), "array<int>")
+    observed = examples.select("label", features("text").alias("features"))
+    before, after = features("sentence"), features("swapped")
+    changes = (
+        _counterfactuals(examples, identity_terms)
+        .select(F.array_except(before, after), F.array_except(after, before), fairness * F.col("share"))
+        .toDF("lost", "gained", "weight")
+    )
+    intercept, weights = fit_weights(
+        _in_fixed_order(observed.groupBy("label", "features").count()),
+        _in_fixed_order(changes.groupBy("lost", "gained").agg(F.sum("weight").alias("weight"))),
+        len(vocabulary),
         prior,
         shrinkage,
     )
+    return ToxicityModel(intercept, {t: w for t, w in zip(vocabulary.tolist(), weights.tolist()) if w})
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -143,121 +127,66 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     # About twice the bound pass the filter, which keeps the exact choice among them small.
     chosen = marks.where(draw < 2 * max_rows).orderBy(draw, "doc_id", "toxic").limit(max_rows)
     return (
-        docs.select("doc_id", or_empty("text").alias("text"))
+        docs.select("doc_id", valid_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
+        .agg(F.max("toxic").alias("label"))
     )
 
 
-def _telling_terms(termed: DataFrame, rows: int, toxic: int, limit: int) -> list[str]:
+def _telling_terms(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa.Array:
     """The terms that are most clearly commoner in toxic texts, the clearest first.
 
     Terms of clean texts get no weight, or enough harmless words would excuse any insult.
     """
-    share = toxic / rows
-    excess = F.col("in_toxic") - share * F.col("in_all")
-    chi_squared = F.try_divide(excess**2, F.col("in_all") * (1 - F.col("in_all") / rows) * share * (1 - share))
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(pc.binary_length(batch["text"]), _COUNTED_BYTES):
+                is_toxic = batch["label"][part].to_numpy() == 1
+                for terms, holders, nos in term_occurrences(batch["text"][part]):
+                    counts = [np.bincount(n, minlength=len(terms)) for n in (nos, nos[is_toxic[holders]])]
+                    yield pa.record_batch([terms, *counts], ["term", "in_all", "in_toxic"])
+
+    share, in_all = toxic / rows, F.col("in_all")
+    excess = F.col("in_toxic") - share * in_all
+    chi_squared = F.try_divide(excess**2, in_all * (1 - in_all / rows) * share * (1 - share))
     telling = (
-        termed.select("toxic", F.explode_outer("terms").alias("term"))
+        examples.mapInArrow(count_terms, "term string, in_all long, in_toxic long")
         .groupBy("term")
-        .agg(F.count("term").alias("in_all"), F.sum("toxic").alias("in_toxic"))
+        .agg(F.sum("in_all").alias("in_all"), F.sum("in_toxic").alias("in_toxic"))
         .where((F.col("in_toxic") > 1) & (excess > 0) & (chi_squared >= _SIGNIFICANT))
         .orderBy(chi_squared.desc(), "term")
         .limit(limit)
     )
-    return [row.term for row in telling.collect()]
+    return pa.array([row.term for row in telling.collect()], pa.string())
 
 
 def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """The terms that a sentence has ``lost`` and ``gained`` by each swap of its identity terms."""
-    turns = max(map(len, identity_terms), default=1)
-    stand_ins = {
-        term: [group[(no + turn) % len(group)] for turn in range(turns)]
-        for group in identity_terms
-        for no, term in enumerate(group)
-    }
-    table = F.from_json(F.lit(json.dumps(stand_ins)), "map<string, array<string>>")
-
-    def names_a_group(words: Column) -> Column:
-        return F.exists(words, lambda word: word.isin(list(stand_ins)))
-
-    swapped = F.transform("words", lambda word: F.coalesce(table[word][F.col("turn")], word))
-    return (
-        examples.select(F.explode(F.split("text", r"[.!?\n]+")).alias("sentence"))
-        .select(evaluated_once(_words(F.col("sentence"))).alias("words"))
-        .where(names_a_group(F.col("words")))
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-        .select(_terms(F.col("words")).alias("before"), _terms(swapped).alias("after"))
-        .select(
-            F.array_except("before", "after").alias("lost"),
-            F.array_except("after", "before").alias("gained"),
-            F.lit(1 / turns).alias("share"),
-        )
-    )
-
-
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+    """Every ``sentence`` that names a group, ``swapped`` in several ways whose ``share`` sums to 1."""
+    places = {term: (group, no) for group in identity_terms for no, term in enumerate(group)}
+    names = rf"\b(?:{'|'.join(map(re.escape, places))})\b"
+    turns = max(map(len, identity_terms), default=0)
 
+    def swap(sentence: str, turn: int) -> str:
+        def stand_in(name: re.Match) -> str:
+            group, no = places[name[0]]
+            return group[(no + turn) % len(group)]
 
-def _rows_by_term(term_lists: Iterable[Sequence[str]]) -> Mapping[str, np.ndarray]:
-    rows = defaultdict(list)
-    for no, terms in enumerate(term_lists):
-        for term in terms:
-            rows[term].append(no)
-    return defaultdict(lambda: np.empty(0, int), {term: np.array(nos) for term, nos in rows.items()})
+        return re.sub(names, stand_in, sentence)
 
+    def swap_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sentences = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), r"[.!?\n]+").flatten()
+            naming = sentences.filter(pc.match_substring_regex(sentences, names))
+            for turn in range(turns):
+                swapped = pa.array([swap(sentence, turn) for sentence in naming.tolist()], pa.string())
+                shares = np.full(len(naming), 1 / turns)
+                yield pa.record_batch([naming, swapped, shares], ["sentence", "swapped", "share"])
 
-def _fit(
-    vocabulary: list[str], observations: list[Row], swaps: list[Row], prior: float, shrinkage: float
-) -> ToxicityModel:
-    """Minimise log loss, swap penalty and elastic net over non-negative weights, one at a time."""
-    labels, counts = np.array([(row.toxic, row["count"]) for row in observations], float).T
-    holding = _rows_by_term(row.terms for row in observations)
-    losing, gaining = _rows_by_term(s.lost for s in swaps), _rows_by_term(s.gained for s in swaps)
-    penalties = 2 * np.array([swap.weight for swap in swaps])
-    logits, gaps = np.full(len(labels), prior), np.zeros(len(swaps))
-    intercept, weights = prior, dict.fromkeys(vocabulary, 0.0)
-
-    def slope_and_curve(rows: np.ndarray | slice) -> tuple[float, float]:
-        chances = _sigmoid(logits[rows])
-        return counts[rows] @ (chances - labels[rows]), counts[rows] @ (chances * (1 - chances)) + 1e-9
-
-    for _ in range(_MAX_SWEEPS):
-        largest_step = 0.0
-        for term, weight in weights.items():
-            lost, gained = losing[term], gaining[term]
-            slope, curve = slope_and_curve(holding[term])
-            slope, curve = slope + shrinkage * (1 + weight), curve + shrinkage
-            if len(lost) or len(gained):
-                slope += penalties[lost] @ gaps[lost] - penalties[gained] @ gaps[gained]
-                curve += penalties[lost].sum() + penalties[gained].sum()
-            if step := float(max(-weight, -1.0, min(1.0, -slope / curve))):
-                weights[term] += step
-                logits[holding[term]] += step
-                gaps[lost] += step
-                gaps[gained] -= step
-                largest_step = max(largest_step, abs(step))
-        slope, curve = slope_and_curve(slice(None))
-        step = float(np.clip(-slope / curve, -1, 1))
-        intercept += step
-        logits += step
-        if max(largest_step, abs(step)) < 0.01:
-            break
-    return ToxicityModel(intercept, {term: weight for term, weight in weights.items() if weight})
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``toxicity`` of the whole ``text``, from 0 to 1, in place of a column of that name.
+    return examples.mapInArrow(swap_groups, "sentence string, swapped string, share double")
 
-    Nothing but the text is scored, and a null or empty one gets the model's lowest score. Rows are
-    independent and not shuffled: repeated ones stay, and other columns may be null.
-    """
-    return model.score(docs, F.col("text"), "toxicity")
 
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The whole rows that score below ``threshold``."""
-    scored = model.score(docs.select(F.struct("*").alias("document")), F.col("document.text"), "score")
-    return scored.where(F.col("score") < threshold).select("document.*")
+def _in_fixed_order(sample: DataFrame) -> pa.Table:
+    """Rows made from the bounded sample, sorted so that the fit does not depend on their layout."""
+    return sample.withColumn("order", F.xxhash64(*sample.columns[:2])).toArrow().sort_by("order")
