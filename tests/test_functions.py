@@ -112,3 +112,10 @@ def test_fields_are_split_like_the_standard_csv_reader(spark, lines):
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
     check(spark, split_fields, {'a,"' + 'x,""' * 50_000 + '"': ["a", 'x,"' * 50_000]})
+
+
+def test_a_day_that_the_session_zone_skipped_is_written_as_it_is(spark, settings):
+    day = date(2011, 12, 30)
+    with settings({"spark.sql.session.timeZone": "Pacific/Apia"}):
+        assert apply(spark, dates.request_date, [day, None], "date") == {day: "12/30/2011", None: None}
+        assert apply(spark, lambda d: dates.format_dates(d, "dd.MM."), [day], "date") == {day: "30.12."}
