@@ -64,14 +64,14 @@ def _remove(spark: SparkSession, made: list[str]) -> None:
         file_system.delete(folder, True)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to scratch space and read it back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache or an RDD
     checkpoint, the table can be read column by column and tells Spark its true size.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
