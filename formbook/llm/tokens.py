@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from formbook.llm.batches import borders_of, bounded_slices, flat_lists, joined_entries
+from formbook.llm.batches import ArrayFunction, borders_of, bounded_slices, distinct_words, joined_entries
 from formbook.llm.expressions import valid_text
 
 SEQUENCE_TOKENS = 4096
@@ -30,9 +30,11 @@ PIECES = pa.schema(
     }
 )
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
+_BATCH_BYTES = 32 << 20
 _WORDS_PER_CALL = 200
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# A tokenizer is used word by word only if that gives this text its right ids.
+_PROBE = " Of the\n\nEND,\tit's  12 of Él, etc... the U.S. Mr.\r\n. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,7 +67,7 @@ class _Encoder:
     """Encodes the texts of one task.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word then goes through it once, which is about a tenth of the work.
+    word of a batch then goes through it once, which is about a tenth of the work.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -73,36 +75,48 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = vocabulary.id_type
-        self._known: dict[str, bytes] = {}
-        probe = " Of the\n\nend,\tit's  12 of the\r\n. "
-        self._by_word = self._ids(probe) == b"".join(map(self._ids, probe.split()))
+        self._by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        if not self._by_word:
-            return [self._ids(text.as_py()) for text in texts]
-        words, borders = flat_lists(pc.ascii_split_whitespace(texts))
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[first : first + _WORDS_PER_CALL])
-        table = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        return joined_entries(table, words.indices, borders).to_pylist()
-
-    def _ids(self, text: str) -> bytes:
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return [self._encode_whole(text.as_py()) for text in texts]
+
+    def _encode_whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self._id_type).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
-        word_starts = borders_of([len(word) + 1 for word in words])
-        firsts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        packed, cuts = ids.tobytes(), (firsts * ids.itemsize).tolist()
-        self._known.update(zip(words, [packed[a:b] for a, b in zip(cuts, cuts[1:])]))
+    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
+        def encode_words(words: pa.Array) -> pa.Array:
+            return _through_distinct(words, _without_case_and_ending, self._encode_each)
+
+        return _through_distinct(texts, pc.ascii_split_whitespace, encode_words).to_pylist()
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        ids, sizes = [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            token_starts = np.fromiter((start for start, _ in encoding.offsets), int)
+            first_tokens = np.searchsorted(token_starts, borders_of([len(word) + 1 for word in some]))
+            ids.append(np.array(encoding.ids, self._id_type))
+            sizes.append(np.diff(first_tokens) * ids[-1].itemsize)
+        buffers = map(pa.py_buffer, (borders_of(np.concatenate(sizes)), np.concatenate(ids)))
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
+
+
+def _through_distinct(texts: pa.Array, cut: ArrayFunction, encode: ArrayFunction) -> pa.Array:
+    """The packed ids of texts, joined from those of the distinct parts that ``cut`` finds."""
+    parts, indices, counts = distinct_words(texts, cut)
+    return joined_entries(encode(parts), indices, borders_of(counts))
+
+
+def _without_case_and_ending(words: pa.Array) -> pa.Array:
+    """Words of letters in ASCII lower case and apart from a closing mark; others as they are."""
+    stems = pc.ascii_rtrim(words, ".,")
+    marked = pc.replace_substring_regex(pc.ascii_lower(words), "([.,]+)$", r" \1", max_replacements=1)
+    return pc.split_pattern(pc.if_else(pc.match_substring_regex(stems, _LETTERS), marked, words), " ")
 
 
 def token_pieces(
@@ -128,7 +142,7 @@ def token_pieces(
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(vocabulary)
         for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["text"]), _SLICE_BYTES):
+            for rows in bounded_slices(pc.binary_length(batch["text"]), _BATCH_BYTES):
                 encoded = zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows]))
                 yield pa.RecordBatch.from_pylist([p for doc in encoded for p in cut(*doc)], schema)
 
