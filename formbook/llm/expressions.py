@@ -1,6 +1,6 @@
 """Column expressions over texts and arrays that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def constant_array(values: Iterable[object]) -> Column:
+    """Values without spaces as an array of texts; ``lit`` would call the JVM once for each."""
+    return F.split(F.lit(" ".join(map(str, values))), " ")
+
+
 def positions(start: Column, stop: Column) -> Column:
     """The integers from ``start`` up to but without ``stop``; none if ``stop`` is not beyond it."""
     return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())

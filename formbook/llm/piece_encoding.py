@@ -3,173 +3,65 @@
 Most words of a corpus are repeats, so the lattice is built for distinct words only:
 
 1. Documents are stored in blocks, each as its list of distinct words and indices into that list.
-2. The lists are dealt out by word. The blocks of one wave share the segmentation of a word.
+2. The lists are dealt out to shards by word, and each shard segments every word once.
 3. Each block gets the ids of its words back and expands its documents.
 
 Only word lists are shuffled. A word that is in every document counts once per block.
 """
 
-import re
-import zlib
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from formbook.llm.batches import borders_of, bounded_slices, flat_lists, joined_entries
-from formbook.llm.expressions import or_empty
+from formbook.llm.expressions import constant_array
 from formbook.llm.piece_lattice import segment_words
-from formbook.llm.piece_model import SPACE, PieceModel, word_pattern
+from formbook.llm.piece_model import SPACE, PieceModel
+from formbook.llm.word_blocks import SHARDS, answer_lists, expand_blocks, index_words
 from formbook.sources.scratch import materialize_bucketed
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 
-# A shard holds some of the words of one wave of blocks, so its size does not follow the corpus.
+# Every wave of this many blocks has shards of its own, so their size does not follow the corpus.
 _WAVE_BLOCKS = 512
-_WAVE_SHARDS = 1024
-_SLICE_WORDS = 1 << 18
-
-_BLOCKS = pa.schema(
-    {
-        "doc_ids": pa.list_(pa.int64()),
-        "text_hashes": pa.list_(pa.int64()),
-        "word_counts": pa.list_(pa.int32()),
-        "indices": pa.binary(),
-        "word_shards": pa.binary(),
-        "words_by_shard": pa.list_(pa.string()),
-    }
-)
-_ENCODED = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "ids": pa.list_(pa.int32())})
+_TASKS_PER_BLOCK = 2
 
 
 def encode_documents(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Give every row its ``doc_id``, the ``ids`` of its whole text and that text's ``xxhash64``.
+    """Give every row its ``doc_id``, the model's own ``ids`` of its whole text and a ``text_hash``.
 
-    The ids are the model's own, except inside runs of over ``MAX_RUN`` characters without a space
-    or a punctuation mark, or of spaces alone. A null or empty text has no ids. A null ``doc_id``
-    stays null, repeated rows stay, other columns are ignored, and an empty table gives no rows.
+    A null or empty text has no ids. A null ``doc_id`` stays null, repeated rows stay, other columns
+    are ignored, and an empty table gives no rows.
     """
-    pieces = model.pieces()
-    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    indexed = _index_words(texts, model, word_pattern(list(pieces)), block_bytes)
-    numbered = indexed.withColumn("block", F.monotonically_increasing_id())
+    numbered = index_words(docs, model, block_bytes).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(numbered, "block", "word-blocks")
-
-    segmented = segment_words(_distinct_words(blocks), pieces, model.byte_ids())
-    in_place = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
-    answers = (
-        segmented.select("shard", "ids", F.inline("askers"))
-        .groupBy("shard", "block")
-        .agg(in_place.alias("ids"))
-        .select(
-            "block",
-            F.struct(
-                "shard",
-                F.flatten("ids").alias("ids"),
-                F.transform("ids", lambda ids: F.size(ids).cast("short")).alias("id_counts"),
-            ).alias("part"),
-        )
-        .groupBy("block")
-        .agg(F.sort_array(F.collect_list("part")).alias("parts"))
-        .select("block", *[F.flatten(f"parts.{name}").alias(name) for name in ("ids", "id_counts")])
-    )
-    answered = blocks.drop("words_by_shard").join(answers.hint("merge"), "block", "left")
-    return answered.mapInArrow(_expand_blocks, from_arrow_schema(_ENCODED))
-
-
-def _index_words(texts: DataFrame, model: PieceModel, pattern: str, block_bytes: int) -> DataFrame:
-    def as_block(docs: pa.RecordBatch, normalize) -> list:
-        seen, indices, word_counts = defaultdict(count().__next__), array("i"), []
-        for text in docs["text"]:
-            words = re.findall(pattern, normalize(text.as_py()))
-            indices.extend(map(seen.__getitem__, words))
-            word_counts.append(len(words))
-        # Frequent words get the small indices, which then compress well.
-        by_frequency = np.argsort(-np.bincount(indices), kind="stable")
-        ranks = np.argsort(by_frequency).astype(np.uint32)
-        words = np.array(list(seen), object)[by_frequency]
-        shards = [zlib.crc32(word.encode()) % _WAVE_SHARDS for word in words]
-        by_shard = [[] for _ in range(_WAVE_SHARDS)]
-        for shard, word in zip(shards, words):
-            by_shard[shard].append(word)
-        keys = docs["doc_id"].to_pylist(), docs["text_hash"].to_pylist()
-        packed = _by_byte(ranks[np.asarray(indices)]), _by_byte(np.array(shards))
-        return [*keys, word_counts, *packed, [" ".join(words) for words in by_shard]]
-
-    def index_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        normalize = model.processor().normalize
-        for batch in batches:
-            for rows in bounded_slices(pc.binary_length(batch["text"]), block_bytes):
-                yield pa.record_batch([[part] for part in as_block(batch[rows], normalize)], schema=_BLOCKS)
-
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
-    return hashed.mapInArrow(index_words, from_arrow_schema(_BLOCKS))
+    shards = _lists_by_shard(blocks)
+    words = F.array_distinct(F.split(F.array_join("lists.words", " "), " "))
+    segmented = segment_words(shards.select("shard", F.explode(words).alias("word")), model)
+    return expand_blocks(blocks, answer_lists(shards.select("shard", F.inline("lists")), segmented))
 
 
-def _by_byte(numbers: np.ndarray) -> bytes:
-    """All lowest bytes of some numbers, then all second bytes and so on, for better compression."""
-    return numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes()
-
-
-def _from_bytes(packed: pa.Scalar) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(4, -1)
-    return planes.T.ravel().view("<u4")
-
-
-def _distinct_words(blocks: DataFrame) -> DataFrame:
-    """The words of every shard, each with the ``askers`` that want it: at most a wave of blocks."""
+def _lists_by_shard(blocks: DataFrame) -> DataFrame:
+    """Every ``shard`` with its ``lists``, each of a ``block`` and its ``words``."""
     block_count = blocks.count()
     wave = F.pmod(F.xxhash64("block"), F.lit(block_count // _WAVE_BLOCKS + 1))
-    tasks = max(block_count, blocks.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(_TASKS_PER_BLOCK * block_count, blocks.sparkSession.sparkContext.defaultParallelism)
     return (
         blocks.select("block", F.posexplode("words_by_shard").alias("no", "words"))
         .where(F.col("words") != "")
-        .select("block", "words", (wave * _WAVE_SHARDS + F.col("no")).cast("int").alias("shard"))
-        .repartitionById(tasks, "shard")
-        .select("shard", "block", F.posexplode(F.split("words", " ")).alias("place", "word"))
-        .groupBy(F.xxhash64("word").alias("sort_key"), "word", "shard")
-        .agg(F.collect_list(F.struct("block", "place")).alias("askers"))
+        .select("block", "words", (wave * SHARDS + F.col("no")).alias("shard"))
+        .repartition(tasks, "shard")
+        .groupBy("shard")
+        .agg(F.collect_list(F.struct("block", "words")).alias("lists"))
     )
 
 
-def _expand_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (row for batch in batches for row in batch.to_struct_array()):
-        ids, id_counts = (block[name].values or pa.array([], pa.int32()) for name in ("ids", "id_counts"))
-        answers = pa.ListArray.from_arrays(borders_of(id_counts.to_numpy()), ids)
-        answer_of_word = np.argsort(np.argsort(_from_bytes(block["word_shards"]), kind="stable"))
-        indices, word_counts, done = _from_bytes(block["indices"]), block["word_counts"].values, 0
-        for rows in bounded_slices(word_counts, _SLICE_WORDS):
-            documents = borders_of(word_counts[rows].to_numpy())
-            flat, words = flat_lists(answers.take(answer_of_word[indices[done : done + documents[-1]]]))
-            done += documents[-1]
-            keys = block["doc_ids"].values[rows], block["text_hashes"].values[rows]
-            yield pa.record_batch([*keys, pa.ListArray.from_arrays(words[documents], flat)], schema=_ENCODED)
-
-
 def decode_ids(ids: Column, model: PieceModel) -> Column:
     """The text that an array of ids spells; the empty text for null or no ids.
 
     Null ids and ids outside the vocabulary spell nothing, and bytes that are not UTF-8 become the
     replacement character. As in SentencePiece itself, a "▁" of the original comes back as a space.
     """
-    surfaces = pa.array(model.surfaces(), pa.large_binary())
-
-    @F.arrow_udf("binary")
-    def join_pieces(lists: pa.Array) -> pa.Array:
-        texts = []
-        for rows in bounded_slices(lists.value_lengths().fill_null(0), _SLICE_WORDS):
-            flat, borders = flat_lists(lists[rows])
-            is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(surfaces)))
-            texts.append(joined_entries(surfaces, pc.if_else(is_known, flat, None), borders))
-        return pa.concat_arrays(texts).cast(pa.binary())
-
-    text = F.make_valid_utf8(join_pieces(ids).cast("string"))
+    in_hex = constant_array(surface.hex() for surface in model.surfaces())
+    spelled = F.unhex(F.concat_ws("", F.transform(ids, lambda piece_id: F.get(in_hex, piece_id))))
+    text = F.make_valid_utf8(spelled.cast("string"))
     adds_space = model.processor().normalize("a").startswith(SPACE)
     return F.regexp_replace(text, r"\A ", "") if adds_space else text

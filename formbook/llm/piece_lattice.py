@@ -1,125 +1,170 @@
-"""Segment words into SentencePiece ids with a relational lattice and a Viterbi fold."""
+"""Segment words into SentencePiece ids with a relational lattice and a Viterbi fold.
+
+A unigram piece costs its negative log-probability. BPE scores are only merge ranks, and summing
+them would not give the model's own segmentation. But BPE's result is the one that makes the
+earliest merges. So a BPE piece costs the list of merges that build it, a path costs all its merges
+in sorted order, and the path whose list is lexicographically least is exactly what BPE gives.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.llm.expressions import matches
-from formbook.llm.piece_model import MERGE_FIELD, merge_costs
+from formbook.llm.expressions import constant_array, matches
+from formbook.llm.piece_model import PieceModel
 from formbook.sources.literal import literal_table
 
+# A merge is the number rank * _RANK + end * _END + length, and a step of a path end * _END + id.
+# In the piece table, ends count from that of the piece.
+_END, _RANK = 1 << 22, 1 << 32
+_UNKNOWN_ID = _END - 1
+_AFTER_ALL_MERGES = _END * _RANK
 # How far below the rarest piece SentencePiece scores a character that it does not know.
 _UNKNOWN_PENALTY = 10
 
 
 class SummedScores:
-    """Path costs of a unigram model: the sum of the pieces' negative log-probabilities."""
+    """Paths of a unigram model: a struct of the summed ``cost`` and the ``steps``."""
 
-    cost_type = "double"
+    edge_type = "struct<cost: double, step: long>"
 
     def __init__(self, scores: Mapping[str, float]):
         self.costs = {piece: -score for piece, score in scores.items()}
+        self._unknown = max(self.costs.values()) + _UNKNOWN_PENALTY
+
+    def edge(self, piece: str, piece_id: int) -> dict:
+        """What the piece table holds for a piece."""
+        return {"cost": self.costs.get(piece, self._unknown), "step": piece_id}
 
     def empty(self) -> Column:
-        """The cost of a path without edges."""
-        return F.lit(0.0)
+        """The path without edges."""
+        return F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<long>").alias("steps"))
 
-    def add(self, cost: Column, edge: Column) -> Column:
-        """The cost of a path after one more edge."""
-        return cost + F.coalesce(edge.cost, F.lit(max(self.costs.values()) + _UNKNOWN_PENALTY))
+    def extend(self, path: Column, edge: Column, shift: Column) -> Column:
+        """A path with one more edge, which ``shift`` moves to its place in the word."""
+        steps = F.array_append(path.steps, edge.step + shift)
+        return F.struct((path.cost + edge.cost).alias("cost"), steps.alias("steps"))
+
+    def steps(self, path: Column) -> Column:
+        """The steps of a path in their order."""
+        return path.steps
 
 
 class EarliestMerges:
-    """Path costs of a BPE model: all merges of the path, sorted, to compare lexicographically."""
+    """Paths of a BPE model: one sorted array, in which the steps come after all merges."""
 
-    cost_type = "array<long>"
+    edge_type = "array<long>"
 
     def __init__(self, scores: Mapping[str, float]):
-        self.costs = merge_costs(scores)
+        self.costs = merges_of_pieces(scores)
+
+    def edge(self, piece: str, piece_id: int) -> list[int]:
+        """What the piece table holds for a piece."""
+        return [*self.costs.get(piece, []), _AFTER_ALL_MERGES + piece_id]
 
     def empty(self) -> Column:
-        """A closing value beyond every merge, so that one more merge makes a path cheaper."""
-        return F.array(F.lit(2**63 - 1))
+        """The path without edges."""
+        return F.array().cast(self.edge_type)
+
+    def extend(self, path: Column, edge: Column, shift: Column) -> Column:
+        """A path with one more edge, which ``shift`` moves to its place in the word."""
+        return F.sort_array(F.concat(path, F.transform(edge, lambda entry: entry + shift)))
+
+    def steps(self, path: Column) -> Column:
+        """The steps of a path in their order."""
+        return F.filter(path, lambda entry: entry >= _AFTER_ALL_MERGES)
+
 
-    def add(self, cost: Column, edge: Column) -> Column:
-        """The cost of a path after one more edge."""
-        moved = F.transform(edge.cost, lambda merge: merge + edge.start * MERGE_FIELD)
-        return F.when(edge.width == 1, cost).otherwise(F.sort_array(F.concat(cost, moved)))
+Scoring = SummedScores | EarliestMerges
 
 
-def segment_words(
-    words: DataFrame, pieces: Mapping[str, tuple[int, float]], byte_ids: Sequence[int]
-) -> DataFrame:
-    """Add the ``ids`` of its best segmentation to each distinct row with a non-empty ``word``.
+def merges_of_pieces(scores: Mapping[str, float]) -> dict[str, list[int]]:
+    """The merges by which BPE builds each piece. Pieces that it can never build are left out."""
+    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    merges = {character: [] for piece in scores for character in piece}
+    for piece in sorted(scores, key=len):
+        last = ranks[scores[piece]] * _RANK + len(piece)
+        halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
+        ways = [
+            sorted([*(merge - len(right) * _END for merge in merges[left]), *merges[right], last])
+            for left, right in halves
+            if left in merges and right in merges
+        ]
+        if in_rank_order := [way for way in ways if way[-1] == last]:
+            merges[piece] = min(in_rank_order)
+    return {piece: merges[piece] for piece in scores if piece in merges}
+
+
+def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of its best segmentation to each row with a ``word`` of 1 to 1,000 characters.
 
-    ``pieces`` gives each piece's id and score; scores that are all whole numbers are BPE ranks.
     Every substring up to the longest piece is joined to the piece table. The matches are the edges
-    of the word's lattice. A character that is no piece is spelled in ``byte_ids``. If the rows are
-    already partitioned by some of their columns, the edges are never shuffled.
+    of the word's lattice, and the longest that ends at a place stands for all that end there. A
+    character that is no piece is spelled in bytes. If the rows are already partitioned by some of
+    their columns, the edges are never shuffled.
     """
-    scores = {piece: score for piece, (_, score) in pieces.items()}
+    scores = model.scores()
     is_bpe = all(score == int(score) for score in scores.values())
     scoring = EarliestMerges(scores) if is_bpe else SummedScores(scores)
-    table = literal_table(
-        words.sparkSession,
-        [(piece, pieces[piece][0], cost) for piece, cost in scoring.costs.items()],
-        StructType.fromDDL(f"piece string, id int, cost {scoring.cost_type}"),
-    )
-    room = F.least(F.length("rest"), F.lit(max(map(len, scoring.costs))))
-    # An unknown character keeps its place as a negative id until the path is chosen.
-    piece_id = F.coalesce("id", -1 - F.col("start")).alias("id")
-    edge = F.struct((F.col("start") + F.col("width")).alias("end"), "width", "start", piece_id, "cost")
+    # One row per piece of the vocabulary.
+    table = F.broadcast(_piece_table(words.sparkSession, model.ids(), scoring))
+
+    end, width = F.col("end"), F.col("width")
+    widest = F.least(end, F.lit(max(map(len, scoring.costs))))
+    word = ["word_no", *words.columns]
+    place = F.struct((end.cast("long") * _END).alias("shift"), "edges")
     return (
-        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .withColumn("rest", F.substr("word", F.col("start") + 1))
-        .withColumn("width", F.explode(F.sequence(F.lit(1), room)))
-        # The table has one row per piece of the vocabulary.
-        .join(F.broadcast(table), F.left("rest", "width") == F.col("piece"), "left")
-        .where(F.col("id").isNotNull() | (F.col("width") == 1))
-        .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .withColumn("path", _viterbi(F.col("edges"), scoring))
-        .select(*words.columns, _spell_unknown(F.col("path"), byte_ids).alias("ids"))
+        # Edges come in the order of this number, which makes sorting them into groups cheap.
+        words.withColumn("word_no", F.monotonically_increasing_id())
+        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
+        .withColumn("piece", F.substr("word", end - width + 1, width))
+        .join(table.select("piece", "id"), "piece", "left")
+        .where(F.col("id").isNotNull() | (width == 1))
+        .groupBy(*word, end)
+        .agg(F.max_by(F.coalesce("id", F.lit(_UNKNOWN_ID)), width).alias("id"))
+        .join(table.select("id", "edges"), "id")
+        .groupBy(*word)
+        .agg(F.sort_array(F.collect_list(place)).alias("lattice"))
+        .select(*words.columns, _ids(_viterbi(F.col("lattice"), scoring), model.byte_ids()).alias("ids"))
     )
 
 
-def _viterbi(edges: Column, scoring: SummedScores | EarliestMerges) -> Column:
-    """The ids on the cheapest path through edges that are sorted by their end and their width.
+def _piece_table(spark: SparkSession, ids: Mapping[str, int], scoring: Scoring) -> DataFrame:
+    """Every ``piece`` with its ``id`` and, as ``edges``, the pieces that it ends in, itself included."""
 
-    The fold keeps the best path to every place that it has passed, and the best so far to the one
-    that it is at. Every place is reached by a single character, and that edge comes first.
-    """
+    def edge(piece: str) -> dict:
+        return {"width": max(len(piece), 1), "adds": scoring.edge(piece, ids.get(piece, _UNKNOWN_ID))}
+
+    def endings(piece: str) -> list[str]:
+        return [piece[-1], *(piece[at:] for at in range(len(piece) - 1) if piece[at:] in scoring.costs)]
+
+    rows = [(piece, ids[piece], list(map(edge, endings(piece)))) for piece in scoring.costs]
+    columns = f"piece string, id int, edges array<struct<width: int, adds: {scoring.edge_type}>>"
+    return literal_table(spark, [*rows, ("", _UNKNOWN_ID, [edge("")])], StructType.fromDDL(columns))
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
 
-    def state(settled: Column, best: Column) -> Column:
-        return F.struct(settled.alias("settled"), best.alias("best"))
+def _viterbi(lattice: Column, scoring: Scoring) -> Column:
+    """The steps of the cheapest path. The fold keeps the best path to every place, the last first."""
 
-    def along(before: Column, edge: Column) -> Column:
-        return path(scoring.add(before.cost, edge), F.concat(before.ids, F.array(edge.id)))
+    def advance(paths: Column, place: Column) -> Column:
+        def along(edge: Column) -> Column:
+            return scoring.extend(F.element_at(paths, edge.width), edge.adds, place.shift)
 
-    def step(so_far: Column, edge: Column) -> Column:
-        moved_on = state(F.concat(so_far.settled, F.array(so_far.best)), along(so_far.best, edge))
-        rival = along(so_far.settled[edge.start], edge)
-        return F.when(edge.width == 1, moved_on).otherwise(
-            state(so_far.settled, F.least(so_far.best, rival))
-        )
+        return F.concat(F.array(F.array_min(F.transform(place.edges, along))), paths)
 
-    path_type = f"struct<cost: {scoring.cost_type}, ids: array<int>>"
-    start = state(F.array(), path(scoring.empty(), F.array()))
-    typed = start.cast(f"struct<settled: array<{path_type}>, best: {path_type}>")
-    return F.aggregate(edges, typed, step, lambda done: done.best.ids)
+    return scoring.steps(F.aggregate(lattice, F.array(scoring.empty()), advance)[0])
 
 
-def _spell_unknown(path: Column, byte_ids: Sequence[int]) -> Column:
-    by_byte = F.split(F.lit(" ".join(map(str, byte_ids))), " ").cast("array<int>")
+def _ids(steps: Column, byte_ids: Sequence[int]) -> Column:
+    by_byte = constant_array(byte_ids).cast("array<int>")
 
-    def spelled(piece_id: Column) -> Column:
-        in_hex = matches(F.hex(F.substr("word", -piece_id, F.lit(1))), "..")
+    def spelled(step: Column) -> Column:
+        piece_id, end = (step % _END).cast("int"), (step % _RANK / _END).cast("int")
+        in_hex = matches(F.hex(F.substr("word", end, F.lit(1))), "..")
         as_bytes = F.transform(in_hex, lambda byte: by_byte[F.conv(byte, 16, 10).cast("int")])
-        return F.when(piece_id < 0, as_bytes).otherwise(F.array(piece_id))
+        return F.when(piece_id == _UNKNOWN_ID, as_bytes).otherwise(F.array(piece_id))
 
-    return F.when(F.array_min(path) < 0, F.flatten(F.transform(path, spelled))).otherwise(path)
+    return F.flatten(F.transform(steps, spelled))

@@ -1,22 +1,19 @@
-"""A SentencePiece model as a table of pieces with the costs that Viterbi needs.
+"""A SentencePiece model: its pieces, their bytes, and the words that it cuts a text into."""
 
-A unigram piece costs its negative log-probability. BPE scores are only merge ranks, and summing
-them would not give the model's own segmentation. But BPE's result is the one that makes the
-earliest merges. So a BPE piece costs the list of merges that build it, a path costs all its merges
-in sorted order, and the path whose list is lexicographically least is exactly what BPE gives.
-"""
-
-import re
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
+from formbook.llm.batches import borders_of
+
 SPACE = "▁"
-# Longer runs are cut, which bounds a word's lattice. Such a cut can change ids, never the text.
-MAX_RUN = 256
-# A merge is one number that sorts by rank, then by where it ends, then by how long its result is.
-MERGE_FIELD = 1 << 10
+
+# A private-use character, which no piece holds.
+_SEPARATOR = "\U0010fffd"
+_PAIR_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -34,12 +31,17 @@ class PieceModel:
         """Access to the model's vocabulary and its text normalisation."""
         return SentencePieceProcessor(model_proto=self.proto)
 
-    def pieces(self) -> dict[str, tuple[int, float]]:
-        """The id and score of every piece that can match text."""
+    def ids(self) -> dict[str, int]:
+        """The id of every piece that can match text."""
         model = self.processor()
         special = model.is_control, model.is_unknown, model.is_unused, model.is_byte
         ids = [no for no in range(len(model)) if not any(test(no) for test in special)]
-        return {model.id_to_piece(no): (no, model.get_score(no)) for no in ids}
+        return dict(zip(model.id_to_piece(ids), ids))
+
+    def scores(self) -> dict[str, float]:
+        """The score of every such piece: a log-probability, or in a BPE model a negative rank."""
+        model = self.processor()
+        return {piece: model.get_score(no) for piece, no in self.ids().items()}
 
     def byte_ids(self) -> list[int]:
         """The ids that spell the bytes of unknown characters; the unknown id if there are none."""
@@ -59,32 +61,38 @@ class PieceModel:
         return [surface(no) for no in range(len(model))]
 
 
-def word_pattern(pieces: list[str]) -> str:
-    """A pattern that cuts normalised text into words at places that no piece reaches across.
+class WordCutter:
+    """Cuts normalised texts into words, between all neighbours that no piece holds side by side.
 
-    Besides spaces, these are the borders of punctuation, if the vocabulary keeps that apart.
+    Every segmentation breaks there, so a word has the same ids wherever it stands. With usual
+    vocabularies that is before spaces and around punctuation, digits and ideographs.
     """
-    bodies = [set(piece.lstrip(SPACE)) for piece in pieces]
-    if any(SPACE in body for body in bodies):
-        raise ValueError("Models with pieces that span several words are not supported.")
-    marks = set(".,\n")
-    while len(grown := marks.union(*(body for body in bodies if body & marks))) > len(marks):
-        marks = grown
-    listed, run = re.escape("".join(sorted(marks))), f"{{1,{MAX_RUN}}}"
-    return f"{SPACE}{{0,{MAX_RUN}}}+(?:[^{SPACE}{listed}]{run}|[{listed}]{run})|{SPACE}{run}"
-
-
-def merge_costs(scores: dict[str, float]) -> dict[str, list[int]]:
-    """The merges by which BPE builds each piece. Pieces that it can never build are left out."""
-    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    merges = {character: [] for piece in scores for character in piece}
-    for piece in sorted(scores, key=len):
-        last = (ranks[scores[piece]] * MERGE_FIELD + len(piece)) * MERGE_FIELD + len(piece)
-        ways = [
-            sorted([*merges[piece[:cut]], *(m + cut * MERGE_FIELD for m in merges[piece[cut:]]), last])
-            for cut in range(1, len(piece))
-            if piece[:cut] in merges and piece[cut:] in merges
-        ]
-        if in_rank_order := [way for way in ways if way[-1] == last]:
-            merges[piece] = min(in_rank_order)
-    return {piece: merges[piece] for piece in scores if piece in merges}
+
+    def __init__(self, model: PieceModel):
+        self._processor = model.processor()
+        self._joined = np.zeros(_PAIR_SLOTS, bool)
+        self._joined[_pair_slots(_SEPARATOR.join(model.ids()))] = True
+
+    def cut(self, texts: pa.Array) -> pa.Array:
+        """The list of words of each text."""
+        normalised = [self._processor.normalize(text) for text in texts.to_pylist()]
+        whole, text_borders = "".join(normalised), borders_of([len(text) for text in normalised])
+        is_border = np.ones(len(whole) + 1, bool)
+        is_border[1:-1] = ~self._joined[_pair_slots(whole)]
+        is_border[text_borders] = True
+        borders, utf8 = np.flatnonzero(is_border), whole.encode()
+        first_bytes = np.flatnonzero(np.frombuffer(utf8 + b" ", np.uint8) & 0xC0 != 0x80)
+        offsets = pa.py_buffer(first_bytes[borders].astype(np.int32))
+        words = pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(utf8))
+        return pa.ListArray.from_arrays(np.searchsorted(borders, text_borders), words)
+
+    def ids_of(self, word: str) -> list[int]:
+        """The model's own ids of one word, without the space that it puts before a whole text."""
+        encode = self._processor.encode
+        return encode(_SEPARATOR + word)[len(encode(_SEPARATOR)) :]
+
+
+def _pair_slots(text: str) -> np.ndarray:
+    """A hash of every two neighbouring characters. A collision only leaves a word uncut."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (codes[:-1] * 2053 + codes[1:]) & (_PAIR_SLOTS - 1)
