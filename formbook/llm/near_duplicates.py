@@ -1,39 +1,28 @@
 """Group documents that are exact or near copies of each other.
 
 1. Equal texts collapse to one, so that a group of copies costs as much as a single document.
-2. Order MinHash puts the distinct texts into buckets.
-3. Texts with too many shingles of their own to have any partner leave their buckets. This empties
-   the buckets of documents that merely quote one passage.
-4. In each bucket, pivots are aligned with the members that are not yet in their class, and then
-   leave. A bucket is done when one class is left in it, which for near copies takes one pivot.
-
-No bucket is capped or gathered in a task, and no link is lost: any two texts of a bucket end up
-aligned with each other, connected through others, or proven too different.
+2. Order MinHash gathers the distinct texts that may be similar into neighbourhoods.
+3. Banded alignment finds the links within each, and these connect the classes.
+
+Most documents have no copy. A Bloom filter lets those pass without being shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.functions.values import evaluated_once
-from formbook.llm.expressions import SHINGLE_WORDS, or_empty, shingle_hashes
-from formbook.llm.order_minhash import OrderMinHash, aligns
+from formbook.llm.bloom import BlockedBloomFilter
+from formbook.llm.expressions import or_empty, valid_text
+from formbook.llm.neighbourhoods import break_up_crowds, by_buckets, find_links
+from formbook.llm.order_minhash import OrderMinHash
 from formbook.operators.clubs import connected_components
-from formbook.operators.dedup import dedup_keep_last, last_rows
 from formbook.operators.joins import lookup
 from formbook.sources.scratch import materialize
 
 SIMILARITY = 0.8
 
-_PIVOT_GROWTH = 16
-# Up to this many, Spark picks a bucket's pivots in every task before it shuffles.
-_MAX_PIVOTS_PER_PASS = 1000
-
 
 def find_near_duplicates(
-    docs: DataFrame,
-    similarity: float = SIMILARITY,
-    shingle_words: int = SHINGLE_WORDS,
-    method: OrderMinHash = OrderMinHash(),
+    docs: DataFrame, similarity: float = SIMILARITY, method: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
     """Give every row its ``doc_id``, its class's lowest one as ``class_id``, and ``class_size``.
 
@@ -42,132 +31,62 @@ def find_near_duplicates(
     Rows are classed by their text alone, so null and repeated ids link nothing. Every repeated row
     is returned and counted, other columns are ignored, and an empty table gives no rows.
     """
-    rows, texts = _classify(docs, similarity, shingle_words, method)
-    classes = lookup(texts, _classes(texts), ["class"]).select("text_key", "keeper", "class_size")
-    return lookup(rows.select("row.*"), classes, ["text_key"]).select(
-        "doc_id", F.col("keeper.doc_id").alias("class_id"), "class_size"
-    )
+    rows, classes = _classify(docs, similarity, method)
+    class_id = F.col("keeper.doc_id").alias("class_id")
+    return rows.join(classes, "key").select("row.doc_id", class_id, "class_size")
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    similarity: float = SIMILARITY,
-    shingle_words: int = SHINGLE_WORDS,
-    method: OrderMinHash = OrderMinHash(),
+    docs: DataFrame, similarity: float = SIMILARITY, method: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
     """Keep exactly one whole row of every class of ``find_near_duplicates``.
 
     It is the one with the lowest ``doc_id``; a null id is the last choice. Among rows that repeat
     an id and a text, a hash of the other columns decides.
     """
-    _, texts = _classify(docs, similarity, shingle_words, method)
-    keepers = _classes(texts).select(F.col("keeper").alias("row"))
+    _, classes = _classify(docs, similarity, method)
+    contested = classes.where(F.col("class_size") > 1)
+    probed = BlockedBloomFilter.of(contested).probe(_keyed(docs, F.struct("*").alias("document")))
     tie = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
-    rows = docs.select(_row_key(), F.struct("*").alias("document")).withColumn("tie", tie)
-    return dedup_keep_last(rows, ["row"], ["tie"]).join(keepers, "row", "left_semi").select("document.*")
-
-
-def _row_key() -> Column:
-    """Names a row by its id and its text, and sorts the row to keep first."""
-    text_key = F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)).alias("text_key")
-    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key).alias("row")
+    keepers = (
+        probed.where("possible_hit")
+        .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("row", tie)))
+        .where(F.col("place") == 1)
+        .join(contested, "key", "left")
+        .where(F.col("keeper").isNull() | (F.col("keeper") == F.col("row")))
+    )
+    return probed.where(~F.col("possible_hit")).select("document.*").union(keepers.select("document.*"))
 
 
-def _classes(texts: DataFrame) -> DataFrame:
-    return texts.groupBy("class").agg(F.min("row").alias("keeper"), F.sum("copies").alias("class_size"))
+def _keyed(docs: DataFrame, content: Column) -> DataFrame:
+    """``content`` with the ``key`` of the text, and a name for the ``row`` that sorts keepers first."""
+    key = F.unhex(F.substring(F.sha2(or_empty("text"), 256), 1, 32)).alias("key")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key).alias("row")
+    return docs.select(key, row, content)
 
 
-def _classify(
-    docs: DataFrame, similarity: float, shingle_words: int, method: OrderMinHash
-) -> tuple[DataFrame, DataFrame]:
-    """The keys of all rows, and every distinct text with its first row, its copies and its class."""
-    # Spark cannot pass nested higher-order functions straight to a Python function.
-    shingles = evaluated_once(shingle_hashes(or_empty("text"), shingle_words)).alias("shingles")
-    buckets = method.buckets(F.col("shingles")).alias("buckets")
-    rows = materialize(docs.select(_row_key(), shingles).select("row", buckets), "sketches")
-    distinct = rows.groupBy("row.text_key").agg(
+def _classify(docs: DataFrame, similarity: float, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` of every ``row``, and the ``keeper`` and ``class_size`` of every distinct key."""
+    rows = materialize(_keyed(docs, method.buckets(valid_text()).alias("buckets")), "sketches")
+    copies = rows.groupBy("key").agg(
         F.min("row").alias("row"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
     # Once stored, the numbers stay put. They steer the work and never show in the result.
-    texts = materialize(distinct.withColumn("text_no", F.monotonically_increasing_id()), "texts")
-
-    members = materialize(_bucket_members(texts, method.agreements), "bucket-members")
-    wanted = texts.join(members, "text_no", "left_semi").select("text_no", "row")
-    candidates = docs.select(_row_key(), "text").join(wanted, "row").dropDuplicates(["text_no"])
-    shingled = materialize(candidates.select("text_no", shingles), "shingles")
-    members = members.join(_too_original(shingled, similarity), "text_no", "left_anti")
-    return rows, _with_class(texts, _link_buckets(members, shingled, similarity))
-
-
-def _bucket_members(texts: DataFrame, agreements: int) -> DataFrame:
-    """The texts of all shared buckets. ``company`` is highest for the most typical of some copies.
-
-    Texts that share ``agreements`` buckets still meet in the smallest of these if each skips one
-    fewer of its largest, and those are the ones that boilerplate fills.
-    """
-    entries = texts.select("text_no", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    of_text = Window.partitionBy("text_no")
-    return (
-        lookup(entries, shared, ["bucket"])
-        .withColumn("company", F.sum("count").over(of_text))
-        .withColumn("place", F.row_number().over(of_text.orderBy(F.desc("count"), "bucket")))
-        .where(F.col("place") >= agreements)
-        .select("bucket", "text_no", "company")
-    )
-
-
-def _too_original(shingled: DataFrame, similarity: float) -> DataFrame:
-    """The texts that can match no other, since each shingle that only they have costs an edit."""
-    own = (
-        shingled.select("text_no", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("text_no").alias("text_no"), F.max("text_no").alias("last_text_no"))
-        .where(F.col("text_no") == F.col("last_text_no"))
-        .groupBy("text_no")
-        .count()
-    )
-    limits = shingled.select("text_no", ((1 - similarity) * F.size("shingles") + 1e-9).alias("limit"))
-    return own.join(limits, "text_no").where(F.col("count") > F.col("limit")).select("text_no")
-
-
-def _with_class(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    return texts.join(roots, "text_no", "left").withColumn("class", F.coalesce("class", "text_no"))
-
-
-def _link_buckets(members: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
-    """The ``class`` of every text that is linked to a lower one."""
-    roots = members.select("text_no", F.col("text_no").alias("class")).limit(0)
-    columns, per_bucket = members.columns, 1
-    while not (members := materialize(_in_mixed_buckets(members, roots), "open-buckets")).isEmpty():
-        pivots = last_rows(members, ["bucket"], ["rarity", "company", "text_no"], per_bucket)
-        named = pivots.select("bucket", F.struct("text_no", "class").alias("pivot"))
-        pairs = lookup(members, named, ["bucket"]).where(F.col("class") != F.col("pivot.class"))
-        links = _aligned(pairs.select("text_no", F.col("pivot.text_no").alias("other")), shingled, similarity)
-        roots = connected_components(roots.union(links)).toDF("text_no", "class")
-        members = members.join(pivots, ["bucket", "text_no"], "left_anti").select(columns)
-        per_bucket = min(_MAX_PIVOTS_PER_PASS, per_bucket * _PIVOT_GROWTH)
-    return roots
-
-
-def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. Small classes have the highest ``rarity``.
-
-    Pivots are taken from those, so that the members of a large class need not be pivots at all.
-    """
-    classed = _with_class(members, roots)
-    mixed = classed.groupBy("bucket").agg((F.min("class") != F.max("class")).alias("mixed")).where("mixed")
-    rarities = roots.groupBy("class").agg((-F.count("*")).alias("rarity"))
-    unsettled = lookup(classed, mixed, ["bucket"], "left_semi")
-    return lookup(unsettled, rarities, ["class"], "left").na.fill({"rarity": 0})
-
-
-def _aligned(pairs: DataFrame, shingled: DataFrame, similarity: float) -> DataFrame:
-    return (
-        pairs.select(F.least(*pairs.columns).alias("low"), F.greatest(*pairs.columns).alias("high"))
-        .distinct()
-        .join(shingled.toDF("low", "left"), "low")
-        .join(shingled.toDF("high", "right"), "high")
-        .where(aligns(F.col("left"), F.col("right"), similarity))
-        .select("high", "low")
-    )
+    distinct = materialize(copies.withColumn("text_no", F.monotonically_increasing_id()), "distinct")
+
+    members = materialize(by_buckets(distinct, method.agreements), "neighbourhoods")
+    texts = _shingles_of(docs, distinct.join(members, "text_no", "left_semi"), method)
+    roots = connected_components(find_links(break_up_crowds(members, texts, similarity), texts, similarity))
+    linked = distinct.join(roots.toDF("text_no", "root"), "text_no", "left")
+    classed = linked.withColumn("class", F.coalesce("root", "text_no"))
+    totals = classed.groupBy("class").agg(F.min("row").alias("keeper"), F.sum("copies").alias("class_size"))
+    classes = lookup(classed, totals, ["class"]).select("key", "keeper", "class_size")
+    return rows, materialize(classes, "classes")
+
+
+def _shingles_of(docs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Read the documents again for the ``shingles`` of every ``text_no`` that is a candidate."""
+    wanted = materialize(candidates.select("key", "text_no"), "candidates")
+    probed = BlockedBloomFilter.of(wanted).probe(_keyed(docs, F.col("text")))
+    found = probed.where("possible_hit").dropDuplicates(["key"]).join(wanted, "key")
+    return materialize(found.select("text_no", method.shingles(valid_text()).alias("shingles")), "shingles")

@@ -1,52 +1,77 @@
-"""Order MinHash (Marçais et al., 2019) and the banded alignment that confirms what it suggests.
+"""Order MinHash (Marçais et al., 2019) of a text's word shingles.
 
-Both work on a text's word shingles in their order. The similarity of two texts is one minus the
-edit distance of those sequences over the length of the longer.
+Plain MinHash sees a set of shingles. Here each shingle is labelled with how often it has occurred
+before, and a bucket is named by several lowest ones in the order in which the text has them. So texts
+share buckets only if they also agree in repeats and order, as an alignment requires.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import bounded_slices, flat_lists
+from formbook.llm.batches import borders_of, distinct_words, text_slices
+from formbook.llm.expressions import SHINGLE_WORDS
 
-_SLICE_SHINGLES = 1 << 15
 _UPPER_HALF = np.uint64(0xFFFFFFFF00000000)
-_NARROW_BAND = 32
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """A sketch of ``vectors`` buckets, each named by a text's ``picks`` lowest shingles in order.
 
-    Texts are candidates if they share ``agreements`` buckets. At a similarity of 0.8, at least two
-    thirds of all their shingles are common and in order, so a bucket is shared with a chance of
-    about (2/3)^picks or more. The defaults then miss one such pair in 700, and at a similarity of
-    0.9 one in 100 million.
+    Texts are candidates if they share ``agreements`` buckets. At a similarity of s, a bucket is
+    shared with a chance of about s^picks. The defaults then miss one pair in 30,000 at 0.8, and
+    fewer than one in a billion at 0.9.
     """
 
     vectors: int = 32
     picks: int = 3
-    agreements: int = 3
+    agreements: int = 6
+    shingle_words: int = SHINGLE_WORDS
     seed: int = 0
 
-    def buckets(self, shingles: Column) -> Column:
-        """The buckets of a non-empty array of shingle hashes."""
+    def shingles(self, text: Column) -> Column:
+        """The hashed shingles of a non-null text in their order, whatever its case and spacing."""
 
         @F.arrow_udf("array<long>")
-        def order_sketch(texts: pa.Array) -> pa.Array:
-            parts = bounded_slices(texts.value_lengths(), _SLICE_SHINGLES)
-            names = np.concatenate([self._sketch(*flat_lists(texts[rows])) for rows in parts])
-            borders = np.arange(len(texts) + 1, dtype=np.int32) * self.vectors
-            return pa.ListArray.from_arrays(borders, names.ravel().view(np.int64))
+        def word_shingles(texts: pa.Array) -> pa.Array:
+            parts = map(self._shingle, text_slices(texts))
+            return pa.concat_arrays([_as_lists(hashes, borders) for hashes, borders in parts])
+
+        return word_shingles(text)
 
-        return order_sketch(shingles)
+    def buckets(self, text: Column) -> Column:
+        """The buckets of a whole, non-null text."""
 
-    def _sketch(self, shingles: pa.Array, borders: np.ndarray) -> np.ndarray:
-        hashes, starts = shingles.to_numpy().view(np.uint64), borders[:-1]
+        @F.arrow_udf("array<long>")
+        def order_sketch(texts: pa.Array) -> pa.Array:
+            names = np.concatenate([self._sketch(*self._shingle(part)) for part in text_slices(texts)])
+            return _as_lists(names.ravel(), np.arange(len(texts) + 1) * self.vectors)
+
+        return order_sketch(text)
+
+    def _shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of some texts end to end, and their borders. A short text is one shingle."""
+        words, indices, word_counts = distinct_words(texts, _words)
+        spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[indices]
+        counts = np.maximum(word_counts - self.shingle_words + 1, 1)
+        borders, word_borders = borders_of(counts), borders_of(word_counts)
+        starts = np.arange(borders[-1]) + np.repeat(word_borders[:-1] - borders[:-1], counts)
+        words_left = np.repeat(word_borders[1:], counts) - starts
+
+        shingles = np.zeros(len(starts), np.uint64)
+        for step in range(self.shingle_words):
+            shingles = _mix(shingles + hashes.take(starts + step, mode="clip") * (step < words_left))
+        return shingles, borders
+
+    def _sketch(self, hashes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        starts = borders[:-1]
         of_text = np.repeat(_mix(starts.astype(np.uint64)), np.diff(borders))
         labelled = _mix(hashes + _occurrence_numbers(hashes ^ of_text)) & _UPPER_HALF
         places = np.arange(len(hashes), dtype=np.uint64)
@@ -67,6 +92,14 @@ class OrderMinHash:
         return names
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
+
+
+def _as_lists(hashes: np.ndarray, borders: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(borders, hashes.view(np.int64))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser."""
     values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
@@ -82,46 +115,3 @@ def _occurrence_numbers(values: np.ndarray) -> np.ndarray:
     numbers = np.empty(len(values), np.uint64)
     numbers[order] = ranks - np.maximum.accumulate(ranks * is_first)
     return numbers
-
-
-def aligns(left: Column, right: Column, similarity: float) -> Column:
-    """Whether two arrays of shingle hashes have at least this edit similarity."""
-
-    @F.arrow_udf("boolean")
-    def banded_alignment(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(lefts, rights))
-        limits = (1 - similarity) * np.maximum(lefts.value_lengths(), rights.value_lengths()) + 1e-9
-        return pa.array([within_distance(*p, int(limit)) for p, limit in zip(pairs, limits)], pa.bool_())
-
-    return banded_alignment(left, right)
-
-
-def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
-    """Whether the edit distance of two sequences is at most ``limit``.
-
-    A narrow band settles most pairs. The full band holds every alignment within the limit.
-    """
-    short, long = sorted((a, b), key=len)
-    for _ in ("common start", "common end"):
-        same = np.append(short != long[: len(short)], True).argmax()
-        short, long = short[same:][::-1], long[same:][::-1]
-    if len(long) <= limit:
-        return True
-    spare = limit - (len(long) - len(short))
-    if spare < 0 or len(long) - np.isin(long, short).sum() > limit:
-        return False
-    bands = sorted({min(_NARROW_BAND, spare // 2), spare // 2})
-    return any(_banded_distance(short, long, reach) <= limit for reach in bands)
-
-
-def _banded_distance(short: np.ndarray, long: np.ndarray, reach: int) -> int:
-    """The cost of the best alignment found within ``reach`` of the diagonals between both ends."""
-    # Each cell holds its cost minus its column, which turns insertions into a running minimum.
-    row = np.zeros(len(long) + 1, np.int32)
-    ahead = len(long) - len(short) + reach
-    for no, shingle in enumerate(short):
-        low, high = max(0, no - reach), min(len(long), no + 1 + ahead)
-        cells = row[low + 1 : high + 1]
-        np.minimum.accumulate(np.minimum(row[low:high] - (long[low:high] == shingle), cells + 1), out=cells)
-        row[low] += 1
-    return int(row[-1]) + len(long)
