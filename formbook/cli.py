@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Literal, get_args, get_origin
 
@@ -14,11 +14,11 @@ from formbook.sources.scratch import scratch_scope
 PREVIEW_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="formbook", description="Run one formbook job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--data-dir", required=True, help="folder of the landed tables")
@@ -48,10 +48,10 @@ def _accepted_values(annotation: object) -> dict:
     return {"type": date.fromisoformat if kind is date else kind}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the named job and save or preview its result."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("formbook").setLevel(logging.INFO)
 

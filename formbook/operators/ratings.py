@@ -29,7 +29,8 @@ class RoutedMeetings:
         buckets = min(partitions, meetings.count() // MEETINGS_PER_ROUTE + 2)
         for team, other in (("team_id", "opponent_id"), ("opponent_id", "team_id")):
             salt = F.pmod(F.xxhash64(other), F.coalesce("ways", F.lit(1)))
-            salted = meetings.join(self._hot_teams.toDF("season", team, "ways"), ["season", team], "left")
+            hot_teams = self._hot_teams.toDF("season", team, "ways")
+            salted = meetings.join(hot_teams, ["season", team], "left")
             meetings = salted.withColumn(f"{team}_route", _route(team, salt)).drop("ways")
         key = "opponent_id_route"
         self._rows = materialize_bucketed(meetings.repartition(buckets, key), key, "meetings", buckets)

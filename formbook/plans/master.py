@@ -55,7 +55,8 @@ def refresh_games(workspace: Workspace, data_dir: str) -> Refresh:
     """
     spark = workspace.spark
     table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"], ["snapshot_id"], ["game_id"])
-    applied = workspace.table(APPLIED_SNAPSHOTS, schemas.record(snapshot_id=schemas.LONG), ["snapshot_id"])
+    snapshot_ids = schemas.record(snapshot_id=schemas.LONG)
+    applied = workspace.table(APPLIED_SNAPSHOTS, snapshot_ids, ["snapshot_id"])
     first_run = not table.exists()
     snapshots = read_snapshots(spark, data_dir)
     if not first_run:
@@ -91,7 +92,8 @@ def _not_among(snapshots: DataFrame, applied: DataFrame) -> DataFrame:
 def _merge_newer(table: VersionedTable, results: DataFrame, rows: int) -> int:
     """Merge the results that are newer than the stored rows; return the table's size after that."""
     stored = table.read_matching(results.select("game_id"))
-    compared = results.join(stored.select("game_id", F.struct("snapshot_id").alias("old")), "game_id", "left")
+    old = F.struct("snapshot_id").alias("old")
+    compared = results.join(stored.select("game_id", old), "game_id", "left")
     is_stale = (F.col("snapshot_id") <= F.col("old.snapshot_id")).eqNullSafe(True)
     newer = materialize(compared.where(~is_stale), "newer-results")
     changed, replaced = newer.agg(F.count("*"), F.count("old")).first()

@@ -91,7 +91,7 @@ def test_log_file_report(expect):
         "",
         "game_id,team_id,GAME_ID\n1,2,3\n",
         "game_id, team_id\n1,2",
-        "TEAM_ID,game_id,pts,Zone,arena\r\n2,1,9,a,b\r\n\r\n2,1,9,a,b\r\n2,1,many,a,b\r\n2,,9,a,b\r\n2,1",
+        "TEAM_ID,game_id,pts,Zone,arena\r\n2,1,9,a,b\r\n\r\n2,1,9,a,b\r\n2,1,ten,a,b\r\n2,,9,a,b\r\n2,1",
     ]
     but_game = CSV_COLUMNS.replace("game_id,", "")
     but_keys = but_game.replace("team_id,", "")
@@ -114,7 +114,11 @@ def test_rows_per_season(expect):
 def test_team_name_directory(expect):
     logs = named("Misspelt", "Owls", "", None)
     logs += [line("g0", 0, nov(5), team_name="Owls"), line("x", 9, "TBD", team_name="ants")]
-    rows = [("", 1, 1, 1, nov(1), nov(1)), ("Owls", 2, 2, 2, nov(1), nov(5)), ("ants", 3, 1, 1, None, None)]
+    rows = [
+        ("", 1, 1, 1, nov(1), nov(1)),
+        ("Owls", 2, 2, 2, nov(1), nov(5)),
+        ("ants", 3, 1, 1, None, None),
+    ]
     expect("team_name_directory", rows, logs)
 
 
@@ -173,9 +177,15 @@ def test_skipped_games_report(expect):
 
 
 def test_repair_master_ids(expect):
-    master = [result("007", "TBD", points=(None, "1")), *map(result, ["7", "07", " 7", "", "0", "00", None])]
+    master = [result(game_id) for game_id in ("7", "07", " 7", "", "0", "00", None)]
+    master.append(result("007", "TBD", points=(None, "1")))
     usual = nov(1), 1, None, 2, None, "100", "90"
-    rows = [("007", None, 1, None, 2, None, None, "1", 3), (" 7", *usual, 1), ("", *usual, 1), ("00", *usual, 2)]
+    rows = [
+        ("007", None, 1, None, 2, None, None, "1", 3),
+        (" 7", *usual, 1),
+        ("", *usual, 1),
+        ("00", *usual, 2),
+    ]
     expect("repair_master_ids", rows, games_master=master)
 
 

@@ -66,7 +66,8 @@ def test_json_inside_a_string_is_no_object(table):
 
 
 def fetch(snapshot_id, body):
-    return {"snapshot_id": snapshot_id, "league_id": 3, "fetched_at": datetime(2025, 12, 2, 6), "body": body}
+    fetched_at = datetime(2025, 12, 2, 6)
+    return {"snapshot_id": snapshot_id, "league_id": 3, "fetched_at": fetched_at, "body": body}
 
 
 def test_saved_responses_serve_as_snapshots(spark, tmp_path):
@@ -99,7 +100,9 @@ def test_a_response_without_its_time_and_two_sources_are_errors(spark, tmp_path)
 
 def test_only_leftover_names_are_searched_for(table, monkeypatch):
     sought, pieces = [], name_tiers.name_pieces
-    monkeypatch.setattr(name_tiers, "name_pieces", lambda n, t: sought.extend(n.collect()) or pieces(n, t))
+    monkeypatch.setattr(
+        name_tiers, "name_pieces", lambda n, teams: sought.extend(n.collect()) or pieces(n, teams)
+    )
     names = table("schedule_name string", [("North Owls",), ("N",), ("Owls",), (" ",)])
     aliases = table("alias string, team_name string, priority int", [("N", "North Owls", 1)])
     resolve_names(names, table("team_name string", [("North Owls",)]), aliases)

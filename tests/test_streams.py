@@ -23,7 +23,11 @@ STREAMED_TABLE = {
     "stream_forecast_accuracy": "forecast_archive",
 }
 ALL_STREAMS = STREAMED_TABLE | {"stream_schedule_scoring": "schedule_snapshots"}
-FOLDER_COLUMN = {"team_logs": "season", "schedule_snapshots": "league_id", "forecast_archive": "model_name"}
+FOLDER_COLUMN = {
+    "team_logs": "season",
+    "schedule_snapshots": "league_id",
+    "forecast_archive": "model_name",
+}
 
 
 def run_until_first_merge(monkeypatch, job):
