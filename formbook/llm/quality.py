@@ -1,25 +1,29 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 One pass over the texts measures them. Quantile sketches of the measures are built per task and
-merged per language and source, so a source of any size sends one summary per task. The quartiles
-give each group its fences, and a join puts them beside the documents. Fences reject outliers only:
-unlike a cut at a percentile, they take nothing from a group that is clean.
+merged per language and source. The quartiles give each group its fences, and a join puts them beside
+the documents. Fences reject outliers only: unlike a cut at a percentile, they take nothing from a
+group that is clean.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.values import quoted, ratio_or_zero
+from formbook.functions.values import quoted
 from formbook.llm.expressions import WORD, bind, matches, or_empty, window_hashes
 from formbook.sources.scratch import materialize
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-SKETCH_ACCURACY = 2_000
+# The relative error of a sketched quantile.
+SKETCH_ERROR = 0.005
+
+_LOG_STEP = 2 * math.log1p(SKETCH_ERROR)
 
 
 @dataclass(frozen=True)
@@ -36,8 +40,9 @@ class Rule:
     two_sided: bool = False
 
     def value(self) -> Column:
-        """The ratio for a row with the struct ``counts``; 0 for a text with nothing to count."""
-        return ratio_or_zero(F.col("counts")[self.part], F.col("counts")[self.whole])
+        """The ratio of a row's ``counts`` on the sketches' scale; 0 if there is nothing to count."""
+        ratio = F.try_divide(f"counts.{self.part}", f"counts.{self.whole}")
+        return F.when(ratio > 0, F.exp(F.rint(F.log(ratio) / _LOG_STEP) * _LOG_STEP)).otherwise(0.0)
 
 
 RULES = (
@@ -91,26 +96,37 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(in_repeats)
 
 
+def sketch_measures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """A quantile sketch of every rule for each ``lang`` and ``source`` of rows with ``counts``.
+
+    It is the ``count`` of documents at each ``step`` of a logarithmic scale (DDSketch; Masson, Rim and
+    Lee, 2019). Sketches merge by adding up, so they depend neither on the order of the rows nor on
+    how these are split over tasks or crawls, and a group of any size has some hundred steps.
+    """
+    steps = [F.struct(F.lit(rule.name).alias("rule"), rule.value().alias("value")) for rule in rules]
+    stepped = measured.select("lang", "source", F.explode(F.array(*steps)).alias("step"))
+    return stepped.groupBy(stepped.columns).count()
+
+
 def adaptive_fences(
-    measured: DataFrame, rules: Sequence[Rule], reach: float, min_documents: int
+    sketches: DataFrame, rules: Sequence[Rule], reach: float, min_documents: int
 ) -> DataFrame:
     """Per ``group`` (a struct of language and source), the ``low`` and ``high`` of every rule.
 
-    Fences lie ``reach`` interquartile ranges outside the quartiles. A group of fewer than
-    ``min_documents`` takes those of its language, or failing that those of the whole corpus.
+    Fences lie ``reach`` interquartile ranges outside the quartiles of the merged ``sketches``. A
+    group of fewer than ``min_documents`` takes those of its language, or failing that of the corpus.
     """
-    quartiles = [
-        F.percentile_approx(rule.value(), [0.25, 0.75], SKETCH_ACCURACY).alias(rule.name)
-        for rule in rules
-    ]
+
+    def quartiles(rule: Rule) -> Column:
+        value = F.when(F.col("step.rule") == rule.name, F.col("step.value"))
+        return F.percentile(value, [0.25, 0.75], F.col("count")).alias(rule.name)
+
+    documents = (F.sum("count") / len(rules)).alias("documents")
     levels = materialize(
-        measured.select("group.*", "counts")
-        .rollup("lang", "source")
-        .agg(
-            F.grouping_id().alias("level"),
-            F.count("*").alias("documents"),
-            F.struct(*quartiles).alias("quartiles"),
-        ),
+        sketches.rollup("step", "lang", "source")
+        .agg(F.grouping_id().alias("level"), F.sum("count").alias("count"))
+        .groupBy("level", "lang", "source")
+        .agg(documents, F.struct(*map(quartiles, rules)).alias("quartiles")),
         "quartiles",
     )
     trusted = F.when(F.col("documents") >= min_documents, F.col("quartiles"))
@@ -154,9 +170,11 @@ def assess_quality(
             text_counts(or_empty("text")).alias("counts"),
         ),
         "text-counts",
+        compression="zstd",
     )
+    sketches = sketch_measures(measured.select("group.*", "counts"), rules)
     # Stored, the fences have a known size: Spark broadcasts them or else splits the hot groups.
-    fences = materialize(adaptive_fences(measured, rules, reach, min_documents), "fences")
+    fences = materialize(adaptive_fences(sketches, rules, reach, min_documents), "fences")
 
     def name_if_broken(rule: Rule) -> Column:
         fence = F.col("fences")[rule.name]

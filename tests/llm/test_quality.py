@@ -3,11 +3,21 @@
 import random
 import re
 from collections import Counter
+from statistics import mean, quantiles
 
 import pytest
+from pyspark.sql import functions as F
 
 from formbook.llm.corpus import read_labels
-from formbook.llm.quality import assess_quality, drop_low_quality
+from formbook.llm.quality import (
+    RULES,
+    SKETCH_ERROR,
+    adaptive_fences,
+    assess_quality,
+    drop_low_quality,
+    sketch_measures,
+    text_counts,
+)
 from formbook.llm.queries import quality_verdicts
 from tests.llm.corpora import CLASHING_NAMES, ODD_DOCUMENTS, document, numbered, prose, words_of
 
@@ -64,6 +74,15 @@ def test_one_text_is_kept_where_it_is_usual_and_rejected_elsewhere(stored):
     assert "symbols" in found[1002].broken_rules
 
 
+def test_sketches_of_two_crawls_merge_into_the_true_quartiles(stored):
+    rows = numbered(prose(no, 10 + no) for no in range(201))
+    measured = stored(rows).withColumn("counts", text_counts(F.col("text")))
+    early, late = (sketch_measures(measured.where(part)) for part in ("doc_id < 20", "doc_id >= 20"))
+    [(_, fences)] = adaptive_fences(early.union(late), RULES, reach=0, min_documents=1).collect()
+    low, _, high = quantiles((mean(map(len, words_of(row[1]))) for row in rows), method="inclusive")
+    assert tuple(fences.word_length) == pytest.approx((low, high), rel=SKETCH_ERROR)
+
+
 def test_a_group_of_copies_lies_on_its_fences_and_is_kept(stored):
     assert drop_low_quality(stored([document(1, prose(1))] * 40), reach=0).count() == 40
 
