@@ -16,7 +16,7 @@ from formbook.llm.neighbourhoods import break_up_crowds, by_buckets, find_links
 from formbook.llm.order_minhash import OrderMinHash
 from formbook.operators.clubs import connected_components
 from formbook.operators.joins import lookup
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import materialize, materialize_bucketed
 
 SIMILARITY = 0.8
 
@@ -76,10 +76,12 @@ def _classify(docs: DataFrame, similarity: float, method: OrderMinHash) -> tuple
 
     members = materialize(by_buckets(distinct, method.agreements), "neighbourhoods")
     texts = _shingles_of(docs, distinct.join(members, "text_no", "left_semi"), method)
-    roots = connected_components(find_links(break_up_crowds(members, texts, similarity), texts, similarity))
-    linked = distinct.join(roots.toDF("text_no", "root"), "text_no", "left")
+    links = find_links(break_up_crowds(members, texts, similarity), texts, similarity)
+    linked = distinct.join(connected_components(links).toDF("text_no", "root"), "text_no", "left")
     classed = linked.withColumn("class", F.coalesce("root", "text_no"))
-    totals = classed.groupBy("class").agg(F.min("row").alias("keeper"), F.sum("copies").alias("class_size"))
+    totals = classed.groupBy("class").agg(
+        F.min("row").alias("keeper"), F.sum("copies").alias("class_size")
+    )
     classes = lookup(classed, totals, ["class"]).select("key", "keeper", "class_size")
     return rows, materialize(classes, "classes")
 
@@ -89,4 +91,6 @@ def _shingles_of(docs: DataFrame, candidates: DataFrame, method: OrderMinHash) -
     wanted = materialize(candidates.select("key", "text_no"), "candidates")
     probed = BlockedBloomFilter.of(wanted).probe(_keyed(docs, F.col("text")))
     found = probed.where("possible_hit").dropDuplicates(["key"]).join(wanted, "key")
-    return materialize(found.select("text_no", method.shingles(valid_text()).alias("shingles")), "shingles")
+    shingles = method.shingles(valid_text()).alias("shingles")
+    texts = found.repartition("text_no").select("text_no", shingles)
+    return materialize_bucketed(texts, "text_no", "shingles")

@@ -48,9 +48,9 @@ def break_up_crowds(members: DataFrame, texts: DataFrame, similarity: float) ->
         kept.select("text_no", "typicality")
         .distinct()
         .join(roots.toDF("text_no", "root"), "text_no", "left")
-        .withColumn("hub", F.coalesce("root", "text_no"))
+        .select(F.coalesce("root", "text_no").alias("hub"), "text_no", "typicality")
     )
-    return sized.where(F.col("blocks") == 1).select(members.columns).union(regrouped.select(members.columns))
+    return sized.where(F.col("blocks") == 1).select(regrouped.columns).union(regrouped)
 
 
 def _telling_keys(texts: DataFrame, keys: Column, agreements: Column) -> DataFrame:
@@ -78,8 +78,8 @@ def find_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
     crowd of near copies in linear time. Only strays, which the pivot's class has not reached, are
     then held against the rest of their crowd, block by block.
     """
-    first_pass = materialize(_settle(_in_blocks(members, texts), texts, similarity), "settled-blocks")
-    second_pass = _settle(_in_stray_tiles(first_pass), texts, similarity)
+    first_pass = materialize(_settle(_in_blocks(members, texts), similarity), "settled-blocks")
+    second_pass = _settle(_in_stray_tiles(first_pass, texts), similarity)
     label = F.when(F.col("class") == _MAIN, F.col("pivot")).otherwise(F.col("class")).alias("label")
     return first_pass.select("text_no", label).union(second_pass.select("text_no", label))
 
@@ -97,18 +97,17 @@ def _with_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Every member in one ``tile`` of its neighbourhood, and the pivot in all of them."""
-    is_pivot = F.col("text_no") == F.col("pivot")
-    return (
-        _with_blocks(members, texts)
-        .withColumn("tile", F.pmod(F.xxhash64("text_no"), "blocks"))
-        .withColumn("member", F.explode(F.array("text_no", "pivot")))
-        .groupBy("hub", "tile", F.col("member").alias("text_no"), "pivot", "blocks")
-        .agg(F.max("weight").alias("weight"))
-        .withColumn("class", F.when(is_pivot, _MAIN).otherwise(F.col("text_no")))
-    )
+    tile = F.pmod(F.xxhash64("text_no"), "blocks")
+    placed = materialize(_with_blocks(members, texts).withColumn("tile", tile), "placed-members")
+    is_pivot, in_crowd = F.col("text_no") == F.col("pivot"), F.col("blocks") > 1
+    own = placed.join(texts, "text_no")
+    tiles = placed.where(in_crowd).select("hub", "tile").distinct()
+    lent = own.where(is_pivot & in_crowd).drop("tile").join(tiles, "hub")
+    rows = own.where(~(is_pivot & in_crowd)).unionByName(lent)
+    return rows.withColumn("class", F.when(is_pivot, _MAIN).otherwise(F.col("text_no")))
 
 
-def _in_stray_tiles(settled: DataFrame) -> DataFrame:
+def _in_stray_tiles(settled: DataFrame, texts: DataFrame) -> DataFrame:
     """The members of crowds, with a ``tile`` for every two blocks of which one holds strays."""
     crowds = settled.where(F.col("blocks") > 1).dropDuplicates(["hub", "text_no"])
     is_stray, draw = F.col("class") != _MAIN, F.xxhash64("text_no")
@@ -121,17 +120,18 @@ def _in_stray_tiles(settled: DataFrame) -> DataFrame:
     others = positions(F.when(is_stray, -F.col("main_blocks")).otherwise(0), F.col("stray_blocks"))
     return (
         lookup(crowds, counts.dropna(), ["hub"])
+        .join(texts, "text_no")
         .withColumn("other", F.explode(F.array_remove(others, own)))
         .withColumn("tile", F.xxhash64(F.least(own, "other"), F.greatest(own, "other")))
-        .select("hub", "tile", "text_no", "pivot", "class")
+        .select("hub", "tile", "text_no", "pivot", "shingles", "class")
     )
 
 
-def _settle(tiled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The same rows with the ``class`` that each has once the similar texts of its tile are united."""
+def _settle(tiled: DataFrame, similarity: float) -> DataFrame:
+    """The rows without ``shingles``, in the ``class`` that uniting each tile's similar texts gives."""
 
     def settle(tile: pa.Table) -> pa.Table:
         classes = unite_similar(tile["shingles"].combine_chunks(), tile["class"].to_numpy(), similarity)
         return tile.drop_columns(["shingles", "class"]).append_column("class", pa.array(classes))
 
-    return tiled.join(texts, "text_no").groupBy("hub", "tile").applyInArrow(settle, tiled.schema)
+    return tiled.groupBy("hub", "tile").applyInArrow(settle, tiled.drop("shingles").schema)

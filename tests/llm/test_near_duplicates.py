@@ -97,8 +97,8 @@ def test_crowds_chains_and_pairs_near_the_threshold_lose_no_link(stored, monkeyp
 
 def test_a_crowd_that_only_shares_a_passage_falls_apart_into_its_copies(stored):
     quoting = [f"{prose(1, 150)} {prose(100 + no % 70, 50)} {no}" for no in range(90)]
-    shingles = OrderMinHash().shingles(F.col("text"))
-    texts = materialize(stored(numbered(quoting)).select("doc_id", shingles).toDF("text_no", "shingles"), "t")
+    shingled = stored(numbered(quoting)).select("doc_id", OrderMinHash().shingles(F.col("text")))
+    texts = materialize(shingled.toDF("text_no", "shingles"), "shingles")
     crowd = texts.select(F.lit(-1).alias("hub"), "text_no", F.lit(1.0).alias("typicality"))
     members = neighbourhoods.break_up_crowds(crowd, texts, 0.8).select("text_no", "hub")
     assert dict(members.collect()) == {no: no % 70 for no in [*range(20), *range(70, 90)]}
@@ -108,7 +108,8 @@ def test_one_whole_row_of_every_class_of_odd_rows_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
     survivors = {row for row in ODD_DOCUMENTS if row[0] not in (2, 3, 9) and any(row)}
-    assert Counter(kept.collect()) == Counter(row + ("extra",) * len(CLASHING_NAMES) for row in survivors)
+    extra = ("extra",) * len(CLASHING_NAMES)
+    assert Counter(kept.collect()) == Counter(row + extra for row in survivors)
 
 
 def test_an_empty_table_has_no_classes(no_docs):
