@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-ArrayFunction = Callable[[pa.Array], pa.Array]
-
 _SLICE_BYTES = 1 << 20
+_SLICE_PICKS = 1 << 18
 
 
 def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
@@ -26,7 +25,9 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[rows] for rows in bounded_slices(pc.binary_length(texts), _SLICE_BYTES))
 
 
-def distinct_words(texts: pa.Array, cut: ArrayFunction) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def distinct_words(
+    texts: pa.Array, cut: Callable[[pa.Array], pa.Array]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words that ``cut`` finds, every word's index among them, and each text's count."""
     lists = pa.chunked_array(map(cut, text_slices(texts)))
     words = pc.list_flatten(lists).dictionary_encode().combine_chunks()
@@ -44,8 +45,10 @@ def borders_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def joined_entries(table: pa.Array, picks: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """Look ``picks`` up in an array of large binaries and join them between each two borders."""
-    _, offsets, data = table.take(picks).buffers()
-    ends = np.frombuffer(offsets, np.int64)[borders]
-    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, pa.py_buffer(ends), data])
+def joined_entries(table: pa.Array, picks: np.ndarray, counts: np.ndarray) -> Iterator[pa.Array]:
+    """Look ``picks`` up in an array of lists and join each run of ``counts``, some runs at a time."""
+    for runs in bounded_slices(pa.array(counts), _SLICE_PICKS):
+        run_borders = borders_of(counts[runs])
+        used, picks = np.split(picks, run_borders[-1:])
+        values, borders = flat_lists(table.take(used))
+        yield pa.ListArray.from_arrays(borders[run_borders], values)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from formbook.llm.batches import ArrayFunction, borders_of, bounded_slices, distinct_words, joined_entries
+from formbook.llm.batches import bounded_slices
 from formbook.llm.expressions import valid_text
+from formbook.llm.text_encoder import text_encoder
 
 SEQUENCE_TOKENS = 4096
 
@@ -31,10 +32,6 @@ PIECES = pa.schema(
 )
 
 _BATCH_BYTES = 32 << 20
-_WORDS_PER_CALL = 200
-_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-# A tokenizer is used word by word only if that gives this text its right ids.
-_PROBE = " Of the\n\nEND,\tit's  12 of Él, etc... the U.S. Mr.\r\n. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,62 +60,6 @@ class Vocabulary:
         return cls(definition, end_id, "<u2" if highest < 1 << 16 else "<u4")
 
 
-class _Encoder:
-    """Encodes the texts of one task.
-
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct
-    word of a batch then goes through it once, which is about a tenth of the work.
-    """
-
-    def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._id_type = vocabulary.id_type
-        self._by_word = self._encode_by_word(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text."""
-        if self._by_word:
-            return self._encode_by_word(texts)
-        return [self._encode_whole(text.as_py()) for text in texts]
-
-    def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._id_type).tobytes()
-
-    def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        def encode_words(words: pa.Array) -> pa.Array:
-            return _through_distinct(words, _without_case_and_ending, self._encode_each)
-
-        return _through_distinct(texts, pc.ascii_split_whitespace, encode_words).to_pylist()
-
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
-            token_starts = np.fromiter((start for start, _ in encoding.offsets), int)
-            first_tokens = np.searchsorted(token_starts, borders_of([len(word) + 1 for word in some]))
-            ids.append(np.array(encoding.ids, self._id_type))
-            sizes.append(np.diff(first_tokens) * ids[-1].itemsize)
-        buffers = map(pa.py_buffer, (borders_of(np.concatenate(sizes)), np.concatenate(ids)))
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, *buffers])
-
-
-def _through_distinct(texts: pa.Array, cut: ArrayFunction, encode: ArrayFunction) -> pa.Array:
-    """The packed ids of texts, joined from those of the distinct parts that ``cut`` finds."""
-    parts, indices, counts = distinct_words(texts, cut)
-    return joined_entries(encode(parts), indices, borders_of(counts))
-
-
-def _without_case_and_ending(words: pa.Array) -> pa.Array:
-    """Words of letters in ASCII lower case and apart from a closing mark; others as they are."""
-    stems = pc.ascii_rtrim(words, ".,")
-    marked = pc.replace_substring_regex(pc.ascii_lower(words), "([.,]+)$", r" \1", max_replacements=1)
-    return pc.split_pattern(pc.if_else(pc.match_substring_regex(stems, _LETTERS), marked, words), " ")
-
-
 def token_pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True
 ) -> DataFrame:
@@ -130,21 +71,22 @@ def token_pieces(
     pieces of its own, and other columns are ignored.
     """
     schema = PIECES if with_ids else PIECES.remove(PIECES.get_field_index("ids"))
-    ending = np.array(vocabulary.end_id, vocabulary.id_type).tobytes()
 
-    def cut(doc_id: int | None, packed: bytes) -> Iterator[dict]:
-        ids = np.frombuffer(packed + ending, vocabulary.id_type)
+    def cut(doc_id: int | None, encoded: pa.ListScalar) -> Iterator[dict]:
+        ids = np.append(encoded.values.to_numpy(), vocabulary.end_id).astype(vocabulary.id_type)
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
             values = doc_id, piece, start, len(part), ids_crc32(part), part.tobytes()
             yield dict(zip(schema.names, values))
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(vocabulary)
+        encode = text_encoder(vocabulary.definition)
         for batch in batches:
             for rows in bounded_slices(pc.binary_length(batch["text"]), _BATCH_BYTES):
-                encoded = zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows]))
-                yield pa.RecordBatch.from_pylist([p for doc in encoded for p in cut(*doc)], schema)
+                doc_ids = iter(batch["doc_id"][rows].to_pylist())
+                for some in encode(batch["text"][rows]):
+                    pieces = [piece for encoded in some for piece in cut(next(doc_ids), encoded)]
+                    yield pa.RecordBatch.from_pylist(pieces, schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(encode_pieces, from_arrow_schema(schema))

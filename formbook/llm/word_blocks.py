@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from formbook.llm.batches import borders_of, bounded_slices, distinct_words, flat_lists
+from formbook.llm.batches import borders_of, bounded_slices, distinct_words, flat_lists, joined_entries
 from formbook.llm.expressions import valid_text
 from formbook.llm.piece_model import PieceModel, WordCutter
 
@@ -20,7 +20,6 @@ SHARDS = 1024
 # as a rule of dashes, gets the same ids from the model's own encoder.
 MAX_LATTICE_WORD = 256
 
-_SLICE_WORDS = 1 << 18
 _IDS = pa.list_(pa.int32())
 _BLOCKS = pa.schema(
     {
@@ -95,21 +94,14 @@ def expand_blocks(blocks: DataFrame, answers: DataFrame) -> DataFrame:
         [block] = blocks.to_pylist()
         word_ids = _unpack_ids([*answers.sort_by("shard")["packed"].to_pylist(), block["overlong_ids"]])
         places = np.argsort(np.argsort(_from_bytes(block["word_shards"]), kind="stable"))
-        ids = _ids_by_document(word_ids.take(places), _from_bytes(block["indices"]), block["word_counts"])
+        indices = _from_bytes(block["indices"])
+        ids = joined_entries(word_ids.take(places), indices, np.array(block["word_counts"]))
         return pa.table([block["doc_ids"], block["text_hashes"], pa.chunked_array(ids)], schema=_ENCODED)
 
     together = blocks.drop("words_by_shard").groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(expand, from_arrow_schema(_ENCODED))
 
 
-def _ids_by_document(word_ids: pa.Array, indices: np.ndarray, counts: list[int]) -> Iterator[pa.Array]:
-    for rows in bounded_slices(pa.array(counts), _SLICE_WORDS):
-        documents = borders_of(counts[rows])
-        used, indices = np.split(indices, documents[-1:])
-        ids, words = flat_lists(word_ids.take(used))
-        yield pa.ListArray.from_arrays(words[documents], ids)
-
-
 def _pack_ids(word_ids: pa.Array) -> bytes:
     """The ids of some words end to end, each with one more bit that is set where a word starts."""
     ids, borders = flat_lists(word_ids)

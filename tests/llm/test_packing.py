@@ -30,15 +30,13 @@ def sequence_count(places, capacity: int) -> int:
 
 
 def planned_sequences(counts, capacity: int, groups: int = 128, large_share: float = 1 / 5) -> int:
-    placed = [
-        (p, turn) for p in plan_sequences(counts, capacity, groups, large_share) for turn in range(p.pieces)
-    ]
-    ranks = sorted((p.length, p.first_rank + turn) for p, turn in placed)
-    assert ranks == sorted((length, rank) for length, n in counts.items() for rank in range(n))
-    places = [
-        (p.first_sequence + turn // p.per_sequence, p.offset + turn % p.per_sequence * p.length, p.length)
-        for p, turn in placed
-    ]
+    ranks, places = [], []
+    for p in plan_sequences(counts, capacity, groups, large_share):
+        for turn in range(p.pieces):
+            later, before = divmod(turn, p.per_sequence)
+            ranks.append((p.length, p.first_rank + turn))
+            places.append((p.first_sequence + later, p.offset + before * p.length, p.length))
+    assert sorted(ranks) == sorted((length, rank) for length, n in counts.items() for rank in range(n))
     return sequence_count(places, capacity)
 
 
@@ -81,7 +79,8 @@ def test_the_plan_for_a_trillion_pieces_is_small():
 def test_ids_are_those_of_encoding_each_whole_text(stored, name):
     vocabulary, draw = Vocabulary.from_file(tokenizer_file(name), end_id=1), random.Random(0)
     parts = [*"aİΣß's.1😀語\n\x1c\x85\xa0́​Ω", "é", "가", "<|endoftext|>"]
-    rows = numbered("".join(draw.choices([*parts, *" " * 6], k=25)) for _ in range(400))
+    texts = ["".join(draw.choices([*parts, *" " * 6], k=25)) for _ in range(400)]
+    rows = numbered([*texts, *[f"{c} {c}, x{c}.. {c}X" for c in map(chr, range(0x180))]])
     pieces = token_pieces(stored(rows), vocabulary, capacity=16).collect()
     found = [(p.doc_id, p.start, tuple(np.frombuffer(p.ids, vocabulary.id_type))) for p in pieces]
     assert sorted(found) == plain_pieces(rows, vocabulary, 16)
