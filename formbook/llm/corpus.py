@@ -29,3 +29,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled pages: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(table_path(data_dir, "pages"))
+
+
+def read_blocked_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The block list, with one ``url`` per row."""
+    return spark.read.parquet(table_path(data_dir, "blocked_urls"))

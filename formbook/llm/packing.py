@@ -32,7 +32,7 @@ def pack_documents(
     so the result does not depend on how the input is laid out. A null or empty text takes one
     token, every repeated row gets a place of its own, and an empty table gives no rows.
     """
-    pieces = materialize(token_pieces(docs, vocabulary, capacity, with_ids), "token-pieces")
+    pieces = materialize(token_pieces(docs, vocabulary, capacity, with_ids), "token-pieces", "zstd")
     # One row per length, so ``capacity`` rows at most.
     counts = dict(pieces.groupBy("length").count().collect())
     placements = plan_sequences(counts, capacity, groups, large_share)

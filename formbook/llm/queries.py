@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm import personal_data, secret_scan, toxicity
-from formbook.llm.corpus import read_documents, read_labels
+from formbook.llm.corpus import read_blocked_urls, read_documents, read_labels, read_pages
+from formbook.llm.fingerprints import fingerprint_documents
 from formbook.llm.near_duplicates import find_near_duplicates
 from formbook.llm.packing import pack_documents
 from formbook.llm.piece_encoding import decode_ids, encode_documents
@@ -15,12 +16,24 @@ from formbook.llm.quality import assess_quality
 from formbook.llm.spans import count_kind, describe_spans
 from formbook.llm.token_shards import describe_sequences, write_token_shards
 from formbook.llm.tokens import Vocabulary, tokenizer_file
+from formbook.llm.url_filter import judge_urls
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document a fingerprint from which its likeness to any other can be estimated."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Block the pages whose address, in any spelling, is a ``url`` of the table ``blocked_urls``."""
+    judged = judge_urls(read_pages(spark, data_dir), read_blocked_urls(spark, data_dir))
+    return judged.select("page.page_id", "canonical_url", "verdict")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its text counts and say whether the quality rules keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -85,7 +85,7 @@ def peak_entropy(candidate: Column) -> Column:
             total = before.total + rise[before.counts[entering]] - fall
             counts = F.transform(
                 before.counts,
-                lambda n, code: F.when(code == entering, n + 1).when(code == leaving, n - 1).otherwise(n),
+                lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
             )
             lowest = F.when(at >= WINDOW, F.least(before.lowest, total)).otherwise(total)
             return F.when(entering == leaving, before).otherwise(state(counts, total, lowest))

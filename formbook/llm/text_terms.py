@@ -22,10 +22,11 @@ def term_occurrences(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np
     lengths = pc.utf8_length(words).to_numpy()[word_nos]
     yield words, rows[lengths > 0], word_nos[lengths > 0]
     for length in STEM_LENGTHS:
-        stems, is_long = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode(), lengths >= length
-        holders, nos, sharing = _distinct_pairs(rows[is_long], stems.indices.to_numpy()[word_nos[is_long]])
-        yield pc.binary_join_element_wise(stems.dictionary, "-", ""), holders, nos
-        yield pc.binary_join_element_wise(stems.dictionary, "*", ""), holders[sharing > 1], nos[sharing > 1]
+        stems = pc.utf8_slice_codeunits(words, 0, length).dictionary_encode()
+        stem_nos = stems.indices.to_numpy()[word_nos[lengths >= length]]
+        holders, nos, sharing = _distinct_pairs(rows[lengths >= length], stem_nos)
+        for mark, applies in (("-", sharing > 0), ("*", sharing > 1)):
+            yield pc.binary_join_element_wise(stems.dictionary, mark, ""), holders[applies], nos[applies]
 
 
 def known_terms(texts: pa.Array, vocabulary: pa.Array) -> pa.Array:

@@ -92,8 +92,8 @@ class Shard:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    # Hadoop writes local paths as "file:/folder" and does not escape them.
-    return FileSystem.from_uri(path.removeprefix("file:"))
+    # Hadoop writes local paths as "file:/folder" without escaping them, and calls S3 "s3a".
+    return FileSystem.from_uri(path.removeprefix("file:").replace("s3a://", "s3://", 1))
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -170,9 +170,9 @@ def write_token_shards(
 
     # A token seldom stands for under two bytes, so that most tasks write a single shard.
     expected_tokens = docs.select(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
-    mixed = F.xxhash64("doc_id", "piece", "ids_crc32")
+    tasks, mixed = int(expected_tokens // shard_tokens) + 1, F.xxhash64("doc_id", "piece", "ids_crc32")
     pieces = token_pieces(docs, vocabulary, capacity)
-    dealt = pieces.repartition(int(expected_tokens // shard_tokens) + 1, mixed).sortWithinPartitions(mixed)
+    dealt = pieces.repartition(tasks, mixed).sortWithinPartitions(mixed)
     return workspace.write("manifest", dealt.mapInArrow(write_shards, from_arrow_schema(_MANIFEST)))
 
 

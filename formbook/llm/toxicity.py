@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.batches import bounded_slices
+from formbook.llm.batches import bounded_slices, text_slices
 from formbook.llm.expressions import valid_text
 from formbook.llm.paired_logistic import fit_weights, sigmoid
 from formbook.llm.text_terms import known_terms, term_occurrences
@@ -55,12 +55,13 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The chance that a whole, non-null text is toxic."""
-        vocabulary, weights = pa.array(list(self.weights), pa.string()), np.array([*self.weights.values()])
+        vocabulary = pa.array(list(self.weights), pa.string())
+        weights = np.array(list(self.weights.values()))
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             held = known_terms(texts, vocabulary)
-            sums = np.bincount(held.value_parent_indices(), weights[held.flatten().to_numpy()], len(texts))
+            sums = np.bincount(held.value_parent_indices(), weights.take(held.flatten()), len(texts))
             return pa.array(sigmoid(self.intercept + sums))
 
         return toxicity(text)
@@ -105,15 +106,10 @@ def train_toxicity_model(
     vocabulary = _telling_terms(examples, rows, toxic, max_terms)
     features = F.arrow_udf(lambda texts: known_terms(texts, vocabulary), "array<int>")
     observed = examples.select("label", features("text").alias("features"))
-    before, after = features("sentence"), features("swapped")
-    changes = (
-        _counterfactuals(examples, identity_terms)
-        .select(F.array_except(before, after), F.array_except(after, before), fairness * F.col("share"))
-        .toDF("lost", "gained", "weight")
-    )
+    changes = _counterfactuals(examples, identity_terms, vocabulary).groupBy("lost", "gained")
     intercept, weights = fit_weights(
         _in_fixed_order(observed.groupBy("label", "features").count()),
-        _in_fixed_order(changes.groupBy("lost", "gained").agg(F.sum("weight").alias("weight"))),
+        _in_fixed_order(changes.agg((fairness * F.sum("share")).alias("weight"))),
         len(vocabulary),
         prior,
         shrinkage,
@@ -145,8 +141,9 @@ def _telling_terms(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa
             for part in bounded_slices(pc.binary_length(batch["text"]), _COUNTED_BYTES):
                 is_toxic = batch["label"][part].to_numpy() == 1
                 for terms, holders, nos in term_occurrences(batch["text"][part]):
-                    counts = [np.bincount(n, minlength=len(terms)) for n in (nos, nos[is_toxic[holders]])]
-                    yield pa.record_batch([terms, *counts], ["term", "in_all", "in_toxic"])
+                    in_all = np.bincount(nos, minlength=len(terms))
+                    in_toxic = np.bincount(nos[is_toxic[holders]], minlength=len(terms))
+                    yield pa.record_batch([terms, in_all, in_toxic], ["term", "in_all", "in_toxic"])
 
     share, in_all = toxic / rows, F.col("in_all")
     excess = F.col("in_toxic") - share * in_all
@@ -162,8 +159,13 @@ def _telling_terms(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa
     return pa.array([row.term for row in telling.collect()], pa.string())
 
 
-def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
-    """Every ``sentence`` that names a group, ``swapped`` in several ways whose ``share`` sums to 1."""
+def _counterfactuals(
+    examples: DataFrame, identity_terms: Sequence[Sequence[str]], vocabulary: pa.Array
+) -> DataFrame:
+    """The terms that a sentence has ``lost`` and ``gained`` by each swap of the groups it names.
+
+    The ``share`` of all swaps of a sentence sums to 1.
+    """
     places = {term: (group, no) for group in identity_terms for no, term in enumerate(group)}
     names = rf"\b(?:{'|'.join(map(re.escape, places))})\b"
     turns = max(map(len, identity_terms), default=0)
@@ -176,15 +178,19 @@ def _counterfactuals(examples: DataFrame, identity_terms: Sequence[Sequence[str]
         return re.sub(names, stand_in, sentence)
 
     def swap_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sentences = pc.split_pattern_regex(pc.utf8_lower(batch["text"]), r"[.!?\n]+").flatten()
+        for texts in (part for batch in batches for part in text_slices(batch["text"])):
+            sentences = pc.split_pattern_regex(pc.utf8_lower(texts), r"[.!?\n]+").flatten()
             naming = sentences.filter(pc.match_substring_regex(sentences, names))
+            before = known_terms(naming, vocabulary)
             for turn in range(turns):
                 swapped = pa.array([swap(sentence, turn) for sentence in naming.tolist()], pa.string())
-                shares = np.full(len(naming), 1 / turns)
-                yield pa.record_batch([naming, swapped, shares], ["sentence", "swapped", "share"])
+                yield pa.record_batch({"before": before, "after": known_terms(swapped, vocabulary)})
 
-    return examples.mapInArrow(swap_groups, "sentence string, swapped string, share double")
+    return examples.mapInArrow(swap_groups, "before array<int>, after array<int>").select(
+        F.array_except("before", "after").alias("lost"),
+        F.array_except("after", "before").alias("gained"),
+        F.lit(1 / max(turns, 1)).alias("share"),
+    )
 
 
 def _in_fixed_order(sample: DataFrame) -> pa.Table:

@@ -15,9 +15,9 @@ from formbook.llm.queries import secret_report
 from formbook.llm.secret_scan import ALLOW_LIST, WINDOW, find_secrets, peak_entropy, redact_secrets
 from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, ODD_DOCUMENTS, document, numbered, prose
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Per kind: the pattern, the group that must be long enough, and that length.
-SHAPES = {"assign": (ASSIGNMENT, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
+SHAPES = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
 KEY = "q7Zp2LxV9mTr4KwB8nYc3HsD"
 
 
@@ -53,9 +53,10 @@ def test_sliding_counts_give_the_entropy_of_counting_each_window_afresh(stored):
 
 
 def test_known_shapes_equal_the_plain_patterns(secrets_in):
-    parts = ["password", "ToKen", "api_key", "ſecret", "=", " : ", '"', "AKIA", "MADEUP12", "0a1b2c3d" * 2]
+    parts = ["password", "ToKen", "api_key", "ſecret", "=", " : ", '"', "AKIA", "MADEUP12"]
+    parts += ["0a1b2c3d" * 2, " ", "😀", "\n", "x.y"]
     draw = random.Random(1)
-    texts = ["".join(draw.choices([*parts, " ", "😀", "\n", "x.y"], k=40)) for _ in range(200)]
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(200)]
     known = [[span[:3] for span in spans if span.kind in SHAPES] for spans in secrets_in(texts)]
     assert known == [plain_spans(text) for text in texts]
     assert {span[0] for spans in known for span in spans} == set(SHAPES)

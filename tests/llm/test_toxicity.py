@@ -56,7 +56,8 @@ def test_the_swap_penalty_frees_neutral_mentions_and_still_finds_abuse(examples,
 
 
 def test_abuse_is_found_at_the_end_of_a_long_text_and_in_unseen_variants(model, scores):
-    clean, *abusive = scores([LONG_TEXT, LONG_TEXT + " ROTTEN!", "such idiotically idiotish talk"], model)
+    texts = [LONG_TEXT, LONG_TEXT + " ROTTEN!", "such idiotically idiotish talk"]
+    clean, *abusive = scores(texts, model)
     assert clean < THRESHOLD < min(abusive)
 
 
@@ -91,6 +92,8 @@ def test_held_out_samples_are_ranked_well_and_their_labels_never_seen(spark, med
     assert mean((a > b) + (a == b) / 2 for a, b in product(toxic, clean)) > 0.8
 
     flipped = F.col("doc_id").isin([row.doc_id for row in rows if row.held_out]).cast("int")
-    labels.withColumn("toxic", F.abs(F.col("toxic") - flipped)).write.parquet(f"{tmp_path}/labels.parquet")
-    read_documents(spark, medium_data).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    misleading = labels.withColumn("toxic", F.abs(F.col("toxic") - flipped))
+    misleading.write.parquet(f"{tmp_path}/labels.parquet")
+    texts_alone = read_documents(spark, medium_data).select("doc_id", "text")
+    texts_alone.write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(toxicity_scores(spark, str(tmp_path)).collect()) == rows

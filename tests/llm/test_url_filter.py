@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from formbook import cli
+from formbook.llm.__main__ import JOBS
 from formbook.llm.url_filter import SiteRule, canonical_url, drop_blocked_pages, judge_urls
 from tests.llm.corpora import CLASHING_NAMES
 
@@ -77,3 +79,13 @@ def test_odd_pages_are_kept_whole_or_dropped(stored):
 def test_an_empty_list_blocks_nothing_and_no_pages_give_no_verdicts(judged):
     assert [row.verdict for row in judged(["http://example.com/"])] == ["allow"]
     assert judged([], ["http://example.com/"]) == []
+
+
+def test_the_command_line_judges_pages_by_a_stored_list(spark, stored, tmp_path, monkeypatch):
+    pages = stored([(1, "http://example.com/a"), (2, "http://example.com/b")], PAGES)
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    pages.where("page_id = 2").write.parquet(f"{tmp_path}/blocked_urls.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["page_verdicts", "--data-dir", str(tmp_path), "--result", f"{tmp_path}/out"], JOBS)
+    verdicts = sorted(spark.read.parquet(f"{tmp_path}/out").collect())
+    assert verdicts == [(1, "example.com/a", "allow"), (2, "example.com/b", "block")]
