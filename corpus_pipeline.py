@@ -19,7 +19,7 @@ from formbook.llm.queries import corpus_toxicity_model, training_vocabulary
 from formbook.llm.secret_scan import redact_secrets
 from formbook.llm.toxicity import drop_toxic
 from formbook.session import build_session
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import RollingScratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return pack_documents(docs, training_vocabulary())
+    """Give the token ids of every piece of every document their place in a training sequence."""
+    return pack_documents(docs, training_vocabulary(), with_ids=True)
 
 
 STAGES = [
@@ -57,10 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each reads the Parquet table that the one before wrote."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to ``documents``; each reads the Parquet table that the one before wrote.
+
+    The tables that a stage made are freed once the next stage has been stored.
+    """
+    docs, scratch = read_documents(spark, sf_dir), RollingScratch(spark)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch.step():
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 
