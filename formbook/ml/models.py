@@ -1,21 +1,15 @@
-"""Fitting, saving and applying the MLlib models."""
+"""Fitting, saving and applying the win and score models."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +23,7 @@ from formbook.ml.features import (
     feature_vectors,
     finite_features,
 )
+from formbook.ml.logistic import fit_logistic
 from formbook.operators.dedup import stack
 from formbook.sources import files
 from formbook.sources.versioned import add_version, current_versions
@@ -42,10 +37,6 @@ RIDGE_PENALTY = 1_000
 # Without this, a forest that saw only home losses would have no probability for a win.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-# An axis whose squared deviations add up to less than this is constant but for rounding. Any weight
-# on it could lower the objective by about this share at most, whatever the other axes hold.
-_ROUNDING_NOISE = 1e-9
-
 
 class _ForestModel(RandomForestClassificationModel):
     """A forest that wraps its trees only when asked for them.
@@ -80,38 +71,16 @@ def train_logistic(
     features: Sequence[str] | None = None,
     max_iter: int = defaults.LOGISTIC_ITERATIONS,
 ) -> PipelineModel:
-    """Minimise the summed log loss plus half the squared weights of the unscaled features.
-
-    Rolling means over nested windows are nearly collinear, which costs the solver many
-    passes. On their principal axes it needs about ten, and a rotation changes neither the penalty
-    nor the minimum. Only an axis on which all rows are equal is left out, since it gets no weight.
-    """
+    """Minimise the summed log loss plus half the squared weights of the unscaled features."""
     features = features or feature_columns(train)
-    rows = _count_rows(train)
-    with _cached_vectors(train, features) as vectors:
-        # A covariance needs two rows.
-        spread = vectors if rows > 1 else vectors.union(vectors)
-        rotate = PCA(k=len(features), inputCol="features", outputCol="rotated").fit(spread)
-        rotated = rotate.transform(vectors)
-        variances = rotated.select(Summarizer.variance(F.col("rotated"))).first()[0].toArray()
-        varying = np.flatnonzero(rows * variances > _ROUNDING_NOISE).tolist()
-        trim = VectorSlicer(inputCol="rotated", outputCol="axes", indices=varying or [0])
-        logistic = LogisticRegression(
-            featuresCol="axes",
-            labelCol=LABEL,
-            maxIter=max_iter,
-            regParam=1 / rows,
-            standardization=False,
-            tol=1e-9,
-        ).fit(trim.transform(rotated))
-    return PipelineModel([assembler(features), rotate, trim, logistic])
+    with _cached(finite_features(train, features).select(LABEL, *features)) as examples:
+        _count_rows(examples)
+        return PipelineModel([assembler(features), fit_logistic(examples, max_iter)])
 
 
 def logistic_terms(model: PipelineModel) -> dict[str, float]:
-    """The intercept and then every feature's weight on its original scale."""
-    _, rotate, trim, logistic = model.stages
-    weights = rotate.pc.toArray()[:, trim.getIndices()] @ logistic.coefficients.toArray()
-    return {"intercept": logistic.intercept, **dict(zip(model_features(model), weights.tolist()))}
+    """The intercept and then every feature's weight."""
+    return model.stages[-1].getOrDefault("terms")
 
 
 def train_forest(
@@ -133,7 +102,7 @@ def train_forest(
         .repartition(tasks, "_content")
         .sortWithinPartitions("_content")
     )
-    with _cached_vectors(laid_out, features) as vectors:
+    with _cached(feature_vectors(laid_out, features, [LABEL])) as vectors:
         forest = _Forest(
             labelCol=LABEL,
             numTrees=num_trees,
@@ -159,7 +128,7 @@ def train_linear(
     features = features or feature_columns(train)
     penalty = RIDGE_PENALTY / _count_rows(train)
     ridge = LinearRegression(regParam=penalty, solver="normal")
-    with _cached_vectors(train, features, list(targets)) as vectors:
+    with _cached(feature_vectors(train, features, list(targets))) as vectors:
         regressions = [
             ridge.fit(vectors, {ridge.labelCol: label, ridge.predictionCol: output})
             for label, output in targets.items()
@@ -233,15 +202,12 @@ def load_model(spark: SparkSession, path: str) -> PipelineModel:
 
 
 @contextmanager
-def _cached_vectors(
-    train: DataFrame, features: Sequence[str], labels: Sequence[str] = (LABEL,)
-) -> Iterator[DataFrame]:
-    """Labelled feature vectors, kept for the several passes of one fit."""
-    vectors = feature_vectors(train, features, labels).persist()
+def _cached(examples: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table for the several passes of one fit."""
     try:
-        yield vectors
+        yield examples.persist()
     finally:
-        vectors.unpersist()
+        examples.unpersist()
 
 
 def _count_rows(train: DataFrame) -> int:

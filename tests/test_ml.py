@@ -95,6 +95,16 @@ def test_the_logistic_fit_reaches_the_minimum_despite_copied_and_constant_featur
     assert reached == pytest.approx(brute_force.logistic_minimum(inputs, labels), rel=1e-3)
 
 
+def test_a_saved_logistic_model_scores_by_its_terms(spark, games, tmp_path):
+    model = models.train_logistic(games)
+    models.persist_model(spark, model, str(tmp_path))
+    scored = models.score(models.load_model(spark, str(tmp_path)), games).toPandas()
+    (_, intercept), *weights = models.logistic_terms(model).items()
+    rows = games.toPandas()
+    log_odds = intercept + sum(weight * rows[name] for name, weight in weights)
+    assert np.allclose(scored.p_home, 1 / (1 + np.exp(-log_odds)))
+
+
 def test_a_forest_depends_on_neither_layout_nor_saving(spark, games, tmp_path):
     def chances(model, rows):
         return dict(models.score(model, rows).select("game_id", "p_home").collect())
