@@ -14,6 +14,9 @@ _JOBS = (
     queries.sentencepiece_ids,
     queries.packed_pieces,
     queries.token_shard_sequences,
+    queries.embedding_clusters,
+    queries.language_model_scores,
+    queries.periodic_run_report,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -25,6 +25,12 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[rows] for rows in bounded_slices(pc.binary_length(texts), _SLICE_BYTES))
 
 
+def split_words(texts: pa.Array) -> pa.Array:
+    """The runs of characters between ASCII white space in each text."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)).fill_null([])
+
+
 def distinct_words(
     texts: pa.Array, cut: Callable[[pa.Array], pa.Array]
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:

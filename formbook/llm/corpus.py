@@ -26,6 +26,11 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of ``vec_id`` and ``embedding``."""
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled pages: ``page_id``, ``url`` and ``html``."""
     return spark.read.parquet(table_path(data_dir, "pages"))

@@ -6,10 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm import personal_data, secret_scan, toxicity
-from formbook.llm.corpus import read_blocked_urls, read_documents, read_labels, read_pages
+from formbook.llm.clustering import cluster_embeddings
+from formbook.llm.corpus import (
+    read_blocked_urls,
+    read_documents,
+    read_embeddings,
+    read_labels,
+    read_pages,
+)
 from formbook.llm.fingerprints import fingerprint_documents
+from formbook.llm.katz_model import train_katz_model
+from formbook.llm.katz_scoring import score_documents
 from formbook.llm.near_duplicates import find_near_duplicates
 from formbook.llm.packing import pack_documents
+from formbook.llm.periodic_runs import find_periodic_runs
 from formbook.llm.piece_encoding import decode_ids, encode_documents
 from formbook.llm.piece_model import PieceModel
 from formbook.llm.quality import assess_quality
@@ -21,6 +31,27 @@ from formbook.llm.url_filter import judge_urls
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
+LANGUAGE_MODEL_FOLDS = 7
+
+# All of ``language_model_scores`` but the backoff model's own columns, in DuckDB's dialect.
+ADD_ONE_SCORES_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM documents
+), tokens AS (
+  SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || ['']) AS token
+  FROM texts
+), counts AS (
+  SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token
+), sizes AS (
+  SELECT coalesce(sum(seen), 0)::BIGINT AS train_tokens, count(*) AS distinct_tokens FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tokens,
+       sum(log10((coalesce(seen, 0) + 1) / (train_tokens + distinct_tokens + 1))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), sizes
+GROUP BY ALL
+"""
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +122,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _is_held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+def _is_held_out(folds: int = 4) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
 def sentencepiece_ids(
@@ -127,3 +158,39 @@ def token_shard_sequences(
     """Write all documents as binary shards, and describe every sequence as it reads back."""
     docs, vocabulary = read_documents(spark, data_dir), training_vocabulary(tokenizer_dir)
     return describe_sequences(write_token_shards(docs, vocabulary, output_dir))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sound embedding its cluster, its distance, both inertias and its centroid's digest."""
+    found = cluster_embeddings(read_embeddings(spark, data_dir))
+    inertia = found.assignments.agg(F.sum("distance")).first()[0]
+    figures = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    # One row per centroid is broadcast.
+    joined = found.assignments.join(F.broadcast(figures), "cluster")
+    return joined.select(*found.assignments.columns, *figures.columns[1:])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model that has not seen the ``held_out`` seventh."""
+    docs, is_held_out = read_documents(spark, data_dir), _is_held_out(LANGUAGE_MODEL_FOLDS)
+    model = train_katz_model(docs.where(~is_held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def periodic_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's runs of repeating words, with the text that is left without the repeats."""
+    return find_periodic_runs(read_documents(spark, data_dir)).select("doc_id", "runs", "collapsed")
