@@ -29,13 +29,17 @@ def encode_documents(docs: DataFrame, model: PieceModel, block_bytes: int = BLOC
     """Give every row its ``doc_id``, the model's own ``ids`` of its whole text and a ``text_hash``.
 
     A null or empty text has no ids. A null ``doc_id`` stays null, repeated rows stay, other columns
-    are ignored, and an empty table gives no rows.
+    are ignored, and an empty table gives no rows. Texts and words may have any length. Ties go as in
+    SentencePiece: of equal merges to the leftmost, of equally likely paths to the longest last piece.
     """
     numbered = index_words(docs, model, block_bytes).withColumn("block", F.monotonically_increasing_id())
     blocks = materialize_bucketed(numbered, "block", "word-blocks")
     shards = _lists_by_shard(blocks)
     words = F.array_distinct(F.split(F.array_join("lists.words", " "), " "))
-    segmented = segment_words(shards.select("shard", F.explode(words).alias("word")), model)
+    # Edges are sorted into groups by their first key, which is quick if that alone tells them apart.
+    word_no = (F.shiftleft("shard", 32) + F.col("no")).alias("word_no")
+    listed = shards.select("shard", F.posexplode(words).alias("no", "word"))
+    segmented = segment_words(listed.select(word_no, "shard", "word"), model)
     return expand_blocks(blocks, answer_lists(shards.select("shard", F.inline("lists")), segmented))
 
 
@@ -50,7 +54,7 @@ def _lists_by_shard(blocks: DataFrame) -> DataFrame:
         .select("block", "words", (wave * SHARDS + F.col("no")).alias("shard"))
         .repartition(tasks, "shard")
         .groupBy("shard")
-        .agg(F.collect_list(F.struct("block", "words")).alias("lists"))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("lists"))
     )
 
 

@@ -1,170 +1,206 @@
 """Segment words into SentencePiece ids with a relational lattice and a Viterbi fold.
 
-A unigram piece costs its negative log-probability. BPE scores are only merge ranks, and summing
-them would not give the model's own segmentation. But BPE's result is the one that makes the
-earliest merges. So a BPE piece costs the list of merges that build it, a path costs all its merges
-in sorted order, and the path whose list is lexicographically least is exactly what BPE gives.
+The fold finds for each place of a word the last piece of the best path up to it, from those of the few
+places before. A second fold walks back along these pieces. Both take time in proportion to the word.
+
+For a unigram model the best path has the highest summed score, and of equally likely ones the longest
+last piece, as in SentencePiece. BPE scores are only merge ranks, and summing them would not give the
+model's own segmentation. Its best path is the one that makes the earliest merges, of equal ones the
+leftmost, and ``merge_forest`` tells from two neighbouring pieces whether an edge continues that path.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from formbook.llm.expressions import constant_array, matches
+from formbook.llm.expressions import bind, constant_array, matches
+from formbook.llm.merge_forest import Merge, merge_forest
 from formbook.llm.piece_model import PieceModel
 from formbook.sources.literal import literal_table
 
-# A merge is the number rank * _RANK + end * _END + length, and a step of a path end * _END + id.
-# In the piece table, ends count from that of the piece.
-_END, _RANK = 1 << 22, 1 << 32
-_UNKNOWN_ID = _END - 1
-_AFTER_ALL_MERGES = _END * _RANK
+# Words are taken in stretches of this many characters, so that no step copies or scans a whole word.
+STRETCH = 128
+
+# A step is the number BPE number * _NUMBER + width * _WIDTH + code. Its code is the id of a piece, or
+# _BYTES plus the UTF-8 bytes of a character that is none.
+_BYTES, _WIDTH, _NUMBER = 1 << 32, 1 << 33, 1 << 43
 # How far below the rarest piece SentencePiece scores a character that it does not know.
 _UNKNOWN_PENALTY = 10
 
 
 class SummedScores:
-    """Paths of a unigram model: a struct of the summed ``cost`` and the ``steps``."""
+    """Paths of a unigram model. A place holds the best path's ``score`` and its last ``step``."""
 
-    edge_type = "struct<cost: double, step: long>"
+    edge_type = "struct<width: int, score: double, step: long>"
 
     def __init__(self, scores: Mapping[str, float]):
-        self.costs = {piece: -score for piece, score in scores.items()}
-        self._unknown = max(self.costs.values()) + _UNKNOWN_PENALTY
+        self.pieces = scores
+        self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
+
+    def edge(self, piece: str, step: int) -> dict:
+        """What the piece table holds for a piece; the empty one stands for an unknown character."""
+        return {"width": len(piece) or 1, "score": self.pieces.get(piece, self._unknown), "step": step}
 
-    def edge(self, piece: str, piece_id: int) -> dict:
-        """What the piece table holds for a piece."""
-        return {"cost": self.costs.get(piece, self._unknown), "step": piece_id}
+    def start(self) -> Column:
+        """What the place before a word holds."""
+        return F.struct(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("step"))
 
-    def empty(self) -> Column:
-        """The path without edges."""
-        return F.struct(F.lit(0.0).alias("cost"), F.array().cast("array<long>").alias("steps"))
+    def best(self, before: Column, edges: Column) -> Column:
+        """What a place holds, given the edges that end at it and the places ``before``, the last first."""
+
+        def along(edge: Column) -> Column:
+            score = F.element_at(before, edge.width).score + edge.score
+            return F.struct(score.alias("score"), edge.step.alias("step"))
 
-    def extend(self, path: Column, edge: Column, shift: Column) -> Column:
-        """A path with one more edge, which ``shift`` moves to its place in the word."""
-        steps = F.array_append(path.steps, edge.step + shift)
-        return F.struct((path.cost + edge.cost).alias("cost"), steps.alias("steps"))
+        return F.array_max(F.transform(edges, along))
 
-    def steps(self, path: Column) -> Column:
-        """The steps of a path in their order."""
-        return path.steps
+    def steps(self, places: Column) -> Column:
+        """The last step that each of some places holds."""
+        return places.step
 
 
 class EarliestMerges:
-    """Paths of a BPE model: one sorted array, in which the steps come after all merges."""
+    """Paths of a BPE model. A place holds the best path's last step."""
 
-    edge_type = "array<long>"
+    edge_type = "struct<back: int, low: long, high: long, step: long>"
 
     def __init__(self, scores: Mapping[str, float]):
-        self.costs = merges_of_pieces(scores)
+        merges = merge_forest(scores)
+        self.pieces = {piece: merges[piece] for piece in scores if piece in merges}
+        self._unknown = Merge(0, 1, range(len(merges) + 1))
 
-    def edge(self, piece: str, piece_id: int) -> list[int]:
-        """What the piece table holds for a piece."""
-        return [*self.costs.get(piece, []), _AFTER_ALL_MERGES + piece_id]
+    def edge(self, piece: str, step: int) -> dict:
+        """What the piece table holds for a piece; the empty one stands for an unknown character."""
+        number, back, follows = self.pieces.get(piece, self._unknown)
+        limits = {"low": follows.start * _NUMBER, "high": follows.stop * _NUMBER}
+        return {"back": back - 1, **limits, "step": number * _NUMBER + step}
 
-    def empty(self) -> Column:
-        """The path without edges."""
-        return F.array().cast(self.edge_type)
+    def start(self) -> Column:
+        """What the place before a word holds."""
+        return F.lit(0).cast("long")
 
-    def extend(self, path: Column, edge: Column, shift: Column) -> Column:
-        """A path with one more edge, which ``shift`` moves to its place in the word."""
-        return F.sort_array(F.concat(path, F.transform(edge, lambda entry: entry + shift)))
+    def best(self, before: Column, edges: Column) -> Column:
+        """What a place holds, given the edges that end at it and the places ``before``, the last first."""
 
-    def steps(self, path: Column) -> Column:
-        """The steps of a path in their order."""
-        return F.filter(path, lambda entry: entry >= _AFTER_ALL_MERGES)
+        def continues(edge: Column) -> Column:
+            return (before[edge.back] >= edge.low) & (before[edge.back] < edge.high)
 
+        return F.filter(edges, continues)[0].step
 
-Scoring = SummedScores | EarliestMerges
+    def steps(self, places: Column) -> Column:
+        """The last step that each of some places holds."""
+        return places
 
 
-def merges_of_pieces(scores: Mapping[str, float]) -> dict[str, list[int]]:
-    """The merges by which BPE builds each piece. Pieces that it can never build are left out."""
-    ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
-    merges = {character: [] for piece in scores for character in piece}
-    for piece in sorted(scores, key=len):
-        last = ranks[scores[piece]] * _RANK + len(piece)
-        halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
-        ways = [
-            sorted([*(merge - len(right) * _END for merge in merges[left]), *merges[right], last])
-            for left, right in halves
-            if left in merges and right in merges
-        ]
-        if in_rank_order := [way for way in ways if way[-1] == last]:
-            merges[piece] = min(in_rank_order)
-    return {piece: merges[piece] for piece in scores if piece in merges}
+Scoring = SummedScores | EarliestMerges
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of its best segmentation to each row with a ``word`` of 1 to 1,000 characters.
+    """Replace each non-empty ``word`` by the ``ids`` of its best path; the other columns are its key.
 
     Every substring up to the longest piece is joined to the piece table. The matches are the edges
     of the word's lattice, and the longest that ends at a place stands for all that end there. A
-    character that is no piece is spelled in bytes. If the rows are already partitioned by some of
-    their columns, the edges are never shuffled.
+    character that is no piece is spelled in bytes. If the rows are already partitioned by a part of
+    their key, the edges are never shuffled.
     """
     scores = model.scores()
     is_bpe = all(score == int(score) for score in scores.values())
     scoring = EarliestMerges(scores) if is_bpe else SummedScores(scores)
     # One row per piece of the vocabulary.
     table = F.broadcast(_piece_table(words.sparkSession, model.ids(), scoring))
+    key, longest = words.drop("word").columns, max(map(len, scoring.pieces))
+
+    code = F.coalesce("code", _BYTES + F.conv(F.hex("piece"), 16, 10).cast("long"))
+    unknown = F.struct(*map(F.lit, scoring.edge("", _WIDTH).values())).cast(scoring.edge_type)
+    edges = F.coalesce("edges", F.array(unknown.withField("step", _WIDTH + F.col("code"))))
+    return (
+        _substrings(words, key, longest)
+        .join(table.select("piece", "code"), "piece", "left")
+        .where(F.col("code").isNotNull() | (F.col("width") == 1))
+        .groupBy(*key, "end")
+        .agg(F.max_by(code, "width").alias("code"))
+        .join(table.select("code", "edges"), "code", "left")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("end", edges.alias("edges")))).alias("lattice"))
+        .select(*key, _ids(_viterbi(F.col("lattice"), scoring, longest), model.byte_ids()).alias("ids"))
+    )
+
+
+def _substrings(words: DataFrame, key: Sequence[str], longest: int) -> DataFrame:
+    """Every substring of up to ``longest`` characters as ``piece``, with its ``width`` and its ``end``."""
+    size = max(STRETCH, longest)
 
-    end, width = F.col("end"), F.col("width")
-    widest = F.least(end, F.lit(max(map(len, scoring.costs))))
-    word = ["word_no", *words.columns]
-    place = F.struct((end.cast("long") * _END).alias("shift"), "edges")
+    def with_lead_ins(stretches: Column) -> Column:
+        return F.transform(
+            stretches, lambda own, no: F.concat_ws("", F.right(F.get(stretches, no - 1), F.lit(longest)), own)
+        )
+
+    stretches = bind(matches(F.col("word"), f"(?s).{{1,{size}}}"), with_lead_ins)
+    place, width = F.col("place"), F.col("width")
+    first_place = F.when(F.col("no") == 0, 1).otherwise(longest + 1)
     return (
-        # Edges come in the order of this number, which makes sorting them into groups cheap.
-        words.withColumn("word_no", F.monotonically_increasing_id())
-        .withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("width", F.explode(F.sequence(F.lit(1), widest)))
-        .withColumn("piece", F.substr("word", end - width + 1, width))
-        .join(table.select("piece", "id"), "piece", "left")
-        .where(F.col("id").isNotNull() | (width == 1))
-        .groupBy(*word, end)
-        .agg(F.max_by(F.coalesce("id", F.lit(_UNKNOWN_ID)), width).alias("id"))
-        .join(table.select("id", "edges"), "id")
-        .groupBy(*word)
-        .agg(F.sort_array(F.collect_list(place)).alias("lattice"))
-        .select(*words.columns, _ids(_viterbi(F.col("lattice"), scoring), model.byte_ids()).alias("ids"))
+        words.select(*key, F.posexplode(stretches).alias("no", "stretch"))
+        .withColumn("place", F.explode(F.sequence(first_place, F.length("stretch"))))
+        .withColumn("width", F.explode(F.sequence(F.lit(1), F.least(place, F.lit(longest)))))
+        .withColumn("piece", F.substr("stretch", place - width + 1, width))
+        .select(*key, "piece", "width", (F.col("no") * size + place).alias("end"))
     )
 
 
 def _piece_table(spark: SparkSession, ids: Mapping[str, int], scoring: Scoring) -> DataFrame:
-    """Every ``piece`` with its ``id`` and, as ``edges``, the pieces that it ends in, itself included."""
+    """Every ``piece`` with its id as ``code`` and, as ``edges``, the pieces it ends in, longest first."""
+    edges = {piece: scoring.edge(piece, len(piece) * _WIDTH + ids[piece]) for piece in scoring.pieces}
+    rows = [
+        (piece, ids[piece], [edges[piece[at:]] for at in range(len(piece)) if piece[at:] in edges])
+        for piece in edges
+    ]
+    schema = StructType.fromDDL(f"piece string, code long, edges array<{scoring.edge_type}>")
+    return literal_table(spark, rows, schema)
 
-    def edge(piece: str) -> dict:
-        return {"width": max(len(piece), 1), "adds": scoring.edge(piece, ids.get(piece, _UNKNOWN_ID))}
 
-    def endings(piece: str) -> list[str]:
-        return [piece[-1], *(piece[at:] for at in range(len(piece) - 1) if piece[at:] in scoring.costs)]
+def _viterbi(lattice: Column, scoring: Scoring, longest: int) -> Column:
+    """The steps of the best path through a lattice."""
 
-    rows = [(piece, ids[piece], list(map(edge, endings(piece)))) for piece in scoring.costs]
-    columns = f"piece string, id int, edges array<struct<width: int, adds: {scoring.edge_type}>>"
-    return literal_table(spark, [*rows, ("", _UNKNOWN_ID, [edge("")])], StructType.fromDDL(columns))
+    def advance(before: Column, place: Column) -> Column:
+        return F.concat(F.array(scoring.best(before, lattice[place].edges)), before)
 
+    def walk_back(steps: Column) -> Column:
+        def retreat(visited: Column, place: Column) -> Column:
+            width = F.call_function("div", steps[place] % _NUMBER, F.lit(_WIDTH)).cast("int")
+            return F.when(visited[0] == place, F.concat(F.array(place + width), visited)).otherwise(visited)
 
-def _viterbi(lattice: Column, scoring: Scoring) -> Column:
-    """The steps of the cheapest path. The fold keeps the best path to every place, the last first."""
+        visited = _unfold(F.size(lattice), F.lit(0), retreat, memory=1)
+        return F.transform(F.array_remove(visited, F.size(lattice)), lambda place: steps[place])
 
-    def advance(paths: Column, place: Column) -> Column:
-        def along(edge: Column) -> Column:
-            return scoring.extend(F.element_at(paths, edge.width), edge.adds, place.shift)
+    return bind(scoring.steps(_unfold(F.size(lattice), scoring.start(), advance, longest)), walk_back)
+
+
+def _unfold(count: Column, first: Column, step: Callable[[Column, Column], Column], memory: int) -> Column:
+    """Fold the places below ``count`` into an array that starts as ``first`` and grows at its front.
+
+    Growing an array copies it, so each stretch starts a new one from the ``memory`` newest elements,
+    which are all that ``step`` may look at.
+    """
 
-        return F.concat(F.array(F.array_min(F.transform(place.edges, along))), paths)
+    def over_stretch(arrays: Column, start: Column) -> Column:
+        places = F.sequence(start, F.least(start + STRETCH, count) - 1)
+        grown = F.aggregate(places, F.slice(arrays[0], 1, memory), step)
+        settled = F.slice(arrays[0], memory + 1, STRETCH)
+        return F.concat(F.array(grown, settled), F.slice(arrays, 2, F.size(arrays)))
 
-    return scoring.steps(F.aggregate(lattice, F.array(scoring.empty()), advance)[0])
+    starts = F.sequence(F.lit(0), count - 1, F.lit(STRETCH))
+    return F.flatten(F.aggregate(starts, F.array(F.array(first)), over_stretch))
 
 
 def _ids(steps: Column, byte_ids: Sequence[int]) -> Column:
     by_byte = constant_array(byte_ids).cast("array<int>")
 
     def spelled(step: Column) -> Column:
-        piece_id, end = (step % _END).cast("int"), (step % _RANK / _END).cast("int")
-        in_hex = matches(F.hex(F.substr("word", end, F.lit(1))), "..")
+        code = step % _WIDTH
+        in_hex = matches(F.regexp_replace(F.hex(code), "^1(00){0,3}", ""), "..")
         as_bytes = F.transform(in_hex, lambda byte: by_byte[F.conv(byte, 16, 10).cast("int")])
-        return F.when(piece_id == _UNKNOWN_ID, as_bytes).otherwise(F.array(piece_id))
+        return F.when(code >= _BYTES, as_bytes).otherwise(F.array(code.cast("int")))
 
     return F.flatten(F.transform(steps, spelled))

@@ -86,11 +86,6 @@ class WordCutter:
         words = pa.StringArray.from_buffers(len(borders) - 1, offsets, pa.py_buffer(utf8))
         return pa.ListArray.from_arrays(np.searchsorted(borders, text_borders), words)
 
-    def ids_of(self, word: str) -> list[int]:
-        """The model's own ids of one word, without the space that it puts before a whole text."""
-        encode = self._processor.encode
-        return encode(_SEPARATOR + word)[len(encode(_SEPARATOR)) :]
-
 
 def _pair_slots(text: str) -> np.ndarray:
     """A hash of every two neighbouring characters. A collision only leaves a word uncut."""

@@ -16,9 +16,6 @@ from formbook.llm.expressions import valid_text
 from formbook.llm.piece_model import PieceModel, WordCutter
 
 SHARDS = 1024
-# The fold over a word's lattice takes quadratic time. A longer run without any place to cut it, such
-# as a rule of dashes, gets the same ids from the model's own encoder.
-MAX_LATTICE_WORD = 256
 
 _IDS = pa.list_(pa.int32())
 _BLOCKS = pa.schema(
@@ -29,7 +26,6 @@ _BLOCKS = pa.schema(
         "indices": pa.binary(),
         "word_shards": pa.binary(),
         "words_by_shard": pa.list_(pa.string()),
-        "overlong_ids": pa.binary(),
     }
 )
 _ENCODED = pa.schema({"doc_id": pa.int64(), "text_hash": pa.int64(), "ids": _IDS})
@@ -55,12 +51,9 @@ def _as_block(docs: pa.RecordBatch, cutter: WordCutter) -> dict:
     by_frequency = np.argsort(-np.bincount(indices), kind="stable")
     ranks, words = np.argsort(by_frequency).astype(np.uint32), words.take(by_frequency)
 
-    hashes = np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_numpy(False)), np.uint32)
-    is_overlong = pc.utf8_length(words).to_numpy() > MAX_LATTICE_WORD
-    shards = np.where(is_overlong, SHARDS, hashes % SHARDS)
-    borders = borders_of(np.bincount(shards, minlength=SHARDS)[:SHARDS])
+    shards = np.fromiter(map(zlib.crc32, words.cast(pa.binary()).to_numpy(False)), np.uint32) % SHARDS
+    borders = borders_of(np.bincount(shards, minlength=SHARDS))
     by_shard = pa.ListArray.from_arrays(borders, words.take(np.argsort(shards, kind="stable")))
-    overlong = [cutter.ids_of(word) for word in words.filter(is_overlong).to_pylist()]
     return {
         "doc_ids": docs["doc_id"].to_pylist(),
         "text_hashes": docs["text_hash"].to_pylist(),
@@ -68,21 +61,24 @@ def _as_block(docs: pa.RecordBatch, cutter: WordCutter) -> dict:
         "indices": _by_byte(ranks[indices]),
         "word_shards": _by_byte(shards),
         "words_by_shard": pc.binary_join(by_shard, " ").to_pylist(),
-        "overlong_ids": _pack_ids(pa.array(overlong, _IDS)),
     }
 
 
 def answer_lists(word_lists: DataFrame, segmented: DataFrame) -> DataFrame:
-    """The ``packed`` ids of the ``words`` that each ``block`` lists for each ``shard``."""
+    """The ``packed`` ids of the ``words`` that each ``block`` lists for each ``shard``.
+
+    ``segmented`` has the ``ids`` of a shard's words, with a ``word_no`` that follows their first mention.
+    """
 
     def answer(lists: pa.Table, known: pa.Table) -> pa.Table:
+        lists = lists.sort_by("block")
         words, borders = flat_lists(pc.split_pattern(lists["words"].combine_chunks(), " "))
-        ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"].combine_chunks()))
+        ids = known.sort_by("word_no")["ids"].combine_chunks().take(words.dictionary_encode().indices)
         packed = [_pack_ids(ids[start:stop]) for start, stop in pairwise(borders)]
         return lists.select(["block", "shard"]).append_column("packed", pa.array(packed))
 
     # Spark refuses to cogroup two tables that share a column, unless one gives it a new name.
-    known = segmented.select(F.col("shard").alias("in_shard"), "word", "ids")
+    known = segmented.select(F.col("shard").alias("in_shard"), "word_no", "ids")
     together = word_lists.groupBy("shard").cogroup(known.groupBy("in_shard"))
     return together.applyInArrow(answer, "block long, shard long, packed binary")
 
@@ -92,7 +88,7 @@ def expand_blocks(blocks: DataFrame, answers: DataFrame) -> DataFrame:
 
     def expand(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         [block] = blocks.to_pylist()
-        word_ids = _unpack_ids([*answers.sort_by("shard")["packed"].to_pylist(), block["overlong_ids"]])
+        word_ids = _unpack_ids(answers.sort_by("shard")["packed"].to_pylist())
         places = np.argsort(np.argsort(_from_bytes(block["word_shards"]), kind="stable"))
         indices = _from_bytes(block["indices"])
         ids = joined_entries(word_ids.take(places), indices, np.array(block["word_counts"]))
@@ -111,7 +107,7 @@ def _pack_ids(word_ids: pa.Array) -> bytes:
 
 
 def _unpack_ids(parts: list[bytes]) -> pa.Array:
-    marked = np.concatenate([_from_bytes(part) for part in parts]).view(np.int32)
+    marked = np.concatenate([_from_bytes(part) for part in parts or [b""]]).view(np.int32)
     return pa.ListArray.from_arrays(np.append(np.flatnonzero(marked & 1), len(marked)), marked >> 1)
 
 

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.llm import piece_encoding
+from formbook.llm import piece_encoding, piece_lattice
 from formbook.llm.corpus import read_documents
+from formbook.llm.merge_forest import merge_forest
 from formbook.llm.piece_encoding import decode_ids, encode_documents
 from formbook.llm.piece_model import PieceModel, WordCutter
 from formbook.llm.queries import PIECE_MODEL, sentencepiece_ids
@@ -72,6 +73,40 @@ def test_a_unigram_model_takes_the_likeliest_path(stored):
     assert_encodes_like_the_library(stored(rows), rows, model)
 
 
+def test_very_long_words_and_tied_merges_go_through_the_fold(stored, model):
+    draw = random.Random(2)
+    texts = ["-" * 30_000, " " * 30_001 + "x", "".join(draw.choices("etaoinsr", k=30_000)), "\x00\x01𝒳"]
+    assert max(map(len, WordCutter(model).cut(pa.array(texts[2:3])).flatten().to_pylist())) > 1_000
+    assert len({model.scores()["▁" * n] for n in (2, 3, 4)}) == 1
+    assert_encodes_like_the_library(stored(numbered(texts)), numbered(texts), model)
+
+
+def test_equally_likely_paths_end_in_the_longest_piece_across_stretches(stored, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "STRETCH", 5)
+    model = unigram_model({"▁": -0.5, "a": -1.5, "b": -1.5, "aa": -3.0, "ab": -2.5, "ba": -2.5, "aaa": -4.5})
+    draw = random.Random(3)
+    rows = numbered("".join(draw.choices("aab", k=length)) for length in range(1, 60))
+    assert_encodes_like_the_library(stored(rows), rows, model)
+
+
+def test_the_forest_tells_the_last_piece_of_every_prefix(model):
+    merges, draw, encode = merge_forest(model.scores()), random.Random(4), model.processor().encode_as_pieces
+    pieces = list(merges)
+    marks = [piece for piece in pieces if len(set(piece)) < len(piece) and len(set(piece)) < 3]
+    for source in [pieces, marks] * 1_500:
+        text, numbers = "▁" + "".join(draw.choices(draw.choices(source, k=3), k=6)), [0]
+        for end in range(1, len(text) + 1):
+            endings = [text[start:end] for start in range(end) if text[start:end] in merges]
+            last = next(piece for piece in endings if numbers[-merges[piece].back] in merges[piece].follows)
+            numbers.append(merges[last].number)
+            assert end == 1 or last == encode(text[1:end])[-1]
+
+
+def test_odd_rows_come_back_from_their_ids(odd_docs, model):
+    decoded = encode_documents(odd_docs, model).select("doc_id", decode_ids(F.col("ids"), model))
+    assert Counter(decoded.collect()) == Counter((row[0], row[1] or "") for row in ODD_DOCUMENTS)
+
+
 def test_decoding_skips_what_is_no_piece_and_mends_broken_bytes(table, model):
     hello, lead_byte = model.processor().encode("Hello 🦊"), model.byte_ids()[0xC3]
     ids = table("ids array<int>", [(None,), ([],), ([1, *hello, None, -1, 10**6, 2],), ([lead_byte],)])
