@@ -1,5 +1,8 @@
 """Small expressions over single values that several operators share."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +42,18 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def is_among(name: str, values: Collection[str | int | date]) -> Column:
+    """Like ``isin`` for long lists, where that calls the JVM several times for each value."""
+    return F.expr(f"{name} IN ({', '.join(map(sql_literal, values))})") if values else F.lit(False)
+
+
+def sql_literal(value: str | int | date) -> str:
+    """A value as it can be written inside an SQL expression. Text is in hex, which needs no escaping."""
+    if isinstance(value, str):
+        return f"string(X'{value.encode().hex()}')"
+    return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}L"
+
+
 def quoted(name: str) -> str:
     """A column name as it must be written inside an SQL expression."""
     return "`" + name.replace("`", "``") + "`"

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
@@ -26,7 +26,7 @@ from formbook.ml.features import (
 from formbook.ml.logistic import fit_logistic
 from formbook.operators.dedup import stack
 from formbook.sources import files
-from formbook.sources.versioned import add_version, current_versions
+from formbook.sources.versions import add_version, current_versions
 
 # A forest holds one bagging weight per tree and row, so its tasks get few rows.
 FOREST_ROWS_PER_TASK = 100_000
@@ -34,6 +34,7 @@ MIN_FOREST_TASKS = 8
 PARALLEL_FITS = 3
 RIDGE_PENALTY = 1_000
 
+_IS_FOREST = "_FOREST"
 # Without this, a forest that saw only home losses would have no probability for a win.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -83,6 +84,11 @@ def logistic_terms(model: PipelineModel) -> dict[str, float]:
     return model.stages[-1].getOrDefault("terms")
 
 
+def logistic_status(model: PipelineModel) -> dict:
+    """Whether the fit ``converged``, and its ``steps``, each of which scanned the table once."""
+    return model.stages[-1].getOrDefault("status")
+
+
 def train_forest(
     train: DataFrame,
     features: Sequence[str] | None = None,
@@ -181,7 +187,13 @@ def persist_model(
     spark: SparkSession, model: PipelineModel, path: str, note: Mapping | None = None
 ) -> None:
     """Save a model with its feature list. The earlier one stays in use until this is complete."""
-    add_version(spark, path, model.save, note=note)
+
+    def write(folder: str) -> None:
+        model.save(folder)
+        if [type(stage) for stage in model.stages] == [VectorAssembler, _ForestModel]:
+            files.write_text(spark, files.join(folder, _IS_FOREST), "")
+
+    add_version(spark, path, write, note=note)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:
@@ -189,15 +201,19 @@ def has_model(spark: SparkSession, path: str) -> bool:
     return bool(current_versions(spark, path))
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load the newest completely saved model."""
-    versions = current_versions(spark, path)
+def load_model(spark: SparkSession, path: str, as_of: str | None = None) -> PipelineModel:
+    """Load the newest completely saved model, or the revision ``as_of``.
+
+    Its folder is an ordinary ``PipelineModel``. Forests merely have a quicker way in, where it works.
+    """
+    versions = current_versions(spark, path, as_of)
     if not versions:
         raise FileNotFoundError(f"No completely saved model at {path}")
-    folder = files.join(versions[-1], "stages")
-    first, *_, last = [files.join(folder, name) for name in files.child_names(spark, folder)]
-    if _Forest.__name__ in last.removeprefix(folder):
-        return PipelineModel([VectorAssembler.load(first), _ForestModel.load(last)])
+    if files.exists(spark, files.join(versions[-1], _IS_FOREST)):
+        stages = files.join(versions[-1], "stages")
+        first, last = [files.join(stages, name) for name in files.child_folders(spark, stages)]
+        with suppress(AttributeError):
+            return PipelineModel([VectorAssembler.load(first), _ForestModel.load(last)])
     return PipelineModel.load(versions[-1])
 
 

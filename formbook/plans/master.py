@@ -1,5 +1,6 @@
 """Jobs that keep the games master current from schedule snapshots, and what is built on it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ from formbook.ml.metrics import quality
 from formbook.ml.models import load_model, persist_model, score, train_forest
 from formbook.ml.split import split_matchups, train_and_test
 from formbook.operators.audits import compare_with_master
-from formbook.operators.dedup import dedup_keep_last, upsert_games
+from formbook.operators.dedup import upsert_games
 from formbook.operators.form import add_form
-from formbook.operators.joins import having_keys
 from formbook.operators.master import (
     fill_gaps_from_master,
     find_id_twins,
@@ -24,9 +24,10 @@ from formbook.operators.matchups import model_rows, unpivot_sides
 from formbook.operators.schedule import completed_games, flatten_results, parse_snapshots
 from formbook.plans.features import team_lines
 from formbook.plans.schedule import all_listings
+from formbook.sources.arrivals import NewSnapshots, new_snapshots
 from formbook.sources.csv_tables import scan_csv, write_csv
-from formbook.sources.landed import read_games_master, read_snapshots
-from formbook.sources.scratch import materialize
+from formbook.sources.landed import read_games_master
+from formbook.sources.scratch import materialize, materialize_all
 from formbook.sources.versioned import VersionedTable, read_saved
 from formbook.sources.workspace import Workspace
 
@@ -36,6 +37,9 @@ CLEAN_GAMES = "master/clean_games"
 TEAM_GAMES = "master/team_games"
 MODEL_DATA = "master/model_data"
 FOREST = "master/forest"
+CLEAN_GAMES_CSV = "clean_games"
+
+_RESULTS = schemas.record(schemas.STORED_MASTER, listings=schemas.LONG)
 
 
 @dataclass(frozen=True)
@@ -50,45 +54,52 @@ class Refresh:
 def refresh_games(workspace: Workspace, data_dir: str) -> Refresh:
     """Merge the results of the snapshots not yet applied into the stored master.
 
-    Only those snapshots are parsed, and only results that beat the stored row are written. A first
-    run starts from the landed master, or from an empty one if none has landed.
+    Only those snapshots are read and parsed, and only results that beat the stored row are written.
+    """
+    applied, first_run = snapshot_log(workspace, APPLIED_SNAPSHOTS), not workspace.has(MASTER)
+    new = new_snapshots(workspace.spark, data_dir, None if first_run else applied.read())
+    refresh = merge_results(workspace, data_dir, stored_results(workspace.spark, new))
+    # Noted last: after a stop before this, the same snapshots come again and beat no row.
+    if first_run or not new.ids.isEmpty():
+        applied.merge(new.ids)
+    return refresh
+
+
+def snapshot_log(workspace: Workspace, name: str) -> VersionedTable:
+    """A table of the snapshot ids that a job has applied."""
+    return workspace.table(name, schemas.record(snapshot_id=schemas.LONG), ["snapshot_id"])
+
+
+def stored_results(spark: SparkSession, snapshots: NewSnapshots) -> DataFrame:
+    """Parse snapshots into a scratch table of their ``last_results``."""
+    batches = snapshots.batches()
+    results = (last_results(flatten_results(parse_snapshots(batch))) for batch in batches)
+    stored = materialize_all(spark, results, _RESULTS, "results")
+    return materialize(_last_per_game(stored, ["snapshot_id"]), "results") if snapshots.in_files else stored
+
+
+def merge_results(workspace: Workspace, data_dir: str, results: DataFrame) -> Refresh:
+    """Merge one result per game into the stored master.
+
+    A first run starts from the landed master, or from an empty one if none has landed.
     """
-    spark = workspace.spark
     table = workspace.table(MASTER, schemas.STORED_MASTER, ["game_id"], ["snapshot_id"], ["game_id"])
-    snapshot_ids = schemas.record(snapshot_id=schemas.LONG)
-    applied = workspace.table(APPLIED_SNAPSHOTS, snapshot_ids, ["snapshot_id"])
-    first_run = not table.exists()
-    snapshots = read_snapshots(spark, data_dir)
-    if not first_run:
-        snapshots = _not_among(snapshots, applied.read())
-    results = materialize(last_results(flatten_results(parse_snapshots(snapshots))), "results")
     found = results.count()
-
-    if first_run:
-        master = _landed_master(spark, data_dir)
+    if table.exists():
+        before = workspace.note(MASTER).get("rows") or table.read().count()
+        after = _merge_newer(table, results, before) if found else before
+        master = table.read()
+    else:
+        master = _landed_master(workspace.spark, data_dir)
         before = master.count()
         if found:
             table.replace(upsert_games(master, results, table.order))
             master = table.read()
         after = master.count()
-    else:
-        before = workspace.note(MASTER).get("rows") or table.read().count()
-        after = _merge_newer(table, results, before) if found else before
-        master = table.read()
-    # Noted last: after a stop before this, the same snapshots come again and beat no row.
-    if first_run or not snapshots.isEmpty():
-        applied.merge(snapshots)
     workspace.report("upsert_games_master", rows_before=before, results=found, rows_after=after)
     return Refresh(master, after, found)
 
 
-def _not_among(snapshots: DataFrame, applied: DataFrame) -> DataFrame:
-    """The snapshots with other ids than those applied. Stored bodies outside their range are skipped."""
-    new = materialize(snapshots.select("snapshot_id").subtract(applied), "new-snapshots")
-    low, high = new.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-    return having_keys(snapshots.where(F.col("snapshot_id").between(low, high)), new)
-
-
 def _merge_newer(table: VersionedTable, results: DataFrame, rows: int) -> int:
     """Merge the results that are newer than the stored rows; return the table's size after that."""
     stored = table.read_matching(results.select("game_id"))
@@ -108,9 +119,14 @@ def chosen_master(spark: SparkSession, data_dir: str, master: str | None) -> Dat
 
 
 def last_results(listings: DataFrame) -> DataFrame:
-    """The last listed result of every game, as a row of the stored master."""
-    results = dedup_keep_last(completed_games(listings), ["game_id"], schemas.LISTING_KEY)
-    return results.select(schemas.STORED_MASTER.names)
+    """The last listed result of every game as a row of the stored master, and how many it had."""
+    return _last_per_game(completed_games(listings).withColumn("listings", F.lit(1)), schemas.LISTING_KEY)
+
+
+def _last_per_game(results: DataFrame, order: list[str]) -> DataFrame:
+    last = F.max_by(F.struct(*schemas.STORED_MASTER.names[1:]), F.struct(*order))
+    counted = results.groupBy("game_id").agg(last.alias("last"), F.sum("listings").alias("listings"))
+    return counted.select("game_id", "last.*", "listings")
 
 
 def _landed_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +160,7 @@ def label_clean_games(
 
 def export_clean_games(workspace: Workspace, master: DataFrame) -> DataFrame:
     """Write a master's labelled games as CSV and return them as they read back."""
-    clean, path = label_games(master), workspace.path("clean_games")
+    clean, path = label_games(master), workspace.path(CLEAN_GAMES_CSV)
     write_csv(clean, path)
     return scan_csv(workspace.spark, path, clean.schema)
 
@@ -159,15 +175,34 @@ def refresh_team_form(
 ) -> DataFrame:
     """Refresh the master, label its games and roll each team's points, all under ``master``.
 
-    The last two tables are rebuilt from the master every time, so a rerun heals a stopped run.
+    The last two tables are rebuilt unless they stem from the current master, so a rerun heals a
+    stopped run and one without news writes nothing.
     """
     workspace = Workspace(spark, output_dir)
     return _save_team_rows(workspace, refresh_games(workspace, data_dir).master)
 
 
 def _save_team_rows(workspace: Workspace, master: DataFrame) -> DataFrame:
-    clean = workspace.write(CLEAN_GAMES, label_games(master))
-    return workspace.write(TEAM_GAMES, rolling_team_rows(clean))
+    clean = _from_master(workspace, CLEAN_GAMES, lambda: label_games(master))
+    return _from_master(workspace, TEAM_GAMES, lambda: rolling_team_rows(clean))
+
+
+def save_matchups(workspace: Workspace, master: DataFrame) -> DataFrame:
+    """Save a refreshed master's clean games, its team rows and their matchups, and return those."""
+    team_rows = _save_team_rows(workspace, master)
+    return _from_master(workspace, MODEL_DATA, lambda: model_rows(team_rows))
+
+
+def _from_master(workspace: Workspace, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    made_from = {MASTER: workspace.revision(MASTER)}
+    if made_from[MASTER] and workspace.note(name) == made_from:
+        return workspace.read(name)
+    return workspace.write(name, build(), note=made_from)
+
+
+def holdout(model_data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and test rows of saved matchups."""
+    return train_and_test(split_matchups(feature_matrix(model_data)))
 
 
 def refresh_and_retrain(
@@ -184,8 +219,8 @@ def refresh_and_retrain(
     """
     workspace = Workspace(spark, output_dir)
     refresh = refresh_games(workspace, data_dir)
-    model_data = workspace.write(MODEL_DATA, model_rows(_save_team_rows(workspace, refresh.master)))
-    train, test = train_and_test(split_matchups(feature_matrix(model_data)))
+    model_data = save_matchups(workspace, refresh.master)
+    train, test = holdout(model_data)
 
     path = workspace.path(FOREST)
     made_from = {MASTER: workspace.revision(MASTER), "trees": trees, "max_depth": max_depth}

@@ -1,10 +1,13 @@
 """CSV tables that spreadsheets can open and that read back without loss."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from formbook.sources.publishing import published_path, publishing
+
 # Quotes are doubled as in RFC 4180, and spaces are data.
 _DIALECT = {
     "header": True,
@@ -19,10 +22,17 @@ _NULL_TEXT = chr(0xFFFF) + chr(0xFFFE)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write UTF-8 files with a header and ISO dates, replacing earlier output."""
-    df.write.mode("overwrite").partitionBy(*partition_by).options(
-        **_DIALECT, encoding="UTF-8", lineSep="\n", partitionOverwriteMode="static"
-    ).csv(str(path))
+    """Publish UTF-8 files with a header and ISO dates. Earlier output stays until all are written."""
+    with staged_csv(df, path, partition_by):
+        pass
+
+
+@contextmanager
+def staged_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
+    """Write the files of ``write_csv``, give the block their folder, and publish them if it ends well."""
+    with publishing(df.sparkSession, path) as staged:
+        df.write.partitionBy(*partition_by).options(**_DIALECT, encoding="UTF-8", lineSep="\n").csv(staged)
+        yield staged
 
 
 def scan_csv(
@@ -45,4 +55,4 @@ def scan_csv(
         enforceSchema=False,
         nullValue="" if empty_as_null else _NULL_TEXT,
     )
-    return reader.csv(str(path), schema=schema, inferSchema=schema is None, lineSep=line_end)
+    return reader.csv(published_path(spark, path), schema, inferSchema=schema is None, lineSep=line_end)

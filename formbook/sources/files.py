@@ -3,6 +3,9 @@
 They go through Hadoop's file system layer, so every scheme that Spark can write to works.
 """
 
+import re
+from datetime import datetime, timedelta
+
 from pyspark.sql import SparkSession
 
 _DONE = "_DONE"
@@ -25,12 +28,45 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling of a path: absolute, with its scheme and without ``..``."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder, none if it is not there."""
+    return sorted(child.getPath().getName() for child in _children(spark, folder))
+
+
+def child_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Like ``child_names``, without the files."""
+    return sorted(child.getPath().getName() for child in _children(spark, folder) if child.isDirectory())
+
+
+def _children(spark: SparkSession, folder: str) -> list:
     file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(child.getPath().getName() for child in file_system.listStatus(location))
+    return list(file_system.listStatus(location)) if file_system.exists(location) else []
+
+
+def next_number(spark: SparkSession, folder: str) -> str:
+    """The ten digits after the highest that begin a name in a folder."""
+    numbers = [int(name[:10]) for name in child_names(spark, folder) if re.match(r"\d{10}-", name)]
+    return f"{max(numbers, default=0) + 1:010d}"
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file or folder last changed, in UTC."""
+    file_system, location = locate(spark, path)
+    milliseconds = file_system.getFileStatus(location).getModificationTime()
+    return datetime(1970, 1, 1) + timedelta(milliseconds=milliseconds)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
@@ -71,5 +107,5 @@ def is_done(spark: SparkSession, folder: str) -> bool:
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

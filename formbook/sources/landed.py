@@ -71,7 +71,12 @@ def scan_game_logs(
 
 def scan_schedule_json(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of saved responses as schedule snapshots."""
-    return as_snapshots(spark.read.load(str(folder), "binaryFile", **RESPONSE_FILES))
+    return as_snapshots(scan_response_files(spark, folder))
+
+
+def scan_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per saved response. A file is opened only if its ``content`` is used."""
+    return spark.read.load(str(folder), "binaryFile", **RESPONSE_FILES)
 
 
 def as_snapshots(responses: DataFrame) -> DataFrame:

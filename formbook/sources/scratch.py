@@ -3,13 +3,15 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formbook.sources import files
+from formbook.sources.literal import empty_table
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch paths made in the current scope")
 
@@ -75,6 +77,16 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_all(
+    spark: SparkSession, tables: Iterable[DataFrame], schema: StructType, label: str
+) -> DataFrame:
+    """Like ``materialize`` for the rows of any number of tables, written one after another."""
+    path = scratch_path(spark, label)
+    for table in tables:
+        table.select(schema.names).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
+
+
 def materialize_bucketed(df: DataFrame, key: str, label: str, buckets: int | None = None) -> DataFrame:
     """Like ``materialize``, but in buckets of ``key``: joins on it leave these rows where they are.
 

@@ -1,13 +1,7 @@
-"""Stored tables that are updated by adding a folder, never by changing one.
-
-A lazy plan cannot overwrite the files it reads, and a stop in the middle of a rewrite would lose
-the table. So every save goes to a new numbered folder, which counts once it is marked as done. A
-``note`` saved with it, such as a job's progress, takes effect in the same step. One job at a time
-may write to a table.
-"""
+"""Stored tables that are updated by adding a version, never by changing one."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,59 +13,26 @@ from formbook.operators.dedup import dedup_keep_last
 from formbook.operators.joins import having_keys
 from formbook.sources import files
 from formbook.sources.literal import empty_table
+from formbook.sources.skipping import SMALL_PAGES, WantedKeys
+from formbook.sources.versions import (
+    CHANGES,
+    FULL,
+    GATHERED,
+    add_version,
+    current_note,
+    current_versions,
+    version_names,
+)
 
 BUCKETS_SETTING = "spark.formbook.stateBuckets"
 BUCKETS = 16
 
-# A version holds the whole table, one merge's rows, or all rows merged since the last full version.
-_KINDS = _FULL, _CHANGES, _GATHERED = "full", "changes", "gathered"
-_LAYOUT, _NOTE = "_layout.json", "_note.json"
+_LAYOUT = "_layout.json"
+# Marks a full version that only stores the rows of the versions before it anew.
+_SAME_ROWS = "_SAME_ROWS"
 _BUCKET = "bucket"
 
 
-def add_version(
-    spark: SparkSession,
-    root: str,
-    write: Callable[[str], None],
-    kind: str = _FULL,
-    note: Mapping | None = None,
-) -> str:
-    """Let ``write`` fill the next folder under ``root``, make that folder count and return it."""
-    number = max((int(name.split("-")[0]) for name in _version_names(spark, root)), default=0) + 1
-    folder = files.join(root, f"{number:010d}-{kind}")
-    write(folder)
-    if note:
-        files.write_text(spark, files.join(folder, _NOTE), json.dumps(note))
-    files.mark_done(spark, folder)
-    return folder
-
-
-def current_versions(spark: SparkSession, root: str) -> list[str]:
-    """The newest finished full version and the finished changes after it, oldest first."""
-    current = []
-    for name in reversed(_version_names(spark, root)):
-        superseded = current and current[0].endswith(_GATHERED) and not name.endswith(_FULL)
-        if not superseded and files.is_done(spark, files.join(root, name)):
-            current.insert(0, files.join(root, name))
-            if name.endswith(_FULL):
-                break
-    return current
-
-
-def revision(spark: SparkSession, root: str) -> str | None:
-    """The name of the newest finished version, which changes with every save."""
-    versions = current_versions(spark, root)
-    return versions[-1].rpartition("/")[2] if versions else None
-
-
-def current_note(spark: SparkSession, root: str) -> dict:
-    """What was noted with the newest finished version."""
-    name = revision(spark, root)
-    if not name or not files.exists(spark, path := files.join(root, name, _NOTE)):
-        return {}
-    return json.loads(files.read_text(spark, path))
-
-
 def save_table(
     df: DataFrame, root: str, partition_by: Sequence[str] = (), note: Mapping | None = None
 ) -> None:
@@ -84,17 +45,18 @@ def save_table(
     add_version(df.sparkSession, root, write, note=note)
 
 
-def read_saved(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows of any table that a job has saved."""
-    schema, layout = _read_layout(spark, root)
+def read_saved(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The rows of any table that a job has saved, now or ``as_of`` an earlier revision."""
+    versions = current_versions(spark, root, as_of)
+    schema, layout = _read_layout(spark, root, versions)
     if layout:
-        return VersionedTable(spark, root, schema, **layout).read()
-    return spark.read.schema(schema).parquet(*current_versions(spark, root)).select(schema.names)
+        return VersionedTable(spark, root, schema, **layout).read(as_of)
+    return spark.read.schema(schema).parquet(*versions).select(schema.names)
 
 
 def takes_merges(spark: SparkSession, root: str) -> bool:
     """Whether a saved table has a key, so that it can be opened as a ``VersionedTable``."""
-    return bool(_read_layout(spark, root)[1])
+    return bool(_read_layout(spark, root, current_versions(spark, root))[1])
 
 
 def _write_layout(spark: SparkSession, folder: str, schema: StructType, **layout) -> None:
@@ -102,18 +64,13 @@ def _write_layout(spark: SparkSession, folder: str, schema: StructType, **layout
     files.write_text(spark, files.join(folder, _LAYOUT), text)
 
 
-def _read_layout(spark: SparkSession, root: str) -> tuple[StructType, dict]:
-    versions = current_versions(spark, root)
+def _read_layout(spark: SparkSession, root: str, versions: list[str]) -> tuple[StructType, dict]:
     if not versions:
         raise FileNotFoundError(f"No completely saved table at {root}")
     layout = json.loads(files.read_text(spark, files.join(versions[0], _LAYOUT)))
     return StructType.fromJson(layout.pop("schema")), layout
 
 
-def _version_names(spark: SparkSession, root: str) -> list[str]:
-    return [name for name in files.child_names(spark, root) if name.endswith(_KINDS)]
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A Parquet table with one row per non-null key.
@@ -124,7 +81,8 @@ class VersionedTable:
     rewritten only once they amount to ``rewrite_share`` of it.
 
     With ``lookup`` columns, whose values must never change for a key, rows lie in ``buckets``
-    folders by a hash of those, and ``read_matching`` opens only the folders that it needs.
+    folders by a hash of those, sorted by them and in small pages. ``read_matching`` then opens only
+    the folders that it needs, and in them only the pages.
 
     Versions that this very object wrote are removed one compaction after they were superseded, so a
     long stream does not pile them up. Versions from other runs are never removed.
@@ -144,31 +102,51 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
         """A table that some job has saved, with the schema and layout that it was saved with."""
-        schema, layout = _read_layout(spark, root)
+        schema, layout = _read_layout(spark, root, current_versions(spark, root))
         return cls(spark, root, schema, **layout)
 
     def exists(self) -> bool:
         """Whether anything has been saved yet."""
         return bool(current_versions(self.spark, self.root))
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. The DataFrame outlasts at least ``compact_after`` merges."""
-        return self._read_buckets(None)
+    def read(self, as_of: str | None = None) -> DataFrame:
+        """The rows now or ``as_of`` a revision. The DataFrame outlasts ``compact_after`` merges."""
+        return self._read(current_versions(self.spark, self.root, as_of), None, F.lit(True))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys``, from their buckets and within their range alone."""
-        bucket = self._bucket() if self.lookup and {*self.lookup} <= {*keys.columns} else None
-        ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
-        buckets = F.lit(None) if bucket is None else F.collect_set(bucket)
-        wanted, *bounds = keys.agg(buckets, *ranges).first()
-        rows = self._read_buckets(wanted)
-        for name, (low, high) in zip(keys.columns, bounds):
-            rows = rows.where(F.col(name).between(low, high))
+        """The rows that match a row of ``keys``, whose columns are texts, integers or dates."""
+        by_bucket = bool(self.lookup) and {*self.lookup} <= {*keys.columns}
+        wanted = WantedKeys.of(keys.withColumn(_BUCKET, self._bucket()) if by_bucket else keys)
+        # All stored rows of a key agree in these columns, so none is skipped that would have won.
+        fixed = [name for name in keys.columns if name in {*self.lookup, *self.key}]
+        buckets = wanted.values(_BUCKET) if by_bucket else None
+        rows = self._read(current_versions(self.spark, self.root), buckets, wanted.predicate(fixed))
         return having_keys(rows, keys)
 
+    def changed_since(self, revision: str) -> DataFrame | None:
+        """The keys merged or withdrawn after a revision, for the tables that are made from this one.
+
+        None if any row may have changed, because the table was replaced or later versions were expired.
+        """
+        later = [name for name in version_names(self.spark, self.root) if name > revision]
+        if later and int(later[-1][:10]) - int(revision[:10]) != len(later):
+            return None
+        folders = [files.join(self.root, name) for name in later]
+        finished = [folder for folder in folders if files.is_done(self.spark, folder)]
+        rewrites = [files.join(folder, _SAME_ROWS) for folder in finished if folder.endswith(FULL)]
+        if not all(files.exists(self.spark, mark) for mark in rewrites):
+            return None
+        merges = [folder for folder in finished if folder.endswith(CHANGES)]
+        return self._scan_changes(merges, None).select(*self.key).distinct()
+
     def replace(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Save ``rows`` as the whole table."""
-        self._add(rows.select(self.schema.names), _FULL, note)
+        self._add(rows.select(self.schema.names), FULL, note)
+
+    def rewrite(self) -> None:
+        """Store the saved rows and their note anew, as one version in this table's layout."""
+        rows, note = read_saved(self.spark, self.root), current_note(self.spark, self.root)
+        self._add(rows.select(self.schema.names), FULL, note, same_rows=True)
 
     def merge(
         self, rows: DataFrame, replacing: DataFrame | None = None, note: Mapping | None = None
@@ -186,7 +164,7 @@ class VersionedTable:
         if replacing is not None:
             withdrawn = self.read_matching(replacing)
             changes = changes.unionByName(_as_changes(withdrawn, merge_no, live=False))
-        self._add(changes, _CHANGES, note)
+        self._add(changes, CHANGES, note)
         if merge_no >= self.compact_after:
             self._compact(note)
 
@@ -194,7 +172,7 @@ class VersionedTable:
         values = [F.col(name).cast(self.schema[name].dataType) for name in self.lookup]
         return F.pmod(F.xxhash64(*values), F.lit(self.buckets))
 
-    def _add(self, rows: DataFrame, kind: str, note: Mapping | None) -> None:
+    def _add(self, rows: DataFrame, kind: str, note: Mapping | None, same_rows: bool = False) -> None:
         folders = [_BUCKET] if self.lookup else []
         if folders:
             # Rebalancing gathers each bucket in few files, but splits the bucket of a hot key.
@@ -203,18 +181,19 @@ class VersionedTable:
 
         def write(folder: str) -> None:
             in_order = rows.sortWithinPartitions(*folders, *self.lookup, *self.key)
-            in_order.write.partitionBy(*folders).parquet(folder)
+            in_order.write.options(**SMALL_PAGES if self.lookup else {}).partitionBy(*folders).parquet(folder)
             _write_layout(self.spark, folder, self.schema, **layout)
+            if same_rows:
+                files.write_text(self.spark, files.join(folder, _SAME_ROWS), "")
 
         self._written.append(add_version(self.spark, self.root, write, kind, note))
 
-    def _read_buckets(self, buckets: Sequence[int] | None) -> DataFrame:
-        versions = current_versions(self.spark, self.root)
-        base = self._scan(versions[:1], self.schema, buckets)
+    def _read(self, versions: list[str], buckets: Sequence[int] | None, wanted: Column) -> DataFrame:
+        base = self._scan(versions[:1], self.schema, buckets).where(wanted)
         if len(versions) <= 1:
             return base
 
-        changes = self._scan_changes(versions[1:], buckets)
+        changes = self._scan_changes(versions[1:], buckets).where(wanted)
         key = list(self.key)
         touched = changes.select(key)
         if self.order:
@@ -246,9 +225,9 @@ class VersionedTable:
         full, *later = superseded = current_versions(self.spark, self.root)
         changes = self._scan_changes(later, None)
         if changes.count() >= self.rewrite_share * self._scan([full], self.schema, None).count():
-            self.replace(self.read(), note)
+            self.rewrite()
         else:
-            self._add(self._newest(changes).withColumn("_merge_no", F.lit(1)), _GATHERED, note)
+            self._add(self._newest(changes).withColumn("_merge_no", F.lit(1)), GATHERED, note)
         in_use = {*superseded, *current_versions(self.spark, self.root)}
         for folder in [folder for folder in self._written if folder not in in_use]:
             file_system, location = files.locate(self.spark, folder)

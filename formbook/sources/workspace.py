@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from formbook.sources import files, versioned
+from formbook.sources import files, versioned, versions
+from formbook.sources.publishing import publishing
 from formbook.sources.scratch import scratch_path
 from formbook.sources.versioned import VersionedTable
 
@@ -36,10 +37,10 @@ class Workspace:
         return self.read(name)
 
     def export(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Save a table that no job reads as a plain Parquet folder, in place of earlier output."""
+        """Publish a table that no job reads as a plain Parquet folder, once it is complete."""
         path = self.path(name)
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
+        with publishing(self.spark, path) as staged:
+            df.write.partitionBy(*partition_by).parquet(staged)
         return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
 
     def has(self, name: str) -> bool:
@@ -48,15 +49,15 @@ class Workspace:
 
     def revision(self, name: str) -> str | None:
         """The name of a table's current version, if it has one."""
-        return versioned.revision(self.spark, self.path(name))
+        return versions.revision(self.spark, self.path(name))
 
     def note(self, name: str) -> dict:
         """What was noted with the current version of a table or model."""
-        return versioned.current_note(self.spark, self.path(name))
+        return versions.current_note(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a saved table."""
-        return versioned.read_saved(self.spark, self.path(name))
+    def read(self, name: str, as_of: str | None = None) -> DataFrame:
+        """The rows of a saved table, now or ``as_of`` an earlier revision."""
+        return versioned.read_saved(self.spark, self.path(name), as_of)
 
     def table(
         self,
@@ -70,8 +71,20 @@ class Workspace:
         path = self.path(name)
         if self.has(name) and versioned.takes_merges(self.spark, path):
             return VersionedTable.open(self.spark, path)
+        return self.new_table(name, schema, key=key, order=order, lookup=lookup)
+
+    def new_table(self, name: str, schema: StructType, **layout: Sequence[str]) -> VersionedTable:
+        """Like ``table`` for one that is about to be replaced, whatever its columns were before."""
         buckets = int(self.spark.conf.get(versioned.BUCKETS_SETTING, str(versioned.BUCKETS)))
-        return VersionedTable(self.spark, path, schema, key, order, lookup, buckets)
+        return VersionedTable(self.spark, self.path(name), schema, buckets=buckets, **layout)
+
+    def updatable(self, name: str, key: Sequence[str], lookup: Sequence[str]) -> VersionedTable:
+        """A saved table, ready for merges. The first call after a full build lays it out for them."""
+        if versioned.takes_merges(self.spark, self.path(name)):
+            return VersionedTable.open(self.spark, self.path(name))
+        table = self.table(name, self.read(name).schema, key, lookup=lookup)
+        table.rewrite()
+        return table
 
     def report(self, job: str, **figures) -> None:
         """Log a job's key figures and keep them as ``reports/JOB.json``."""
