@@ -1,11 +1,12 @@
-"""Logistic regression by Newton steps, each made of two sums over the table.
+"""Logistic regression by Newton steps, each made of one scan of the table.
 
 MLlib's solver scales every feature by its standard deviation. After a single mistyped statistic, all
 other values of the affected features then look alike to it, and it stops short of the minimum.
 Newton steps need no scaling, and about five of them do even for nearly collinear rolling means.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+import warnings
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,19 @@ _STEP_SHARES = 0.5 ** np.arange(32)
 _SETTLED = 1e-4
 
 
+class UnconvergedFit(RuntimeWarning):
+    """A fit used up its steps before it settled."""
+
+
 class LogisticModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the ``probability`` of both classes, from an intercept and the weights of some columns."""
 
-    def __init__(self, intercept: float = 0.0, weights: Mapping[str, float] | None = None):
+    def __init__(self, terms: Mapping[str, float] | None = None, converged: bool = True, steps: int = 0):
         super().__init__()
         self.terms = Param(self, "terms", "the intercept and then the weight of each column")
-        self.set(self.terms, {"intercept": intercept, **(weights or {})})
+        self.status = Param(self, "status", "whether the fit converged, and how many steps it took")
+        self.set(self.terms, dict(terms or {}))
+        self.set(self.status, {"converged": converged, "steps": steps})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         (_, intercept), *weights = self.getOrDefault(self.terms).items()
@@ -42,52 +49,51 @@ def fit_logistic(examples: DataFrame, max_steps: int) -> LogisticModel:
     """Minimise the summed log loss plus half the squared weights.
 
     The first column is the 0/1 label and the others are finite features. Pass a cached table. If
-    all labels are equal, the intercept is infinite and the weights are 0.
+    all labels are equal, the intercept is infinite and the weights are 0. A fit that has not settled
+    after ``max_steps`` warns, and returns its best terms so far with that status.
     """
     label, *features = examples.columns
+    names = ["intercept", *features]
     extremes = [f"max(abs({quoted(name)}))" for name in features]
     win_share, *largest = examples.selectExpr(f"avg({quoted(label)})", "1", *extremes).first()
     if win_share in (0, 1):
-        return LogisticModel(np.inf if win_share else -np.inf, dict.fromkeys(features, 0.0))
+        return LogisticModel(dict.fromkeys(names, 0.0) | {"intercept": np.inf if win_share else -np.inf})
 
     penalties = np.array([0.0] + [1.0] * len(features))
-    terms = np.zeros(len(penalties))
-    for _ in range(max_steps):
-        slope, curvature = _derivatives(examples, terms)
-        step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * terms)
+    terms = step = np.zeros(len(names))
+    for step_no in range(1, max_steps + 1):
         trials = terms - np.outer(_STEP_SHARES, step)
-        before, terms = terms, trials[np.argmin(_losses(examples, trials) + trials**2 @ penalties / 2)]
-        if np.abs(terms - before) @ largest < _SETTLED:
-            break
-    intercept, *weights = terms.tolist()
-    return LogisticModel(intercept, dict(zip(features, weights)))
-
-
-def _derivatives(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    def of_rows(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        chances = np.exp(-np.logaddexp(0, -design @ terms))
-        return np.vstack([chances - labels, design.T * chances * (1 - chances)]) @ design
-
-    slope, *curvature = _summed(examples, of_rows).reshape(-1, len(terms))
-    # Beside huge values the penalty is lost to rounding, and this keeps the matrix invertible.
-    return slope, curvature * (1 + 1e-14 * np.eye(len(terms)))
-
-
-def _losses(examples: DataFrame, trials: np.ndarray) -> np.ndarray:
-    def of_rows(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return np.logaddexp(0, trials @ design.T * (1 - 2 * labels)).sum(axis=1)
-
-    return _summed(examples, of_rows)
-
-
-def _summed(examples: DataFrame, of_rows: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flattened sum of what ``of_rows`` makes of each batch's design matrix and labels."""
+        losses, slope, curvature = _scan(examples, trials)
+        if best := np.argmin(losses + trials**2 @ penalties / 2):
+            step = step * _STEP_SHARES[best]
+        else:
+            terms = trials[0]
+            step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * terms)
+        if np.abs(step) @ largest < _SETTLED:
+            return LogisticModel(dict(zip(names, (terms - step).tolist())), steps=step_no)
+    warnings.warn(f"The logistic fit has not settled after {max_steps} steps.", UnconvergedFit, stacklevel=2)
+    return LogisticModel(dict(zip(names, terms.tolist())), converged=False, steps=max_steps)
+
+
+def _scan(examples: DataFrame, trials: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The loss at every trial, and its slope and curvature at the first, which is the whole step.
+
+    The whole step is nearly always the best, and then the next one follows from this same scan.
+    """
 
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(trials) + trials.shape[1] * (trials.shape[1] + 1))
         for batch in batches:
             labels, *features = (column.to_numpy() for column in batch.columns)
-            sums = of_rows(np.column_stack([np.ones(len(labels)), *features]), labels).ravel()
-            yield pa.record_batch({"no": np.arange(len(sums)), "value": sums})
-
-    totals = examples.mapInArrow(per_batch, "no long, value double").groupBy("no").sum("value")
-    return totals.toArrow().sort_by("no")[1].to_numpy()
+            design = np.column_stack([np.ones(len(labels)), *features])
+            log_odds = trials @ design.T
+            chances = np.exp(-np.logaddexp(0, -log_odds[0]))
+            derivatives = np.vstack([chances - labels, design.T * chances * (1 - chances)]) @ design
+            sums += np.append(np.logaddexp(0, log_odds * (1 - 2 * labels)).sum(axis=1), derivatives)
+        yield pa.record_batch({"no": np.arange(len(sums)), "value": sums})
+
+    totals = examples.mapInArrow(sum_batches, "no long, value double").groupBy("no").sum("value")
+    losses, derivatives = np.split(totals.toArrow().sort_by("no")[1].to_numpy(), [len(trials)])
+    slope, *curvature = derivatives.reshape(-1, trials.shape[1])
+    # Beside huge values the penalty is lost to rounding, and this keeps the matrix invertible.
+    return losses, slope, curvature * (1 + 1e-14 * np.eye(len(slope)))

@@ -4,9 +4,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from formbook.ml import features, metrics, models
+from formbook.ml import features, logistic, metrics, models
 from formbook.ml.split import class_quotas, stratified_split
 from tests import brute_force
 
@@ -95,6 +96,24 @@ def test_the_logistic_fit_reaches_the_minimum_despite_copied_and_constant_featur
     assert reached == pytest.approx(brute_force.logistic_minimum(inputs, labels), rel=1e-3)
 
 
+def test_each_newton_step_scans_once_and_the_slope_ends_at_zero(games, monkeypatch):
+    scans, scan = [], type(games).mapInArrow
+    monkeypatch.setattr(type(games), "mapInArrow", lambda *given: scans.append(1) or scan(*given))
+    model = models.train_logistic(games)
+    assert models.logistic_status(model) == {"converged": True, "steps": len(scans)} and len(scans) <= 7
+
+    intercept, *weights = models.logistic_terms(model).values()
+    rows = games.toPandas()
+    errors = 1 / (1 + np.exp(-intercept - rows[FORM].to_numpy() @ weights)) - rows.home_win
+    assert [errors.sum(), *(errors @ rows[FORM] + weights)] == pytest.approx([0] * 4, abs=1e-4)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so_also_once_saved(spark, games, tmp_path):
+    with pytest.warns(logistic.UnconvergedFit, match="after 2 steps"):
+        models.persist_model(spark, models.train_logistic(games, max_iter=2), str(tmp_path))
+    assert models.logistic_status(models.load_model(spark, str(tmp_path))) == {"converged": False, "steps": 2}
+
+
 def test_a_saved_logistic_model_scores_by_its_terms(spark, games, tmp_path):
     model = models.train_logistic(games)
     models.persist_model(spark, model, str(tmp_path))
@@ -118,6 +137,7 @@ def test_a_forest_depends_on_neither_layout_nor_saving(spark, games, tmp_path):
     assert models.model_features(loaded) == FORM
     unaligned = games.select("game_id", FORM[1], FORM[0], F.lit(1).alias("extra"))
     assert chances(loaded, unaligned) == expected
+    assert chances(PipelineModel.load(str(tmp_path / "0000000001-full")), unaligned) == expected
     assert len(set(expected.values())) > 2 and all(0 <= p <= 1 for p in expected.values())
 
 
