@@ -6,20 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.ml.features import feature_matrix
-from formbook.operators.form import add_form, latest_per_team, result_runs, team_timeline
+from formbook.operators.form import add_form, result_runs, team_timeline
+from formbook.operators.joins import stored_keys
+from formbook.operators.latest import latest_form
 from formbook.operators.logs import clean_logs, flag_lines, read_values
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
 from formbook.operators.point_in_time import form_from_known_lines
 from formbook.operators.records import earlier_meetings
+from formbook.operators.revisions import MATCHUP_KEY, involving
 from formbook.plans.ingest import CleanDataset, read_clean_dataset
 from formbook.schemas import LOG_KEY
 from formbook.sources.landed import read_team_logs
+from formbook.sources.scratch import materialize
+from formbook.sources.versioned import takes_merges
 from formbook.sources.workspace import Workspace
 
 LogSource = Literal["feed", CleanDataset]
 
 TEAM_GAMES = "team_games"
 MODEL_DATA = "model_data"
+TEAM_GAMES_LAYOUT = {"key": LOG_KEY, "lookup": ["team_id"]}
+MODEL_DATA_LAYOUT = {"key": MATCHUP_KEY, "lookup": ["home_game_id"]}
 
 
 def team_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +71,53 @@ def build_model_data(
 def saved_features(workspace: Workspace, data_dir: str, table: str) -> DataFrame:
     """Read ``team_games`` or ``model_data``.
 
-    Missing team games are built from the feed. The model data is built whenever it does not stem
+    Missing team games are built from the feed. The model data is refreshed whenever it does not stem
     from the current team games, so that training sees every update.
     """
     if not workspace.has(TEAM_GAMES):
         build_team_games(workspace.spark, data_dir, workspace.root)
-    team_games = workspace.read(TEAM_GAMES).drop("log_id")
     if table == TEAM_GAMES:
-        return team_games
-    made_from = {TEAM_GAMES: workspace.revision(TEAM_GAMES)}
-    if workspace.note(MODEL_DATA) == made_from:
-        return workspace.read(MODEL_DATA)
-    return workspace.write(MODEL_DATA, model_rows(team_games), note=made_from)
+        return workspace.read(TEAM_GAMES).drop("log_id")
+    if workspace.note(MODEL_DATA).get(TEAM_GAMES) != workspace.revision(TEAM_GAMES):
+        refresh_model_data(workspace)
+    return workspace.read(MODEL_DATA)
+
+
+def refresh_model_data(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Make ``model_data`` follow the saved team games. Returns the matchups concerned, before and after.
+
+    It notes the revision of the team games that it stems from. If they have only been merged into since,
+    however often, their changed keys say which matchups to pair again. Otherwise all are.
+    """
+    made_from, note = workspace.note(MODEL_DATA), {TEAM_GAMES: workspace.revision(TEAM_GAMES)}
+    if made_from == note:
+        return (workspace.read(MODEL_DATA).limit(0),) * 2
+    is_updated = takes_merges(workspace.spark, workspace.path(TEAM_GAMES))
+    if made_from and is_updated:
+        changed = workspace.updatable(TEAM_GAMES, **TEAM_GAMES_LAYOUT).changed_since(made_from[TEAM_GAMES])
+        if changed is not None:
+            return _pair_again(workspace, materialize(changed, "changed-lines"), note)
+
+    pairs = model_rows(workspace.read(TEAM_GAMES).drop("log_id"))
+    before = workspace.read(MODEL_DATA) if made_from else pairs.limit(0)
+    if not is_updated:
+        return before, workspace.write(MODEL_DATA, pairs, note=note)
+    workspace.new_table(MODEL_DATA, pairs.schema, **MODEL_DATA_LAYOUT).replace(pairs, note)
+    return before, workspace.read(MODEL_DATA)
+
+
+def _pair_again(workspace: Workspace, changed: DataFrame, note: dict) -> tuple[DataFrame, DataFrame]:
+    team_games = workspace.updatable(TEAM_GAMES, **TEAM_GAMES_LAYOUT)
+    model_data = workspace.updatable(MODEL_DATA, **MODEL_DATA_LAYOUT)
+    games = stored_keys(changed, "game_id")
+    # The rows lie by team, so the key columns alone are searched for the teams of these games.
+    sides = materialize(team_games.read_matching(games).select(LOG_KEY), "game-sides")
+    rows = materialize(team_games.read_matching(sides).drop("log_id"), "game-rows")
+    after = materialize(involving(model_rows(rows), changed), "new-pairs")
+    before = materialize(involving(model_data.read_matching(games.toDF("home_game_id")), changed), "old-pairs")
+    withdrawn = before.select(MATCHUP_KEY).join(after, MATCHUP_KEY, "left_anti")
+    model_data.merge(after, replacing=withdrawn, note=note)
+    return before, after
 
 
 def matchups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +135,7 @@ def pregame_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest team game of every team name, the state that scoring starts from."""
-    return latest_per_team(team_games_from(read_team_logs(spark, data_dir)))
+    return latest_form(team_lines(spark, data_dir))
 
 
 def form_as_known_then(spark: SparkSession, data_dir: str) -> DataFrame:

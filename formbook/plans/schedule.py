@@ -20,9 +20,9 @@ from formbook.operators.schedule import (
 )
 from formbook.operators.scoring import attach_team_names, listing_sides, scoring_rows
 from formbook.operators.summaries import distinct_teams
-from formbook.plans.features import team_games_from, team_lines
+from formbook.plans.features import latest_team_features, team_lines
 from formbook.schemas import LISTING_KEY
-from formbook.sources.landed import read_aliases, read_snapshots, read_team_logs
+from formbook.sources.landed import read_aliases, read_snapshots
 from formbook.sources.scratch import materialize
 from formbook.sources.workspace import Workspace
 
@@ -87,7 +87,7 @@ def upcoming_game_features(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Give every upcoming game with two known teams the pre-game features that it is scored on."""
-    rows = upcoming_matchups(team_games_from(read_team_logs(spark, data_dir)), data_dir, run_date)
+    rows = upcoming_matchups(latest_team_features(spark, data_dir), data_dir, run_date)
     names = ["home", "visitor", "home_team", "away_team"]
     return rows.select(*LISTING_KEY, "game_date", *names, *feature_columns(rows))
 
