@@ -10,6 +10,7 @@ from formbook.plans import (
     model_studies,
     names,
     predictions,
+    releases,
     routines,
     schedule,
     teams,
@@ -42,6 +43,7 @@ _JOBS = (
     features.pregame_feature_matrix,
     features.latest_team_features,
     updates.update_team_games,
+    updates.update_model_data,
     features.form_as_known_then,
     features.consecutive_result_runs,
     features.head_to_head_form,
@@ -62,6 +64,8 @@ _JOBS = (
     master.unpivot_game_sides,
     master.refresh_team_form,
     master.refresh_and_retrain,
+    releases.run_updater,
+    releases.versioned_updater_runs,
     master.repair_master_ids,
     master.merged_team_form,
     master.reconcile_logs_with_master,
@@ -101,6 +105,7 @@ _JOBS = (
     teams.win_rate_by_rest_and_form,
     teams.opponent_adjusted_points,
     teams.team_win_strengths,
+    teams.season_finish_chances,
     teams.team_identity_groups,
     log_streams.stream_log_ingest,
     log_streams.stream_team_form,
@@ -112,3 +117,8 @@ _JOBS = (
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
+
+# These look at an output folder and read no landed table.
+_UPKEEP = (releases.updater_history, releases.stored_versions, releases.superseded_versions)
+
+COMMANDS = JOBS | {job.__name__: job for job in _UPKEEP}

@@ -7,31 +7,32 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Literal, get_args, get_origin
 
-from formbook.catalog import JOBS
+from formbook.catalog import COMMANDS
 from formbook.session import build_session
 from formbook.sources.scratch import scratch_scope
 
 PREVIEW_ROWS = 20
 
 
-def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="formbook", description="Run one formbook job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--data-dir", required=True, help="folder of the landed tables")
         command.add_argument("--result", help="new folder for the result; default: show a preview")
         _add_job_options(command, job)
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    _spark, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    _spark, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         option = "--" + parameter.name.replace("_", "-")
-        if parameter.name == "output_dir":
+        if parameter.name == "data_dir":
+            command.add_argument(option, required=True, help="folder of the landed tables")
+        elif parameter.name == "output_dir":
             command.add_argument(option, required=True, help="folder for tables, models and reports")
         elif parameter.name == "run_date":
             today = datetime.now(UTC).date()
@@ -48,7 +49,7 @@ def _accepted_values(annotation: object) -> dict:
     return {"type": date.fromisoformat if kind is date else kind}
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> None:
     """Run the named job and save or preview its result."""
     options = vars(build_parser(jobs).parse_args(arguments))
     job, result_path = jobs[options.pop("job")], options.pop("result")

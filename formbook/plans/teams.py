@@ -1,15 +1,26 @@
 """Jobs that describe and rate teams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from formbook import defaults
+from formbook.functions.dates import season_label
+from formbook.operators import standings
 from formbook.operators.clubs import group_clubs
+from formbook.operators.dedup import dedup_keep_last
 from formbook.operators.form import previous_game_date, rest_days, rest_flags, team_timeline
 from formbook.operators.logs import flag_lines, newest_lines, read_values
 from formbook.operators.matchups import matchup_label, pair_matchups
 from formbook.operators.ratings import adjusted_points, win_strengths
 from formbook.operators.records import home_record_by_situation, season_splits
+from formbook.operators.schedule import flatten_results, newest_usable
 from formbook.plans.features import team_games_from, team_lines
-from formbook.sources.landed import read_team_logs
+from formbook.schemas import LISTING_KEY
+from formbook.sources.landed import read_snapshots, read_team_logs
+from formbook.sources.scratch import materialize
+from formbook.sources.versioned import read_saved
 
 
 def team_season_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +46,29 @@ def team_win_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_strengths(matchup_label(pair_matchups(team_lines(spark, data_dir))))
 
 
+def season_finish_chances(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = defaults.RUN_DATE,
+    predictions: str | None = None,
+    seasons: int = standings.SEASONS,
+) -> DataFrame:
+    """Play out every league's remaining schedule, and give each team its chance of each final place.
+
+    Games go by the teams' strengths in the run date's season. ``predictions`` names a saved table, such
+    as the forest's ``OUTPUT/predictions``, whose probabilities are taken instead for the games that it has.
+    """
+    listings = flatten_results(newest_usable(read_snapshots(spark, data_dir)))
+    pairs = matchup_label(pair_matchups(team_lines(spark, data_dir)))
+    this_season = pairs.where(season_label(F.col("home_game_date")) == season_label(F.lit(run_date)))
+    strengths = materialize(win_strengths(this_season, max_error=standings.ODDS_PRECISION), "strengths")
+    games = standings.with_strength_odds(standings.league_games(listings, run_date), strengths)
+    if predictions:
+        predicted = read_saved(spark, predictions).dropna(subset=["game_id"])
+        games = standings.with_given_odds(games, dedup_keep_last(predicted, ["game_id"], LISTING_KEY))
+    return standings.finish_chances(games, seasons)
+
+
 def team_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the ids of one club across renames, since form follows ids and scoring follows names."""
     return group_clubs(team_lines(spark, data_dir))
