@@ -12,16 +12,23 @@ Nothing is pruned, and only the counts of small counts reach the driver.
 import json
 from dataclasses import dataclass
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm.good_turing import DISCOUNTED_UP_TO, Discounts, with_room_for_unseen
-from formbook.llm.packed_tables import ARRAYS, KEY, PackedTable, Part
-from formbook.llm.token_blocks import BLOCK_BYTES, FIRST_WORD, UNKNOWN, ngrams_of, token_blocks
+from formbook.llm.packed_arrays import narrowed
+from formbook.llm.packed_tables import ARRAYS, KEY, PackedTable, Part, Parts
+from formbook.llm.token_blocks import (
+    BLOCK_BYTES,
+    FIRST_WORD,
+    learned_texts,
+    ngrams_of,
+    token_blocks,
+    with_word_ids,
+)
 from formbook.sources import files
 from formbook.sources.scratch import RollingScratch
 
@@ -77,12 +84,19 @@ def train_katz_model(
     null or empty text is its end alone. Repeated rows count again, a ``doc_id`` may be null, and other
     columns are ignored. An empty table gives a model to which every token is the unknown word.
     """
+    return train_on_part(docs, F.lit(True), order, block_bytes, shard_entries)[0]
+
+
+def train_on_part(
+    docs: DataFrame, is_learned: Column, order: int, block_bytes: int, shard_entries: int
+) -> tuple[KatzModel, PackedTable]:
+    """The model of the rows that meet a condition, and all rows as blocks of its word ids."""
     if order < 1:
         raise ValueError("The order of a model is at least 1.")
     spark = docs.sparkSession
     block_space = RollingScratch(spark)
     with block_space.step():
-        blocks = token_blocks(docs, block_bytes)
+        blocks = token_blocks(docs, is_learned, block_bytes)
     listed_words, tokens = _sizes(blocks)
 
     def shards_for(entries: int) -> int:
@@ -92,7 +106,7 @@ def train_katz_model(
     vocabulary = blocks.parts().map(_word_counts).sum_by_key(word_shards)
     vocabulary = vocabulary.map_numbered(partial(_with_ids, shards=word_shards)).store("vocabulary")
     with block_space.step():
-        blocks = blocks.look_up(vocabulary, itemgetter("digest"), id=UNKNOWN).map(_as_ids).store("ids")
+        blocks = with_word_ids(blocks, vocabulary)
 
     seen, by_id = _counts_of_counts(vocabulary), vocabulary.parts().map(_by_id).sum_by_key(word_shards)
     discounts = Discounts.fit(seen)
@@ -102,30 +116,34 @@ def train_katz_model(
     tables = {"vocabulary": vocabulary, "ngrams_1": unigrams.store("unigrams")}
 
     for n in range(2, order + 1):
-        count_space = block_space if n == order else RollingScratch(spark)
+        count_space = RollingScratch(spark)
         with count_space.step():
             counts = blocks.parts().map(partial(_each_ngram, order=n))
             counts = counts.sum_by_key(shards_for(tokens)).store("counts")
-        discounts = Discounts.fit(_counts_of_counts(counts))
-        histories = tables[f"histories_{n}"] = _histories(counts, tables[f"ngrams_{n - 1}"], discounts)
+        shorter_discounts, discounts = discounts, Discounts.fit(_counts_of_counts(counts))
+        sums = _history_sums(counts, discounts, tables[f"ngrams_{n - 1}"], shorter_discounts)
+        histories = tables[f"histories_{n}"] = _weighed(spark, sums, tables.get(f"histories_{n - 1}", denominator))
         with count_space.step():
             divided = counts.look_up(histories, lambda shard: shard[KEY][:-1], denominator=1)
             ngrams = divided.map(partial(_with_probabilities, discounts=discounts))
             tables[f"ngrams_{n}"] = ngrams.store("ngrams")
-    return KatzModel(tables, order, tokens, sum(seen.values()), float(unknown))
+    return KatzModel(tables, order, tokens, sum(seen.values()), float(unknown)), blocks
 
 
 def _sizes(blocks: PackedTable) -> tuple[int, int]:
-    """The entries in all blocks' word lists, and their tokens."""
+    """The entries in all blocks' word lists, and their tokens to learn from."""
 
     def measure(_: int, block: Part) -> pa.Table:
-        return pa.table({"words": [block["digest"].shape[1]], "tokens": [len(block["tokens"])]})
+        tokens = block["n_tokens"][block["is_learned"]].sum()
+        return pa.table({"words": [block["digest"].shape[1]], "tokens": [tokens]})
 
-    return tuple(blocks.parts().to_rows(measure, "words long, tokens long").groupBy().sum().na.fill(0).first())
+    sizes = blocks.parts().to_rows(measure, "words long, tokens long")
+    return tuple(sizes.groupBy().sum().na.fill(0).first())
 
 
 def _word_counts(block: Part) -> Part:
-    return {KEY: block["digest"], "count": np.bincount(block["tokens"])}
+    counts = np.bincount(learned_texts(block)["tokens"])
+    return {KEY: block["digest"].take(np.flatnonzero(counts), axis=1), "count": counts[counts > 0]}
 
 
 def _with_ids(no: int, shard: Part, shards: int) -> Part:
@@ -135,15 +153,12 @@ def _with_ids(no: int, shard: Part, shards: int) -> Part:
 
 
 def _by_id(shard: Part) -> Part:
-    return {KEY: shard["id"][np.newaxis], "count": shard["count"]}
-
-
-def _as_ids(block: Part) -> Part:
-    return {"tokens": block["id"][block["tokens"]], "n_tokens": block["n_tokens"]}
+    return {KEY: narrowed(shard["id"])[np.newaxis], "count": shard["count"]}
 
 
 def _each_ngram(block: Part, order: int) -> Part:
-    return {KEY: ngrams_of(block, order), "count": np.ones_like(block["tokens"])}
+    ngrams = ngrams_of(learned_texts(block), order)
+    return {KEY: ngrams, "count": np.ones(ngrams.shape[1], np.int8)}
 
 
 def _counts_of_counts(table: PackedTable) -> dict[int, int]:
@@ -158,19 +173,36 @@ def _counts_of_counts(table: PackedTable) -> dict[int, int]:
     return dict(sorted(tallies.groupBy("count").sum("keys").collect()))
 
 
-def _histories(counts: PackedTable, shorter: PackedTable, discounts: Discounts) -> PackedTable:
-    """The denominator and backoff weight of every history, from sums over the words seen after it."""
+def _history_sums(
+    counts: PackedTable, discounts: Discounts, shorter: PackedTable, shorter_discounts: Discounts
+) -> Parts:
+    """Per history: its ``total``, the count ``freed`` of it, and what its words keep after the shorter one."""
 
     def by_history(shard: Part) -> Part:
-        freed, covered = discounts.freed(shard["count"]), shard["probability"]
-        return {KEY: shard[KEY][:-1], "total": shard["count"], "freed": freed, "covered": covered}
-
-    def weigh(sums: Part) -> Part:
-        denominator, left = with_room_for_unseen(sums["total"], sums["freed"])
-        return {KEY: sums[KEY], "denominator": denominator, "backoff": left / (1 - sums["covered"])}
-
-    with_shorter = counts.look_up(shorter, lambda shard: shard[KEY][1:], probability=0.0)
-    return with_shorter.map(by_history).sum_by_key(counts.count).map(weigh).store("histories")
+        covered = shard["count"] - shorter_discounts.freed(shard["count"])
+        freed = discounts.freed(shard["total"])
+        return {KEY: shard[KEY][:-1], "total": shard["total"], "freed": freed, "covered": covered}
+
+    totals = counts.map(lambda shard: {KEY: shard[KEY], "total": shard["count"]})
+    with_shorter = totals.look_up(shorter, lambda shard: shard[KEY][1:], count=0)
+    return with_shorter.map(by_history).sum_by_key(shorter.count)
+
+
+def _weighed(spark: SparkSession, sums: Parts, shorter: PackedTable | int) -> PackedTable:
+    """The table of histories, given the shorter ones or the denominator of the empty one."""
+
+    def weigh(shard: Part) -> Part:
+        denominator, left = with_room_for_unseen(shard["total"], shard["freed"])
+        uncovered = (shard["denominator"] - shard["covered"]) / shard["denominator"]
+        return {KEY: shard[KEY], "denominator": denominator, "backoff": left / uncovered}
+
+    if not isinstance(shorter, PackedTable):
+        return sums.map(lambda shard: weigh(shard | {"denominator": shorter})).store("histories")
+    space = RollingScratch(spark)
+    with space.step():
+        stored = sums.store("history-sums")
+    with space.step():
+        return stored.look_up(shorter, lambda shard: shard[KEY][1:], denominator=1).map(weigh).store("histories")
 
 
 def _with_probabilities(shard: Part, discounts: Discounts) -> Part:

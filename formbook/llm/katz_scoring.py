@@ -4,20 +4,21 @@ Documents stay in their blocks, and the model in its shards. A block asks for it
 tokens whose n-gram is unseen take their history's backoff weight and ask again with one word less.
 """
 
+import math
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.katz_model import KatzModel
+from formbook.llm.katz_model import ORDER, SHARD_ENTRIES, KatzModel, train_on_part
 from formbook.llm.packed_tables import PackedTable, Part, Parts
-from formbook.llm.token_blocks import BLOCK_BYTES, UNKNOWN, ngrams_of, sum_by_document, token_blocks
+from formbook.llm.token_blocks import BLOCK_BYTES, ngrams_of, token_blocks, with_word_ids
 from formbook.sources.scratch import RollingScratch
 
-_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+_SCORES = "doc_id long, n_tokens int, n_known long, log_counts double, score double"
 
 
 def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -30,15 +31,37 @@ def score_documents(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_
     content, and equal for equal texts. Null ids and repeated rows stay, other columns are ignored, and
     an empty table gives no rows.
     """
-    scratch, add_one_total = RollingScratch(docs.sparkSession), model.train_tokens + model.distinct_tokens + 1
+    scratch = RollingScratch(docs.sparkSession)
     with scratch.step():
-        blocks = token_blocks(docs, block_bytes)
+        blocks = token_blocks(docs, F.lit(False), block_bytes)
     with scratch.step():
-        known = blocks.look_up(model.tables["vocabulary"], itemgetter("digest"), id=UNKNOWN, count=0)
-        blocks = known.map(partial(_with_word_figures, total=add_one_total)).store("ids")
+        blocks = with_word_ids(blocks, model.tables["vocabulary"])
+    return _score_blocks(blocks, model, scratch)
+
+
+def train_and_score(
+    docs: DataFrame,
+    is_learned: Column,
+    order: int = ORDER,
+    block_bytes: int = BLOCK_BYTES,
+    shard_entries: int = SHARD_ENTRIES,
+) -> tuple[KatzModel, DataFrame]:
+    """``train_katz_model`` on the rows that meet a condition and ``score_documents`` on all, in one read."""
+    model, blocks = train_on_part(docs, is_learned, order, block_bytes, shard_entries)
+    return model, _score_blocks(blocks, model, RollingScratch(docs.sparkSession))
+
+
+def _score_blocks(blocks: PackedTable, model: KatzModel, scratch: RollingScratch) -> DataFrame:
     scored = _score_open(blocks.map(partial(_all_open, order=model.order)), model, model.order, scratch)
-    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-    return scored.to_rows(_document_rows, _SCORES).withColumn("perplexity", perplexity)
+    tokens, add_one_total = F.col("n_tokens").cast("long"), model.train_tokens + model.distinct_tokens + 1
+    return scored.to_rows(_document_rows, _SCORES).select(
+        "doc_id",
+        tokens,
+        "n_known",
+        (F.col("log_counts") - tokens * math.log10(add_one_total)).alias("unigram_score"),
+        "score",
+        F.pow(10.0, -F.col("score") / tokens).alias("perplexity"),
+    )
 
 
 def _score_open(blocks: PackedTable, model: KatzModel, order: int, scratch: RollingScratch) -> Parts:
@@ -56,20 +79,11 @@ def _score_open(blocks: PackedTable, model: KatzModel, order: int, scratch: Roll
     return _score_open(blocks, model, order - 1, scratch)
 
 
-def _with_word_figures(block: Part, total: int) -> Part:
-    tokens, counts = block["tokens"], block["count"]
-    return {name: block[name] for name in ("doc_id", "has_id", "n_tokens")} | {
-        "tokens": block["id"][tokens],
-        "n_known": sum_by_document(block, counts.clip(max=1)[tokens]),
-        "unigram_score": sum_by_document(block, np.log10((counts + 1) / total)[tokens]),
-    }
-
-
 def _all_open(block: Part, order: int) -> Part:
     documents = len(block["n_tokens"])
     return _without(block, "tokens") | {
         "open": ngrams_of(block, order),
-        "owner": np.repeat(np.arange(documents), block["n_tokens"]),
+        "owner": np.repeat(np.arange(documents, dtype=np.int32), block["n_tokens"]),
         "score": np.zeros(documents),
     }
 
@@ -99,5 +113,5 @@ def _without(block: Part, dropped: str) -> Part:
 
 
 def _document_rows(_: int, block: Part) -> pa.Table:
-    figures = {name: block[name] for name in ("n_tokens", "n_known", "unigram_score", "score")}
+    figures = {name: block[name] for name in ("n_tokens", "n_known", "log_counts", "score")}
     return pa.table({"doc_id": pa.array(block["doc_id"], mask=block["has_id"] == 0), **figures})

@@ -1,44 +1,61 @@
-"""Compact bytes for the arrays that tasks exchange, and sorting and matching of keys of several integers.
+"""Compact bytes for the arrays that tasks exchange, and sorting and matching of compound keys.
 
-Keys are matrices with one row per component and one column per entry.
+Keys are integer matrices with one row per component and one column per entry.
 """
 
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
-# The rows of a matrix or 0, the entries, and the bytes that an integer needs or 0 for doubles.
-_HEADER = "<BIB"
+# The NumPy type code, the rows of a matrix or 0, the entries, the bytes that an integer needs, and the
+# number of distinct doubles.
+_HEADER = "<cBIBI"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress doubles or integers. The lowest bytes of all integers go first, then the second ones."""
+def compressor() -> zstandard.ZstdCompressor:
+    """The codec for ``pack``. The bytes are skewed but hardly repeat, so it barely looks for repeats."""
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
+def pack(values: np.ndarray, codec: zstandard.ZstdCompressor) -> bytes:
+    """Compress an array. The lowest bytes of all integers go first, then the second ones, and so on.
+
+    Doubles are stored as their places in a list of the distinct ones.
+    """
     rows, entries = len(values) if values.ndim == 2 else 0, values.shape[-1]
+    numbers, doubles = values, np.zeros(0)
     if values.dtype == float:
-        width, planes = 0, [values]
-    else:
-        numbers = np.ascontiguousarray(values, "<i8").view("<u8")
-        width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
-        by_byte = numbers.view(np.uint8).reshape(rows or 1, entries, 8)
-        planes = [row[:, byte] for row in by_byte for byte in range(width)]
-    frames = [pa.compress(np.ascontiguousarray(plane), "zstd") for plane in planes]
-    return b"".join([struct.pack(_HEADER, rows, entries, width), *frames])
+        coded = pa.array(values).dictionary_encode()
+        numbers, doubles = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    numbers = np.ascontiguousarray(numbers).view(f"<u{numbers.itemsize}")
+    width = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    by_byte = numbers.view(np.uint8).reshape(rows or 1, entries, numbers.itemsize)
+    planes = [doubles, *(row[:, byte].copy() for row in by_byte for byte in range(width))]
+    header = struct.pack(_HEADER, values.dtype.char.encode(), rows, entries, width, len(doubles))
+    return b"".join([header, *map(codec.compress, planes)])
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The array that ``pack`` was given, as doubles or 64-bit integers."""
-    rows, entries, width = struct.unpack_from(_HEADER, packed)
-    shape = (rows, entries) if rows else (entries,)
-    frames = memoryview(packed)[struct.calcsize(_HEADER) :]
-    plain = pa.decompress(frames, (rows or 1) * entries * (width or 8), "zstd")
-    if not width:
-        return np.frombuffer(plain, float).reshape(shape)
-    planes = np.frombuffer(plain, np.uint8).reshape(rows or 1, width, entries)
-    by_byte = np.zeros((rows or 1, entries, 8), np.uint8)
-    for byte in range(width):
-        by_byte[:, :, byte] = planes[:, byte]
-    return by_byte.view("<i8").reshape(shape)
+    """The array that ``pack`` was given."""
+    code, rows, entries, width, distinct = struct.unpack_from(_HEADER, packed)
+    frames, size = memoryview(packed)[struct.calcsize(_HEADER) :], (rows or 1) * entries * width
+    plain = pa.decompress(frames, 8 * distinct + size, "zstd")
+    planes = np.frombuffer(plain, np.uint8, size, 8 * distinct).reshape(rows or 1, width, entries)
+    numbers = planes[:, -1].astype(np.intp if code == b"d" else code)
+    for byte in reversed(range(width - 1)):
+        numbers <<= 8
+        numbers |= planes[:, byte]
+    values = np.frombuffer(plain, float, distinct)[numbers] if code == b"d" else numbers
+    return values if rows else values[0]
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Non-negative integers in 32 bits if they fit, which halves the memory of all work on them."""
+    return numbers.astype(np.int32) if numbers.max(initial=0) < 1 << 31 else numbers
 
 
 def as_gaps(keys: np.ndarray) -> np.ndarray:
@@ -52,49 +69,66 @@ def as_gaps(keys: np.ndarray) -> np.ndarray:
 
 def from_gaps(gaps: np.ndarray) -> np.ndarray:
     """Undo ``as_gaps``, in place."""
-    restarts = np.arange(gaps.shape[1]) == 0
-    for gap in gaps if gaps.size else ():
-        starts = np.flatnonzero(restarts)
-        restarts |= gap != 0
-        gap[starts[1:]] -= np.add.reduceat(gap, starts)[:-1]
-        np.cumsum(gap, out=gap)
+    agrees = gaps[0, 1:] == 0
+    np.cumsum(gaps[0], dtype=gaps.dtype, out=gaps[0])
+    for gap in gaps[1:]:
+        # Only the entries that continue the one before need a sum, which restarts with each such chain.
+        chained = np.flatnonzero(agrees) + 1
+        agrees &= gap[1:] == 0
+        steps, firsts = gap[chained], np.flatnonzero(np.diff(chained, prepend=-1) > 1)
+        steps[firsts] += gap[chained[firsts] - 1]
+        steps[firsts[1:]] -= np.add.reduceat(steps, firsts, dtype=steps.dtype)[:-1]
+        gap[chained] = np.cumsum(steps, dtype=steps.dtype)
     return gaps
 
 
+def sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, the order that sorts all, and where in it a new key starts.
+
+    Components compare as unsigned numbers. NumPy sorts values far faster than it finds their order, so
+    each pass sorts some bits of the keys together with the entries' places, the lowest bits first.
+    """
+    places, order = np.arange(keys.shape[1], dtype=np.uint32), None
+    place_bits = len(places).bit_length()
+    for digit in _digits(keys, 64 - place_bits):
+        digit = digit if order is None else digit.take(order)
+        digit <<= place_bits
+        digit |= places
+        digit.sort()
+        digit &= (1 << place_bits) - 1
+        order = digit.view(np.int64) if order is None else order.take(digit.view(np.int64))
+    ascending, is_new = keys.take(order, axis=1), np.ones(len(places), bool)
+    (ascending[:, 1:] != ascending[:, :-1]).any(axis=0, out=is_new[1:])
+    return ascending.compress(is_new, axis=1), order, is_new
+
+
+def _digits(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The bits that each key's components need, laid end to end and cut into numbers of ``size`` bits."""
+    digit, used = np.zeros(keys.shape[1], np.uint64), 0
+    for component in keys[::-1]:
+        unsigned = component.view(f"u{component.itemsize}")
+        left = int(unsigned.max(initial=0)).bit_length()
+        while left > size - used:
+            digit |= np.left_shift(unsigned & ((1 << size - used) - 1), used, dtype=np.uint64)
+            yield digit
+            unsigned, left = unsigned >> size - used, left - (size - used)
+            digit, used = np.zeros(keys.shape[1], np.uint64), 0
+        digit |= np.left_shift(unsigned, used, dtype=np.uint64)
+        used += left
+    yield digit
+
+
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and every given key's place among them."""
-    places, samples = _ranks(_codes(keys))
-    return keys.take(samples, axis=1), places
-
-
-def find_keys(held: np.ndarray, sought: np.ndarray) -> np.ndarray:
-    """Every sought key's place among sorted and distinct ``held`` keys, or -1."""
-    held, sought = np.split(_codes(np.hstack([held, sought])), [held.shape[1]])
-    places = np.searchsorted(held, sought)
-    return np.where(np.append(held, -1)[places] == sought, places, -1)
-
-
-def _codes(keys: np.ndarray) -> np.ndarray:
-    """One non-negative integer per key that compares as the key does. Ranks stand in for wide values."""
-    codes, span = np.zeros(keys.shape[1], np.int64), 1
-    for component in keys:
-        if component.min(initial=0) < 0 or component.max(initial=0) >= 1 << 32:
-            component = _ranks(component)[0]
-        size = int(component.max(initial=0)) + 1
-        if span * size >= 1 << 63:
-            codes, span = _ranks(codes)[0], len(codes)
-        codes *= size
-        codes += component
-        span *= size
-    return codes
-
-
-def _ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many distinct values are below each, and one place of every distinct value."""
-    order = np.argsort(values)
-    ascending, is_new = values[order], np.ones(len(values), bool)
-    is_new[1:] = ascending[1:] != ascending[:-1]
-    ranks = np.empty_like(order)
-    ranks[order] = np.cumsum(is_new, out=ascending)
-    ranks -= 1
-    return ranks, order[is_new]
+    distinct, order, is_new = sorted_keys(keys)
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return distinct, places
+
+
+def find_keys(held: np.ndarray, sought: list[np.ndarray]) -> np.ndarray:
+    """The place of every key of some ``sought`` matrices among distinct ``held`` keys, or -1."""
+    distinct, places = distinct_keys(np.hstack([held, *sought]))
+    holders = np.full(distinct.shape[1], -1, np.int32)
+    holders[places[: held.shape[1]]] = np.arange(held.shape[1], dtype=np.int32)
+    return holders[places[held.shape[1] :]]

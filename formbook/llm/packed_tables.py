@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.llm.batches import borders_of
-from formbook.llm.packed_arrays import as_gaps, distinct_keys, find_keys, from_gaps, pack, unpack
+from formbook.llm.packed_arrays import (
+    as_gaps,
+    compressor,
+    distinct_keys,
+    find_keys,
+    from_gaps,
+    pack,
+    sorted_keys,
+    unpack,
+)
 from formbook.sources.scratch import materialize_bucketed
 
 KEY = "key"
@@ -33,15 +42,25 @@ Part = dict[str, np.ndarray]
 Writer = Callable[[int, Part], pa.Table]
 
 _MESSAGES = f"part long, sender long, {ARRAYS}"
+_PARTS_PER_BUCKET = 3
 _MAX_BUCKETS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # 2 ** 64 over the golden ratio, the usual multiplier of multiplicative hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN = 0x9E3779B97F4A7C15 - 2**64
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep NumPy in the tasks from asking for huge pages, unless ``spark.executorEnv`` says otherwise.
+
+    The arrays of a part live for milliseconds, and on virtual machines a new huge page can take longer.
+    """
+    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
 
 
 def pack_parts(parts: Iterable[Part]) -> pa.Array:
     """Parts as values of the column ``arrays``."""
-    packed = [{n: pack(as_gaps(v) if n == KEY else v) for n, v in part.items()} for part in parts]
+    codec = compressor()
+    packed = [{n: pack(as_gaps(v) if n == KEY else v, codec) for n, v in part.items()} for part in parts]
     return pa.array(packed, pa.map_(pa.string(), pa.binary()))
 
 
@@ -96,8 +115,10 @@ class PackedTable:
     @classmethod
     def of(cls, rows: DataFrame, label: str, count: int | None = None) -> "PackedTable":
         """Store parts, and free the shuffle files that they were made from."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        buckets = count and min(max(count // _PARTS_PER_BUCKET, 2 * cores), 2 * count, _MAX_BUCKETS)
         with _shuffles_freed(rows.sparkSession):
-            stored = materialize_bucketed(rows, "part", label, count and min(count, _MAX_BUCKETS))
+            stored = materialize_bucketed(rows, "part", label, buckets)
         return cls(stored, count or stored.count())
 
     def map(self, change: Callable[[Part], Part]) -> "PackedTable":
@@ -139,10 +160,10 @@ class PackedTable:
             def receive(own: pa.Table, answered: pa.Table) -> pa.Table:
                 no, part = own["part"][0].as_py(), view(*_unpack_parts(own))
                 keys, places = distinct_keys(keys_of(part))
-                sent = np.empty(keys.shape[1], np.int64)
-                sent[_route(keys, no, shards, stride)[0]] = np.arange(len(sent))
+                sent = np.empty(keys.shape[1], np.int32)
+                sent[_route(keys, no, shards, stride)[0]] = np.arange(len(sent), dtype=np.int32)
                 values = _joined(answered) or {name: np.full(0, v) for name, v in defaults.items()}
-                return write(no, part | {name: values[name][sent][places] for name in defaults})
+                return write(no, part | {name: values[name][sent[places]] for name in defaults})
 
             return _by_part(self.rows).cogroup(_by_part(answers)).applyInArrow(receive, schema)
 
@@ -168,12 +189,15 @@ def _route(keys: np.ndarray, sender: int, shards: int, stride: int) -> tuple[np.
 
 
 def _hash(keys: np.ndarray, size: int) -> np.ndarray:
-    mixed = np.zeros(keys.shape[1], np.uint64)
+    mixed = np.zeros(keys.shape[1], np.int64)
     for component in keys:
-        mixed += component.view(np.uint64)
+        mixed += component
         mixed *= _GOLDEN
-        mixed ^= mixed >> 32
-    return ((mixed * _GOLDEN >> 32) * size >> 32).view(np.int64)
+    upper = mixed.view(np.uint64)
+    upper >>= 32
+    upper *= size
+    upper >>= 32
+    return mixed
 
 
 def _sender(shards: int, stride: int) -> Writer:
@@ -207,7 +231,7 @@ def _answer(shard: pa.Table, questions: pa.Table, defaults: Mapping) -> pa.Table
     asked = [question[KEY] for question in _unpack_parts(questions)]
     nothing = {KEY: asked[0][:, :0]} | {name: np.full(0, value) for name, value in defaults.items()}
     held = next(_unpack_parts(shard), nothing)
-    places = find_keys(held[KEY], np.hstack(asked))
+    places = find_keys(held[KEY], asked)
     values = {name: np.append(held[name], default)[places] for name, default in defaults.items()}
     borders = pairwise(borders_of([keys.shape[1] for keys in asked]))
     contents = ({name: found[start:stop] for name, found in values.items()} for start, stop in borders)
@@ -221,11 +245,15 @@ def _joined(messages: pa.Table) -> Part:
 
 
 def _summed(part: Part) -> Part:
-    keys, places = distinct_keys(part[KEY])
-    sums = {name: np.zeros(keys.shape[1], values.dtype) for name, values in part.items() if name != KEY}
-    for name, total in sums.items():
-        np.add.at(total, places, part[name])
-    return {KEY: keys, **sums}
+    keys, order, is_new = sorted_keys(part[KEY])
+    sums = {KEY: keys}
+    if len(part) > 1:
+        firsts, repeats = order[is_new], np.flatnonzero(~is_new)
+        places, repeats = repeats - np.arange(1, len(repeats) + 1), order[repeats]
+        for name in part.keys() - {KEY}:
+            sums[name] = part[name][firsts].astype(np.promote_types(part[name].dtype, np.int64), copy=False)
+            np.add.at(sums[name], places, part[name][repeats].astype(sums[name].dtype, copy=False))
+    return sums
 
 
 def _by_part(rows: DataFrame) -> GroupedData:

@@ -15,8 +15,7 @@ from formbook.llm.corpus import (
     read_pages,
 )
 from formbook.llm.fingerprints import fingerprint_documents
-from formbook.llm.katz_model import train_katz_model
-from formbook.llm.katz_scoring import score_documents
+from formbook.llm.katz_scoring import train_and_score
 from formbook.llm.near_duplicates import find_near_duplicates
 from formbook.llm.packing import pack_documents
 from formbook.llm.periodic_runs import find_periodic_runs
@@ -177,9 +176,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model that has not seen the ``held_out`` seventh."""
-    docs, is_held_out = read_documents(spark, data_dir), _is_held_out(LANGUAGE_MODEL_FOLDS)
-    model = train_katz_model(docs.where(~is_held_out))
-    return score_documents(docs, model).select(
+    is_held_out = _is_held_out(LANGUAGE_MODEL_FOLDS)
+    model, scored = train_and_score(read_documents(spark, data_dir), ~is_held_out)
+    return scored.select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",

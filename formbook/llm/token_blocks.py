@@ -1,17 +1,19 @@
 """Documents as blocks of word tokens, and the n-grams of such a block."""
 
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from formbook.llm.batches import borders_of, bounded_slices, distinct_words, split_words
 from formbook.llm.expressions import valid_text
-from formbook.llm.packed_tables import ARRAYS, PackedTable, Part, pack_parts
+from formbook.llm.packed_arrays import narrowed
+from formbook.llm.packed_tables import ARRAYS, PackedTable, Part, pack_parts, prepare_workers
 
 BLOCK_BYTES = 8 << 20
 
@@ -19,12 +21,12 @@ BLOCK_BYTES = 8 << 20
 UNKNOWN, START, FIRST_WORD = range(3)
 
 
-def token_blocks(docs: DataFrame, block_bytes: int) -> PackedTable:
+def token_blocks(docs: DataFrame, is_learned: Column, block_bytes: int) -> PackedTable:
     """Whole documents in blocks of about ``block_bytes``, without a shuffle.
 
     A block has the 128-bit ``digest`` of each of its distinct words, its ``tokens`` as places in that
-    list, and every document's ``doc_id``, ``has_id`` and ``n_tokens``. Words lie between ASCII white
-    space and have A to Z in lower case. The empty word ends each document.
+    list, and every document's ``doc_id``, ``has_id``, ``is_learned`` and ``n_tokens``. Words lie between
+    ASCII white space and have A to Z in lower case. The empty word ends each document.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,8 +34,11 @@ def token_blocks(docs: DataFrame, block_bytes: int) -> PackedTable:
             for rows in bounded_slices(pc.binary_length(batch["text"]), block_bytes):
                 yield pa.record_batch({"arrays": pack_parts([_as_block(batch[rows])])})
 
-    blocks = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text")).mapInArrow(cut, ARRAYS)
-    return PackedTable.of(blocks.withColumn("part", F.monotonically_increasing_id()), "token-blocks")
+    prepare_workers(docs.sparkSession)
+    learned = is_learned.eqNullSafe(True).alias("is_learned")
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), learned)
+    blocks = texts.mapInArrow(cut, ARRAYS).withColumn("part", F.monotonically_increasing_id())
+    return PackedTable.of(blocks, "token-blocks")
 
 
 def _as_block(docs: pa.RecordBatch) -> Part:
@@ -44,21 +49,41 @@ def _as_block(docs: pa.RecordBatch) -> Part:
         "tokens": np.insert(places, np.cumsum(lengths), len(words)),
         "doc_id": docs["doc_id"].fill_null(0).to_numpy(),
         "has_id": docs["doc_id"].is_valid().to_numpy(False),
+        "is_learned": docs["is_learned"].to_numpy(False),
         "n_tokens": lengths + 1,
     }
 
 
+def learned_texts(block: Part) -> Part:
+    """The ``tokens`` and ``n_tokens`` of the documents to learn from."""
+    is_learned, lengths = block["is_learned"], block["n_tokens"]
+    return {"tokens": block["tokens"][np.repeat(is_learned, lengths)], "n_tokens": lengths[is_learned]}
+
+
+def with_word_ids(blocks: PackedTable, vocabulary: PackedTable) -> PackedTable:
+    """The blocks with the ``id`` of each word as their ``tokens``.
+
+    From each word's ``count``, documents also get their ``n_known`` tokens and ``log_counts``, the sum
+    of log10(count + 1) over all tokens.
+    """
+
+    def number(block: Part) -> Part:
+        tokens, counts, starts = block["tokens"], block["count"], borders_of(block["n_tokens"])[:-1]
+        return {name: block[name] for name in ("doc_id", "has_id", "is_learned", "n_tokens")} | {
+            "tokens": narrowed(block["id"])[tokens],
+            "n_known": np.add.reduceat((counts > 0)[tokens], starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(np.log10(counts + 1)[tokens], starts),
+        }
+
+    return blocks.look_up(vocabulary, itemgetter("digest"), id=UNKNOWN, count=0).map(number).store("ids")
+
+
 def ngrams_of(block: Part, order: int) -> np.ndarray:
     """For every token the n-gram that ends in it, as keys. ``START`` fills the places before a text."""
     tokens, starts = block["tokens"], borders_of(block["n_tokens"])[:-1]
-    ngrams = np.empty((order, len(tokens)), np.int64)
+    ngrams = np.empty((order, len(tokens)), tokens.dtype)
     ngrams[-1] = tokens
     for place in reversed(range(order - 1)):
         ngrams[place, 1:] = ngrams[place + 1, :-1]
         ngrams[place, starts] = START
     return ngrams
-
-
-def sum_by_document(block: Part, values: np.ndarray) -> np.ndarray:
-    """Add up one value per token for each document."""
-    return np.add.reduceat(values, borders_of(block["n_tokens"])[:-1])

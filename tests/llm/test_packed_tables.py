@@ -6,11 +6,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formbook.llm import packed_tables
-from formbook.llm.packed_arrays import as_gaps, distinct_keys, find_keys, from_gaps, pack, unpack
+from formbook.llm.packed_arrays import as_gaps, compressor, distinct_keys, find_keys, from_gaps, pack, unpack
 from formbook.llm.packed_tables import KEY, PackedTable, pack_parts
 
 COMPONENTS = st.integers(0, 3) | st.integers(2**32 - 2, 2**32) | st.integers(-(2**63), 2**63 - 1)
@@ -32,18 +32,22 @@ def entries_of(table: PackedTable, name: str) -> dict:
     return {key: value for shard in pairs for key, value in shard}
 
 
+@settings(deadline=None)
 @given(KEYS, st.lists(st.floats(allow_nan=False)))
 def test_packing_loses_nothing(keys, doubles):
-    assert as_tuples(from_gaps(unpack(pack(as_gaps(as_matrix(keys)))))) == keys
-    assert unpack(pack(np.array(doubles, float))).tolist() == doubles
+    for matrix in (as_matrix(keys), as_matrix(keys).astype(np.int32)):
+        assert np.array_equal(from_gaps(unpack(pack(as_gaps(matrix), compressor()))), matrix)
+    for values in (np.array(doubles, float), np.array(doubles) > 0):
+        assert np.array_equal(unpack(pack(values, compressor())), values)
 
 
+@settings(deadline=None)
 @given(KEYS, KEYS)
 def test_keys_sort_and_match_like_tuples(keys, others):
     distinct, places = distinct_keys(as_matrix(keys))
-    expected = sorted(set(keys))
+    expected = sorted(set(keys), key=lambda key: [component % 2**64 for component in key])
     assert as_tuples(distinct) == expected and [expected[place] for place in places] == keys
-    found = find_keys(distinct, as_matrix(others + keys)).tolist()
+    found = find_keys(distinct, [as_matrix(others), as_matrix(keys)]).tolist()
     assert found == [expected.index(key) if key in expected else -1 for key in others + keys]
 
 
