@@ -38,6 +38,10 @@ class Discounts:
         by_count = [count * (1 - ratio) for count, ratio in enumerate(self.ratios, 1)]
         return np.array([0.0, *by_count, 0.0]).take(counts, mode="clip")
 
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """The discounted counts."""
+        return counts - self.freed(counts)
+
 
 def with_room_for_unseen(total: np.ndarray, freed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A history's denominator and the probability that it leaves for unseen words.

@@ -43,21 +43,30 @@ class KatzModel:
     """The hash-partitioned ``tables`` of a model, and the size of its training text.
 
     ``vocabulary`` gives a word's digest its ``id`` and ``count``. For each n up to the order,
-    ``ngrams_n`` gives n ids their ``count`` and ``probability``. From 2 on, ``histories_n`` gives the
-    first n - 1 ids their ``backoff`` weight and the ``denominator`` of those probabilities.
+    ``ngrams_n`` gives n ids their ``count`` and its ``denominator``, and ``discounts[n - 1]`` says what
+    the count keeps. From 2 on, ``histories_n`` gives the first n - 1 ids that ``denominator`` and their
+    ``backoff`` weight.
     """
 
     tables: dict[str, PackedTable]
-    order: int
+    discounts: list[Discounts]
     train_tokens: int
     distinct_tokens: int
     unknown_probability: float
 
+    @property
+    def order(self) -> int:
+        """The length of the longest n-grams."""
+        return len(self.discounts)
+
     def save(self, path: str) -> None:
         """Write the model to a new folder. Unsaved, it lasts as long as its scratch tables."""
         for name, table in self.tables.items():
             table.rows.write.option("maxRecordsPerFile", 1).parquet(files.join(path, name))
-        summary = vars(self) | {"tables": {name: table.count for name, table in self.tables.items()}}
+        summary = vars(self) | {
+            "tables": {name: table.count for name, table in self.tables.items()},
+            "discounts": [of_order.ratios for of_order in self.discounts],
+        }
         files.write_text(table.rows.sparkSession, files.join(path, _SUMMARY), json.dumps(summary))
 
     @classmethod
@@ -69,7 +78,7 @@ class KatzModel:
             name: PackedTable.of(reader.parquet(files.join(path, name)), name, shards)
             for name, shards in summary.pop("tables").items()
         }
-        return cls(tables, **summary)
+        return cls(tables, [Discounts(tuple(ratios)) for ratios in summary.pop("discounts")], **summary)
 
 
 def train_katz_model(
@@ -109,25 +118,23 @@ def train_on_part(
         blocks = with_word_ids(blocks, vocabulary)
 
     seen, by_id = _counts_of_counts(vocabulary), vocabulary.parts().map(_by_id).sum_by_key(word_shards)
-    discounts = Discounts.fit(seen)
-    freed = discounts.freed(np.array([*seen], int)) @ [*seen.values()]
-    denominator, unknown = with_room_for_unseen(tokens, freed)
-    unigrams = by_id.map(lambda shard: _with_probabilities(shard | {"denominator": denominator}, discounts))
+    discounts = [Discounts.fit(seen)]
+    denominator, unknown = with_room_for_unseen(tokens, discounts[0].freed(np.array([*seen], int)) @ [*seen.values()])
+    unigrams = by_id.map(lambda shard: shard | {"denominator": np.full_like(shard["count"], denominator)})
     tables = {"vocabulary": vocabulary, "ngrams_1": unigrams.store("unigrams")}
 
     for n in range(2, order + 1):
         count_space = RollingScratch(spark)
         with count_space.step():
             counts = blocks.parts().map(partial(_each_ngram, order=n))
-            counts = counts.sum_by_key(shards_for(tokens)).store("counts")
-        shorter_discounts, discounts = discounts, Discounts.fit(_counts_of_counts(counts))
-        sums = _history_sums(counts, discounts, tables[f"ngrams_{n - 1}"], shorter_discounts)
-        histories = tables[f"histories_{n}"] = _weighed(spark, sums, tables.get(f"histories_{n - 1}", denominator))
+            counts = counts.sum_by_key(shards_for(tokens)).map(_with_narrow_counts).store("counts")
+        discounts.append(Discounts.fit(_counts_of_counts(counts)))
+        sums = _history_sums(counts, discounts[-1], tables[f"ngrams_{n - 1}"], discounts[-2])
+        histories = _weighed(spark, sums, tables.get(f"histories_{n - 1}", denominator))
         with count_space.step():
-            divided = counts.look_up(histories, lambda shard: shard[KEY][:-1], denominator=1)
-            ngrams = divided.map(partial(_with_probabilities, discounts=discounts))
-            tables[f"ngrams_{n}"] = ngrams.store("ngrams")
-    return KatzModel(tables, order, tokens, sum(seen.values()), float(unknown)), blocks
+            ngrams = counts.look_up(histories, lambda shard: shard[KEY][:-1], denominator=1)
+            tables |= {f"histories_{n}": histories, f"ngrams_{n}": ngrams.store("ngrams")}
+    return KatzModel(tables, discounts, tokens, sum(seen.values()), float(unknown)), blocks
 
 
 def _sizes(blocks: PackedTable) -> tuple[int, int]:
@@ -161,6 +168,10 @@ def _each_ngram(block: Part, order: int) -> Part:
     return {KEY: ngrams, "count": np.ones(ngrams.shape[1], np.int8)}
 
 
+def _with_narrow_counts(shard: Part) -> Part:
+    return shard | {"count": narrowed(shard["count"])}
+
+
 def _counts_of_counts(table: PackedTable) -> dict[int, int]:
     """How many keys have each count that the discounts depend on; all higher ones count as one."""
 
@@ -179,8 +190,7 @@ def _history_sums(
     """Per history: its ``total``, the count ``freed`` of it, and what its words keep after the shorter one."""
 
     def by_history(shard: Part) -> Part:
-        covered = shard["count"] - shorter_discounts.freed(shard["count"])
-        freed = discounts.freed(shard["total"])
+        freed, covered = discounts.freed(shard["total"]), shorter_discounts.kept(shard["count"])
         return {KEY: shard[KEY][:-1], "total": shard["total"], "freed": freed, "covered": covered}
 
     totals = counts.map(lambda shard: {KEY: shard[KEY], "total": shard["count"]})
@@ -194,7 +204,7 @@ def _weighed(spark: SparkSession, sums: Parts, shorter: PackedTable | int) -> Pa
     def weigh(shard: Part) -> Part:
         denominator, left = with_room_for_unseen(shard["total"], shard["freed"])
         uncovered = (shard["denominator"] - shard["covered"]) / shard["denominator"]
-        return {KEY: shard[KEY], "denominator": denominator, "backoff": left / uncovered}
+        return {KEY: shard[KEY], "denominator": narrowed(denominator), "backoff": left / uncovered}
 
     if not isinstance(shorter, PackedTable):
         return sums.map(lambda shard: weigh(shard | {"denominator": shorter})).store("histories")
@@ -203,8 +213,3 @@ def _weighed(spark: SparkSession, sums: Parts, shorter: PackedTable | int) -> Pa
         stored = sums.store("history-sums")
     with space.step():
         return stored.look_up(shorter, lambda shard: shard[KEY][1:], denominator=1).map(weigh).store("histories")
-
-
-def _with_probabilities(shard: Part, discounts: Discounts) -> Part:
-    kept = shard["count"] - discounts.freed(shard["count"])
-    return {KEY: shard[KEY], "count": shard["count"], "probability": kept / shard["denominator"]}

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.llm.good_turing import Discounts
 from formbook.llm.katz_model import ORDER, SHARD_ENTRIES, KatzModel, train_on_part
 from formbook.llm.packed_tables import PackedTable, Part, Parts
 from formbook.llm.token_blocks import BLOCK_BYTES, ngrams_of, token_blocks, with_word_ids
@@ -66,8 +67,8 @@ def _score_blocks(blocks: PackedTable, model: KatzModel, scratch: RollingScratch
 
 def _score_open(blocks: PackedTable, model: KatzModel, order: int, scratch: RollingScratch) -> Parts:
     """Score the tokens that each block still has ``open``, as n-grams of this order."""
-    found = blocks.look_up(model.tables[f"ngrams_{order}"], itemgetter("open"), probability=0.0)
-    unseen = found.map(_without_seen)
+    found = blocks.look_up(model.tables[f"ngrams_{order}"], itemgetter("open"), count=0, denominator=1)
+    unseen = found.map(partial(_without_seen, discounts=model.discounts[order - 1]))
     if order == 1:
         return unseen.map(partial(_as_unknown, probability=model.unknown_probability))
     with scratch.step():
@@ -88,9 +89,10 @@ def _all_open(block: Part, order: int) -> Part:
     }
 
 
-def _without_seen(block: Part) -> Part:
-    is_open = block["probability"] == 0
-    block = _multiplied(_without(block, "probability"), np.where(is_open, 1, block["probability"]))
+def _without_seen(block: Part, discounts: Discounts) -> Part:
+    is_open = block["count"] == 0
+    probabilities = discounts.kept(block["count"]) / block["denominator"]
+    block = _multiplied(_without(block, "count", "denominator"), np.where(is_open, 1, probabilities))
     return block | {name: block[name].compress(is_open, -1) for name in ("open", "owner")}
 
 
@@ -108,8 +110,8 @@ def _multiplied(block: Part, factors: np.ndarray) -> Part:
     return block | {"score": block["score"] + gains}
 
 
-def _without(block: Part, dropped: str) -> Part:
-    return {name: values for name, values in block.items() if name != dropped}
+def _without(block: Part, *dropped: str) -> Part:
+    return {name: values for name, values in block.items() if name not in dropped}
 
 
 def _document_rows(_: int, block: Part) -> pa.Table:

@@ -82,24 +82,34 @@ def from_gaps(gaps: np.ndarray) -> np.ndarray:
     return gaps
 
 
-def sorted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, the order that sorts all, and where in it a new key starts.
+def key_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys, with components as unsigned numbers, and where in it a new key starts.
 
-    Components compare as unsigned numbers. NumPy sorts values far faster than it finds their order, so
-    each pass sorts some bits of the keys together with the entries' places, the lowest bits first.
+    NumPy sorts values far faster than it finds their order, so each pass sorts some bits of the keys
+    together with the entries' places, the lowest bits first.
     """
-    places, order = np.arange(keys.shape[1], dtype=np.uint32), None
-    place_bits = len(places).bit_length()
-    for digit in _digits(keys, 64 - place_bits):
-        digit = digit if order is None else digit.take(order)
-        digit <<= place_bits
-        digit |= places
-        digit.sort()
-        digit &= (1 << place_bits) - 1
-        order = digit.view(np.int64) if order is None else order.take(digit.view(np.int64))
-    ascending, is_new = keys.take(order, axis=1), np.ones(len(places), bool)
-    (ascending[:, 1:] != ascending[:, :-1]).any(axis=0, out=is_new[1:])
-    return ascending.compress(is_new, axis=1), order, is_new
+    places = np.arange(keys.shape[1], dtype=np.uint32)
+    place_bits, is_new = len(places).bit_length(), places == 0
+    digits, order = list(_digits(keys, 64 - place_bits)), None
+    for digit in () if _are_sorted(digits) else digits:
+        marked = (digit if order is None else digit[order]) << place_bits
+        marked |= places
+        marked.sort()
+        marked &= (1 << place_bits) - 1
+        order = marked.view(np.int64) if order is None else order[marked.view(np.int64)]
+    for digit in digits:
+        ascending = digit if order is None else digit[order]
+        is_new[1:] |= ascending[1:] != ascending[:-1]
+    return np.arange(len(places)) if order is None else order, is_new
+
+
+def _are_sorted(digits: list[np.ndarray]) -> bool:
+    is_tied = True
+    for digit in reversed(digits):
+        if (is_tied & (digit[1:] < digit[:-1])).any():
+            return False
+        is_tied &= digit[1:] == digit[:-1]
+    return True
 
 
 def _digits(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -120,15 +130,19 @@ def _digits(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, and every given key's place among them."""
-    distinct, order, is_new = sorted_keys(keys)
-    places = np.empty(len(order), np.int32)
-    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
-    return distinct, places
+    order, is_new = key_order(keys)
+    return keys.take(order[is_new], axis=1), _places(order, is_new)
 
 
 def find_keys(held: np.ndarray, sought: list[np.ndarray]) -> np.ndarray:
     """The place of every key of some ``sought`` matrices among distinct ``held`` keys, or -1."""
-    distinct, places = distinct_keys(np.hstack([held, *sought]))
-    holders = np.full(distinct.shape[1], -1, np.int32)
-    holders[places[: held.shape[1]]] = np.arange(held.shape[1], dtype=np.int32)
-    return holders[places[held.shape[1] :]]
+    of_held, of_sought = np.split(_places(*key_order(np.hstack([held, *sought]))), [held.shape[1]])
+    holders = np.full(len(of_held) + len(of_sought), -1, np.int32)
+    holders[of_held] = np.arange(len(of_held), dtype=np.int32)
+    return holders[of_sought]
+
+
+def _places(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return places

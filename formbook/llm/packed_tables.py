@@ -27,8 +27,8 @@ from formbook.llm.packed_arrays import (
     distinct_keys,
     find_keys,
     from_gaps,
+    key_order,
     pack,
-    sorted_keys,
     unpack,
 )
 from formbook.sources.scratch import materialize_bucketed
@@ -45,16 +45,22 @@ _MESSAGES = f"part long, sender long, {ARRAYS}"
 _PARTS_PER_BUCKET = 3
 _MAX_BUCKETS = 100_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKER_SETTINGS = {
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(192 << 20),
+}
 # 2 ** 64 over the golden ratio, the usual multiplier of multiplicative hashing.
 _GOLDEN = 0x9E3779B97F4A7C15 - 2**64
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep NumPy in the tasks from asking for huge pages, unless ``spark.executorEnv`` says otherwise.
+    """Let Python workers reuse the memory of freed arrays, unless ``spark.executorEnv`` says otherwise.
 
-    The arrays of a part live for milliseconds, and on virtual machines a new huge page can take longer.
+    The arrays of a part live for milliseconds, and getting fresh pages for each takes as long.
     """
-    spark.sparkContext.environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
+    for setting in _WORKER_SETTINGS.items():
+        spark.sparkContext.environment.setdefault(*setting)
 
 
 def pack_parts(parts: Iterable[Part]) -> pa.Array:
@@ -163,7 +169,8 @@ class PackedTable:
                 sent = np.empty(keys.shape[1], np.int32)
                 sent[_route(keys, no, shards, stride)[0]] = np.arange(len(sent), dtype=np.int32)
                 values = _joined(answered) or {name: np.full(0, v) for name, v in defaults.items()}
-                return write(no, part | {name: values[name][sent[places]] for name in defaults})
+                places = sent[places]
+                return write(no, part | {name: values[name][places] for name in defaults})
 
             return _by_part(self.rows).cogroup(_by_part(answers)).applyInArrow(receive, schema)
 
@@ -232,7 +239,7 @@ def _answer(shard: pa.Table, questions: pa.Table, defaults: Mapping) -> pa.Table
     nothing = {KEY: asked[0][:, :0]} | {name: np.full(0, value) for name, value in defaults.items()}
     held = next(_unpack_parts(shard), nothing)
     places = find_keys(held[KEY], asked)
-    values = {name: np.append(held[name], default)[places] for name, default in defaults.items()}
+    values = {n: np.pad(held[n], (0, 1), constant_values=value)[places] for n, value in defaults.items()}
     borders = pairwise(borders_of([keys.shape[1] for keys in asked]))
     contents = ({name: found[start:stop] for name, found in values.items()} for start, stop in borders)
     return _messages(questions["part"][0].as_py(), questions["sender"].to_numpy(), contents)
@@ -245,14 +252,14 @@ def _joined(messages: pa.Table) -> Part:
 
 
 def _summed(part: Part) -> Part:
-    keys, order, is_new = sorted_keys(part[KEY])
-    sums = {KEY: keys}
-    if len(part) > 1:
-        firsts, repeats = order[is_new], np.flatnonzero(~is_new)
-        places, repeats = repeats - np.arange(1, len(repeats) + 1), order[repeats]
-        for name in part.keys() - {KEY}:
-            sums[name] = part[name][firsts].astype(np.promote_types(part[name].dtype, np.int64), copy=False)
-            np.add.at(sums[name], places, part[name][repeats].astype(sums[name].dtype, copy=False))
+    order, is_new = key_order(part[KEY])
+    firsts, repeats = order[is_new], np.flatnonzero(~is_new)
+    sums = {KEY: part[KEY].take(firsts, axis=1)}
+    for name in part.keys() - {KEY}:
+        wide = np.promote_types(part[name].dtype, np.int64)
+        sums[name] = part[name][firsts].astype(wide, copy=False)
+        further = part[name][order[repeats]].astype(wide, copy=False)
+        np.add.at(sums[name], repeats - np.arange(1, len(repeats) + 1), further)
     return sums
 
 

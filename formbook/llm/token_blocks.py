@@ -19,12 +19,14 @@ BLOCK_BYTES = 8 << 20
 
 # The ids of a word that training has not seen, of the places before a text, and of the first real word.
 UNKNOWN, START, FIRST_WORD = range(3)
+# Among ten billion distinct words, two share a digest with a chance of 1 in 24,000.
+_DIGEST_BITS = 80
 
 
 def token_blocks(docs: DataFrame, is_learned: Column, block_bytes: int) -> PackedTable:
     """Whole documents in blocks of about ``block_bytes``, without a shuffle.
 
-    A block has the 128-bit ``digest`` of each of its distinct words, its ``tokens`` as places in that
+    A block has the ``digest`` of each of its distinct words, its ``tokens`` as places in that
     list, and every document's ``doc_id``, ``has_id``, ``is_learned`` and ``n_tokens``. Words lie between
     ASCII white space and have A to Z in lower case. The empty word ends each document.
     """
@@ -45,7 +47,7 @@ def _as_block(docs: pa.RecordBatch) -> Part:
     words, places, lengths = distinct_words(docs["text"], lambda text: split_words(pc.ascii_lower(text)))
     digests = b"".join(map(xxh3_128_digest, [*words.cast(pa.binary()).to_numpy(False), b""]))
     return {
-        "digest": np.frombuffer(digests, "<i8").reshape(-1, 2).T,
+        "digest": np.frombuffer(digests, "<i8").reshape(-1, 2).T & (1 << _DIGEST_BITS // 2) - 1,
         "tokens": np.insert(places, np.cumsum(lengths), len(words)),
         "doc_id": docs["doc_id"].fill_null(0).to_numpy(),
         "has_id": docs["doc_id"].is_valid().to_numpy(False),

@@ -112,11 +112,10 @@ def test_so_do_other_orders_once_saved_and_loaded(spark, stored, tmp_path, order
 
 def test_the_stored_probabilities_sum_to_one_after_every_history(model):
     listed, weights = {}, {}
-    for name, table in model.tables.items():
-        if name.startswith("ngrams"):
-            listed |= entries_of(table, "probability")
-        elif name.startswith("histories"):
-            weights |= entries_of(table, "backoff")
+    for n, discounts in enumerate(model.discounts, 1):
+        counts, totals = (entries_of(model.tables[f"ngrams_{n}"], name) for name in ("count", "denominator"))
+        listed |= {ngram: discounts.kept(count) / totals[ngram] for ngram, count in counts.items()}
+        weights |= entries_of(model.tables[f"histories_{n}"], "backoff") if n > 1 else {}
     listed[(UNKNOWN,)] = model.unknown_probability
     words = [ngram[0] for ngram in listed if len(ngram) == 1]
 
