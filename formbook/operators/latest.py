@@ -36,7 +36,7 @@ def lines_leading_to(lines: DataFrame, chosen: DataFrame) -> DataFrame:
         lines.withColumn("place", _place())
         .join(materialize(listed, "chosen-games"), "team_id")
         .where(place <= F.element_at(marks, -1))
-        .select(*lines.columns, place, F.when(is_unlisted, place).otherwise(next_mark).game_id.alias("end"))
+        .withColumn("end", F.when(is_unlisted, place).otherwise(next_mark).game_id)
     )
     return last_rows(stretches, ["team_id", "end"], ["place"], LONGEST_WINDOW + 1).select(lines.columns)
 

@@ -14,6 +14,8 @@ from formbook.sources.scratch import materialize
 
 # A game gets a new version when one of these changes.
 TRACKED_COLUMNS = ("game_date", "team_id_home", "team_id_away", "pts_home", "pts_away")
+# A team can be listed against itself.
+SIDE_KEY = ["team_id", "game_id", "home_away_flag"]
 
 
 def label_games(master: DataFrame) -> DataFrame:
@@ -23,8 +25,12 @@ def label_games(master: DataFrame) -> DataFrame:
 
 def rolling_team_rows(clean_games: DataFrame) -> DataFrame:
     """Two team rows per labelled game, each with the team's rolling means going in."""
-    sides = unpivot_sides(clean_games)
-    timeline = team_timeline(sides, tie_breakers=["game_id", "home_away_flag"])
+    return roll_sides(unpivot_sides(clean_games))
+
+
+def roll_sides(sides: DataFrame) -> DataFrame:
+    """Add the rolling means of every ``stat_`` column to the sides of games."""
+    timeline = team_timeline(sides, tie_breakers=SIDE_KEY[1:])
     return rolling_means(sides, numeric_columns(sides, prefix="stat_"), timeline=timeline)
 
 

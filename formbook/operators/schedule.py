@@ -12,9 +12,10 @@ from formbook.functions.dates import parse_dates
 from formbook.functions.values import evaluated_once, flag
 from formbook.operators.dedup import dedup_keep_last
 from formbook.operators.filters import filter_by_cutoff, filter_completed
-from formbook.operators.joins import having_keys, lookup
+from formbook.operators.joins import lookup
 from formbook.schemas import LISTING_KEY, TEXT, record
 from formbook.sources.scratch import materialize
+from formbook.sources.skipping import scan_matching
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SNAPSHOT = ["snapshot_id", "league_id", "fetched_at"]
@@ -151,14 +152,15 @@ def completed_games(listings: DataFrame) -> DataFrame:
 def newest_usable(snapshots: DataFrame) -> DataFrame:
     """Each league's newest snapshot that lists any game, parsed.
 
-    Parsing is the main cost and the newest fetch is nearly always good, so older ones are parsed
+    Parsing is the main cost and the newest fetch is nearly always good, so older ones are read
     only for the leagues where it is not.
     """
     latest = snapshots.groupBy("league_id").agg(F.max("snapshot_id").alias("snapshot_id"))
     latest = materialize(latest, "latest-fetches")
-    served = materialize(_usable(having_keys(snapshots, latest)), "latest-snapshots")
+    newest = scan_matching(snapshots, latest)
+    served = materialize(_usable(newest), "latest-snapshots")
     waiting = latest.join(served, "league_id", "left_anti").select("league_id")
-    older = _usable(having_keys(snapshots, waiting))
+    older = _usable(scan_matching(snapshots, waiting))
     return served.unionByName(dedup_keep_last(older, ["league_id"], ["snapshot_id"]))
 
 

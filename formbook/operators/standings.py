@@ -38,7 +38,8 @@ def league_games(listings: DataFrame, run_date: date) -> DataFrame:
     A game from the run date on ``remains``. An earlier one has a ``winner`` if both scores are numbers
     and differ.
     """
-    last = dedup_keep_last(listings.dropna(subset=["game_id"]), ["league_id", "game_id"], ["date_pos", "game_pos"])
+    identified = listings.dropna(subset=["game_id"])
+    last = dedup_keep_last(identified, ["league_id", "game_id"], ["date_pos", "game_pos"])
     home, away = (F.col(f"team_id_{side}") for side in SIDES)
     home_pts, away_pts = (score_value(F.col(f"pts_{side}")) for side in SIDES)
     remains = F.col("game_date") >= run_date
@@ -54,7 +55,8 @@ def with_strength_odds(games: DataFrame, strengths: DataFrame) -> DataFrame:
     for side in SIDES:
         of_side = strengths.select("team_id", "strength").toDF(f"team_id_{side}", side)
         rated = rated.join(of_side, f"team_id_{side}", "left").na.fill({side: 1.0})
-    return rated.select(*games.columns, (F.col("home") / (F.col("home") + F.col("away"))).alias("p_home"))
+    home, away = map(F.col, SIDES)
+    return rated.select(*games.columns, (home / (home + away)).alias("p_home"))
 
 
 def with_given_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def with_given_odds(games: DataFrame, odds: DataFrame) -> DataFrame:
     """
     given = odds.where(F.col("p_home").between(0, 1)).select("game_id", F.col("p_home").alias("given"))
     otherwise = F.col("p_home") if "p_home" in games.columns else F.lit(0.5)
-    return games.join(given, "game_id", "left").withColumn("p_home", F.coalesce("given", otherwise)).drop("given")
+    joined = games.join(given, "game_id", "left")
+    return joined.withColumn("p_home", F.coalesce("given", otherwise)).drop("given")
 
 
 def finish_chances(games: DataFrame, seasons: int = SEASONS, seed: int = defaults.SEED) -> DataFrame:
@@ -90,7 +93,8 @@ def finish_chances(games: DataFrame, seasons: int = SEASONS, seed: int = default
     played = _play(shares.repartition(tasks, "league_id", "share"), seasons, seed)
 
     sizes = teams.groupBy("league_id").agg(F.count("*").cast("int").alias("places"))
-    places = lookup(teams, sizes, ["league_id"]).withColumn("place", F.explode(F.sequence(F.lit(1), "places")))
+    each_place = F.explode(F.sequence(F.lit(1), "places"))
+    places = lookup(teams, sizes, ["league_id"]).withColumn("place", each_place)
     key = [*LEAGUE_TEAM, "place"]
     return places.join(played.groupBy(key).agg(F.sum("times").alias("times")), key, "left").select(
         *key, "wins", "games_left", (F.zeroifnull("times") / seasons).alias("chance")
@@ -117,7 +121,7 @@ def _play(shares: DataFrame, seasons: int, seed: int) -> DataFrame:
         count = len(range(league["share"], seasons, league["shares"]))
         wins = {team["team_id"]: np.full(count, team["wins"], np.int32) for team in league["teams"]}
         for game in league["games"] or []:
-            home_won = draw.integers(_STEPS, size=count, dtype=np.uint16) < round(game["p_home"] * _STEPS)
+            home_won = draw.integers(0, _STEPS, count, np.uint16) < round(game["p_home"] * _STEPS)
             wins[game["team_id_home"]] += home_won
             wins[game["team_id_away"]] += ~home_won
         lots = draw.random((count, len(wins)))
@@ -126,9 +130,11 @@ def _play(shares: DataFrame, seasons: int, seed: int) -> DataFrame:
     def tally(batches):
         for league in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             team_ids = np.array([team["team_id"] for team in league["teams"]])
-            times = np.bincount((final_tables(league) * len(team_ids) + np.arange(len(team_ids))).ravel())
+            cells = final_tables(league) * len(team_ids) + np.arange(len(team_ids))
+            times = np.bincount(cells.ravel())
             team, place = np.divmod(np.flatnonzero(times), len(team_ids))
-            columns = np.full(len(team), league["league_id"]), team_ids[team], place + 1, times[times > 0]
+            league_ids = np.full(len(team), league["league_id"])
+            columns = league_ids, team_ids[team], place + 1, times[times > 0]
             yield pa.record_batch(list(columns), ["league_id", "team_id", "place", "times"])
 
     return shares.mapInArrow(tally, "league_id long, team_id long, place long, times long")

@@ -94,7 +94,8 @@ def refresh_model_data(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
         return (workspace.read(MODEL_DATA).limit(0),) * 2
     is_updated = takes_merges(workspace.spark, workspace.path(TEAM_GAMES))
     if made_from and is_updated:
-        changed = workspace.updatable(TEAM_GAMES, **TEAM_GAMES_LAYOUT).changed_since(made_from[TEAM_GAMES])
+        team_games = workspace.updatable(TEAM_GAMES, **TEAM_GAMES_LAYOUT)
+        changed = team_games.changed_since(made_from[TEAM_GAMES])
         if changed is not None:
             return _pair_again(workspace, materialize(changed, "changed-lines"), note)
 
@@ -114,7 +115,8 @@ def _pair_again(workspace: Workspace, changed: DataFrame, note: dict) -> tuple[D
     sides = materialize(team_games.read_matching(games).select(LOG_KEY), "game-sides")
     rows = materialize(team_games.read_matching(sides).drop("log_id"), "game-rows")
     after = materialize(involving(model_rows(rows), changed), "new-pairs")
-    before = materialize(involving(model_data.read_matching(games.toDF("home_game_id")), changed), "old-pairs")
+    stored = model_data.read_matching(games.toDF("home_game_id"))
+    before = materialize(involving(stored, changed), "old-pairs")
     withdrawn = before.select(MATCHUP_KEY).join(after, MATCHUP_KEY, "left_anti")
     model_data.merge(after, replacing=withdrawn, note=note)
     return before, after

@@ -1,6 +1,7 @@
 """Jobs that keep the games master current from schedule snapshots, and what is built on it."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from formbook.operators.audits import compare_with_master
 from formbook.operators.dedup import upsert_games
 from formbook.operators.form import add_form
 from formbook.operators.master import (
+    SIDE_KEY,
     fill_gaps_from_master,
     find_id_twins,
     label_games,
     rolling_team_rows,
 )
 from formbook.operators.matchups import model_rows, unpivot_sides
+from formbook.operators.revisions import revise_sides
 from formbook.operators.schedule import completed_games, flatten_results, parse_snapshots
 from formbook.plans.features import team_lines
 from formbook.plans.schedule import all_listings
@@ -75,7 +78,9 @@ def stored_results(spark: SparkSession, snapshots: NewSnapshots) -> DataFrame:
     batches = snapshots.batches()
     results = (last_results(flatten_results(parse_snapshots(batch))) for batch in batches)
     stored = materialize_all(spark, results, _RESULTS, "results")
-    return materialize(_last_per_game(stored, ["snapshot_id"]), "results") if snapshots.in_files else stored
+    if snapshots.in_files:
+        return materialize(_last_per_game(stored, ["snapshot_id"]), "results")
+    return stored
 
 
 def merge_results(workspace: Workspace, data_dir: str, results: DataFrame) -> Refresh:
@@ -120,7 +125,8 @@ def chosen_master(spark: SparkSession, data_dir: str, master: str | None) -> Dat
 
 def last_results(listings: DataFrame) -> DataFrame:
     """The last listed result of every game as a row of the stored master, and how many it had."""
-    return _last_per_game(completed_games(listings).withColumn("listings", F.lit(1)), schemas.LISTING_KEY)
+    results = completed_games(listings).withColumn("listings", F.lit(1))
+    return _last_per_game(results, schemas.LISTING_KEY)
 
 
 def _last_per_game(results: DataFrame, order: list[str]) -> DataFrame:
@@ -175,11 +181,33 @@ def refresh_team_form(
 ) -> DataFrame:
     """Refresh the master, label its games and roll each team's points, all under ``master``.
 
-    The last two tables are rebuilt unless they stem from the current master, so a rerun heals a
-    stopped run and one without news writes nothing.
+    Later runs label and roll again only what the master's changes since the last finished run affect,
+    so a rerun heals a stopped run and one without news writes nothing.
     """
     workspace = Workspace(spark, output_dir)
-    return _save_team_rows(workspace, refresh_games(workspace, data_dir).master)
+    master = refresh_games(workspace, data_dir).master
+    made_from = workspace.note(TEAM_GAMES).get(MASTER)
+    if made_from and made_from != workspace.revision(MASTER):
+        with suppress(FileNotFoundError):
+            _carry_changes(workspace, made_from)
+    return _save_team_rows(workspace, master)
+
+
+def _carry_changes(workspace: Workspace, made_from: str) -> None:
+    """Update the clean games and team rows of an earlier master, unless that is gone or was replaced."""
+    master = VersionedTable.open(workspace.spark, workspace.path(MASTER))
+    if (changed := master.changed_since(made_from)) is None:
+        return
+    games, note = materialize(changed, "changed-games"), {MASTER: workspace.revision(MASTER)}
+    before = materialize(label_games(master.read_matching(games, as_of=made_from)), "old-games")
+    after = materialize(label_games(master.read_matching(games)), "new-games")
+    workspace.updatable(CLEAN_GAMES, ["game_id"], ["game_id"]).merge(after, replacing=games, note=note)
+
+    removed = materialize(unpivot_sides(before.subtract(after)), "removed-sides")
+    added = materialize(unpivot_sides(after.subtract(before)), "added-sides")
+    team_rows = workspace.updatable(TEAM_GAMES, SIDE_KEY, ["team_id"])
+    histories = team_rows.read_matching(removed.union(added).select("team_id"))
+    team_rows.merge(revise_sides(histories, removed, added), removed.select(SIDE_KEY), note)
 
 
 def _save_team_rows(workspace: Workspace, master: DataFrame) -> DataFrame:

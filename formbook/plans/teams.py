@@ -56,7 +56,7 @@ def season_finish_chances(
     """Play out every league's remaining schedule, and give each team its chance of each final place.
 
     Games go by the teams' strengths in the run date's season. ``predictions`` names a saved table, such
-    as the forest's ``OUTPUT/predictions``, whose probabilities are taken instead for the games that it has.
+    as the forest's ``OUTPUT/predictions``, whose probabilities are taken for the games that it has.
     """
     listings = flatten_results(newest_usable(read_snapshots(spark, data_dir)))
     pairs = matchup_label(pair_matchups(team_lines(spark, data_dir)))

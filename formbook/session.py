@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from formbook.sources.skipping import LISTED_KEYS, LISTED_KEYS_SETTING
+from formbook.sources.skipping import KEYS_PER_LIST, KEYS_PER_LIST_SETTING
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -12,7 +12,7 @@ SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Parquet skip pages by every key of a look-up, not only by the lowest and the highest.
-    LISTED_KEYS_SETTING: str(LISTED_KEYS),
+    KEYS_PER_LIST_SETTING: str(KEYS_PER_LIST),
     # The JVM never compiles longer methods, and wide feature rows can generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A row can hold a whole document, so the default of 4,096 rows can take a gigabyte per task.

@@ -29,9 +29,10 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
 
 @contextmanager
 def staged_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Iterator[str]:
-    """Write the files of ``write_csv``, give the block their folder, and publish them if it ends well."""
+    """Write as ``write_csv`` does, give the block the folder, and publish it if the block ends well."""
     with publishing(df.sparkSession, path) as staged:
-        df.write.partitionBy(*partition_by).options(**_DIALECT, encoding="UTF-8", lineSep="\n").csv(staged)
+        writer = df.write.partitionBy(*partition_by)
+        writer.options(**_DIALECT, encoding="UTF-8", lineSep="\n").csv(staged)
         yield staged
 
 

@@ -28,9 +28,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """One spelling of a path: absolute, with its scheme and without ``..``."""
-    file_system, location = locate(spark, path)
+def qualified(spark: SparkSession, root: str, *names: str) -> str:
+    """Like ``join``, in one spelling: absolute, with its scheme and without ``..``."""
+    file_system, location = locate(spark, join(root, *names))
     return file_system.makeQualified(location).toString()
 
 

@@ -83,9 +83,10 @@ def as_snapshots(responses: DataFrame) -> DataFrame:
     """Files named ``league_id=LEAGUE/SNAPSHOT_ID_yyyyMMddTHHmmssZ.json`` as schedule snapshots.
 
     The time of a fetch decides which games count as played, so it is taken from the name, which
-    survives copying. A file with another name is an error.
+    survives copying. A file with another name is an error. Spark applies filters on anything but the
+    body while it lists the files, and never opens the others.
     """
-    path = F.col("path")
+    path = F.col("_metadata.file_path")
     misnamed = F.concat(F.lit("Expected league_id=LEAGUE/SNAPSHOT_ID_yyyyMMddTHHmmssZ.json: "), path)
     checked = F.when(path.rlike(_SAVED_RESPONSE), path).otherwise(F.raise_error(misnamed))
     league, snapshot, *time = [F.regexp_extract(checked, _SAVED_RESPONSE, no) for no in range(1, 9)]

@@ -20,7 +20,7 @@ STAGED, REPLACED = "staged", "replaced"
 
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give the block a new path to write to, and put that in the place of ``path`` if the block ends well."""
+    """Give the block a new path to write to, which takes the place of ``path`` if it ends well."""
     history = _history_of(spark, path)
     number = files.next_number(spark, history)
     staged, replaced = (files.join(history, f"{number}-{kind}") for kind in (STAGED, REPLACED))

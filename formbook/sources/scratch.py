@@ -84,10 +84,14 @@ def materialize_all(
     path = scratch_path(spark, label)
     for table in tables:
         table.select(schema.names).write.mode("append").parquet(path)
-    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else empty_table(spark, schema)
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
-def materialize_bucketed(df: DataFrame, key: str, label: str, buckets: int | None = None) -> DataFrame:
+def materialize_bucketed(
+    df: DataFrame, key: str, label: str, buckets: int | None = None, compression: str = "zstd"
+) -> DataFrame:
     """Like ``materialize``, but in buckets of ``key``: joins on it leave these rows where they are.
 
     There are as many as shuffle partitions, unless given. Every task writes a file for each bucket
@@ -97,13 +101,20 @@ def materialize_bucketed(df: DataFrame, key: str, label: str, buckets: int | Non
     name = f"formbook_{uuid.uuid4().hex}"
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, label)
-    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
+    df.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, compression=compression)
     stored = spark.table(name)
     # The DataFrame has taken the layout from the catalog, and dropping the entry leaves the files.
     spark.sql(f"DROP TABLE {name}")
     return stored
 
 
+def allow_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its iterations in the shared folder too."""
+    folder = _shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

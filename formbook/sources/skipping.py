@@ -8,18 +8,22 @@ all columns. A join cannot do that, so here a table of keys is turned into a pre
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from itertools import batched
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from formbook.functions.values import is_among, sql_literal
+from formbook.operators.joins import having_keys
 
-# Up to this many keys are named one by one. The session must let Spark hand as many to Parquet, or
-# pages are skipped by the lowest and highest alone.
+# Up to this many keys are named one by one.
 LISTED_KEYS = 1_000
-LISTED_KEYS_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+# Spark hands a list to Parquet as a chain of comparisons, and a long chain overflows the stack. In a
+# session that allows less than this, pages are skipped by each list's lowest and highest key alone.
+KEYS_PER_LIST = 50
+KEYS_PER_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 # More keys are covered by at most this many ranges.
 KEY_RANGES = 48
 
@@ -27,6 +31,11 @@ KEY_RANGES = 48
 SMALL_PAGES = {"parquet.page.row.count.limit": 256, "parquet.size.statistics.enabled": False}
 
 
+def scan_matching(scan: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like ``having_keys``, for a scan that can skip files or pages."""
+    return having_keys(scan.where(WantedKeys.of(keys).predicate(keys.columns)), keys)
+
+
 @dataclass(frozen=True)
 class WantedKeys:
     """A table of keys, and a ``sample`` of its distinct rows that is all of them if they are few."""
@@ -47,11 +56,12 @@ class WantedKeys:
 
     def predicate(self, names: Sequence[str]) -> Column:
         """A condition on these columns that Parquet can test, and that every wanted row meets."""
-        conditions = [
-            is_among(name, self.values(name)) if self._are_few() else self._in_ranges(name)
-            for name in names
-        ]
-        return reduce(and_, conditions, F.lit(True))
+        condition = self._in_lists if self._are_few() else self._in_ranges
+        return reduce(and_, map(condition, names), F.lit(True))
+
+    def _in_lists(self, name: str) -> Column:
+        lists = [is_among(name, some) for some in batched(self.values(name), KEYS_PER_LIST)]
+        return reduce(or_, lists, F.lit(False))
 
     def _in_ranges(self, name: str) -> Column:
         """One range for all keys that begin alike, so a stray old key does not widen the others'."""
@@ -64,7 +74,8 @@ class WantedKeys:
                 ranges = by_opening.agg(F.min(name), F.max(name)).take(KEY_RANGES + 1)
                 if len(ranges) <= KEY_RANGES:
                     break
-        bounds = [f"{name} >= {sql_literal(low)} AND {name} <= {sql_literal(high)}" for _, low, high in ranges]
+        limits = [(sql_literal(low), sql_literal(high)) for _, low, high in ranges]
+        bounds = [f"{name} >= {low} AND {name} <= {high}" for low, high in limits]
         return F.expr(" OR ".join(sorted(bounds)))
 
     def _are_few(self) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from formbook import schemas
-from formbook.operators.dedup import dedup_keep_last
+from formbook.operators.dedup import dedup_keep_last, stack
 from formbook.operators.joins import having_keys
 from formbook.sources import files
 from formbook.sources.literal import empty_table
@@ -73,7 +73,7 @@ def _read_layout(spark: SparkSession, root: str, versions: list[str]) -> tuple[S
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A Parquet table with one row per non-null key.
+    """A Parquet table with one row per key.
 
     ``merge`` writes only the changed rows. Of two rows with one key the higher ``order`` wins, then
     the later merge, so replaying a merge changes nothing and a stale row never displaces a newer
@@ -113,15 +113,15 @@ class VersionedTable:
         """The rows now or ``as_of`` a revision. The DataFrame outlasts ``compact_after`` merges."""
         return self._read(current_versions(self.spark, self.root, as_of), None, F.lit(True))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame, as_of: str | None = None) -> DataFrame:
         """The rows that match a row of ``keys``, whose columns are texts, integers or dates."""
         by_bucket = bool(self.lookup) and {*self.lookup} <= {*keys.columns}
         wanted = WantedKeys.of(keys.withColumn(_BUCKET, self._bucket()) if by_bucket else keys)
         # All stored rows of a key agree in these columns, so none is skipped that would have won.
         fixed = [name for name in keys.columns if name in {*self.lookup, *self.key}]
         buckets = wanted.values(_BUCKET) if by_bucket else None
-        rows = self._read(current_versions(self.spark, self.root), buckets, wanted.predicate(fixed))
-        return having_keys(rows, keys)
+        versions = current_versions(self.spark, self.root, as_of)
+        return having_keys(self._read(versions, buckets, wanted.predicate(fixed)), keys)
 
     def changed_since(self, revision: str) -> DataFrame | None:
         """The keys merged or withdrawn after a revision, for the tables that are made from this one.
@@ -154,7 +154,7 @@ class VersionedTable:
         """Insert or replace ``rows``, whose keys must be distinct.
 
         ``replacing`` lists groups, such as games or leagues, whose stored rows are withdrawn in
-        the same step, so that ``rows`` become all that those groups hold.
+        the same step, so that ``rows`` become all that those groups hold. Whole keys need no look-up.
         """
         merge_no = len(current_versions(self.spark, self.root))
         if merge_no == 0:
@@ -162,8 +162,9 @@ class VersionedTable:
             return
         changes = _as_changes(rows.select(self.schema.names), merge_no, live=True)
         if replacing is not None:
-            withdrawn = self.read_matching(replacing)
-            changes = changes.unionByName(_as_changes(withdrawn, merge_no, live=False))
+            are_keys = {*self.key, *self.lookup, *self.order} <= {*replacing.columns}
+            withdrawn = replacing if are_keys else self.read_matching(replacing)
+            changes = stack([changes, _as_changes(withdrawn, merge_no, live=False)])
         self._add(changes, CHANGES, note)
         if merge_no >= self.compact_after:
             self._compact(note)
@@ -181,7 +182,8 @@ class VersionedTable:
 
         def write(folder: str) -> None:
             in_order = rows.sortWithinPartitions(*folders, *self.lookup, *self.key)
-            in_order.write.options(**SMALL_PAGES if self.lookup else {}).partitionBy(*folders).parquet(folder)
+            options = SMALL_PAGES if self.lookup else {}
+            in_order.write.options(**options).partitionBy(*folders).parquet(folder)
             _write_layout(self.spark, folder, self.schema, **layout)
             if same_rows:
                 files.write_text(self.spark, files.join(folder, _SAME_ROWS), "")
@@ -194,13 +196,13 @@ class VersionedTable:
             return base
 
         changes = self._scan_changes(versions[1:], buckets).where(wanted)
-        key = list(self.key)
-        touched = changes.select(key)
+        touched = changes.select([F.col(name).alias(f"_{name}") for name in self.key])
+        is_touched = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
         if self.order:
-            rivals = having_keys(base, touched)
+            rivals = base.join(touched, is_touched, "left_semi")
             changes = changes.unionByName(_as_changes(rivals, merge_no=0, live=True))
         winners = self._newest(changes).where("_live")
-        untouched = base.join(touched, key, "left_anti")
+        untouched = base.join(touched, is_touched, "left_anti")
         return untouched.select(self.schema.names).union(winners.select(self.schema.names))
 
     def _scan(self, versions: list[str], schema: StructType, buckets: Sequence[int] | None) -> DataFrame:

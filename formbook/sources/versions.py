@@ -42,7 +42,8 @@ def version_names(spark: SparkSession, root: str) -> list[str]:
 
 def supersedes(later: str, name: str) -> bool:
     """Whether a table can be read without one version once another is finished."""
-    return later > name and (later.endswith(FULL) or later.endswith(GATHERED) and not name.endswith(FULL))
+    gathers_it = later.endswith(GATHERED) and not name.endswith(FULL)
+    return later > name and (later.endswith(FULL) or gathers_it)
 
 
 def current_versions(spark: SparkSession, root: str, as_of: str | None = None) -> list[str]:

@@ -12,7 +12,7 @@ LINES = "game_id string, team_id long, team_name string, game_date date, pts int
 
 def test_no_more_than_eleven_lines_per_name_are_rolled(spark, small_data, monkeypatch):
     rolled = []
-    monkeypatch.setattr(latest, "add_form", lambda lines: rolled.append(lines.count()) or add_form(lines))
+    monkeypatch.setattr(latest, "add_form", lambda df: rolled.append(df.count()) or add_form(df))
     names = latest_team_features(spark, small_data).count()
     assert names < rolled[0] <= 11 * names
 

@@ -10,6 +10,7 @@ import pytest
 
 from formbook import schemas
 from formbook.plans import master
+from formbook.plans.schedule import upcoming_schedule
 from formbook.sources import arrivals, files, skipping
 from formbook.sources.skipping import WantedKeys
 from formbook.sources.versioned import BUCKETS_SETTING, VersionedTable
@@ -64,7 +65,9 @@ def games(numbers, snapshot_id: int):
 def history(spark, tmp_path_factory) -> VersionedTable:
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("history")))
     spark.conf.set(BUCKETS_SETTING, 2)
-    stored = workspace.table(master.MASTER, schemas.STORED_MASTER, ["game_id"], ["snapshot_id"], ["game_id"])
+    stored = workspace.table(
+        master.MASTER, schemas.STORED_MASTER, ["game_id"], ["snapshot_id"], ["game_id"]
+    )
     spark.conf.unset(BUCKETS_SETTING)
     stored.replace(games(spark.range(GAMES), 1), note={"rows": GAMES})
     return stored
@@ -73,7 +76,8 @@ def history(spark, tmp_path_factory) -> VersionedTable:
 def share_read(stored: VersionedTable, keys) -> tuple[float, list[int]]:
     with bytes_read(stored.spark) as read:
         found = stored.read_matching(keys).collect()
-    return read[0] / files.total_bytes(stored.spark, stored.root), sorted(int(row.game_id) for row in found)
+    share = read[0] / files.total_bytes(stored.spark, stored.root)
+    return share, sorted(int(row.game_id) for row in found)
 
 
 def test_the_counter_sees_a_whole_scan(spark, history):
@@ -82,7 +86,7 @@ def test_the_counter_sees_a_whole_scan(spark, history):
     assert read[0] > 0.75 * files.total_bytes(spark, history.root)
 
 
-@pytest.mark.parametrize("recent", [400, 5_000], ids=["listed keys", "ranges"])
+@pytest.mark.parametrize("recent", [skipping.LISTED_KEYS - 6, 5_000], ids=["listed keys", "ranges"])
 def test_recent_games_and_corrections_of_old_ones_read_a_small_share(history, table, recent):
     wanted = sorted([0, *random.Random(0).sample(range(GAMES // 2), 5), *range(GAMES - recent, GAMES)])
     share, found = share_read(history, table("game_id string", [(f"{no:012d}",) for no in wanted]))
@@ -91,7 +95,9 @@ def test_recent_games_and_corrections_of_old_ones_read_a_small_share(history, ta
 
 def test_the_histories_of_scattered_teams_read_a_small_share(spark, tmp_path):
     lines = games(spark.range(GAMES), 1).selectExpr("*", "xxhash64(bigint(game_id) % 6000) AS team_id")
-    stored = VersionedTable(spark, str(tmp_path), lines.schema, schemas.LOG_KEY, lookup=["team_id"], buckets=2)
+    stored = VersionedTable(
+        spark, str(tmp_path), lines.schema, schemas.LOG_KEY, lookup=["team_id"], buckets=2
+    )
     stored.replace(lines)
     share, found = share_read(stored, spark.range(100).selectExpr("xxhash64(id) AS team_id"))
     assert found == [no for no in range(GAMES) if no % 6000 < 100] and share < 0.25
@@ -122,7 +128,8 @@ def test_the_predicate_lets_every_wanted_key_through(table, monkeypatch, listed,
     monkeypatch.setattr(skipping, "LISTED_KEYS", listed)
     monkeypatch.setattr(skipping, "KEY_RANGES", 8)
     rows, wanted = table(f"key {kind}", [(value,) for value in values]), values[:40] + values[-9:]
-    predicate = WantedKeys.of(table(f"key {kind}", [(v,) for v in [*wanted, *wanted, None]])).predicate(["key"])
+    keys = table(f"key {kind}", [(value,) for value in [*wanted, *wanted, None]])
+    predicate = WantedKeys.of(keys).predicate(["key"])
     passed = {row.key for row in rows.where(predicate).collect()}
     assert passed == set(wanted) if listed > len(wanted) else passed >= set(wanted)
     assert rows.where(WantedKeys.of(rows.limit(0)).predicate(["key"])).isEmpty()
@@ -138,7 +145,9 @@ def padded_snapshots() -> list[dict]:
 
 
 @pytest.mark.parametrize("as_files", [True, False], ids=["saved responses", "table"])
-def test_a_refresh_reads_no_body_that_it_has_applied(spark, awkward_data, tmp_path, monkeypatch, as_files):
+def test_a_refresh_reads_no_body_that_it_has_applied(
+    spark, awkward_data, tmp_path, monkeypatch, as_files
+):
     monkeypatch.setattr(arrivals, "FILES_PER_SCAN", 10)
     folder, output = tmp_path / "feeds 100%", str(tmp_path / "out")
     data_dir = write_feeds(folder, games_master=awkward_feeds()["games_master"], schedule_snapshots=None)
@@ -156,6 +165,17 @@ def test_a_refresh_reads_no_body_that_it_has_applied(spark, awkward_data, tmp_pa
     assert refresh([]).count() == merged.count()
 
 
+def test_the_upcoming_schedule_opens_only_each_league_s_newest_response(spark, tmp_path):
+    sound = awkward_feeds()["schedule_snapshots"][:16]
+    newest = {row["league_id"]: row for row in sound}.values()
+    save_responses(tmp_path, [*padded_snapshots()[:16], *newest])
+    with bytes_read(spark) as read:
+        upcoming = upcoming_schedule(spark, str(tmp_path)).toArrow()
+    assert read[0] < 400_000
+    as_table = write_feeds(tmp_path / "table", schedule_snapshots=sound)
+    assert_same_table(upcoming, defined_result(as_table, "upcoming_schedule"))
+
+
 def test_stored_files_are_sorted_by_their_lookup_key(history):
     for file in Path(history.root).glob("0000000001-full/*/*.parquet"):
         keys = pq.read_table(file, columns=["game_id"])["game_id"].to_pylist()

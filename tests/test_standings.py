@@ -14,7 +14,8 @@ from formbook.sources.workspace import Workspace
 from tests.comparison import assert_same_table, defined_result
 from tests.feeds import league_feeds, schedule_body, write_feeds
 
-GAMES = "league_id long, game_id string, team_id_home long, team_id_away long, remains boolean, winner long, p_home double"
+GAMES = "league_id long, game_id string, team_id_home long, team_id_away long, remains boolean,"
+GAMES += " winner long, p_home double"
 
 
 def made_up_league(league_id: int, teams: int, played: int, left: int) -> list[tuple]:
@@ -22,17 +23,22 @@ def made_up_league(league_id: int, teams: int, played: int, left: int) -> list[t
     for no in range(played + left):
         pair, remains = draw.sample(range(teams), 2), no >= played
         p_home = draw.choice([0.0, 1.0, *[draw.random()] * 6])
-        games.append((league_id, str(no), *pair, remains, None if remains else draw.choice([*pair, None]), p_home))
+        winner = None if remains else draw.choice([*pair, None])
+        games.append((league_id, str(no), *pair, remains, winner, p_home))
     return games
 
 
 def exact_chances(games: list[tuple]) -> Counter:
-    teams, remaining, chances = {t for game in games for t in game[2:4]}, [g for g in games if g[4]], Counter()
+    teams, chances = {team for game in games for team in game[2:4]}, Counter()
+    remaining = [(home, away, p_home) for _, _, home, away, remains, _, p_home in games if remains]
     for outcomes in product([True, False], repeat=len(remaining)):
-        likelihood = prod(game[6] if won else 1 - game[6] for game, won in zip(remaining, outcomes))
-        wins = Counter([*(game[5] for game in games), *(g[2] if won else g[3] for g, won in zip(remaining, outcomes))])
+        played = list(zip(remaining, outcomes))
+        likelihood = prod(p_home if won else 1 - p_home for (_, _, p_home), won in played)
+        wins = Counter(winner for *_, winner, _ in games)
+        wins.update(home if won else away for (home, away, _), won in played)
         for team in teams:
-            ahead, level = (sum(test(wins[other]) for other in teams) for test in (wins[team].__lt__, wins[team].__eq__))
+            ahead = sum(wins[other] > wins[team] for other in teams)
+            level = sum(wins[other] == wins[team] for other in teams)
             for place in range(ahead + 1, ahead + level + 1):
                 chances[games[0][0], team, place] += likelihood / level
     return chances
@@ -45,14 +51,16 @@ def assert_adds_up(chances) -> None:
         )
 
 
-@pytest.mark.parametrize("draws_per_task", [standings.DRAWS_PER_TASK, 70_000], ids=["whole", "shared out"])
+@pytest.mark.parametrize(
+    "draws_per_task", [standings.DRAWS_PER_TASK, 70_000], ids=["whole", "shared out"]
+)
 def test_chances_are_those_of_all_outcomes_on_any_layout(table, monkeypatch, draws_per_task):
     monkeypatch.setattr(standings, "DRAWS_PER_TASK", draws_per_task)
     leagues = [made_up_league(-1, 5, 20, 10), made_up_league(2**40, 4, 6, 0), made_up_league(3, 2, 0, 3)]
     games = table(GAMES, [game for league in leagues for game in league])
     found = standings.finish_chances(games).toPandas()
     exact = sum(map(exact_chances, leagues), Counter())
-    for league_id, team_id, place, chance in found[["league_id", "team_id", "place", "chance"]].itertuples(False):
+    for league_id, team_id, place, _, _, chance in found.itertuples(index=False):
         expected = exact.pop((league_id, team_id, place), 0)
         assert chance == pytest.approx(expected, abs=0.02 if expected else 0)
     assert not exact
@@ -83,6 +91,7 @@ def test_games_go_by_strength_unless_a_saved_prediction_has_them(spark, table, t
 
     chances = season_finish_chances(spark, data_dir, date(2025, 11, 20), f"{tmp_path}/predictions")
     first = {row[:2]: row.chance for row in chances.where("place = 1").collect()}
-    strength = {row.team_id: row.strength for row in team_win_strengths(spark, data_dir).where("season = '2025-26'").collect()}
+    rated = team_win_strengths(spark, data_dir).where("season = '2025-26'")
+    strength = dict(rated.select("team_id", "strength").collect())
     expected = strength[123] / (strength[123] + strength[100]), strength[100] / (strength[100] + 1), 0.1
     assert (first[1, 123], first[2, 100], first[3, 123]) == pytest.approx(expected, abs=0.02)
