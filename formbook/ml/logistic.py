@@ -71,7 +71,7 @@ def fit_logistic(examples: DataFrame, max_steps: int) -> LogisticModel:
             step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * terms)
         if np.abs(step) @ largest < _SETTLED:
             return LogisticModel(dict(zip(names, (terms - step).tolist())), steps=step_no)
-    warnings.warn(f"The logistic fit has not settled after {max_steps} steps.", UnconvergedFit, stacklevel=2)
+    warnings.warn(UnconvergedFit(f"The fit has not settled after {max_steps} steps."), stacklevel=2)
     return LogisticModel(dict(zip(names, terms.tolist())), converged=False, steps=max_steps)
 
 

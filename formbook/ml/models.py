@@ -26,11 +26,15 @@ from formbook.ml.features import (
 from formbook.ml.logistic import fit_logistic
 from formbook.operators.dedup import stack
 from formbook.sources import files
+from formbook.sources.scratch import allow_checkpoints
 from formbook.sources.versions import add_version, current_versions
 
 # A forest holds one bagging weight per tree and row, so its tasks get few rows.
 FOREST_ROWS_PER_TASK = 100_000
 MIN_FOREST_TASKS = 8
+# How MLlib grows a forest. It keeps each row's node in every tree instead of descending again on each
+# pass, and checkpoints that every ten passes. The memory holds one level of 400 trees down to depth 8.
+FOREST_GROWTH = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 256}
 PARALLEL_FITS = 3
 RIDGE_PENALTY = 1_000
 
@@ -95,6 +99,7 @@ def train_forest(
     num_trees: int = defaults.FOREST_TREES,
     max_depth: int = defaults.FOREST_DEPTH,
     seed: int = defaults.SEED,
+    growth: Mapping[str, int] = FOREST_GROWTH,
 ) -> PipelineModel:
     """Fit a random forest: Gini impurity, bootstrap samples, the root of the features per split.
 
@@ -108,6 +113,7 @@ def train_forest(
         .repartition(tasks, "_content")
         .sortWithinPartitions("_content")
     )
+    allow_checkpoints(train.sparkSession)
     with _cached(feature_vectors(laid_out, features, [LABEL])) as vectors:
         forest = _Forest(
             labelCol=LABEL,
@@ -115,6 +121,7 @@ def train_forest(
             maxDepth=max_depth,
             featureSubsetStrategy="sqrt",
             seed=seed,
+            **growth,
         ).fit(vectors.withMetadata(LABEL, _TWO_CLASSES))
     return PipelineModel([assembler(features), forest])
 

@@ -1,6 +1,7 @@
 """Features, splits, metrics and models on small tables."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -111,7 +112,8 @@ def test_each_newton_step_scans_once_and_the_slope_ends_at_zero(games, monkeypat
 def test_a_fit_that_runs_out_of_steps_says_so_also_once_saved(spark, games, tmp_path):
     with pytest.warns(logistic.UnconvergedFit, match="after 2 steps"):
         models.persist_model(spark, models.train_logistic(games, max_iter=2), str(tmp_path))
-    assert models.logistic_status(models.load_model(spark, str(tmp_path))) == {"converged": False, "steps": 2}
+    loaded = models.load_model(spark, str(tmp_path))
+    assert models.logistic_status(loaded) == {"converged": False, "steps": 2}
 
 
 def test_a_saved_logistic_model_scores_by_its_terms(spark, games, tmp_path):
@@ -141,6 +143,21 @@ def test_a_forest_depends_on_neither_layout_nor_saving(spark, games, tmp_path):
     assert len(set(expected.values())) > 2 and all(0 <= p <= 1 for p in expected.values())
 
 
+def test_cached_node_ids_are_checkpointed_in_the_shared_folder_and_change_no_tree(spark, games):
+    def chances(**growth) -> dict:
+        forest = models.train_forest(
+            games, num_trees=5, max_depth=4, growth=models.FOREST_GROWTH | growth
+        )
+        return dict(models.score(forest, games).select("game_id", "p_home").collect())
+
+    expected = chances(cacheNodeIds=False, checkpointInterval=2)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    untouched = folder.stat().st_mtime_ns
+    assert chances(checkpointInterval=2) == expected
+    assert folder.stat().st_mtime_ns > untouched
+    assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
 @pytest.mark.parametrize("train", [models.train_logistic, models.train_forest])
 def test_models_cope_with_one_lost_game_and_odd_numbers(table, train):
     games = table(f"{FORM[0]} double, {FORM[1]} double, home_win int", [(float("inf"), None, 0)])
