@@ -13,9 +13,13 @@ from formbook.llm.batches import distinct_words, joined_entries, text_slices
 
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 200
-_LETTERS, _SMALL_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]*$", "^[a-zß-öø-ÿ]+$"
-# A tokenizer is used word by word only if that gives this text its right ids.
-_PROBE = " Of the\n\nEND,\tit's  12 of Él, etc... the U.S. Mr.\r\n. "
+# Small Latin letters, and the ASCII marks but for the apostrophe, which starts contractions.
+_LETTERS, _MARKS = "a-zß-öø-ÿ", r"!-&(-/:-@\[-`{-~"
+_SIMPLE_WORD = f"^[A-ZÀ-ÖØ-Þ{_LETTERS}0-9{_MARKS}]+$"
+_PLAIN_PART = f"[{_LETTERS}]+|[0-9]|[{_MARKS}]+"
+_SPECIAL_TOKEN = r"<\|[A-Za-z]+\|>"
+# A tokenizer is used word by word only if that gives this text and its added tokens their right ids.
+_PROBE = " Of the\n\nEND,\tit's  12 of Él, etc... the U.S. Mr.\r\n. #A1-b22|>$%x "
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], Iterator[pa.Array]]:
@@ -26,7 +30,8 @@ def text_encoder(definition: str) -> Callable[[pa.Array], Iterator[pa.Array]]:
     whole = partial(_encode_whole, tokenizer)
     if not getattr(tokenizer.model, "end_of_word_suffix", None):
         return whole
-    by_word, probe = _WordEncoder(tokenizer).encode, pa.array([_PROBE])
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    by_word, probe = _WordEncoder(tokenizer).encode, pa.array([_PROBE, *added])
     return by_word if list(by_word(probe)) == list(whole(probe)) else whole
 
 
@@ -40,7 +45,7 @@ class _WordEncoder:
     """The same ids for a tenth of the work, from a tokenizer that drops case and white space.
 
     Such a one gives a word the same ids wherever it stands, so each distinct word is encoded once.
-    Words of small letters go straight to its model, since they need no normalising or splitting.
+    Runs of small letters or of marks go straight to its model, as they need no normalising or splitting.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -55,12 +60,12 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The lists of ids of some texts."""
         words, *words_of_texts = distinct_words(texts, pc.ascii_split_whitespace)
-        parts, *parts_of_words = distinct_words(words, _without_case_and_ending)
+        parts, *parts_of_words = distinct_words(words, _plain_parts)
         word_ids = joined_entries(self._encode_parts(parts), *parts_of_words)
         return joined_entries(pa.concat_arrays(list(word_ids)), *words_of_texts)
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
-        is_other = ~pc.match_substring_regex(parts, _SMALL_LETTERS).to_numpy(zero_copy_only=False)
+        is_other = ~np.asarray(pc.match_substring_regex(parts, f"^(?:{_PLAIN_PART})$"))
         plain, others = parts.filter(~is_other), parts.filter(is_other)
         ids = pa.concat_arrays([*self._encode_plain(plain), *_encode_whole(self._tokenizer, others)])
         return ids.take(np.argsort(np.argsort(is_other, kind="stable")))
@@ -72,7 +77,9 @@ class _WordEncoder:
             yield pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
 
 
-def _without_case_and_ending(words: pa.Array) -> pa.Array:
-    """Words of Latin letters in lower case and apart from closing marks; others as they are."""
-    parted = pc.replace_substring_regex(pc.utf8_lower(words), "([.,]+)$", r" \1", max_replacements=1)
-    return pc.split_pattern(pc.if_else(pc.match_substring_regex(words, _LETTERS), parted, words), " ")
+def _plain_parts(words: pa.Array) -> pa.Array:
+    """Simple words in lower case and cut into letters, digits and marks; others as they are."""
+    is_special = pc.match_substring_regex(words, _SPECIAL_TOKEN)
+    is_simple = pc.and_not(pc.match_substring_regex(words, _SIMPLE_WORD), is_special)
+    parted = pc.replace_substring_regex(pc.utf8_lower(words), f"[0-9]|[{_MARKS}]+", r" \0 ")
+    return pc.ascii_split_whitespace(pc.if_else(is_simple, parted, words))
