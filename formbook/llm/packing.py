@@ -4,11 +4,13 @@ Spark counts the pieces of each length. A plan made from those counts says where
 and so on of each length goes. Spark then ranks the pieces within their length and joins the plan.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from formbook.llm.packing_plan import Placement, plan_sequences
+from formbook.llm.packing_plan import SCHEMES, Placement, shortest_plan
 from formbook.llm.tokens import SEQUENCE_TOKENS, Vocabulary, token_pieces
 from formbook.operators.slices import sliced_window
 from formbook.sources.literal import literal_table
@@ -21,21 +23,20 @@ def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     capacity: int = SEQUENCE_TOKENS,
-    groups: int = 128,
-    large_share: float = 1 / 3,
+    schemes: Sequence[tuple[int, float]] = SCHEMES,
     with_ids: bool = False,
 ) -> DataFrame:
     """Give each row of ``token_pieces`` its ``sequence_id`` and its ``offset`` there.
 
-    Sequences are numbered from 0 and filled without gaps. ``groups`` and ``large_share`` are those
-    of ``plan_sequences``. Pieces of one length are placed in the order of ``doc_id``, nulls first,
+    Sequences are numbered from 0 and filled without gaps. ``schemes`` are the groupings that
+    ``shortest_plan`` tries. Pieces of one length are placed in the order of ``doc_id``, nulls first,
     so the result does not depend on how the input is laid out. A null or empty text takes one
     token, every repeated row gets a place of its own, and an empty table gives no rows.
     """
     pieces = materialize(token_pieces(docs, vocabulary, capacity, with_ids), "token-pieces", "zstd")
     # One row per length, so ``capacity`` rows at most.
     counts = dict(pieces.groupBy("length").count().collect())
-    placements = plan_sequences(counts, capacity, groups, large_share)
+    placements = shortest_plan(counts, capacity, schemes)
     plan = literal_table(docs.sparkSession, placements, _PLACEMENTS).select(F.struct("*").alias("plan"))
 
     order = [F.col("doc_id"), F.col("piece"), F.col("ids_crc32")]

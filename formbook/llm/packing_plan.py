@@ -5,16 +5,19 @@ as one range. Its size and cost therefore depend on the sequence length, never o
 """
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from formbook.llm.free_space import FreeSpace
 
+# The ways in which plans are tried: the number of groups, and the share of a sequence from which a
+# piece is large. Small shares find fillings of many pieces, but lose more to rounding.
+SCHEMES = ((128, 1 / 3), (64, 1 / 4), (48, 1 / 5), (24, 1 / 8), (1, 1 / 2))
+
 _TOLERANCE = 1e-9
-# Every basis is a valid packing, so a search that stops here only costs some sequences.
-_PIVOTS_PER_SIZE = 20
+_MAX_PIVOTS_PER_SIZE = 1_000
 
 
 class Placement(NamedTuple):
@@ -78,19 +81,36 @@ class _Plan:
         return free - each * length
 
 
+def shortest_plan(
+    counts: Mapping[int, int], capacity: int, schemes: Sequence[tuple[int, float]] = SCHEMES
+) -> list[Placement]:
+    """The first of the schemes' plans with the fewest sequences; a perfect one ends the search."""
+    fewest = -(-sum(length * count for length, count in counts.items()) // capacity)
+    plans = {}
+    for groups, large_share in schemes:
+        plan = plan_sequences(counts, capacity, groups, large_share)
+        sequences = max((p.first_sequence + p.pieces // p.per_sequence for p in plan), default=0)
+        plans.setdefault(sequences, plan)
+        if fewest in plans:
+            break
+    return plans[min(plans)]
+
+
 def plan_sequences(
     counts: Mapping[int, int], capacity: int, groups: int, large_share: float
 ) -> list[Placement]:
     """Place ``counts[length]`` pieces of every length in few sequences.
 
     Pieces over ``large_share`` of the capacity fall into ``groups`` groups of equally many, and each
-    counts as the longest of its group. The best mix of configurations of those few sizes is filled
-    with the actual pieces. The small pieces, and large ones that rounding left over, go by best fit.
+    counts as the longest of its group; no more lengths than that need no rounding. The best mix of
+    configurations of those few sizes is filled with the actual pieces. The small pieces, and large ones
+    that rounding left over, go by best fit.
     """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"Piece lengths must be from 1 to {capacity}.")
     large = {length: n for length, n in counts.items() if large_share * capacity < length < capacity}
-    grouped = linear_groups(large, groups)
+    unrounded = [Counter({length: large[length]}) for length in sorted(large, reverse=True)]
+    grouped = linear_groups(large, groups) if len(large) > groups else unrounded
     plan = _Plan(counts, capacity)
     sizes, demand = [max(group) for group in grouped], [group.total() for group in grouped]
     for uses, copies in best_configurations(sizes, demand, capacity):
@@ -126,17 +146,17 @@ def best_configurations(
     inverse = np.eye(len(sizes))
     # Equal demands tie in the ratio test; a trace of noise keeps the search from going in circles.
     copies = np.array(demand) * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
+    for _ in range(_MAX_PIVOTS_PER_SIZE * len(sizes) + 1):
         worth, entering = _most_valuable(np.array(sizes), inverse.sum(axis=0), capacity)
         if worth <= 1 + _TOLERANCE:
-            break
+            return list(zip(basis, np.round(inverse @ demand, 6).tolist()))
         direction = inverse[:, entering].sum(axis=1)
         shrinking = np.flatnonzero(direction > _TOLERANCE)
         leaving = shrinking[np.argmin(copies[shrinking] / direction[shrinking])]
         row, step = inverse[leaving] / direction[leaving], copies[leaving] / direction[leaving]
         inverse, copies = inverse - np.outer(direction, row), copies - step * direction
         inverse[leaving], copies[leaving], basis[leaving] = row, step, Counter(entering)
-    return list(zip(basis, np.round(inverse @ demand, 6).tolist()))
+    raise RuntimeError(f"The search for configurations of {len(sizes)} sizes goes in circles.")
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, list[int]]:

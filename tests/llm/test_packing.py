@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from formbook.llm.corpus import read_documents
 from formbook.llm.packing import assemble_sequences, pack_documents
-from formbook.llm.packing_plan import linear_groups, plan_sequences
+from formbook.llm.packing_plan import SCHEMES, linear_groups, shortest_plan
 from formbook.llm.queries import TRAINING_TOKENIZER, packed_pieces
 from formbook.llm.tokens import Vocabulary, token_pieces, tokenizer_file
 from tests.llm.corpora import ODD_DOCUMENTS, numbered, prose
@@ -29,9 +29,9 @@ def sequence_count(places, capacity: int) -> int:
     return len(filled)
 
 
-def planned_sequences(counts, capacity: int, groups: int = 128, large_share: float = 1 / 5) -> int:
+def planned_sequences(counts, capacity: int, schemes=SCHEMES) -> int:
     ranks, places = [], []
-    for p in plan_sequences(counts, capacity, groups, large_share):
+    for p in shortest_plan(counts, capacity, schemes):
         for turn in range(p.pieces):
             later, before = divmod(turn, p.per_sequence)
             ranks.append((p.length, p.first_rank + turn))
@@ -55,10 +55,16 @@ def assert_whole_and_tight(packed, rows, vocabulary, capacity: int) -> None:
 def test_every_plan_places_each_piece_once(counts, groups, large_share):
     lengths = list(Counter(counts).elements())
     lost_to_rounding = len(lengths) / groups + 1
-    used = planned_sequences(counts, 40, groups, large_share)
+    used = planned_sequences(counts, 40, [(groups, large_share)])
     assert used <= 2 * len(plain_best_fit(lengths, 40)) + lost_to_rounding
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 60)))
+def test_the_shortest_plan_is_never_longer_than_best_fit(counts):
+    assert planned_sequences(counts, 40) <= len(plain_best_fit(Counter(counts).elements(), 40))
+
+
 def test_groups_are_equally_large_and_split_a_common_length():
     assert linear_groups({9: 1, 7: 6, 5: 1}, groups=3) == [{9: 1, 7: 2}, {7: 3}, {7: 1, 5: 1}]
 
@@ -66,12 +72,12 @@ def test_groups_are_equally_large_and_split_a_common_length():
 def test_configurations_find_the_optimum_that_best_fit_alone_misses():
     counts = Counter({51: 60, 27: 60, 26: 60, 23: 120})
     assert len(plain_best_fit(counts.elements(), 100)) == 110
-    assert planned_sequences(counts, 100, groups=5) == 90
+    assert planned_sequences(counts, 100) == planned_sequences(counts, 100, [(5, 1 / 5)]) == 90
 
 
 def test_the_plan_for_a_trillion_pieces_is_small():
     counts = {length: 10**11 // length for length in range(1, 4097)}
-    plan = plan_sequences(counts, 4096, groups=128, large_share=1 / 3)
+    plan = shortest_plan(counts, 4096)
     assert len(plan) < 8 * 4096 and sum(p.pieces for p in plan) == sum(counts.values())
 
 
