@@ -1,7 +1,8 @@
 """Write a corpus as binary shards of packed token ids that a trainer can map into memory.
 
-Pieces are shuffled by a hash, so that every shard holds an even mix of sources and lengths. Each
-shard is packed by best-fit decreasing and saved as NumPy files named ``SHARD.PART.npy``:
+Pieces are shuffled by a hash, so that every task holds an even mix of sources and lengths. It packs them
+by best-fit decreasing and deals the sequences out to shards. A shard is a table row of four arrays in
+NumPy's file format, which can also be exported as files named ``SHARD.PART.npy``:
 
 - ``ids``: the matrix of token ids, one sequence per row, padded at the end;
 - ``cu_seqlens``: the cumulative lengths of its segments, row after row; padding is a segment too;
@@ -9,10 +10,10 @@ shard is packed by best-fit decreasing and saved as NumPy files named ``SHARD.PA
 - ``segments``: for each segment its ``doc_id``, its ``start`` in the document and its ``kind``.
 """
 
-import hashlib
+import io
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass, fields
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from xxhash import xxh3_128_hexdigest
 
 from formbook.llm.batches import bounded_slices
 from formbook.llm.free_space import FreeSpace
@@ -27,13 +29,18 @@ from formbook.llm.tokens import SEQUENCE_TOKENS, Vocabulary, ids_crc32, token_pi
 from formbook.sources import files
 from formbook.sources.workspace import Workspace
 
-SHARD_TOKENS = 1 << 24
+# How many tokens are packed together, and over how many shards their sequences are spread.
+PACKED_TOKENS = 1 << 24
+SHARDS_PER_PACKING = 8
 PADDING, DOCUMENT, DOCUMENT_WITHOUT_ID = range(3)
 
 _SEGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("kind", "u1")])
-_MANIFEST = pa.schema(
-    {"shard": pa.string(), "path": pa.string(), "sequences": pa.int64(), "tokens": pa.int64()}
+_PARTS = ("ids", "cu_seqlens", "resets", "segments")
+_SHARDS = pa.schema(
+    {"shard": pa.string(), "sequences": pa.int64(), "tokens": pa.int64()}
+    | dict.fromkeys(_PARTS, pa.binary())
 )
+_MANIFEST = pa.schema([*list(_SHARDS)[:3], ("path", pa.string())])
 _SEQUENCES = pa.schema(
     {
         "shard": pa.string(),
@@ -57,32 +64,27 @@ class Shard:
     resets: np.ndarray
     segments: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: Mapping[str, bytes]) -> "Shard":
+        """The shard in a row of the table ``shards``."""
+        return cls(*[np.load(io.BytesIO(row[part])) for part in _PARTS])
+
     @classmethod
     def load(cls, path: str) -> "Shard":
-        """Read the shard at a ``path`` of the manifest."""
+        """Read the exported shard at a ``path`` of the manifest."""
         file_system, stem = _locate(path)
-        arrays = []
-        for part in fields(cls):
-            with file_system.open_input_file(f"{stem}.{part.name}.npy") as stream:
-                arrays.append(np.load(stream))
-        return cls(*arrays)
-
-    def save(self, folder: str) -> str:
-        """Write the shard under a name that its content decides, and return that name.
-
-        A repeated task thus replaces its own files, each in one step, with the same bytes.
-        """
-        digest = hashlib.sha256()
-        for part in fields(self):
-            digest.update(getattr(self, part.name).data)
-        name = digest.hexdigest()[:24]
-        file_system, stem = _locate(f"{folder}/{name}")
-        for part in fields(self):
-            unfinished = f"{stem}.{uuid.uuid4().hex}.unfinished"
-            with file_system.open_output_stream(unfinished) as stream:
-                np.save(stream, getattr(self, part.name))
-            file_system.move(unfinished, f"{stem}.{part.name}.npy")
-        return name
+        stored = {part: file_system.open_input_file(f"{stem}.{part}.npy").read() for part in _PARTS}
+        return cls.from_row(stored)
+
+    def as_row(self) -> dict:
+        """The shard as a table row, under a name that its content decides."""
+        parts = {part: io.BytesIO() for part in _PARTS}
+        for part, stream in parts.items():
+            np.save(stream, getattr(self, part))
+        row = {part: stream.getvalue() for part, stream in parts.items()}
+        tokens = np.diff(self.cu_seqlens)[self.segments["kind"] != PADDING].sum()
+        name = xxh3_128_hexdigest(b"".join(row.values()))
+        return row | {"shard": name, "sequences": len(self.ids), "tokens": tokens}
 
     def position_ids(self) -> np.ndarray:
         """Every token's position within its segment, in the shape of ``ids``."""
@@ -108,9 +110,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return places
 
 
-def _pack_shard(pieces: pa.Table, capacity: int, id_type: str, pad_id: int) -> Shard:
+def _pack_shards(pieces: pa.Table, capacity: int, id_type: str, pad_id: int) -> Iterator[Shard]:
+    """Pack pieces. The first sequences hold the longest, so they go to the shards in turn."""
+    rows, offsets = np.divmod(best_fit_decreasing(pieces["length"].to_numpy(), capacity), capacity)
+    rows, shards = np.divmod(rows, SHARDS_PER_PACKING)
+    for own in (shards == no for no in np.unique(shards)):
+        yield _lay_out(pieces.filter(own), (rows * capacity + offsets)[own], capacity, id_type, pad_id)
+
+
+def _lay_out(pieces: pa.Table, places: np.ndarray, capacity: int, id_type: str, pad_id: int) -> Shard:
     lengths = pieces["length"].to_numpy()
-    places = best_fit_decreasing(lengths, capacity)
     ids = np.full((places.max() // capacity + 1, capacity), pad_id, id_type)
     for place, length, packed in zip(places, lengths, pieces["ids"]):
         ids.ravel()[place : place + length] = np.frombuffer(packed.as_buffer(), id_type)
@@ -126,14 +135,14 @@ def _pack_shard(pieces: pa.Table, capacity: int, id_type: str, pad_id: int) -> S
     return Shard(ids, cu_seqlens, np.packbits(resets, axis=1), segments)
 
 
-def _shard_loads(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
-    """Regroup a task's pieces into tables of about ``shard_tokens``, however many it has."""
+def _loads(batches: Iterator[pa.RecordBatch], packed_tokens: int) -> Iterator[pa.Table]:
+    """Regroup a task's pieces into tables of about ``packed_tokens``, however many it has."""
     load, tokens = [], 0
     for batch in batches:
-        for rows in bounded_slices(batch["length"], shard_tokens // 16 + 1):
+        for rows in bounded_slices(batch["length"], packed_tokens // 16 + 1):
             load.append(batch[rows])
             tokens += load[-1]["length"].to_numpy().sum()
-            if tokens >= shard_tokens:
+            if tokens >= packed_tokens:
                 yield pa.Table.from_batches(load)
                 load, tokens = [], 0
     if load:
@@ -145,39 +154,60 @@ def write_token_shards(
     vocabulary: Vocabulary,
     output_dir: str | None = None,
     capacity: int = SEQUENCE_TOKENS,
-    shard_tokens: int = SHARD_TOKENS,
+    packed_tokens: int = PACKED_TOKENS,
     pad_id: int = 0,
 ) -> DataFrame:
-    """Write all documents to ``shards`` in a folder that executors share, and return the manifest.
+    """Save all documents as the table ``shards`` of an output folder, through Spark's own writer.
 
-    The table ``manifest`` is saved last and lists the shards that count, so files left by a failed
-    task or an earlier run do no harm. Overlong documents are split and lose nothing. A null or empty
-    text is the end id alone, a null ``doc_id`` is marked in ``segments``, repeated rows are each
-    written, other columns are ignored, and an empty table gives an empty manifest.
+    Overlong documents are split and lose nothing. A null or empty text is the end id alone, a null
+    ``doc_id`` is marked in ``segments``, repeated rows are each written, other columns are ignored, and
+    an empty table gives no shards.
     """
-    workspace = Workspace(docs.sparkSession, output_dir)
-    file_system, location = files.locate(docs.sparkSession, workspace.path("shards"))
-    file_system.mkdirs(location)
-    folder = file_system.makeQualified(location).toString()
     id_type = vocabulary.id_type
 
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in _shard_loads(batches, shard_tokens):
-            shard = _pack_shard(pieces, capacity, id_type, pad_id)
-            name = shard.save(folder)
-            entry = name, f"{folder}/{name}", len(shard.ids), pieces["length"].to_numpy().sum()
-            yield pa.record_batch([[value] for value in entry], schema=_MANIFEST)
+    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in _loads(batches, packed_tokens):
+            for shard in _pack_shards(pieces, capacity, id_type, pad_id):
+                yield pa.RecordBatch.from_pylist([shard.as_row()], _SHARDS)
 
-    # A token seldom stands for under two bytes, so that most tasks write a single shard.
+    # A token seldom stands for under two bytes, so that most tasks pack once.
     expected_tokens = docs.select(F.sum(F.octet_length("text") / 2 + 1)).first()[0] or 0
-    tasks, mixed = int(expected_tokens // shard_tokens) + 1, F.xxhash64("doc_id", "piece", "ids_crc32")
+    tasks, mixed = int(expected_tokens // packed_tokens) + 1, F.xxhash64("doc_id", "piece", "ids_crc32")
     pieces = token_pieces(docs, vocabulary, capacity)
     dealt = pieces.repartition(tasks, mixed).sortWithinPartitions(mixed)
-    return workspace.write("manifest", dealt.mapInArrow(write_shards, from_arrow_schema(_MANIFEST)))
+    shards = dealt.mapInArrow(pack_shards, from_arrow_schema(_SHARDS))
+    return Workspace(docs.sparkSession, output_dir).write("shards", shards)
+
+
+def export_npy_files(shards: DataFrame, output_dir: str) -> DataFrame:
+    """Write shards as files under ``npy`` in a folder that PyArrow can reach, and return the manifest.
+
+    The table ``manifest`` is saved last and lists the shards that count. A repeated task replaces its
+    own files, each in one step, with the same bytes.
+    """
+    workspace = Workspace(shards.sparkSession, output_dir)
+    folder = files.qualified(workspace.spark, workspace.path("npy"))
+
+    def export(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = _locate(folder)
+        file_system.create_dir(root)
+        for row in _each_row(batches):
+            for part in _PARTS:
+                unfinished = f"{root}/{uuid.uuid4().hex}.unfinished"
+                with file_system.open_output_stream(unfinished) as stream:
+                    stream.write(row[part])
+                file_system.move(unfinished, f"{root}/{row['shard']}.{part}.npy")
+            yield pa.RecordBatch.from_pylist([row | {"path": f"{folder}/{row['shard']}"}], _MANIFEST)
+
+    return workspace.write("manifest", shards.mapInArrow(export, from_arrow_schema(_MANIFEST)))
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
-def describe_sequences(manifest: DataFrame) -> DataFrame:
-    """Read the shards of a manifest back, and tell what each sequence holds besides padding."""
+def describe_sequences(shards: DataFrame) -> DataFrame:
+    """Tell what each sequence of some saved shards holds besides padding."""
 
     def sequences_of(name: str, shard: Shard) -> Iterator[tuple]:
         capacity = shard.ids.shape[1]
@@ -192,10 +222,8 @@ def describe_sequences(manifest: DataFrame) -> DataFrame:
             yield name, row, tokens, doc_ids, starts, borders.tolist(), resets, checksum
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for entry in batch.to_pylist():
-                rows = sequences_of(entry["shard"], Shard.load(entry["path"]))
-                yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
+        for row in _each_row(batches):
+            rows = sequences_of(row["shard"], Shard.from_row(row))
+            yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
 
-    tasks = max(1, min(manifest.count(), 4 * manifest.sparkSession.sparkContext.defaultParallelism))
-    return manifest.repartition(tasks).mapInArrow(read_shards, from_arrow_schema(_SEQUENCES))
+    return shards.mapInArrow(read_shards, from_arrow_schema(_SEQUENCES))
