@@ -1,13 +1,17 @@
 """Sparse logistic regression that is penalised for scoring the two sides of a pair differently."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from formbook.llm.batches import borders_of
 
-_MAX_SWEEPS = 100
-_SETTLED = 0.01
+MAX_SWEEPS = 20_000
+# The fit ends with a sweep that moves no weight by this much.
+SETTLED = 0.01
+
+_ROWS_AT_A_TIME = 2048
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -22,7 +26,8 @@ def fit_weights(
 
     ``examples`` have a 0/1 ``label``, the ``features`` that they hold and a ``count``. ``pairs`` have
     the features ``lost`` and ``gained`` from one side to the other, and a ``weight``. The loss is the
-    log loss, plus each pair's weight times its squared gap in log-odds, plus an elastic net.
+    log loss, plus each pair's weight times its squared gap in log-odds, plus an elastic net. A fit that
+    does not settle is an error.
     """
     labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy().astype(float)
     holding = _rows_by_feature(examples["features"], features)
@@ -34,9 +39,17 @@ def fit_weights(
         chances = sigmoid(logits[rows])
         return counts[rows] @ (chances - labels[rows]), counts[rows] @ (chances * (1 - chances)) + 1e-9
 
-    for _ in range(_MAX_SWEEPS):
+    def movable() -> np.ndarray:
+        """The weights that are above 0 or would rise from it. A sweep skips the many others."""
+        errors, pulls = counts * (sigmoid(logits) - labels), penalties * gaps
+        slopes = shrinkage + _sums_by_feature(examples["features"], errors, features)
+        lost, gained = (_sums_by_feature(pairs[side], pulls, features) for side in ("lost", "gained"))
+        return np.flatnonzero((weights > 0) | (slopes + lost - gained < 0))
+
+    for _ in range(MAX_SWEEPS):
         largest_step = 0.0
-        for no, (rows, lost, gained) in enumerate(zip(holding, losing, gaining)):
+        for no in movable():
+            rows, lost, gained = holding[no], losing[no], gaining[no]
             slope, curve = slope_and_curve(rows)
             slope, curve = slope + shrinkage * (1 + weights[no]), curve + shrinkage
             if len(lost) or len(gained):
@@ -52,12 +65,30 @@ def fit_weights(
         step = float(np.clip(-slope / curve, -1, 1))
         intercept += step
         logits += step
-        if max(largest_step, abs(step)) < _SETTLED:
-            break
-    return intercept, weights
+        if max(largest_step, abs(step)) < SETTLED:
+            return intercept, weights
+    raise RuntimeError(f"The weights still move by {largest_step:.3g} after {MAX_SWEEPS} sweeps.")
+
+
+def _sums_by_feature(lists: pa.ChunkedArray, values: np.ndarray, features: int) -> np.ndarray:
+    sums = (np.bincount(held, values[rows], features) for rows, held in _entries(lists))
+    return sum(sums, np.zeros(features))
 
 
 def _rows_by_feature(lists: pa.ChunkedArray, features: int) -> list[np.ndarray]:
-    rows, held = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    borders = borders_of(np.bincount(held, minlength=features))
-    return np.split(rows[np.argsort(held, kind="stable")], borders[1:])[:features]
+    borders = borders_of(_sums_by_feature(lists, np.ones(len(lists)), features).astype(np.int64))
+    marked, filled = np.empty(borders[-1], np.int64), 0
+    for rows, held in _entries(lists):
+        marked[filled : filled + len(rows)] = held.astype(np.int64) << 32 | rows
+        filled += len(rows)
+    marked.sort()
+    marked &= (1 << 32) - 1
+    return np.split(marked, borders[1:])[:features]
+
+
+def _entries(lists: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the feature of every entry, for a few rows at a time."""
+    for first in range(0, len(lists), _ROWS_AT_A_TIME):
+        some = lists[first : first + _ROWS_AT_A_TIME].combine_chunks()
+        rows = np.repeat(np.arange(first, first + len(some)), some.value_lengths())
+        yield rows, some.flatten().to_numpy()

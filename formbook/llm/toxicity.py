@@ -27,7 +27,6 @@ from formbook.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 50_000
-MAX_TERMS = 4_000
 
 # Neutral names of groups. The words of one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -71,7 +70,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``toxicity`` of the whole ``text``, from 0 to 1, in place of a column of that name.
 
     Nothing but the text is scored, and a null or empty one gets the model's lowest score. Rows are
-    independent and not shuffled: repeated ones stay, and other columns may be null.
+    independent and not shuffled: repeated ones stay, other columns may be null, and an empty table
+    stays empty.
     """
     return docs.withColumn("toxicity", model.score(valid_text()))
 
@@ -88,7 +88,6 @@ def train_toxicity_model(
     fairness: float = 5.0,
     shrinkage: float = 0.1,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit a model to the ``text`` of documents that ``labels`` mark as ``toxic`` (1) or not (0).
 
@@ -103,7 +102,7 @@ def train_toxicity_model(
     if toxic in (0, rows):
         return ToxicityModel(prior, {})
 
-    vocabulary = _telling_terms(examples, rows, toxic, max_terms)
+    vocabulary = _telling_terms(examples, rows, toxic)
     features = F.arrow_udf(lambda texts: known_terms(texts, vocabulary), "array<int>")
     observed = examples.select("label", features("text").alias("features"))
     changes = _counterfactuals(examples, identity_terms, vocabulary).groupBy("lost", "gained")
@@ -130,8 +129,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     )
 
 
-def _telling_terms(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa.Array:
-    """The terms that are most clearly commoner in toxic texts, the clearest first.
+def _telling_terms(examples: DataFrame, rows: int, toxic: int) -> pa.Array:
+    """All terms that are clearly commoner in the toxic examples, the clearest first.
 
     Terms of clean texts get no weight, or enough harmless words would excuse any insult.
     """
@@ -154,7 +153,6 @@ def _telling_terms(examples: DataFrame, rows: int, toxic: int, limit: int) -> pa
         .agg(F.sum("in_all").alias("in_all"), F.sum("in_toxic").alias("in_toxic"))
         .where((F.col("in_toxic") > 1) & (excess > 0) & (chi_squared >= _SIGNIFICANT))
         .orderBy(chi_squared.desc(), "term")
-        .limit(limit)
     )
     return pa.array([row.term for row in telling.collect()], pa.string())
 

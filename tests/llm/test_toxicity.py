@@ -1,13 +1,17 @@
 """The classifier finds abuse, not the mention of a group. All sentences are made up for the tests."""
 
+import re
 import zlib
 from collections import Counter
 from itertools import product
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from formbook.llm import paired_logistic
 from formbook.llm.corpus import read_documents, read_labels
 from formbook.llm.queries import toxicity_scores
 from formbook.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity_model
@@ -69,6 +73,56 @@ def test_odd_rows_are_scored_and_clean_ones_kept_whole(odd_docs, no_docs, model,
     assert drop_toxic(no_docs, model).collect() == []
 
 
+def test_a_column_of_the_same_name_is_replaced_and_an_empty_table_stays_empty(odd_docs, no_docs, model):
+    scored = score_toxicity(odd_docs.withColumn("toxicity", F.lit("old")), model)
+    assert scored.dtypes == [*odd_docs.dtypes, ("toxicity", "double")]
+    assert score_toxicity(no_docs, model).collect() == []
+
+
+def test_the_sparse_fit_finds_the_minimum_of_a_dense_one_or_says_that_it_has_not(monkeypatch):
+    draw = np.random.default_rng(0)
+    held, change = draw.random((200, 8)) < 0.3, draw.integers(-1, 2, (3, 8)) * (np.arange(8) > 3)
+    labels = (held @ np.linspace(3, -1, 8) + draw.normal(size=200) > 2).astype(int)
+    weights, intercept = np.zeros(8), 0.0
+    for _ in range(20_000):
+        errors = paired_logistic.sigmoid(held @ weights + intercept) - labels
+        slope = errors @ held + 0.1 * (1 + weights) + 2 * 0.5 * change.T @ change @ weights
+        weights, intercept = (weights - 0.01 * slope).clip(0), intercept - 0.01 * errors.sum()
+
+    def lists(matrix: np.ndarray) -> pa.Array:
+        return pa.array(map(np.flatnonzero, matrix), pa.list_(pa.int64()))
+
+    examples = pa.table({"label": labels, "features": lists(held), "count": [1] * 200})
+    pairs = pa.table({"lost": lists(change > 0), "gained": lists(change < 0), "weight": [0.5] * 3})
+    monkeypatch.setattr(paired_logistic, "SETTLED", 1e-8)
+    assert np.hstack(paired_logistic.fit_weights(examples, pairs, 8, 0.0, 0.1)) == pytest.approx(
+        [intercept, *weights], abs=1e-5
+    )
+    monkeypatch.setattr(paired_logistic, "MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="after 2 sweeps"):
+        paired_logistic.fit_weights(examples, pairs, 8, 0.0, 0.1)
+
+
+def test_scores_are_the_plain_sums_of_the_weights_of_words_and_stems(model, scores):
+    def plain_score(text: str) -> float:
+        words = set(re.findall(r"[^\W_]+", text.lower()))
+        stems = Counter(word[:length] for word in words for length in (4, 6) if len(word) >= length)
+        terms = [*words, *[f"{stem}-" for stem in stems], *[f"{s}*" for s, n in stems.items() if n > 1]]
+        return 1 / (1 + np.exp(-model.intercept - sum(model.weights.get(term, 0) for term in terms)))
+
+    texts = [skewed_example(no)[0] for no in range(480, 540)] + ["Rotten, rottenly_VILE"]
+    assert scores(texts, model) == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_no_significant_term_is_dropped_however_many_there_are(stored, scores):
+    insults = [f"{chr(0x4E00 + no)}x" for no in range(4_500)]
+    texts = [insult + "!" * no for insult in insults for no in range(5)]
+    texts += [f"fine {no}" for no in range(52_000)]
+    labels = stored([(no, int(no < 22_500)) for no in range(len(texts))], LABELS)
+    model = train_toxicity_model(stored(numbered(texts)), labels, max_rows=len(texts))
+    assert set(insults) <= set(model.weights) and min(scores(insults, model)) > THRESHOLD
+
+
 def test_without_toxic_examples_nothing_is_toxic(examples, no_docs, scores):
     docs, labels = examples
     for given in ((no_docs, labels), (docs, labels.where("toxic = 0"))):
