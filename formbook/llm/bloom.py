@@ -1,19 +1,25 @@
-"""A blocked Bloom filter (Putze, Sanders and Singler, 2007) made of aggregates and a join.
+"""A blocked Bloom filter (Putze, Sanders and Singler, 2007) made of aggregates and joins.
 
-A key sets one bit in each of the eight words of one block, so a probe needs a single look-up.
+A key sets one bit in each of the eight words of one block, so a probe needs a single look-up. The filter
+grows with its keys, and is broadcast in shards of consecutive blocks.
 """
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.sources.scratch import materialize
+
 BITS_PER_KEY = 12
 BLOCK_WORDS = 8
-# 32 MiB of bits. More keys than they are meant for only make false hits more common.
-MAX_BLOCKS = 1 << 19
+# A shard has 32 MiB of bits, for some 22 million keys.
+SHARD_BLOCKS = 1 << 19
+# A task holds at most this many shards. For each further such number, the rows are read once more.
+SHARDS_PER_READ = 8
 
 
 @dataclass(frozen=True)
@@ -26,17 +32,28 @@ class BlockedBloomFilter:
     @classmethod
     def of(cls, keys: DataFrame, bits_per_key: float = BITS_PER_KEY) -> "BlockedBloomFilter":
         """Build a filter of the ``key`` column; every task merges its bits before the shuffle."""
-        count = min(MAX_BLOCKS, int(keys.count() * bits_per_key) // (64 * BLOCK_WORDS) + 1)
+        count = int(keys.count() * bits_per_key) // (64 * BLOCK_WORDS) + 1
         words = [F.bit_or(_bit_in_word(word)) for word in range(BLOCK_WORDS)]
         blocks = keys.groupBy(_block(count).alias("block")).agg(F.array(*words).alias("bits"))
-        return cls(blocks, count)
+        return cls(materialize(blocks, "bloom-blocks"), count)
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add ``possible_hit``, which is true for every ``key`` in the filter and a few others."""
-        is_set = [F.col("bits")[no].bitwiseAND(_bit_in_word(no)) != 0 for no in range(BLOCK_WORDS)]
-        is_hit = reduce(and_, is_set, F.col("key").isNotNull() & F.col("bits").isNotNull())
-        # At most MAX_BLOCKS rows are broadcast.
-        probed = rows.join(F.broadcast(self.blocks), _block(self.block_count) == F.col("block"), "left")
+        reads = batched(range(0, self.block_count, SHARD_BLOCKS), SHARDS_PER_READ)
+        return reduce(DataFrame.union, [self._probe_shards(rows, firsts) for firsts in reads])
+
+    def _probe_shards(self, rows: DataFrame, firsts: tuple[int, ...]) -> DataFrame:
+        """Probe the rows that fall into the shards with these first blocks."""
+        block, last = _block(self.block_count), firsts[-1] + SHARD_BLOCKS - 1
+        are_all = firsts[0] == 0 and last >= self.block_count - 1
+        probed = rows if are_all else rows.where(block.between(firsts[0], last))
+        for first in firsts:
+            shard = self.blocks.where(F.col("block").between(first, first + SHARD_BLOCKS - 1))
+            shard = F.broadcast(shard.toDF(f"block_{first}", f"bits_{first}"))
+            probed = probed.join(shard, block == F.col(f"block_{first}"), "left")
+        bits = F.coalesce(*[f"bits_{first}" for first in firsts])
+        is_set = [bits[no].bitwiseAND(_bit_in_word(no)) != 0 for no in range(BLOCK_WORDS)]
+        is_hit = reduce(and_, is_set, F.col("key").isNotNull() & bits.isNotNull())
         return probed.select(*rows.columns, is_hit.alias("possible_hit"))
 
 

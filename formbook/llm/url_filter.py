@@ -91,9 +91,9 @@ def judge_urls(
     key = evaluated_once(canonical_url(url)).alias("key")
     keys = materialize(listed.select(key).dropna().distinct(), "listed-urls")
     parts = [url_host(url).alias("host"), url_path(url).alias("path")]
-    probed = BlockedBloomFilter.of(keys, bits_per_url).probe(
-        pages.select(F.struct(*map(quoted, carry)).alias("page"), *parts, key)
-    )
+    page = F.struct(*map(quoted, carry)).alias("page")
+    parsed = materialize(pages.select(page, *parts, key), "parsed-urls")
+    probed = BlockedBloomFilter.of(keys, bits_per_url).probe(parsed)
     cleared = probed.where(~F.col("possible_hit")).withColumn("listed", F.lit(False))
     checked = (
         probed.where("possible_hit")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook import cli
+from formbook.llm import bloom
 from formbook.llm.__main__ import JOBS
 from formbook.llm.url_filter import SiteRule, canonical_url, drop_blocked_pages, judge_urls
 from tests.llm.corpora import CLASHING_NAMES
@@ -44,6 +45,15 @@ def test_the_exact_join_removes_every_false_hit(judged, bits_per_url, false_hits
     assert sum(row.possible_hit and not row.listed for row in rows) in false_hits
 
 
+def test_a_filter_of_many_shards_keeps_its_false_hits_rare(judged, monkeypatch):
+    urls = [None, *[f"https://example.com/{no}" for no in range(3_000)]]
+    in_one_shard = judged(urls, urls[::3])
+    monkeypatch.setattr(bloom, "SHARD_BLOCKS", 2)
+    monkeypatch.setattr(bloom, "SHARDS_PER_READ", 5)
+    assert judged(urls, urls[::3]) == in_one_shard
+    assert sum(row.possible_hit and not row.listed for row in in_one_shard) < 40
+
+
 def test_the_longest_rule_wins_and_comes_before_the_list(judged):
     rules = [
         SiteRule("block", "net"),
