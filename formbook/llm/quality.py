@@ -1,7 +1,7 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 One pass over the texts measures them. Quantile sketches of the measures are built per task and
-merged per language and source. The quartiles give each group its fences, and a join puts them beside
+merged per language and source. The quantiles give each group its fences, and a join puts them beside
 the documents. Fences reject outliers only: unlike a cut at a percentile, they take nothing from a
 group that is clean.
 """
@@ -30,13 +30,15 @@ _LOG_STEP = 2 * math.log1p(SKETCH_ERROR)
 class Rule:
     """A ratio of two text counts that must not be far above, or also below, what is usual.
 
-    ``min_spread`` stands in for the interquartile range where a group has next to none.
+    Two floors serve groups without a spread of their own: ``min_factor`` one of copies, and
+    ``min_spread`` one in which many documents have nothing to count.
     """
 
     name: str
     part: str
     whole: str
     min_spread: float
+    min_factor: float = 1.15
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -46,7 +48,7 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.5, two_sided=True),
+    Rule("word_length", "word_chars", "n_words", 0.5, min_factor=1.03, two_sided=True),
     Rule("symbols", "n_symbols", "n_words", 0.03),
     Rule("capitals", "n_capitals", "word_chars", 0.06),
     Rule("non_letters", "n_non_letters", "word_chars", 0.06),
@@ -113,38 +115,43 @@ def adaptive_fences(
 ) -> DataFrame:
     """Per ``group`` (a struct of language and source), the ``low`` and ``high`` of every rule.
 
-    Fences lie ``reach`` interquartile ranges outside the quartiles of the merged ``sketches``. A
-    group of fewer than ``min_documents`` takes those of its language, or failing that of the corpus.
+    A group's spread is the factor from the lowest decile of its merged ``sketches`` to the upper
+    quartile, which leaves out the upper tail where junk lies. Fences lie ``reach`` such factors outside
+    the quartiles. Where that decile is 0 there is no factor, and interquartile ranges are taken.
+
+    A group of fewer than ``min_documents`` takes those of its language, or failing that of the corpus.
     """
 
-    def quartiles(rule: Rule) -> Column:
+    def quantiles(rule: Rule) -> Column:
         value = F.when(F.col("step.rule") == rule.name, F.col("step.value"))
-        return F.percentile(value, [0.25, 0.75], F.col("count")).alias(rule.name)
+        return F.percentile(value, [0.1, 0.25, 0.75], F.col("count")).alias(rule.name)
 
     documents = (F.sum("count") / len(rules)).alias("documents")
     levels = materialize(
         sketches.rollup("step", "lang", "source")
         .agg(F.grouping_id().alias("level"), F.sum("count").alias("count"))
         .groupBy("level", "lang", "source")
-        .agg(documents, F.struct(*map(quartiles, rules)).alias("quartiles")),
-        "quartiles",
+        .agg(documents, F.struct(*map(quantiles, rules)).alias("quantiles")),
+        "quantiles",
     )
-    trusted = F.when(F.col("documents") >= min_documents, F.col("quartiles"))
+    trusted = F.when(F.col("documents") >= min_documents, F.col("quantiles"))
     # Structs compare equal where both hold null, so a missing language is a language of its own.
     language, group = F.struct("lang").alias("language"), F.struct("lang", "source").alias("group")
     groups = levels.where("level = 0").select(group, language, trusted.alias("own"))
     languages = levels.where("level = 1").select(language, trusted.alias("wider"))
-    overall = levels.where("level = 3").select("quartiles").scalar()
+    overall = levels.where("level = 3").select("quantiles").scalar()
 
     def fence(rule: Rule) -> Column:
-        lower, upper = F.col("quartiles")[rule.name][0], F.col("quartiles")[rule.name][1]
+        decile, lower, upper = (F.col("quantiles")[rule.name][no] for no in range(3))
+        factor = F.when(decile > 0, F.greatest(upper / decile, F.lit(rule.min_factor)) ** reach)
         margin = reach * F.greatest(upper - lower, F.lit(rule.min_spread))
-        low = lower - margin if rule.two_sided else F.lit(0.0)
-        return F.struct(low.alias("low"), (upper + margin).alias("high")).alias(rule.name)
+        low = F.coalesce(lower / factor, lower - margin) if rule.two_sided else F.lit(0.0)
+        high = F.coalesce(upper * factor, upper + margin)
+        return F.struct(low.alias("low"), high.alias("high")).alias(rule.name)
 
     return (
         groups.join(languages, "language")
-        .select("group", F.coalesce("own", "wider", overall).alias("quartiles"))
+        .select("group", F.coalesce("own", "wider", overall).alias("quantiles"))
         .select("group", F.struct(*map(fence, rules)).alias("fences"))
     )
 

@@ -1,5 +1,6 @@
 """Text counts are exact, and the fences follow what is usual for a language and source."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -83,6 +84,28 @@ def test_sketches_of_two_crawls_merge_into_the_true_quartiles(stored):
     assert tuple(fences.word_length) == pytest.approx((low, high), rel=SKETCH_ERROR)
 
 
+def test_each_source_gets_a_margin_of_its_own_and_verdicts_equal_a_plain_reading(stored):
+    draw, step = random.Random(1), 2 * math.log1p(SKETCH_ERROR)
+    spreads = {"uniform": 0.03, "varied": 0.1}
+    sizes = {
+        source: [
+            round(200 * math.exp(spread * draw.gauss() * (1 if no % 10 else 9))) for no in range(200)
+        ]
+        for source, spread in spreads.items()
+    }
+    rows, expected, margins = [], [], []
+    for source, counts in sizes.items():
+        values = [math.exp(round(math.log((20 + size) / 20) / step) * step) for size in counts]
+        decile, lower, upper = (quantiles(values, n=20, method="inclusive")[no] for no in (1, 4, 14))
+        margins.append((upper / decile) ** 4)
+        expected += [lower / margins[-1] <= value <= upper * margins[-1] for value in values]
+        texts = [" ".join("abcdefghijklmnopqrst") + "t" * size for size in counts]
+        rows += [document(len(rows) + no, text, "en", source) for no, text in enumerate(texts)]
+    found = verdicts(stored(rows))
+    assert [found[no].kept for no in range(len(rows))] == expected
+    assert margins[1] > 1.5 * margins[0] and not all(expected[:200]) and not all(expected[200:])
+
+
 def test_a_group_of_copies_lies_on_its_fences_and_is_kept(stored):
     assert drop_low_quality(stored([document(1, prose(1))] * 40), reach=0).count() == 40
 
