@@ -40,15 +40,30 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 _AMBIGUOUS = {"null", "un", "uno", "dos"}
 
 _DIGIT = f"(?:{'|'.join(_DIGITS)})\\b"
-_AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punkt|punto|point)"
+# The word for "@" in some languages, and the words for "." that go with it.
+_SIGN_NAMES = {"at": "dot|punkt", "arroba": "punto", "arobase": "point"}
+_AT, _DOT = "|".join(_SIGN_NAMES), "|".join(_SIGN_NAMES.values())
+# Common top-level domains that are no everyday words, and those reserved for examples.
+_TOP_LEVEL = (
+    r"(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|nl|ch|ca|au|ru|cn|jp|br|example|invalid)\b"
+)
 
 
 def _bracketed(word: str, sign: str) -> str:
     return rf" ?[\[({{<] ?(?:{word}|{sign}) ?[\])}}>] ?"
 
 
-_HIDDEN_DOT = rf"(?:{_bracketed(_DOT, r'\.')}| (?:{_DOT}|\.) )"
 _LABEL = "[a-z0-9-]{1,63}+"
+_BRACKETED_DOT = _bracketed(_DOT, r"\.")
+_BARE_DOT = rf" (?:{_DOT}|\.) "
+_LABELS = rf"(?:{_LABEL}(?:\.|{_BRACKETED_DOT}|{_BARE_DOT})){{0,8}}"
+
+
+def _bare_at(at: str, dot: str) -> str:
+    """The word for "@" before a domain with a bracketed dot, or a spelled one and a plausible ending."""
+    spelled = rf" (?:{dot}|\.) "
+    ending = rf"(?:{_LABEL}(?:\.|{spelled})){{0,8}}{_TOP_LEVEL}"
+    return rf" {at} (?=(?:{_LABEL}\.){{0,8}}{_LABEL}(?:{_BRACKETED_DOT}[a-z]|{spelled}{ending}))"
 
 
 @dataclass(frozen=True)
@@ -113,11 +128,18 @@ TRANSDUCERS = (
     Transducer(
         re.compile(
             rf"(?i)(?=[ \[({{<])(?:{_bracketed(_AT, '@')}| (?:@|(?-i:AT)) "
-            rf"| {_AT} (?=(?:{_LABEL}\.){{0,8}}{_LABEL}{_HIDDEN_DOT}[a-z]))"
+            rf"|{'|'.join(_bare_at(*names) for names in _SIGN_NAMES.items())})"
         ),
         lambda _: "@",
     ),
-    Transducer(re.compile(rf"(?i)(?=[ \[({{<]){_HIDDEN_DOT}(?=[a-z0-9])"), lambda _: "."),
+    # So is a bare "dot", unless a digit follows or it leads up to an "@" or a top-level domain.
+    Transducer(
+        re.compile(
+            rf"(?i)(?=[ \[({{<])(?:{_BRACKETED_DOT}(?=[a-z0-9])"
+            rf"|{_BARE_DOT}(?=[0-9]|{_LABELS}(?:{_LABEL}@|{_TOP_LEVEL})))"
+        ),
+        lambda _: ".",
+    ),
 )
 
 
@@ -188,8 +210,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add the spans ``personal_data`` of the whole ``text``, in place of a column of that name.
 
     What is found in the text as it stands is always reported; undoing disguises only adds spans. A
-    null or empty text has none. Rows are independent and not shuffled: repeated ones stay, and
-    other columns may be null.
+    null or empty text has none. Rows are independent and not shuffled: repeated ones stay, other
+    columns may be null, and an empty table stays empty.
     """
     return docs.withColumn("personal_data", personal_spans(valid_text()))
 
