@@ -21,6 +21,8 @@ ENTROPY = "entropy"
 WINDOW = 20
 
 _ALPHABET = ascii_letters + digits + "+/_-="
+# A window's counts lie in a few longs, which are quick to copy at each step.
+_COUNT_BITS, _COUNT_WORDS = 5, 6
 _CANDIDATE = rf"[A-Za-z0-9+/_-]{{{WINDOW},}}={{0,2}}"
 
 
@@ -54,15 +56,15 @@ CLASS_THRESHOLDS = {
     r"^(?>.*?[a-z][A-Z]{2}){2}": 3.75,
 }
 
-# Random-looking strings that are public: UUIDs, content digests, placeholders, alphabets, and
-# paths or names made of plain words and short numbers.
+# Random-looking strings that are public: UUIDs, content digests, and paths or names made of plain
+# words and short numbers.
 ALLOW_LIST = (
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     r"^(md5|sha1|sha256|sha384|sha512)-",
-    r"(?i)example|placeholder|changeme|dummy|x{6}",
-    r"(?i)abcdefgh|01234567|12345678",
     r"^[/_-]*+(([A-Z]?[a-z]{2,}+)*+[A-Za-z]?[0-9]{0,8}+([/_-]++|$))++$",
 )
+# Placeholders and alphabets excuse only the windows that overlap them.
+PLACEHOLDERS = r"(?i)example|placeholder|changeme|dummy|x{6}|abcdefgh|01234567|12345678"
 
 
 def peak_entropy(candidate: Column) -> Column:
@@ -77,20 +79,28 @@ def peak_entropy(candidate: Column) -> Column:
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
+    def shift(code: Column) -> Column:
+        return (code / _COUNT_WORDS).cast("int") * _COUNT_BITS
+
+    def count(counts: Column, code: Column) -> Column:
+        shifted = F.call_function("shiftright", counts[code % _COUNT_WORDS], shift(code))
+        return shifted.bitwiseAND((1 << _COUNT_BITS) - 1)
+
+    def unit(code: Column, word: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), shift(code))
+        return F.when(code % _COUNT_WORDS == word, one).otherwise(0)
+
     def fold(codes: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
             entering = codes[at]
             leaving = F.when(at >= WINDOW, codes[at - WINDOW]).otherwise(-1)
-            fall = F.when(leaving >= 0, rise[before.counts[leaving] - 1]).otherwise(0.0)
-            total = before.total + rise[before.counts[entering]] - fall
-            counts = F.transform(
-                before.counts,
-                lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"),
-            )
+            fall = F.when(leaving >= 0, rise[count(before.counts, leaving) - 1]).otherwise(0.0)
+            total = before.total + rise[count(before.counts, entering)] - fall
+            counts = F.transform(before.counts, lambda n, no: n + unit(entering, no) - unit(leaving, no))
             lowest = F.when(at >= WINDOW, F.least(before.lowest, total)).otherwise(total)
             return F.when(entering == leaving, before).otherwise(state(counts, total, lowest))
 
-        empty = state(F.array_repeat(F.lit(0), len(_ALPHABET)), F.lit(0.0), F.lit(0.0))
+        empty = state(F.array_repeat(F.lit(0).cast("long"), _COUNT_WORDS), F.lit(0.0), F.lit(0.0))
         return F.aggregate(positions(F.lit(0), F.size(codes)), empty, slide).lowest
 
     codes = F.transform(F.split(candidate, ""), lambda one: F.position(one, F.lit(_ALPHABET)) - 1)
@@ -130,9 +140,14 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
     kinds = F.lit([*[shape.kind for shape in SHAPES], ENTROPY])
 
+    def has_random_window(part: Column) -> Column:
+        classes = [F.when(part.rlike(chars), bits) for chars, bits in CLASS_THRESHOLDS.items()]
+        is_excused = (F.length(part) < WINDOW) | part.rlike(allowed)
+        return F.when(~is_excused, F.coalesce(*classes) <= peak_entropy(part))
+
     def looks_random(span: Column) -> Column:
-        classes = [F.when(span.secret.rlike(chars), bits) for chars, bits in CLASS_THRESHOLDS.items()]
-        return ~span.secret.rlike(allowed) & (F.coalesce(*classes) <= peak_entropy(span.secret))
+        parts = F.split(span.secret, PLACEHOLDERS)
+        return ~span.secret.rlike(allowed) & F.exists(parts, has_random_window)
 
     def sort_key(span: Column) -> Column:
         rank = F.array_position(kinds, span.kind)
@@ -152,8 +167,8 @@ def secret_spans(text: Column, allow_list: Sequence[str] = ALLOW_LIST) -> Column
 def find_secrets(docs: DataFrame, allow_list: Sequence[str] = ALLOW_LIST) -> DataFrame:
     """Add the ``secrets`` of the whole ``text`` to every row, in place of a column of that name.
 
-    A null or empty text has none. Rows are independent: repeated ones stay, and other columns may
-    be null.
+    A null or empty text has none. Rows are independent: repeated ones stay, other columns may be
+    null, and an empty table stays empty.
     """
     return docs.withColumn("secrets", secret_spans(or_empty("text"), allow_list))
 

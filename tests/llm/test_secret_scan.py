@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from formbook.llm.corpus import read_documents
 from formbook.llm.queries import secret_report
-from formbook.llm.secret_scan import ALLOW_LIST, WINDOW, find_secrets, peak_entropy, redact_secrets
+from formbook.llm.secret_scan import (
+    ALLOW_LIST,
+    CLASS_THRESHOLDS,
+    PLACEHOLDERS,
+    WINDOW,
+    find_secrets,
+    peak_entropy,
+    redact_secrets,
+)
 from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, ODD_DOCUMENTS, document, numbered, prose
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -89,6 +97,38 @@ def test_language_and_public_identifiers_are_left_alone(secrets_in):
     assert secrets_in(texts) == [[]] * len(texts)
 
 
+def test_a_placeholder_excuses_only_the_windows_that_overlap_it(secrets_in):
+    texts = [f"/services/{KEY}", f"/example/{KEY}", f"{KEY[:12]}EXAMPLE{KEY[12:]}"]
+    texts.append(ascii_letters + digits)
+    assert [len(spans) for spans in secrets_in(texts)] == [1, 1, 0, 0]
+
+
+def test_entropy_spans_equal_those_of_a_plain_reading(secrets_in):
+    def is_allowed(text: str) -> bool:
+        return any(
+            re.search(pattern.replace(r"\p{XDigit}", "[0-9A-Fa-f]"), text) for pattern in ALLOW_LIST
+        )
+
+    def is_random(part: str) -> bool:
+        needed = next((bits for chars, bits in CLASS_THRESHOLDS.items() if re.search(chars, part)), 9)
+        return len(part) >= WINDOW and not is_allowed(part) and plain_peak_entropy(part) >= needed
+
+    def plain_entropy_spans(text: str) -> list[tuple]:
+        found = [
+            one for one in re.finditer(r"[A-Za-z0-9+/_-]{20,}={0,2}", text) if not is_allowed(one[0])
+        ]
+        return [one.span() for one in found if any(map(is_random, re.split(PLACEHOLDERS, one[0])))]
+
+    draw = random.Random(3)
+    alphabets = [ascii_letters + digits, "0123456789ABCDEF", "ghi9", ascii_letters, "/_-gh"]
+    parts = ["".join(draw.choices(alphabets[no % 5], k=4 + no % 30)) for no in range(90)]
+    texts = [
+        "".join(draw.choices(parts + [" ", " ", "é", "=", "example"] * 20, k=20)) for _ in range(150)
+    ]
+    expected = list(map(plain_entropy_spans, texts))
+    assert [[span[1:3] for span in spans] for spans in secrets_in(texts)] == expected and any(expected)
+
+
 def test_the_allow_list_excuses_random_strings_but_no_known_shape(secrets_in):
     texts = [f"pub_{KEY}", f"token=pub_{KEY}"]
     for allow_list, expected in ((ALLOW_LIST, ["entropy"]), (["^pub_"], [])):
@@ -114,6 +154,9 @@ def test_odd_rows_change_only_where_they_hold_a_secret(odd_docs, no_docs):
     expected = [(masked if row[0] == 7 else row) + extra for row in ODD_DOCUMENTS]
     assert Counter(redact_secrets(odd_docs).collect()) == Counter(expected)
     assert redact_secrets(no_docs).collect() == find_secrets(no_docs).collect() == []
+    found = find_secrets(odd_docs.withColumn("secrets", F.lit("old")))
+    assert found.columns == [*odd_docs.columns, "secrets"]
+    assert found.where(F.size("secrets") > 0).count() == 1
 
 
 def test_the_report_on_the_samples_equals_the_plain_patterns(spark, medium_data):
