@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.alignment import TOLERANCE, unite_similar
 from formbook.llm.expressions import positions
+from formbook.llm.stray_groups import block_counts, split_crowds
 from formbook.operators.clubs import connected_components
 from formbook.operators.joins import lookup
 from formbook.sources.scratch import materialize
@@ -76,10 +77,10 @@ def find_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
 
     First every block is settled together with the pivot, the most typical member. That links a
     crowd of near copies in linear time. Only strays, which the pivot's class has not reached, are
-    then held against the rest of their crowd, block by block.
+    then held against the rest of their crowd, or of their part of it, block by block.
     """
     first_pass = materialize(_settle(_in_blocks(members, texts), similarity), "settled-blocks")
-    second_pass = _settle(_in_stray_tiles(first_pass, texts), similarity)
+    second_pass = _settle(_in_stray_tiles(first_pass, texts, similarity), similarity)
     label = F.when(F.col("class") == _MAIN, F.col("pivot")).otherwise(F.col("class")).alias("label")
     return first_pass.select("text_no", label).union(second_pass.select("text_no", label))
 
@@ -107,21 +108,20 @@ def _in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.withColumn("class", F.when(is_pivot, _MAIN).otherwise(F.col("text_no")))
 
 
-def _in_stray_tiles(settled: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of crowds, with a ``tile`` for every two blocks of which one holds strays."""
+def _in_stray_tiles(settled: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The members of crowds, with a ``tile`` for every two blocks of a group of which one has strays."""
     crowds = settled.where(F.col("blocks") > 1).dropDuplicates(["hub", "text_no"])
-    is_stray, draw = F.col("class") != _MAIN, F.xxhash64("text_no")
-    counts = crowds.groupBy("hub").agg(
-        F.ceil(F.sum(F.when(is_stray, F.col("weight"))) / STRAY_BLOCK_WEIGHT).alias("stray_blocks"),
-        F.ceil(F.sum(F.when(~is_stray, F.col("weight"))) / STRAY_BLOCK_WEIGHT).alias("main_blocks"),
-    )
+    crowds = crowds.withColumn("is_stray", F.col("class") != _MAIN)
+    groups = split_crowds(crowds, texts, similarity, STRAY_BLOCK_WEIGHT)
+    is_stray, draw = F.col("is_stray"), F.xxhash64("text_no")
     # Blocks of strays are numbered from 0 up, and those of the pivot's class from -1 down.
     own = F.when(is_stray, F.pmod(draw, "stray_blocks")).otherwise(-1 - F.pmod(draw, "main_blocks"))
     others = positions(F.when(is_stray, -F.col("main_blocks")).otherwise(0), F.col("stray_blocks"))
+    others = F.when(F.size(others) > 1, F.array_remove(others, own)).otherwise(others)
     return (
-        lookup(crowds, counts.dropna(), ["hub"])
+        lookup(groups, block_counts(groups, STRAY_BLOCK_WEIGHT), ["hub"])
         .join(texts, "text_no")
-        .withColumn("other", F.explode(F.array_remove(others, own)))
+        .withColumn("other", F.explode(others))
         .withColumn("tile", F.xxhash64(F.least(own, "other"), F.greatest(own, "other")))
         .select("hub", "tile", "text_no", "pivot", "shingles", "class")
     )

@@ -1,7 +1,7 @@
 """The classes equal those of aligning every text with every other."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -17,6 +17,7 @@ from formbook.llm.corpus import read_documents
 from formbook.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from formbook.llm.order_minhash import OrderMinHash
 from formbook.llm.queries import near_duplicate_classes
+from formbook.llm.stray_groups import split_crowds
 from formbook.sources.scratch import materialize
 from tests.llm.corpora import CLASHING_NAMES, ODD_DOCUMENTS, numbered, prose, reworded, shingles_of
 
@@ -95,6 +96,50 @@ def test_crowds_chains_and_pairs_near_the_threshold_lose_no_link(stored, monkeyp
     assert sorted(sizes.values())[-2] > 80 and {1, 2, 150} < set(sizes.values())
 
 
+def template_pages(count: int) -> list[str]:
+    """Pages of 200 words with ten slots. Every fifth differs from the last in one to five slots."""
+    draw, words, pages = random.Random(count), prose(0, 200).split(), []
+    for no in range(count):
+        for slot in draw.sample(range(10), 10 if no % 5 < 4 else draw.randint(1, 5)):
+            words[10 + 19 * slot] = f"value{draw.randrange(30)}"
+        pages.append(" ".join(words))
+    return pages
+
+
+def test_twice_as_many_template_pages_send_about_twice_the_rows_to_be_compared(stored, monkeypatch):
+    monkeypatch.setattr(neighbourhoods, "STRAY_BLOCK_WEIGHT", 24)
+    sent, tiles = [], neighbourhoods._in_stray_tiles
+
+    def counted_tiles(*given):
+        tiled = materialize(tiles(*given), "tiles")
+        sent.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(neighbourhoods, "_in_stray_tiles", counted_tiles)
+    rows = numbered(template_pages(300))
+    assert 2 in assert_plain_classes(find_near_duplicates(stored(rows)), rows).values()
+    find_near_duplicates(stored(numbered(template_pages(600))))
+    assert sent[0] < 6 * 300 and sent[1] < 2.3 * sent[0]
+
+
+def test_groups_that_are_split_again_and_again_part_no_similar_texts(stored):
+    draw = random.Random(5)
+    texts = [[9 * slot + draw.randrange(9) for slot in range(10)] for _ in range(300)]
+    texts += [
+        [*text[:at], *text[at + 1 :], *[99] * (at % 2)] for at, text in zip(list(range(10)) * 6, texts)
+    ]
+    given = stored(list(enumerate(texts)), "text_no long, shingles array<long>")
+    crowd = given.selectExpr("0L AS hub", "text_no", "1D AS weight", "text_no % 7 > 0 AS is_stray")
+    groups = defaultdict(set)
+    for member in split_crowds(crowd, given, 0.8, block_weight=1).collect():
+        groups[member.text_no].add(member.hub)
+    similar = [
+        (a, b) for a, b in combinations(range(len(texts)), 2) if len({*texts[a]} & {*texts[b]}) > 8
+    ]
+    assert len(similar) >= 60 and all(groups[a] & groups[b] for a, b in similar if a % 7 or b % 7)
+    assert max(Counter(hub for hubs in groups.values() for hub in hubs).values()) < 10
+
+
 def test_a_crowd_that_only_shares_a_passage_falls_apart_into_its_copies(stored):
     quoting = [f"{prose(1, 150)} {prose(100 + no % 70, 50)} {no}" for no in range(90)]
     shingled = stored(numbered(quoting)).select("doc_id", OrderMinHash().shingles(F.col("text")))
@@ -112,6 +157,13 @@ def test_one_whole_row_of_every_class_of_odd_rows_stays(odd_docs):
     assert Counter(kept.collect()) == Counter(row + extra for row in survivors)
 
 
+def test_every_odd_row_gets_the_class_of_its_text(odd_docs):
+    without_words = [(doc_id, 1, 4) for doc_id in (1, 2, 3, None)]
+    alone = [(row[0], row[0], 1) for row in ODD_DOCUMENTS if row[0] not in (1, 2, 3, 8, 9) and row[1]]
+    expected = [*without_words, (8, 8, 3), (8, 8, 3), (9, 8, 3), *alone]
+    assert Counter(find_near_duplicates(odd_docs).collect()) == Counter(expected)
+
+
 def test_an_empty_table_has_no_classes(no_docs):
     assert find_near_duplicates(no_docs).collect() == []
 
