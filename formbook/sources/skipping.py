@@ -5,7 +5,7 @@ order and in small pages, a predicate that names the wanted keys lets the reader
 all columns. A join cannot do that, so here a table of keys is turned into a predicate of bounded size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -56,12 +56,18 @@ class WantedKeys:
 
     def predicate(self, names: Sequence[str]) -> Column:
         """A condition on these columns that Parquet can test, and that every wanted row meets."""
-        condition = self._in_lists if self._are_few() else self._in_ranges
-        return reduce(and_, map(condition, names), F.lit(True))
-
-    def _in_lists(self, name: str) -> Column:
-        lists = [is_among(name, some) for some in batched(self.values(name), KEYS_PER_LIST)]
-        return reduce(or_, lists, F.lit(False))
+        return reduce(and_, map(self._condition, names), F.lit(True))
+
+    def _condition(self, name: str) -> Column:
+        sampled = {row[name] for row in self.sample}
+        if _are_garbled(sampled):
+            return F.lit(True)
+        if self._are_few():
+            lists = [is_among(name, some) for some in batched(sorted(sampled), KEYS_PER_LIST)]
+            return reduce(or_, lists, F.lit(False))
+        if len(sampled) <= LISTED_KEYS:
+            return WantedKeys.of(self.table.select(name))._condition(name)
+        return self._in_ranges(name)
 
     def _in_ranges(self, name: str) -> Column:
         """One range for all keys that begin alike, so a stray old key does not widen the others'."""
@@ -74,9 +80,16 @@ class WantedKeys:
                 ranges = by_opening.agg(F.min(name), F.max(name)).take(KEY_RANGES + 1)
                 if len(ranges) <= KEY_RANGES:
                     break
+        if _are_garbled(key for _, *limits in ranges for key in limits):
+            return F.lit(True)
         limits = [(sql_literal(low), sql_literal(high)) for _, low, high in ranges]
         bounds = [f"{name} >= {low} AND {name} <= {high}" for low, high in limits]
         return F.expr(" OR ".join(sorted(bounds)))
 
     def _are_few(self) -> bool:
         return len(self.sample) <= LISTED_KEYS
+
+
+def _are_garbled(keys: Iterable) -> bool:
+    """Whether some keys may have been broken UTF-8, which reaches Python changed and would not match."""
+    return any("\N{REPLACEMENT CHARACTER}" in str(key) for key in keys)

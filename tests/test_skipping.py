@@ -135,6 +135,14 @@ def test_the_predicate_lets_every_wanted_key_through(table, monkeypatch, listed,
     assert rows.where(WantedKeys.of(rows.limit(0)).predicate(["key"])).isEmpty()
 
 
+def test_keys_that_are_broken_utf8_or_many_pairs_of_few_values_are_found(spark, monkeypatch):
+    monkeypatch.setattr(skipping, "LISTED_KEYS", 20)
+    # Deliberately corrupted ids, made up for this test.
+    rows = spark.range(200).selectExpr("concat(string(X'FF'), id) AS broken", "id", "id % 7 AS team")
+    for columns in (["broken"], ["id", "team"]):
+        assert skipping.scan_matching(rows, rows.where("team = 3").select(columns)).count() == 29
+
+
 def padded_snapshots() -> list[dict]:
     """The awkward snapshots, each with a megabyte of random white space."""
     draw = random.Random(0)
