@@ -3,8 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns that they were
-given. A null text counts as empty, other columns may be null or have any name, and an empty table
-passes through as an empty one.
+given. A null text counts as empty, and a very long one is judged whole and packed in several pieces.
+Other columns may be null or have any name, and an empty table passes through as an empty one.
 """
 
 import argparse
