@@ -112,7 +112,8 @@ def fingerprint_documents(
 ) -> DataFrame:
     """Add the ``fingerprint`` of ``text`` to every row, in place of a column of that name.
 
-    Rows are independent and nothing is shuffled: repeated rows stay, and other columns may be null.
+    Rows are independent and nothing is shuffled: repeated rows stay, other columns may be null, and an
+    empty table stays empty.
     """
     return docs.withColumn("fingerprint", method.fingerprint(F.col("text")))
 

@@ -109,7 +109,8 @@ def train_on_part(
     listed_words, tokens = _sizes(blocks)
 
     def shards_for(entries: int) -> int:
-        return max(entries // shard_entries + 1, min(blocks.count, spark.sparkContext.defaultParallelism))
+        cores = spark.sparkContext.defaultParallelism
+        return max(entries // shard_entries + 1, min(blocks.count, cores))
 
     word_shards = shards_for(listed_words)
     vocabulary = blocks.parts().map(_word_counts).sum_by_key(word_shards)
@@ -119,8 +120,9 @@ def train_on_part(
 
     seen, by_id = _counts_of_counts(vocabulary), vocabulary.parts().map(_by_id).sum_by_key(word_shards)
     discounts = [Discounts.fit(seen)]
-    denominator, unknown = with_room_for_unseen(tokens, discounts[0].freed(np.array([*seen], int)) @ [*seen.values()])
-    unigrams = by_id.map(lambda shard: shard | {"denominator": np.full_like(shard["count"], denominator)})
+    freed = discounts[0].freed(np.array([*seen], int)) @ [*seen.values()]
+    denominator, unknown = with_room_for_unseen(tokens, freed)
+    unigrams = by_id.map(lambda part: part | {"denominator": np.full_like(part["count"], denominator)})
     tables = {"vocabulary": vocabulary, "ngrams_1": unigrams.store("unigrams")}
 
     for n in range(2, order + 1):
@@ -179,7 +181,7 @@ def _counts_of_counts(table: PackedTable) -> dict[int, int]:
         keys = np.bincount(shard["count"].clip(max=DISCOUNTED_UP_TO + 2))
         return pa.table({"count": np.arange(len(keys)), "keys": keys})
 
-    only_counts = table.rows.withColumn("arrays", F.map_filter("arrays", lambda name, _: name == "count"))
+    only_counts = table.rows.withColumn("arrays", F.map_filter("arrays", lambda n, _: n == "count"))
     tallies = PackedTable(only_counts, table.count).parts().to_rows(tally, "count long, keys long")
     return dict(sorted(tallies.groupBy("count").sum("keys").collect()))
 
@@ -187,7 +189,10 @@ def _counts_of_counts(table: PackedTable) -> dict[int, int]:
 def _history_sums(
     counts: PackedTable, discounts: Discounts, shorter: PackedTable, shorter_discounts: Discounts
 ) -> Parts:
-    """Per history: its ``total``, the count ``freed`` of it, and what its words keep after the shorter one."""
+    """Each history's ``total`` count, and how much of it the discounts have ``freed``.
+
+    ``covered`` sums the discounted counts that the words seen after it have after the shorter history.
+    """
 
     def by_history(shard: Part) -> Part:
         freed, covered = discounts.freed(shard["total"]), shorter_discounts.kept(shard["count"])
@@ -212,4 +217,5 @@ def _weighed(spark: SparkSession, sums: Parts, shorter: PackedTable | int) -> Pa
     with space.step():
         stored = sums.store("history-sums")
     with space.step():
-        return stored.look_up(shorter, lambda shard: shard[KEY][1:], denominator=1).map(weigh).store("histories")
+        with_shorter = stored.look_up(shorter, lambda shard: shard[KEY][1:], denominator=1)
+        return with_shorter.map(weigh).store("histories")

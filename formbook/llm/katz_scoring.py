@@ -47,14 +47,15 @@ def train_and_score(
     block_bytes: int = BLOCK_BYTES,
     shard_entries: int = SHARD_ENTRIES,
 ) -> tuple[KatzModel, DataFrame]:
-    """``train_katz_model`` on the rows that meet a condition and ``score_documents`` on all, in one read."""
+    """Train on the rows that meet a condition and score all rows, reading the texts once."""
     model, blocks = train_on_part(docs, is_learned, order, block_bytes, shard_entries)
     return model, _score_blocks(blocks, model, RollingScratch(docs.sparkSession))
 
 
 def _score_blocks(blocks: PackedTable, model: KatzModel, scratch: RollingScratch) -> DataFrame:
     scored = _score_open(blocks.map(partial(_all_open, order=model.order)), model, model.order, scratch)
-    tokens, add_one_total = F.col("n_tokens").cast("long"), model.train_tokens + model.distinct_tokens + 1
+    tokens = F.col("n_tokens").cast("long")
+    add_one_total = model.train_tokens + model.distinct_tokens + 1
     return scored.to_rows(_document_rows, _SCORES).select(
         "doc_id",
         tokens,

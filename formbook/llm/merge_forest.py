@@ -62,7 +62,7 @@ class _LastMerge(NamedTuple):
 def _last_merge(piece: str, scores: Mapping[str, float]) -> _LastMerge | None:
     """The halves from which BPE makes a piece, if it does, and the lowest score on the way."""
     parts, last = list(piece), None
-    while offers := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
+    while offers := [(scores[a + b], -n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
         score, at = max(offers)
         last = _LastMerge(parts[-at], parts[1 - at], min(score, last.score) if last else score)
         parts[-at : 2 - at] = [last.left + last.right]

@@ -83,7 +83,8 @@ def _examine(texts: pa.Array, min_words: int, min_repeats: int) -> pa.Array:
                 runs[owner].append((first - borders[owner] + start, length, period))
                 is_kept[first + start + period : first + start + length] = False
     kept = pa.ListArray.from_arrays(borders_of(is_kept)[borders], words.filter(is_kept))
-    return pa.StructArray.from_arrays([pa.array(runs, _RUNS), pc.binary_join(kept, " ")], type=_PERIODICITY)
+    collapsed = pc.binary_join(kept, " ")
+    return pa.StructArray.from_arrays([pa.array(runs, _RUNS), collapsed], type=_PERIODICITY)
 
 
 def _repetitive_stretches(

@@ -48,7 +48,7 @@ class SummedScores:
         return F.struct(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("step"))
 
     def best(self, before: Column, edges: Column) -> Column:
-        """What a place holds, given the edges that end at it and the places ``before``, the last first."""
+        """What a place holds, given its edges and the places ``before``, the last first."""
 
         def along(edge: Column) -> Column:
             score = F.element_at(before, edge.width).score + edge.score
@@ -82,7 +82,7 @@ class EarliestMerges:
         return F.lit(0).cast("long")
 
     def best(self, before: Column, edges: Column) -> Column:
-        """What a place holds, given the edges that end at it and the places ``before``, the last first."""
+        """What a place holds, given its edges and the places ``before``, the last first."""
 
         def continues(edge: Column) -> Column:
             return (before[edge.back] >= edge.low) & (before[edge.back] < edge.high)
@@ -129,12 +129,13 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _substrings(words: DataFrame, key: Sequence[str], longest: int) -> DataFrame:
-    """Every substring of up to ``longest`` characters as ``piece``, with its ``width`` and its ``end``."""
+    """Every substring of up to ``longest`` characters as ``piece``, with its ``width`` and ``end``."""
     size = max(STRETCH, longest)
 
     def with_lead_ins(stretches: Column) -> Column:
         return F.transform(
-            stretches, lambda own, no: F.concat_ws("", F.right(F.get(stretches, no - 1), F.lit(longest)), own)
+            stretches,
+            lambda own, no: F.concat_ws("", F.right(F.get(stretches, no - 1), F.lit(longest)), own),
         )
 
     stretches = bind(matches(F.col("word"), f"(?s).{{1,{size}}}"), with_lead_ins)
@@ -150,7 +151,7 @@ def _substrings(words: DataFrame, key: Sequence[str], longest: int) -> DataFrame
 
 
 def _piece_table(spark: SparkSession, ids: Mapping[str, int], scoring: Scoring) -> DataFrame:
-    """Every ``piece`` with its id as ``code`` and, as ``edges``, the pieces it ends in, longest first."""
+    """Every ``piece``, its id as ``code`` and, as ``edges``, the pieces it ends in, longest first."""
     edges = {piece: scoring.edge(piece, len(piece) * _WIDTH + ids[piece]) for piece in scoring.pieces}
     rows = [
         (piece, ids[piece], [edges[piece[at:]] for at in range(len(piece)) if piece[at:] in edges])
@@ -169,7 +170,8 @@ def _viterbi(lattice: Column, scoring: Scoring, longest: int) -> Column:
     def walk_back(steps: Column) -> Column:
         def retreat(visited: Column, place: Column) -> Column:
             width = F.call_function("div", steps[place] % _NUMBER, F.lit(_WIDTH)).cast("int")
-            return F.when(visited[0] == place, F.concat(F.array(place + width), visited)).otherwise(visited)
+            further = F.concat(F.array(place + width), visited)
+            return F.when(visited[0] == place, further).otherwise(visited)
 
         visited = _unfold(F.size(lattice), F.lit(0), retreat, memory=1)
         return F.transform(F.array_remove(visited, F.size(lattice)), lambda place: steps[place])
@@ -177,7 +179,7 @@ def _viterbi(lattice: Column, scoring: Scoring, longest: int) -> Column:
     return bind(scoring.steps(_unfold(F.size(lattice), scoring.start(), advance, longest)), walk_back)
 
 
-def _unfold(count: Column, first: Column, step: Callable[[Column, Column], Column], memory: int) -> Column:
+def _unfold(count: Column, first: Column, step: Callable[..., Column], memory: int) -> Column:
     """Fold the places below ``count`` into an array that starts as ``first`` and grows at its front.
 
     Growing an array copies it, so each stretch starts a new one from the ``memory`` newest elements,

@@ -32,11 +32,11 @@ END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
 LANGUAGE_MODEL_FOLDS = 7
 
-# All of ``language_model_scores`` but the backoff model's own columns, in DuckDB's dialect.
+# All of ``language_model_scores`` but the backoff model's own columns, for a DuckDB with ``crc32``.
 ADD_ONE_SCORES_SQL = r"""
 WITH texts AS (
   SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
-         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
   FROM documents
 ), tokens AS (
   SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || ['']) AS token

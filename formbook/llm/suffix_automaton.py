@@ -1,4 +1,4 @@
-"""The maximal repetitions of a sequence, from a suffix automaton whose suffix links form a link-cut tree.
+"""The maximal repetitions of a sequence, from a suffix automaton with a link-cut tree of suffix links.
 
 The suffixes of the words read so far are the states on the way from the newest state to the root. That
 way falls into segments whose states last ended at the same place, and reading a word gives them all the
@@ -18,7 +18,7 @@ _NONE, _ROOT = 0, 1
 class _EndPaths:
     """The suffix links as paths of states with a common last end, each path a splay tree by depth.
 
-    The top of a splay tree holds its path's ``end``, and in ``above`` the state that the path hangs from.
+    The top of a splay tree holds its path's ``end``, and in ``above`` the state that it hangs from.
     """
 
     def __init__(self):
@@ -99,7 +99,7 @@ class SuffixAutomaton:
         return [(longest[deepest], before) for deepest, before in self._paths.access(newest, end)]
 
     def _continued(self, state: int, word: Hashable) -> int:
-        """The state whose longest string is that of ``state`` and one more word, split off if need be."""
+        """The state whose longest string is that of ``state`` and the word, split off if need be."""
         moves, link, length = self._moves, self._link, self._longest[state] + 1
         target = moves[state][word]
         if self._longest[target] == length:

@@ -52,7 +52,7 @@ class VantageTree(NamedTuple):
         return cls(points, np.array(members), np.array(children), np.array(shells))
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's nearest point, the lowest number among equally near, and the squared distance."""
+        """Each vector's nearest point, the lowest of equally near ones, and the squared distance."""
         _check_lengths(vectors)
         slices = np.array_split(vectors, len(vectors) // _SEARCH_ROWS + 1)
         numbers, distances = zip(*map(self._search, slices))

@@ -67,7 +67,7 @@ def _as_block(docs: pa.RecordBatch, cutter: WordCutter) -> dict:
 def answer_lists(word_lists: DataFrame, segmented: DataFrame) -> DataFrame:
     """The ``packed`` ids of the ``words`` that each ``block`` lists for each ``shard``.
 
-    ``segmented`` has the ``ids`` of a shard's words, with a ``word_no`` that follows their first mention.
+    ``segmented`` has the ``ids`` of a shard's words, and ``word_no`` orders them by first mention.
     """
 
     def answer(lists: pa.Table, known: pa.Table) -> pa.Table:

@@ -100,7 +100,8 @@ def test_the_discounts_free_the_count_of_what_was_seen_once():
 def test_seen_and_unseen_texts_score_like_the_textbook_model(stored, model):
     texts = TRAINING + UNSEEN
     assert model.tables["ngrams_3"].count > 5
-    assert scores(stored, texts, model) == pytest.approx(list(map(plain_katz(TRAINING), texts)), rel=1e-9)
+    expected = list(map(plain_katz(TRAINING), texts))
+    assert scores(stored, texts, model) == pytest.approx(expected, rel=1e-9)
 
 
 @pytest.mark.parametrize("order", [1, 4])
@@ -113,7 +114,8 @@ def test_so_do_other_orders_once_saved_and_loaded(spark, stored, tmp_path, order
 def test_the_stored_probabilities_sum_to_one_after_every_history(model):
     listed, weights = {}, {}
     for n, discounts in enumerate(model.discounts, 1):
-        counts, totals = (entries_of(model.tables[f"ngrams_{n}"], name) for name in ("count", "denominator"))
+        table = model.tables[f"ngrams_{n}"]
+        counts, totals = entries_of(table, "count"), entries_of(table, "denominator")
         listed |= {ngram: discounts.kept(count) / totals[ngram] for ngram, count in counts.items()}
         weights |= entries_of(model.tables[f"histories_{n}"], "backoff") if n > 1 else {}
     listed[(UNKNOWN,)] = model.unknown_probability
@@ -150,10 +152,11 @@ def test_either_table_may_be_empty(stored, no_docs, model):
 
 
 def test_the_samples_match_the_sql_and_the_textbook_model(spark, small_data):
-    docs, found = read_documents(spark, small_data).toArrow(), language_model_scores(spark, small_data).toArrow()
+    docs = read_documents(spark, small_data).toArrow()
+    found = language_model_scores(spark, small_data).toArrow()
     with duckdb.connect() as connection:
         connection.register("documents", docs)
-        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
+        connection.create_function("crc32", lambda s: zlib.crc32(s.encode()), ["VARCHAR"], "BIGINT")
         expected = connection.sql(ADD_ONE_SCORES_SQL).to_arrow_table()
     assert_same_table(found.select(expected.column_names), expected)
 

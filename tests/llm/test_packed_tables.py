@@ -10,7 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from formbook.llm import packed_tables
-from formbook.llm.packed_arrays import as_gaps, compressor, distinct_keys, find_keys, from_gaps, pack, unpack
+from formbook.llm.packed_arrays import (
+    as_gaps,
+    compressor,
+    distinct_keys,
+    find_keys,
+    from_gaps,
+    pack,
+    unpack,
+)
 from formbook.llm.packed_tables import KEY, PackedTable, pack_parts
 
 COMPONENTS = st.integers(0, 3) | st.integers(2**32 - 2, 2**32) | st.integers(-(2**63), 2**63 - 1)

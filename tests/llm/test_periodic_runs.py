@@ -25,7 +25,9 @@ def nested_loops(draw: random.Random, depth: int = 3) -> list[str]:
     """Repeats of repeats over few words, some of them broken off."""
     if not depth:
         return draw.choices(["a", "b", "A", "é😀"], k=draw.randint(1, 2))
-    unit = [word for _ in range(draw.randint(1, 2)) for word in nested_loops(draw, draw.randrange(depth))]
+    unit = [
+        word for _ in range(draw.randint(1, 2)) for word in nested_loops(draw, draw.randrange(depth))
+    ]
     return (unit * 6)[: draw.randint(1, 6 * len(unit))]
 
 
@@ -39,7 +41,8 @@ def test_segments_tell_where_each_suffix_ended_last():
     draw, automaton, text = random.Random(0), SuffixAutomaton(), ""
     for word in draw.choices("ab", k=300):
         text += word
-        last_ends = {text[:-1].rfind(text[-n:]) + n: n for n in range(1, len(text)) if text[-n:] in text[:-1]}
+        repeated = [n for n in range(1, len(text)) if text[-n:] in text[:-1]]
+        last_ends = {text[:-1].rfind(text[-n:]) + n: n for n in repeated}
         assert {end: length for length, end in automaton.append(word) if length} == last_ends
 
 
@@ -53,7 +56,9 @@ def test_a_word_meets_few_segments_even_where_everything_repeats(words):
 def test_nested_and_overlapping_runs_are_all_found(stored, limits):
     draw = random.Random(1)
     sequences = [[word for _ in range(3) for word in nested_loops(draw)] for _ in range(300)]
-    texts = [" " + "".join(word + draw.choice([" ", "\n", " \t"]) for word in words) for words in sequences]
+    texts = [
+        " " + "".join(word + draw.choice([" ", "\n", " \t"]) for word in words) for words in sequences
+    ]
     for row in find_periodic_runs(stored(numbered(texts)), *limits).collect():
         words = sequences[row.doc_id]
         assert row.runs == plain_runs(words, *limits)
@@ -61,7 +66,7 @@ def test_nested_and_overlapping_runs_are_all_found(stored, limits):
 
 
 def test_runs_end_with_their_text_and_ties_go_to_the_first(stored):
-    texts = ["x x x x x", "x x x x x", "x x x x x x", "a b " * 6 + "c " * 6, "a b " * 4 + "a c c c c c c"]
+    texts = ["x x x x x", "x x x x x", "x " * 6, "a b " * 6 + "c " * 6, "a b " * 4 + "a c c c c c c"]
     found = find_periodic_runs(stored(numbered(texts))).orderBy("doc_id")
     assert found.select(strongest_run(F.col("runs")), "collapsed").collect() == [
         (None, texts[0]),

@@ -83,21 +83,24 @@ def test_very_long_words_and_tied_merges_go_through_the_fold(stored, model):
 
 def test_equally_likely_paths_end_in_the_longest_piece_across_stretches(stored, monkeypatch):
     monkeypatch.setattr(piece_lattice, "STRETCH", 5)
-    model = unigram_model({"▁": -0.5, "a": -1.5, "b": -1.5, "aa": -3.0, "ab": -2.5, "ba": -2.5, "aaa": -4.5})
+    model = unigram_model(
+        {"▁": -0.5, "a": -1.5, "b": -1.5, "aa": -3.0, "ab": -2.5, "ba": -2.5, "aaa": -4.5}
+    )
     draw = random.Random(3)
     rows = numbered("".join(draw.choices("aab", k=length)) for length in range(1, 60))
     assert_encodes_like_the_library(stored(rows), rows, model)
 
 
 def test_the_forest_tells_the_last_piece_of_every_prefix(model):
-    merges, draw, encode = merge_forest(model.scores()), random.Random(4), model.processor().encode_as_pieces
+    merges, encode = merge_forest(model.scores()), model.processor().encode_as_pieces
+    draw = random.Random(4)
     pieces = list(merges)
     marks = [piece for piece in pieces if len(set(piece)) < len(piece) and len(set(piece)) < 3]
     for source in [pieces, marks] * 1_500:
         text, numbers = "▁" + "".join(draw.choices(draw.choices(source, k=3), k=6)), [0]
         for end in range(1, len(text) + 1):
             endings = [text[start:end] for start in range(end) if text[start:end] in merges]
-            last = next(piece for piece in endings if numbers[-merges[piece].back] in merges[piece].follows)
+            last = next(one for one in endings if numbers[-merges[one].back] in merges[one].follows)
             numbers.append(merges[last].number)
             assert end == 1 or last == encode(text[1:end])[-1]
 

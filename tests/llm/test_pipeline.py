@@ -56,3 +56,10 @@ def test_each_stage_acts_on_its_own_cases_among_odd_rows(spark, data_folder, voc
 
 def test_an_empty_corpus_passes_through_all_stages(spark, data_folder):
     assert run(spark, data_folder([], [])).collect() == []
+
+
+def test_a_whole_run_packs_exactly_the_clean_documents(spark, data_folder, vocabulary):
+    labels = [(row[0], int(row in ABUSIVE)) for row in (CLEAN + ABUSIVE)[::2]]
+    pieces = run(spark, data_folder([*CLEAN, *ABUSIVE, CLUTTERED, NEAR_COPY], labels)).collect()
+    found = [(p.doc_id, p.start, tuple(np.frombuffer(p.ids, vocabulary.id_type))) for p in pieces]
+    assert Counter(found) == Counter(plain_pieces(CLEAN, vocabulary, 4096))
