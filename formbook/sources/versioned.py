@@ -128,8 +128,9 @@ class VersionedTable:
 
         None if any row may have changed, because the table was replaced or later versions were expired.
         """
-        later = [name for name in version_names(self.spark, self.root) if name > revision]
-        if later and int(later[-1][:10]) - int(revision[:10]) != len(later):
+        names = version_names(self.spark, self.root)
+        later = [name for name in names if name > revision]
+        if int(names[-1][:10]) - int(revision[:10]) != len(later):
             return None
         folders = [files.join(self.root, name) for name in later]
         finished = [folder for folder in folders if files.is_done(self.spark, folder)]
