@@ -17,7 +17,9 @@ _HEADER = "<cBIBI"
 
 def compressor() -> zstandard.ZstdCompressor:
     """The codec for ``pack``. The bytes are skewed but hardly repeat, so it barely looks for repeats."""
-    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6)
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, min_match=7, hash_log=6
+    )
     return zstandard.ZstdCompressor(compression_params=settings)
 
 
@@ -83,48 +85,31 @@ def from_gaps(gaps: np.ndarray) -> np.ndarray:
 
 
 def key_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys, with components as unsigned numbers, and where in it a new key starts.
-
-    NumPy sorts values far faster than it finds their order, so each pass sorts some bits of the keys
-    together with the entries' places, the lowest bits first.
-    """
-    places = np.arange(keys.shape[1], dtype=np.uint32)
-    place_bits, is_new = len(places).bit_length(), places == 0
-    digits, order = list(_digits(keys, 64 - place_bits)), None
-    for digit in () if _are_sorted(digits) else digits:
-        marked = (digit if order is None else digit[order]) << place_bits
-        marked |= places
-        marked.sort()
-        marked &= (1 << place_bits) - 1
-        order = marked.view(np.int64) if order is None else order[marked.view(np.int64)]
-    for digit in digits:
-        ascending = digit if order is None else digit[order]
-        is_new[1:] |= ascending[1:] != ascending[:-1]
-    return np.arange(len(places)) if order is None else order, is_new
-
-
-def _are_sorted(digits: list[np.ndarray]) -> bool:
-    is_tied = True
-    for digit in reversed(digits):
-        if (is_tied & (digit[1:] < digit[:-1])).any():
-            return False
-        is_tied &= digit[1:] == digit[:-1]
-    return True
-
-
-def _digits(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """The bits that each key's components need, laid end to end and cut into numbers of ``size`` bits."""
-    digit, used = np.zeros(keys.shape[1], np.uint64), 0
-    for component in keys[::-1]:
-        unsigned = component.view(f"u{component.itemsize}")
-        left = int(unsigned.max(initial=0)).bit_length()
-        while left > size - used:
-            digit |= np.left_shift(unsigned & ((1 << size - used) - 1), used, dtype=np.uint64)
+    """The order that sorts keys as unsigned numbers, and where in it a new key starts."""
+    top, *lower = _digits(keys)
+    order = np.argsort(top) if (top[1:] < top[:-1]).any() else np.arange(len(top))
+    ascending, is_new = top[order], np.ones(len(top) + 1, bool)
+    is_new[1:-1] = ascending[1:] != ascending[:-1]
+    for digit in lower:
+        tied = np.flatnonzero(~(is_new[:-1] & is_new[1:]))
+        order[tied] = order[tied[np.lexsort([digit[order[tied]], np.cumsum(is_new[tied])])]]
+        is_new[tied[1:]] |= np.diff(digit[order[tied]]) != 0
+    return order, is_new[:-1]
+
+
+def _digits(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The bits that each key's components need, end to end in 64-bit numbers, the highest first."""
+    digit, room = np.zeros(keys.shape[1], np.uint64), 64
+    for component in keys.view(f"u{keys.itemsize}"):
+        width = int(component.max(initial=0)).bit_length()
+        digit <<= min(width, room)
+        if width > room:
+            digit |= component >> width - room
             yield digit
-            unsigned, left = unsigned >> size - used, left - (size - used)
-            digit, used = np.zeros(keys.shape[1], np.uint64), 0
-        digit |= np.left_shift(unsigned, used, dtype=np.uint64)
-        used += left
+            digit, room = (component & (1 << width - room) - 1).astype(np.uint64), room + 64
+        else:
+            digit |= component
+        room -= width
     yield digit
 
 
@@ -135,11 +120,30 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_keys(held: np.ndarray, sought: list[np.ndarray]) -> np.ndarray:
-    """The place of every key of some ``sought`` matrices among distinct ``held`` keys, or -1."""
-    of_held, of_sought = np.split(_places(*key_order(np.hstack([held, *sought]))), [held.shape[1]])
-    holders = np.full(len(of_held) + len(of_sought), -1, np.int32)
-    holders[of_held] = np.arange(len(of_held), dtype=np.int32)
-    return holders[of_sought]
+    """The place of every key of some ``sought`` matrices among sorted, distinct ``held`` keys, or -1."""
+    keys, count = np.hstack([held, *sought]), held.shape[1]
+    if not count:
+        return np.full(keys.shape[1], -1)
+    digits = [np.split(digit, [count]) for digit in _digits(keys)]
+    places = np.searchsorted(*digits[0]).clip(max=count - 1)
+    top, *lower = [of_held[places] == of_sought for of_held, of_sought in digits]
+    places[~top] = -1
+    # The highest 64 bits settle nearly all keys. The others are sorted in among their namesakes.
+    if len(open_keys := np.flatnonzero(top & ~np.all(lower, axis=0))):
+        rivals = np.flatnonzero(_in_runs_from(digits[0][0], places[open_keys]))
+        ranks = _places(*key_order(keys.take(np.append(rivals, count + open_keys), axis=1)))
+        holders = np.full(len(ranks), -1)
+        holders[ranks[: len(rivals)]] = rivals
+        places[open_keys] = holders[ranks[len(rivals) :]]
+    return places
+
+
+def _in_runs_from(ascending: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which values lie in one of the runs of equal values that begin at ``starts``."""
+    starts, steps = np.unique(starts), np.zeros(len(ascending) + 1, np.int8)
+    steps[starts] = 1
+    steps[np.searchsorted(ascending, ascending[starts], "right")] -= 1
+    return np.cumsum(steps[:-1], dtype=np.int8) > 0
 
 
 def _places(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:

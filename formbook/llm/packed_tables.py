@@ -1,7 +1,7 @@
 """Tables with far more entries than are worth a Spark row each, such as all n-grams of a corpus.
 
 A table is a number of parts, each one row of compressed arrays with a bounded number of entries. A
-table with a ``key`` has one part per hash shard. Parts reach the shards by a Spark shuffle of one message
+table with a ``key`` has one part per hash shard. Parts reach the shards by a shuffle of one message
 each, and name a key at most once, so a key that makes up a third of the corpus weighs no more than any
 other. An entry takes three to five bytes this way, and some forty as a row.
 
@@ -152,7 +152,7 @@ class PackedTable:
         """
         return self._look_up(table, keys_of, defaults, _strides(table.count))
 
-    def _look_up(self, table: "PackedTable", keys_of: Callable, defaults: Mapping, strides: list) -> Parts:
+    def _look_up(self, table: "PackedTable", keys_of: Callable, defaults: dict, strides: list) -> Parts:
         view, shards, stride = self.view, table.count, strides[0]
         wanted = self.parts().map(lambda part: _summed({KEY: keys_of(part)}))
         questions = wanted.to_rows(_sender(shards, stride), _MESSAGES)
@@ -210,8 +210,9 @@ def _hash(keys: np.ndarray, size: int) -> np.ndarray:
 def _sender(shards: int, stride: int) -> Writer:
     def send(no: int, part: Part) -> pa.Table:
         order, recipients, sizes = _route(part[KEY], no, shards, stride)
-        shares = [order[start:stop] for start, stop in pairwise(borders_of(sizes))]
-        contents = ({name: values.take(share, -1) for name, values in part.items()} for share in shares)
+        routed = {name: values.take(order, -1) for name, values in part.items()}
+        shares = [slice(*borders) for borders in pairwise(borders_of(sizes))]
+        contents = ({name: values[..., share] for name, values in routed.items()} for share in shares)
         return _messages(no, recipients, contents)
 
     return send
