@@ -35,7 +35,7 @@ class BlockedBloomFilter:
         count = int(keys.count() * bits_per_key) // (64 * BLOCK_WORDS) + 1
         words = [F.bit_or(_bit_in_word(word)) for word in range(BLOCK_WORDS)]
         blocks = keys.groupBy(_block(count).alias("block")).agg(F.array(*words).alias("bits"))
-        return cls(materialize(blocks, "bloom-blocks"), count)
+        return cls(materialize(blocks, "bloom-blocks") if count > SHARD_BLOCKS else blocks, count)
 
     def probe(self, rows: DataFrame) -> DataFrame:
         """Add ``possible_hit``, which is true for every ``key`` in the filter and a few others."""

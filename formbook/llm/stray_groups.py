@@ -24,9 +24,8 @@ def block_counts(members: DataFrame, block_weight: int, *by: str) -> DataFrame:
     """Per group with a stray and another member: its blocks of either kind, and the rows ``sent``."""
     is_stray, weight = F.col("is_stray"), F.col("weight")
     stray_blocks, main_blocks = (
-        F.ceil(F.sum(F.when(is_stray == kind, weight).otherwise(0)) / block_weight) for kind in (
-            True, False
-        )
+        F.ceil(F.sum(F.when(is_stray == kind, weight).otherwise(0)) / block_weight)
+        for kind in (True, False)
     )
     partners = F.greatest(stray_blocks + main_blocks - 1, F.lit(1))
     sent = F.count_if(is_stray) * partners + F.count_if(~is_stray) * stray_blocks
@@ -42,9 +41,9 @@ def split_crowds(
     members = members.withColumns({"passed": F.lit(0), "common": F.lit(0)})
     while True:
         large = block_counts(members, block_weight).where(F.col("stray_blocks") > _FEW_BLOCKS)
-        large = materialize(large.select("hub", "sent"), "large-groups")
         if large.isEmpty():
             return done.union(members.select(columns))
+        large = materialize(large.select("hub", "sent"), "large-groups")
         crowded = members.join(large, "hub", "left_semi")
         if marks is None:
             marks = materialize(_marks(crowded, texts, similarity), "shingle-marks")
