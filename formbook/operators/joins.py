@@ -1,15 +1,23 @@
 """Joins on keys that may be hot.
 
-Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows, and beyond
-that shuffles and lets adaptive execution split the hot keys.
+Neither side is forced into a broadcast. Spark broadcasts one when its measured size allows, and beyond
+that shuffles. ``lookup`` then lets adaptive execution split the hot keys; ``salted_join`` splits them
+itself, whatever the session's settings.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from formbook.sources.scratch import materialize
 
+ROWS_PER_SALT = 250_000
+# Only this many keys are salted and broadcast, so any other holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
+
+_HOT_KEY, _WAYS, _SALT = "_hot_key", "_ways", "_salt"
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has just been grouped by the join keys.
@@ -20,6 +28,38 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.join(table.hint("rebalance"), list(on), how)
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    spread_by: Column,
+    how: str = "inner",
+    strategy: str | None = None,
+) -> DataFrame:
+    """Like ``rows.join(table, on, how)``, with a hot key dealt out in parts of ``ROWS_PER_SALT`` rows.
+
+    A hash of ``spread_by``, which should tell the rows of a key apart, picks a row's part, so a retried
+    task picks the same. The key's rows of ``table`` are copied to each part. ``rows`` is read once more
+    to count its keys, null among them. ``strategy`` is a join hint for ``table``.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join would return the copied rows of the table.")
+    ways = F.ceil(F.count("*") / ROWS_PER_SALT).alias(_WAYS)
+    counted = rows.groupBy(F.col(on).alias(_HOT_KEY)).agg(ways).where(F.col(_WAYS) > 1)
+    hot = materialize(counted.orderBy(F.desc(_WAYS)).limit(MAX_HOT_KEYS), "hot-keys")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.col(on).eqNullSafe(F.col(_HOT_KEY)), "left")
+        return marked.withColumn(_SALT, salt).drop(_HOT_KEY, _WAYS)
+
+    keys = [on]
+    if not hot.isEmpty():
+        own = F.when(F.col(_WAYS).isNotNull(), F.pmod(F.xxhash64(spread_by), _WAYS)).otherwise(0)
+        each = F.explode(F.sequence(F.lit(0), F.coalesce(_WAYS, F.lit(1)) - 1))
+        rows, table, keys = with_salt(rows, own), with_salt(table, each), [on, _SALT]
+    return rows.join(table.hint(strategy) if strategy else table, keys, how).drop(_SALT)
+
+
 def stored_keys(df: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of some columns, stored so that Spark knows their size when it plans.
 

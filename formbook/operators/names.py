@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.values import is_blank
 from formbook.operators.dedup import BATCH_NO, dedup_keep_last, union_batches
+from formbook.operators.joins import salted_join
 from formbook.sources.scratch import materialize
 
 # Lengths of the opening by which a name is looked for inside the known names.
@@ -48,7 +49,8 @@ def name_pieces(names: DataFrame, teams: DataFrame) -> DataFrame:
 
     This spares comparing names pair by pair. Wherever the opening of a sought name occurs in a
     known name, a piece of the sought length is cut out, ready to be joined by equality. A position
-    yields one piece per distinct length, however many names share an opening.
+    yields one piece per distinct length, however many names share an opening. An opening that
+    occurs at very many positions, such as a single letter, is salted.
     """
     name, team = F.col("schedule_name"), F.col("team_name")
     opening = F.coalesce(*[F.when(F.length(name) >= n, name.substr(1, n)) for n in OPENING_LENGTHS])
@@ -60,7 +62,8 @@ def name_pieces(names: DataFrame, teams: DataFrame) -> DataFrame:
         .withColumn("opening", F.explode(F.array_distinct(openings_here)))
     )
     piece = F.substring(team, "start", "length").alias("schedule_name")
-    return positions.join(sought, "opening").select(piece, *teams.columns)
+    found = salted_join(positions, sought, "opening", spread_by=F.struct(*teams.columns, "start"))
+    return found.select(piece, *teams.columns)
 
 
 def resolve_names(names: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
