@@ -1,7 +1,10 @@
 """Iteration of a table of values until an update leaves them unchanged."""
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +22,10 @@ SETBACK = 4.0
 
 
 def solve_fixed_point(
-    nodes: DataFrame, improve: Callable[[DataFrame], DataFrame], max_passes: int = 500
+    nodes: DataFrame,
+    improve: Callable[[DataFrame], DataFrame],
+    max_passes: int = 500,
+    separate_by: str | None = None,
 ) -> DataFrame:
     """Give every node the ``value`` that ``improve`` moves by at most the node's ``tolerance``.
 
@@ -27,36 +33,46 @@ def solve_fixed_point(
     better one; values start at 0. Each pass continues from the blend of the last few results whose
     changes cancel best (Anderson acceleration), which takes a fraction of the passes of plain
     repetition. Values stay in stored tables, which the next pass frees, and only a few sums per
-    pass are collected.
+    problem and pass are collected.
+
+    ``separate_by`` names a key column with few values, such as the season, each a problem that does not
+    depend on the others. Every problem has its own blend, and once settled is left out of later passes.
     """
     keys = nodes.drop("tolerance").columns
+    problem = F.col(separate_by).cast("string") if separate_by else F.lit("")
     empty = F.array().cast("array<double>")
     current = nodes.withColumns({"value": F.lit(0.0), "results": empty, "changes": empty})
-    changes = F.col("changes")
+    changes, solution = F.col("changes"), [*keys, F.col("results")[0].alias("value")]
     is_settled = F.abs(changes[0]) <= F.greatest("tolerance", F.lit(NOISE))
-    products = np.zeros((0, 0))
+    products, solved = defaultdict(lambda: np.zeros((0, 0))), []
     scratch = RollingScratch(nodes.sparkSession)
 
     for pass_no in range(1, max_passes + 1):
-        depth = min(len(products) + 1, MEMORY)
+        depth = min(pass_no, MEMORY)
         newest = {"results": F.col("result"), "changes": F.col("result") - F.col("value")}
         history = [F.slice(F.array_prepend(n, v), 1, depth).alias(n) for n, v in newest.items()]
         with scratch.step():
             improved = improve(current.select(*keys, "value")).withColumnRenamed("value", "result")
             state = materialize(current.join(improved, keys).select(*nodes.columns, *history), "values")
 
-        unsettled, *with_newest = state.agg(
-            F.count("*") - F.count_if(is_settled),
-            *[F.sum(changes[0] * changes[age]) for age in range(depth)],
-        ).first()
-        log.info("Pass %d leaves %d values unsettled.", pass_no, unsettled)
+        sums = [F.sum(changes[0] * changes[age]) for age in range(depth)]
+        progress = state.groupBy(problem).agg(F.count("*") - F.count_if(is_settled), *sums).collect()
+        unsettled = sum(moving for _, moving, *_ in progress)
+        log.info("Pass %d: %d problems, %d values unsettled.", pass_no, len(progress), unsettled)
         if not unsettled:
-            return state.select(*keys, F.col("results")[0].alias("value"))
+            return reduce(DataFrame.union, solved, state.select(solution))
 
-        products = _extend_products(products, with_newest)
-        blend = F.zip_with("results", F.lit(_blend_weights(products)), lambda r, w: r * w)
+        weights = {}
+        for name, moving, *with_newest in progress:
+            if moving:
+                products[name] = _extend_products(products[name], with_newest)
+                weights[name] = _blend_weights(products[name])
+        own_weights = F.from_json(F.lit(json.dumps(weights)), "map<string, array<double>>")[problem]
+        if len(weights) < len(progress):
+            solved.append(materialize(state.where(own_weights.isNull()).select(solution), "solved"))
+        blend = F.zip_with("results", own_weights, lambda r, w: r * w)
         total = F.aggregate(F.array_compact(blend), F.lit(0.0), lambda a, b: a + b)
-        current = state.withColumn("value", total)
+        current = state.where(own_weights.isNotNull()).withColumn("value", total)
     raise RuntimeError(f"{unsettled} values still change after {max_passes} passes.")
 
 
@@ -64,10 +80,10 @@ def _extend_products(products: np.ndarray, with_newest: Sequence[float]) -> np.n
     """The inner products of the remembered changes, newest first, after one more pass."""
     if len(products) and with_newest[0] > SETBACK**2 * products.diagonal().min():
         return np.array([[with_newest[0]]])
-    depth = len(with_newest)
+    depth = min(len(products) + 1, MEMORY)
     extended = np.empty((depth, depth))
     extended[1:, 1:] = products[: depth - 1, : depth - 1]
-    extended[0, :] = extended[:, 0] = with_newest
+    extended[0, :] = extended[:, 0] = with_newest[:depth]
     return extended
 
 

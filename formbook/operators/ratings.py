@@ -2,6 +2,7 @@
 
 Games are first summed per team and opponent, and laid out once by opponent. Each pass then sends
 the ratings to those sums and aggregates, so neither a season nor a hot team has to fit into one task.
+A season that has settled sends no more ratings, so its sums drop out before any shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -82,6 +83,7 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e
     defence = solve_fixed_point(
         _with_tolerance(teams, max_error, anchor_games=penalty),
         lambda defences: best_reply("conceded", materialize(best_reply("scored", defences), "offences")),
+        separate_by="season",
     )
     offence = best_reply("scored", defence)
     return (
@@ -113,7 +115,8 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, max_error: float = 1e
             .agg(F.log(upward / downward).alias("value"))
         )
 
-    solved = solve_fixed_point(_with_tolerance(teams, max_error, anchor_games=2 * prior_wins), improve)
+    nodes = _with_tolerance(teams, max_error, anchor_games=2 * prior_wins)
+    solved = solve_fixed_point(nodes, improve, separate_by="season")
     return teams.join(solved, TEAM).select(*teams.columns, F.exp("value").alias("strength"))
 
 
