@@ -15,7 +15,7 @@ from formbook.llm.expressions import or_empty, valid_text
 from formbook.llm.neighbourhoods import break_up_crowds, by_buckets, find_links
 from formbook.llm.order_minhash import OrderMinHash
 from formbook.operators.clubs import connected_components
-from formbook.operators.joins import lookup
+from formbook.operators.joins import lookup, salted_join
 from formbook.sources.scratch import materialize, materialize_bucketed
 
 SIMILARITY = 0.8
@@ -33,7 +33,8 @@ def find_near_duplicates(
     """
     rows, classes = _classify(docs, similarity, method)
     class_id = F.col("keeper.doc_id").alias("class_id")
-    return rows.join(classes, "key").select("row.doc_id", class_id, "class_size")
+    classed = salted_join(rows, classes, "key", spread_by=F.col("row.doc_id"))
+    return classed.select("row.doc_id", class_id, "class_size")
 
 
 def drop_near_duplicates(

@@ -2,6 +2,7 @@
 
 The list is condensed into a blocked Bloom filter, and only that is broadcast. The pages that it clears
 are never shuffled, and the few possible hits go to an exact hash join that removes the false ones.
+An address that very many pages share is salted in that join.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from formbook.functions.values import evaluated_once, quoted
 from formbook.llm.bloom import BITS_PER_KEY, BlockedBloomFilter
 from formbook.llm.expressions import or_empty
+from formbook.operators.joins import salted_join
 from formbook.sources.scratch import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)\??([^#]*)"
@@ -95,14 +97,11 @@ def judge_urls(
     parsed = materialize(pages.select(page, *parts, key), "parsed-urls")
     probed = BlockedBloomFilter.of(keys, bits_per_url).probe(parsed)
     cleared = probed.where(~F.col("possible_hit")).withColumn("listed", F.lit(False))
-    checked = (
-        probed.where("possible_hit")
-        .join(keys.withColumn("listed", F.lit(True)).hint("shuffle_hash"), "key", "left")
-        .na.fill({"listed": False})
-    )
+    hits, entries = probed.where("possible_hit"), keys.withColumn("listed", F.lit(True))
+    checked = salted_join(hits, entries, "key", F.to_json("page"), "left", strategy="shuffle_hash")
     by_list = F.when(F.col("listed"), "block").otherwise("allow")
     return (
-        cleared.unionByName(checked)
+        cleared.unionByName(checked.na.fill({"listed": False}))
         .withColumn("fit", _longest_rule(rules))
         .select(
             "page",
