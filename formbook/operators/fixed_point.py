@@ -26,6 +26,7 @@ def solve_fixed_point(
     improve: Callable[[DataFrame], DataFrame],
     max_passes: int = 500,
     separate_by: str | None = None,
+    reach: float = np.inf,
 ) -> DataFrame:
     """Give every node the ``value`` that ``improve`` moves by at most the node's ``tolerance``.
 
@@ -37,6 +38,8 @@ def solve_fixed_point(
 
     ``separate_by`` names a key column with few values, such as the season, each a problem that does not
     depend on the others. Every problem has its own blend, and once settled is left out of later passes.
+    No blend goes further than ``reach`` beyond a node's remembered results, which keeps an ``improve``
+    that is far from linear within the range of floats.
     """
     keys = nodes.drop("tolerance").columns
     problem = F.col(separate_by).cast("string") if separate_by else F.lit("")
@@ -72,7 +75,9 @@ def solve_fixed_point(
             solved.append(materialize(state.where(own_weights.isNull()).select(solution), "solved"))
         blend = F.zip_with("results", own_weights, lambda r, w: r * w)
         total = F.aggregate(F.array_compact(blend), F.lit(0.0), lambda a, b: a + b)
-        current = state.where(own_weights.isNotNull()).withColumn("value", total)
+        lowest, highest = F.array_min("results") - reach, F.array_max("results") + reach
+        in_reach = F.greatest(lowest, F.least(total, highest))
+        current = state.where(own_weights.isNotNull()).withColumn("value", in_reach)
     raise RuntimeError(f"{unsettled} values still change after {max_passes} passes.")
 
 

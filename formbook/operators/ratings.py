@@ -116,7 +116,7 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, max_error: float = 1e
         )
 
     nodes = _with_tolerance(teams, max_error, anchor_games=2 * prior_wins)
-    solved = solve_fixed_point(nodes, improve, separate_by="season")
+    solved = solve_fixed_point(nodes, improve, separate_by="season", reach=1.0)
     return teams.join(solved, TEAM).select(*teams.columns, F.exp("value").alias("strength"))
 
 

@@ -46,6 +46,7 @@ def test_no_rows_join_to_none_and_an_outer_join_is_refused(table):
 def test_names_with_a_hot_opening_find_the_smallest_name_that_holds_them(table, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     known, sought = [f"Town {no} Owls" for no in range(60)], ["w", "Owls", "Town 42", "7 Owls", "Elks"]
-    names, teams = table("schedule_name string", [*zip(sought)]), table("team_name string", [*zip(known)])
+    names = table("schedule_name string", [(name,) for name in sought])
+    teams = table("team_name string", [(team,) for team in known])
     expected = [(name, min(team for team in known if name in team)) for name in sought[:-1]]
     assert sorted(resolve_substring(names, teams).collect()) == sorted(expected)
