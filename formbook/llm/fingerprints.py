@@ -82,6 +82,7 @@ class OnePermutationMinHash:
         """Fill every empty bin from the first filled one on its own random walk over the bins.
 
         A fold cannot stop early, so the probes are nested in short folds that a hit skips as a whole.
+        The longest walks are those to a lone filled bin, and since all end there, none is taken.
         """
         steps = F.sequence(F.lit(1), F.lit(math.ceil((_PROBES_PER_BIN * self.bins) ** (1 / _NESTING))))
         nothing = F.lit(None).cast("long")
@@ -91,7 +92,9 @@ class OnePermutationMinHash:
                 return minima[F.xxhash64(no, *probe).bitwiseAND(self.bins - 1)]
             return F.aggregate(steps, nothing, lambda hit, n: F.coalesce(hit, borrowed(no, *probe, n)))
 
-        return F.transform(minima, lambda own, no: F.coalesce(own, borrowed(no), F.array_min(minima)))
+        lowest = F.array_min(minima)
+        walked = F.transform(minima, lambda own, no: F.coalesce(own, borrowed(no), lowest))
+        return F.when(lowest == F.array_max(minima), F.array_repeat(lowest, self.bins)).otherwise(walked)
 
     def _pack(self, values: Column) -> Column:
         per_word = 64 // self.bits

@@ -65,6 +65,12 @@ def test_odd_rows_get_the_fingerprints_of_the_plain_method(odd_docs, bins, bits)
     assert Counter(found.select("doc_id", as_hex(F.col("fingerprint"))).collect()) == expected
 
 
+def test_texts_of_one_and_of_a_few_shingles_get_the_plain_fingerprints(stored):
+    texts = [" ".join(f"w{length}x{no}" for no in range(length)) for length in range(12)]
+    found = fingerprint_documents(stored(numbered(texts))).select("text", as_hex(F.col("fingerprint")))
+    assert dict(found.collect()) == {text: plain_fingerprint(text, 256, 4) for text in texts}
+
+
 @pytest.mark.parametrize("words", [20, 2_000])
 def test_estimates_are_close_and_unbiased_with_few_and_with_many_filled_bins(estimates, words):
     texts = [prose(seed, words) for seed in range(60)]
