@@ -15,7 +15,7 @@ from formbook.llm.expressions import or_empty, valid_text
 from formbook.llm.neighbourhoods import break_up_crowds, by_buckets, find_links
 from formbook.llm.order_minhash import OrderMinHash
 from formbook.operators.clubs import connected_components
-from formbook.operators.joins import lookup, salted_join
+from formbook.operators.joins import lookup, salted_join, shuffled
 from formbook.sources.scratch import materialize, materialize_bucketed
 
 SIMILARITY = 0.8
@@ -33,7 +33,7 @@ def find_near_duplicates(
     """
     rows, classes = _classify(docs, similarity, method)
     class_id = F.col("keeper.doc_id").alias("class_id")
-    classed = salted_join(rows, classes, "key", spread_by=F.col("row.doc_id"))
+    classed = salted_join(rows, classes, "key", spread_by=F.col("row.doc_id"), strategy="merge")
     return classed.select("row.doc_id", class_id, "class_size")
 
 
@@ -53,7 +53,7 @@ def drop_near_duplicates(
         probed.where("possible_hit")
         .withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("row", tie)))
         .where(F.col("place") == 1)
-        .join(contested, "key", "left")
+        .join(shuffled(contested), "key", "left")
         .where(F.col("keeper").isNull() | (F.col("keeper") == F.col("row")))
     )
     return probed.where(~F.col("possible_hit")).select("document.*").union(keepers.select("document.*"))
@@ -76,7 +76,7 @@ def _classify(docs: DataFrame, similarity: float, method: OrderMinHash) -> tuple
     distinct = materialize(copies.withColumn("text_no", F.monotonically_increasing_id()), "distinct")
 
     members = materialize(by_buckets(distinct, method.agreements), "neighbourhoods")
-    texts = _shingles_of(docs, distinct.join(members, "text_no", "left_semi"), method)
+    texts = _shingles_of(docs, distinct.join(shuffled(members), "text_no", "left_semi"), method)
     links = find_links(break_up_crowds(members, texts, similarity), texts, similarity)
     linked = distinct.join(connected_components(links).toDF("text_no", "root"), "text_no", "left")
     classed = linked.withColumn("class", F.coalesce("root", "text_no"))
@@ -91,7 +91,7 @@ def _shingles_of(docs: DataFrame, candidates: DataFrame, method: OrderMinHash) -
     """Read the documents again for the ``shingles`` of every ``text_no`` that is a candidate."""
     wanted = materialize(candidates.select("key", "text_no"), "candidates")
     probed = BlockedBloomFilter.of(wanted).probe(_keyed(docs, F.col("text")))
-    found = probed.where("possible_hit").dropDuplicates(["key"]).join(wanted, "key")
+    found = probed.where("possible_hit").dropDuplicates(["key"]).join(shuffled(wanted), "key")
     shingles = method.shingles(valid_text()).alias("shingles")
     texts = found.repartition("text_no").select("text_no", shingles)
     return materialize_bucketed(texts, "text_no", "shingles")

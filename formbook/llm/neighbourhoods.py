@@ -13,7 +13,7 @@ from formbook.llm.alignment import TOLERANCE, unite_similar
 from formbook.llm.expressions import positions
 from formbook.llm.stray_groups import block_counts, split_crowds
 from formbook.operators.clubs import connected_components
-from formbook.operators.joins import lookup
+from formbook.operators.joins import lookup, shuffled
 from formbook.sources.scratch import materialize
 
 # The weight of the blocks of the first and of the second pass. A long text weighs more than 1.
@@ -32,7 +32,7 @@ def by_buckets(sketches: DataFrame, agreements: int) -> DataFrame:
     """
     kept = _telling_keys(sketches, F.col("buckets"), F.lit(agreements))
     hubs = kept.groupBy("key").agg(F.max("commonest").key.alias("hub"))
-    return lookup(kept, hubs, ["key"]).select("hub", "text_no", "typicality").distinct()
+    return lookup(shuffled(kept), hubs, ["key"]).select("hub", "text_no", "typicality").distinct()
 
 
 def break_up_crowds(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -41,10 +41,10 @@ def break_up_crowds(members: DataFrame, texts: DataFrame, similarity: float) ->
     Documents that merely quote one passage drop out here, or are left with their own copies.
     """
     sized = materialize(_with_blocks(members, texts), "sized-members")
-    crowded = texts.join(sized.where(F.col("blocks") > 1), "text_no", "left_semi")
+    crowded = shuffled(texts).join(sized.where(F.col("blocks") > 1), "text_no", "left_semi")
     kept = _telling_keys(crowded, F.col("shingles"), F.ceil(similarity * F.size("shingles") - TOLERANCE))
     firsts = kept.groupBy("key").agg(F.min("text_no").alias("first"))
-    roots = connected_components(lookup(kept, firsts, ["key"]).select("text_no", "first"))
+    roots = connected_components(lookup(shuffled(kept), firsts, ["key"]).select("text_no", "first"))
     regrouped = (
         kept.select("text_no", "typicality")
         .distinct()
@@ -63,7 +63,7 @@ def _telling_keys(texts: DataFrame, keys: Column, agreements: Column) -> DataFra
     shared = entries.groupBy("key").count().where(F.col("count") > 1)
     of_text, commonness = Window.partitionBy("text_no"), F.struct("count", "key")
     kept = (
-        lookup(entries, shared, ["key"])
+        lookup(shuffled(entries), shared, ["key"])
         .withColumn("place", F.row_number().over(of_text.orderBy(F.desc("count"), F.desc("key"))))
         .withColumn("typicality", F.sum("count").over(of_text) / F.sqrt("agreements"))
         .where(F.col("place") >= F.col("agreements"))
@@ -88,7 +88,8 @@ def find_links(members: DataFrame, texts: DataFrame, similarity: float) -> DataF
 def _with_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Members that have company, with their ``weight`` and their hub's ``blocks`` and ``pivot``."""
     weight = F.greatest(F.size("shingles") / _SHINGLES_PER_WEIGHT, F.lit(1)).alias("weight")
-    weighed = materialize(members.join(texts.select("text_no", weight), "text_no"), "weighed-members")
+    weights = shuffled(texts.select("text_no", weight))
+    weighed = materialize(members.join(weights, "text_no"), "weighed-members")
     hubs = weighed.groupBy("hub").agg(
         F.when(F.count("*") > 1, F.ceil(F.sum("weight") / BLOCK_WEIGHT)).alias("blocks"),
         F.max(F.struct("typicality", "text_no")).text_no.alias("pivot"),
@@ -101,7 +102,7 @@ def _in_blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     tile = F.pmod(F.xxhash64("text_no"), "blocks")
     placed = materialize(_with_blocks(members, texts).withColumn("tile", tile), "placed-members")
     is_pivot, in_crowd = F.col("text_no") == F.col("pivot"), F.col("blocks") > 1
-    own = placed.join(texts, "text_no")
+    own = placed.join(shuffled(texts), "text_no")
     tiles = placed.where(in_crowd).select("hub", "tile").distinct()
     lent = own.where(is_pivot & in_crowd).drop("tile").join(tiles, "hub")
     rows = own.where(~(is_pivot & in_crowd)).unionByName(lent)
@@ -120,7 +121,7 @@ def _in_stray_tiles(settled: DataFrame, texts: DataFrame, similarity: float) ->
     others = F.when(F.size(others) > 1, F.array_remove(others, own)).otherwise(others)
     return (
         lookup(groups, block_counts(groups, STRAY_BLOCK_WEIGHT), ["hub"])
-        .join(texts, "text_no")
+        .join(shuffled(texts), "text_no")
         .withColumn("other", F.explode(others))
         .withColumn("tile", F.xxhash64(F.least(own, "other"), F.greatest(own, "other")))
         .select("hub", "tile", "text_no", "pivot", "shingles", "class")

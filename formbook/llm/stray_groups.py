@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.alignment import TOLERANCE
-from formbook.operators.joins import lookup
+from formbook.operators.joins import lookup, shuffled
 from formbook.sources.scratch import materialize
 
 # A split puts each text into about this many groups, so it cannot pay for fewer blocks of strays.
@@ -62,7 +62,7 @@ def _marks(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 
     Shingles that the same texts hold are one mark, which spans the places from ``start`` to ``stop``.
     """
-    sized = members.select("hub", "text_no").join(texts, "text_no").withColumn(
+    sized = members.select("hub", "text_no").join(shuffled(texts), "text_no").withColumn(
         "size", F.size("shingles")
     )
     shortest = sized.groupBy("hub").agg(F.min("size").alias("shortest"))
@@ -78,7 +78,7 @@ def _marks(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     stop = F.sum("width").over(Window.partitionBy("text_no").orderBy("holders", "name"))
     mark = F.struct("name", (stop - F.col("width")).alias("start"), stop.alias("stop"))
     return (
-        lookup(entries, holders, ["shingle"])
+        lookup(shuffled(entries), holders, ["shingle"])
         .groupBy("text_no", "spare", "holders", "name")
         .agg(F.count("*").alias("width"))
         .withColumn("mark", mark)
@@ -103,7 +103,7 @@ def _by_next_common(members: DataFrame, marks: DataFrame) -> DataFrame:
     mark = F.col("mark")
     moved = {"passed": mark.stop, "common": F.col("common") + mark.stop - mark.start}
     return (
-        members.join(marks, "text_no")
+        members.join(shuffled(marks), "text_no")
         .withColumn("mark", F.explode(F.filter(F.array_append("marks", end), is_in_reach)))
         .withColumns({"parent": F.col("hub"), "hub": F.xxhash64("hub", mark["name"]), **moved})
         .select(*members.columns, "parent")

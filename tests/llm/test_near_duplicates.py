@@ -171,3 +171,11 @@ def test_an_empty_table_has_no_classes(no_docs):
 def test_the_samples_get_the_classes_of_comparing_all_pairs(spark, small_data):
     rows = read_documents(spark, small_data).select("doc_id", "text").collect()
     assert len(assert_plain_classes(near_duplicate_classes(spark, small_data), rows)) < len(rows)
+
+
+def test_exploded_buckets_are_not_broadcast_though_their_file_is_small(stored, monkeypatch, capsys):
+    monkeypatch.setattr(neighbourhoods, "materialize", lambda table, label: table)
+    sketches = stored([(no, list(range(32))) for no in range(50)], "text_no long, buckets array<long>")
+    neighbourhoods.by_buckets(sketches, agreements=6).explain()
+    plan = capsys.readouterr().out
+    assert "Generate explode" in plan and "Broadcast" not in plan
