@@ -88,3 +88,7 @@ def test_a_lookup_splits_its_hot_key(spark, settings):
         joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"], "left")
         assert len(joined.collect()) == 50_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_known_form_broadcasts_no_table_that_grows_with_the_logs(spark, awkward_data):
+    assert "BroadcastExchange" not in nodes(features.form_as_known_then(spark, awkward_data))
