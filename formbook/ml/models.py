@@ -164,15 +164,16 @@ def train_linear(
     """Fit one ridge regression per target, each in one pass; ``targets`` maps label to output.
 
     The penalty is shared out over the rows, so it steadies small samples and fades in large ones.
+    Pass a stored table, as for ``train_logistic``.
     """
     features = features or feature_columns(train)
     penalty = RIDGE_PENALTY / _count_rows(train)
     ridge = LinearRegression(regParam=penalty, solver="normal")
-    with _cached(feature_vectors(train, features, list(targets))) as vectors:
-        regressions = [
-            ridge.fit(vectors, {ridge.labelCol: label, ridge.predictionCol: output})
-            for label, output in targets.items()
-        ]
+    vectors = feature_vectors(train, features, list(targets))
+    regressions = [
+        ridge.fit(vectors, {ridge.labelCol: label, ridge.predictionCol: output})
+        for label, output in targets.items()
+    ]
     return PipelineModel([assembler(features), *regressions])
 
 
