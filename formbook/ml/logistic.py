@@ -48,7 +48,7 @@ class LogisticModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 def fit_logistic(examples: DataFrame, max_steps: int) -> LogisticModel:
     """Minimise the summed log loss plus half the squared weights.
 
-    The first column is the 0/1 label and the others are finite features. Pass a cached table. If
+    The first column is the 0/1 label and the others are finite features. Pass a stored table. If
     all labels are equal, the intercept is infinite and the weights are 0. A fit that has not settled
     after ``max_steps`` warns, and returns its best terms so far with that status.
     """

@@ -80,11 +80,14 @@ def train_logistic(
     features: Sequence[str] | None = None,
     max_iter: int = defaults.LOGISTIC_ITERATIONS,
 ) -> PipelineModel:
-    """Minimise the summed log loss plus half the squared weights of the unscaled features."""
+    """Minimise the summed log loss plus half the squared weights of the unscaled features.
+
+    Pass a stored table. Every step scans it, since a cached copy is several times as large as its files.
+    """
     features = features or feature_columns(train)
-    with _cached(finite_features(train, features).select(LABEL, *features)) as examples:
-        _count_rows(examples)
-        return PipelineModel([assembler(features), fit_logistic(examples, max_iter)])
+    _count_rows(train)
+    examples = finite_features(train, features).select(LABEL, *features)
+    return PipelineModel([assembler(features), fit_logistic(examples, max_iter)])
 
 
 def logistic_terms(model: PipelineModel) -> dict[str, float]:

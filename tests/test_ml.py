@@ -166,6 +166,11 @@ def test_models_cope_with_one_lost_game_and_odd_numbers(table, train):
         train(games.limit(0))
 
 
+def test_the_logistic_fit_keeps_no_unpacked_copy_of_its_table(games, monkeypatch):
+    monkeypatch.setattr(type(games), "persist", None)
+    assert models.logistic_status(models.train_logistic(games))["converged"]
+
+
 def test_the_linear_fit_keeps_no_unpacked_copy_of_its_table(games, monkeypatch):
     monkeypatch.setattr(type(games), "persist", None)
     home, away, _ = models.train_linear(games, {"home_win": "projected"}).stages[-1].coefficients
