@@ -76,3 +76,16 @@ def test_many_copies_of_a_few_rows_still_get_their_bins(spark):
     rows = spark.range(300_000).selectExpr(f"id % 3 AS {FORM[0]}", "int(id % 3 > 0) AS home_win")
     (borders,) = forest.bin_borders(forest.hashed_examples(rows, FORM[:1]), 300_000)
     assert list(borders) == [0.5, 1.5]
+
+
+def test_histograms_are_shuffled_at_under_a_byte_a_count(games, as_if_large, monkeypatch):
+    sent, choose = [], forest._best_splits
+    monkeypatch.setattr(forest, "_best_splits", lambda df: sent.extend(df.collect()) or choose(df))
+    models.train_forest(games, num_trees=2, max_depth=4)
+    counts = sum(part.nodes for part in sent) * len(FORM) * 2 * forest.BINS
+    assert sum(len(part.counts) for part in sent) < counts
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 65_536, 2**31 - 1])
+def test_packing_loses_no_count(largest):
+    assert list(forest._unpacked(forest._packed(np.array([[0, largest]], np.int32)))) == [0, largest]
