@@ -1,5 +1,7 @@
 """From delivered log lines to one clean line per team and game."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
@@ -30,6 +32,11 @@ def newest_lines(logs: DataFrame) -> DataFrame:
     return read_values(dedup_keep_last(logs, LOG_KEY, ["log_id"]))
 
 
+def newest_per_game(lines: DataFrame, team: Sequence[str]) -> DataFrame:
+    """The last delivered line of every game, among those that agree in the ``team`` columns."""
+    return dedup_keep_last(lines, ["game_id", *team], ["log_id"])
+
+
 def clean_logs(logs: DataFrame, *keep: str) -> DataFrame:
     """The newest lines without the columns that describe their delivery, but for those to ``keep``."""
     return drop_columns(newest_lines(logs), set(schemas.DELIVERY.names) - set(keep))

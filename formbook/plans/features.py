@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.ml.features import feature_matrix
+from formbook.operators.columns import drop_columns
 from formbook.operators.form import add_form, result_runs, team_timeline
 from formbook.operators.joins import stored_keys
 from formbook.operators.latest import latest_form
-from formbook.operators.logs import clean_logs, flag_lines, read_values
+from formbook.operators.logs import clean_logs, flag_lines, newest_per_game, read_values
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
 from formbook.operators.point_in_time import form_from_known_lines
 from formbook.operators.records import earlier_meetings
 from formbook.operators.revisions import MATCHUP_KEY, involving
 from formbook.plans.ingest import CleanDataset, read_clean_dataset
-from formbook.schemas import LOG_KEY
+from formbook.schemas import DELIVERY, LOG_KEY
 from formbook.sources.landed import read_team_logs
 from formbook.sources.scratch import materialize
 from formbook.sources.versioned import takes_merges
@@ -36,7 +37,9 @@ def team_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_games_from(logs: DataFrame, *keep: str) -> DataFrame:
     """Delivered lines as team games with form, retaining the delivery columns to ``keep``."""
-    return add_form(flag_lines(clean_logs(logs, *keep)), team_timeline(read_values(logs)))
+    lines = read_values(logs)
+    team_games = add_form(flag_lines(lines), team_timeline(lines), dedup=newest_per_game)
+    return drop_columns(team_games, set(DELIVERY.names) - set(keep))
 
 
 def save_team_games(workspace: Workspace, logs: DataFrame) -> DataFrame:

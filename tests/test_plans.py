@@ -14,6 +14,7 @@ from formbook.operators.names import resolve_substring
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
 from formbook.plans import features, forecasts, ingest, log_reports, names, schedule
 from formbook.sources.landed import read_team_logs, scan_game_logs
+from tests.feeds import write_feeds
 
 
 def plan_of(df) -> str:
@@ -92,3 +93,22 @@ def test_a_lookup_splits_its_hot_key(spark, settings):
 
 def test_known_form_broadcasts_no_table_that_grows_with_the_logs(spark, awkward_data):
     assert "BroadcastExchange" not in nodes(features.form_as_known_then(spark, awkward_data))
+
+
+def test_superseded_lines_are_dropped_in_the_shuffle_for_form(spark, awkward_data, settings):
+    with settings({MIN_SLICE_ROWS_SETTING: "10000"}):
+        team_games = features.team_games_from(read_team_logs(spark, awkward_data))
+    assert nodes(team_games).count("Exchange") == 1
+
+
+def test_a_corrected_date_moves_a_line_between_the_slices_of_a_hot_team(spark, tmp_path, settings):
+    lines = [
+        {"log_id": no, "game_id": str(no % 200), "team_id": 0 if no % 5 else no % 20, "pts": no}
+        | {"game_date": f"2025-{1 + no % 12:02d}-{1 + no % 28:02d}"}
+        for no in range(400)
+    ]
+    data_dir = write_feeds(tmp_path, team_logs=lines + lines[::7])
+    with settings({MIN_SLICE_ROWS_SETTING: "50"}):
+        found = features.team_games_from(read_team_logs(spark, data_dir)).collect()
+        expected = add_form(features.team_lines(spark, data_dir)).collect()
+    assert len(found) == 200 and sorted(found) == sorted(expected)
