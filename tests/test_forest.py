@@ -89,3 +89,18 @@ def test_histograms_are_shuffled_at_under_a_byte_a_count(games, as_if_large, mon
 @pytest.mark.parametrize("largest", [0, 255, 256, 65_536, 2**31 - 1])
 def test_packing_loses_no_count(largest):
     assert list(forest._unpacked(forest._packed(np.array([[0, largest]], np.int32)))) == [0, largest]
+
+
+@pytest.mark.parametrize("depth", [0, 11])
+def test_a_forest_scores_exactly_like_mllib_without_a_model_in_the_jvm(
+    spark, games, as_if_large, tmp_path, depth
+):
+    grown = models.train_forest(games, num_trees=3, max_depth=depth)
+    models.persist_model(spark, grown, str(tmp_path))
+    loaded = models.load_model(spark, str(tmp_path))
+    assert not any(hasattr(model.stages[-1], "_java_obj") for model in (grown, loaded))
+
+    models.persist_model(spark, loaded, str(tmp_path))
+    of_mllib = PipelineModel.load(str(tmp_path / "0000000002-full"))
+    assert chances(grown, games) == chances(loaded, games) == chances(of_mllib, games)
+    assert models.forest_importances(loaded) == pytest.approx(models.forest_importances(of_mllib))
