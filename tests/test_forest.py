@@ -7,6 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from formbook.ml import forest, models
+from formbook.ml.descent import Descent
 from formbook.ml.features import LABEL, assembler, feature_vectors
 
 FORM = ["home_pts_roll_3", "away_pts_roll_3"]
@@ -104,3 +105,25 @@ def test_a_forest_scores_exactly_like_mllib_without_a_model_in_the_jvm(
     of_mllib = PipelineModel.load(str(tmp_path / "0000000002-full"))
     assert chances(grown, games) == chances(loaded, games) == chances(of_mllib, games)
     assert models.forest_importances(loaded) == pytest.approx(models.forest_importances(of_mllib))
+
+
+def test_all_trees_of_a_level_share_one_descent(games, as_if_large, monkeypatch):
+    planned = []
+    monkeypatch.setattr(forest, "Descent", lambda *given: planned.append(given) or Descent(*given))
+    models.train_forest(games, num_trees=5, max_depth=3)
+    assert [(len(roots), depth) for roots, *_, depth in planned] == [(5, 0), (5, 1), (5, 2)]
+
+
+@pytest.mark.parametrize("rows, depth", [(1, 0), (63, 3), (64, 8), (131, 10)])
+def test_the_descent_ends_where_each_row_would_alone(rows, depth):
+    chance = np.random.default_rng(depth)
+    children, features = chance.integers(500, size=(2, 500)), chance.integers(4, size=500)
+    limits, columns = chance.integers(9, size=500), chance.integers(9, size=(4, rows))
+
+    def walk(node, row):
+        for _ in range(depth):
+            node = children[int(row[features[node]] > limits[node]), node]
+        return node
+
+    reached = Descent(np.arange(3), children, features, limits, depth).nodes_reached(columns)
+    assert list(map(list, reached)) == [[walk(root, row) for row in columns.T] for root in range(3)]
