@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.ml.features import feature_matrix
 from formbook.operators.columns import drop_columns
 from formbook.operators.form import add_form, result_runs, team_timeline
-from formbook.operators.joins import stored_keys
+from formbook.operators.joins import in_buckets, stored_keys
 from formbook.operators.latest import latest_form
 from formbook.operators.logs import clean_logs, flag_lines, newest_per_game, read_values
 from formbook.operators.matchups import matchup_label, model_rows, pair_matchups
@@ -18,7 +18,7 @@ from formbook.operators.revisions import MATCHUP_KEY, involving
 from formbook.plans.ingest import CleanDataset, read_clean_dataset
 from formbook.schemas import DELIVERY, LOG_KEY
 from formbook.sources.landed import read_team_logs
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import materialize, scratch_scope
 from formbook.sources.versioned import takes_merges
 from formbook.sources.workspace import Workspace
 
@@ -102,12 +102,15 @@ def refresh_model_data(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
         if changed is not None:
             return _pair_again(workspace, materialize(changed, "changed-lines"), note)
 
-    pairs = model_rows(workspace.read(TEAM_GAMES).drop("log_id"))
-    before = workspace.read(MODEL_DATA) if made_from else pairs.limit(0)
-    if not is_updated:
-        return before, workspace.write(MODEL_DATA, pairs, note=note)
-    workspace.new_table(MODEL_DATA, pairs.schema, **MODEL_DATA_LAYOUT).replace(pairs, note)
-    return before, workspace.read(MODEL_DATA)
+    before = workspace.read(MODEL_DATA) if made_from else None
+    with scratch_scope(workspace.spark):
+        pairs = model_rows(in_buckets(workspace.read(TEAM_GAMES).drop("log_id"), ["game_id"]))
+        if is_updated:
+            workspace.new_table(MODEL_DATA, pairs.schema, **MODEL_DATA_LAYOUT).replace(pairs, note)
+        else:
+            workspace.write(MODEL_DATA, pairs, note=note)
+    after = workspace.read(MODEL_DATA)
+    return after.limit(0) if before is None else before, after
 
 
 def _pair_again(workspace: Workspace, changed: DataFrame, note: dict) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,10 @@ from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from formbook.operators import joins
 from formbook.operators.form import add_form
 from formbook.operators.joins import lookup
 from formbook.operators.names import resolve_substring
@@ -112,3 +114,32 @@ def test_a_corrected_date_moves_a_line_between_the_slices_of_a_hot_team(spark, t
         found = features.team_games_from(read_team_logs(spark, data_dir)).collect()
         expected = add_form(features.team_lines(spark, data_dir)).collect()
     assert len(found) == 200 and sorted(found) == sorted(expected)
+
+
+@pytest.fixture
+def saving_shuffles(monkeypatch, settings):
+    """The number of shuffles in the first full save of each table, with broadcasts switched off."""
+    shuffles, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        if path.endswith("-full"):
+            shuffles.setdefault(path.split("/")[-2], nodes(writer._df).count("Exchange"))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "10000"}):
+        yield shuffles
+
+
+def test_saved_team_games_are_paired_without_a_shuffle(spark, awkward_data, saving_shuffles):
+    saved = features.build_model_data(spark, awkward_data)
+    assert saving_shuffles["model_data"] == 0
+    assert saved.count() == features.matchups(spark, awkward_data).count() > 0
+
+
+def test_tasks_that_share_a_split_put_every_row_into_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(joins, "WIDE_ROWS_PER_TASK", 20)
+    rows = spark.range(100, numPartitions=2).selectExpr("id", "nullif(id % 30, 0) AS key")
+    copy = joins.in_buckets(rows, ["key"])
+    assert sorted(copy.collect()) == rows.collect()
+    assert copy.join(joins.shuffled(copy), "key").count() == rows.join(rows, "key").count()
