@@ -14,8 +14,9 @@ from formbook.operators.form import add_form
 from formbook.operators.joins import lookup
 from formbook.operators.names import resolve_substring
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, forecasts, ingest, log_reports, names, schedule
+from formbook.plans import features, forecasts, ingest, log_reports, names, schedule, updates
 from formbook.sources.landed import read_team_logs, scan_game_logs
+from formbook.sources.workspace import Workspace
 from tests.feeds import write_feeds
 
 
@@ -143,3 +144,10 @@ def test_tasks_that_share_a_split_put_every_row_into_one_bucket(spark, monkeypat
     copy = joins.in_buckets(rows, ["key"])
     assert sorted(copy.collect()) == rows.collect()
     assert copy.join(joins.shuffled(copy), "key").count() == rows.join(rows, "key").count()
+
+
+def test_updatable_features_are_saved_where_they_are_computed(spark, awkward_data, saving_shuffles):
+    workspace = Workspace(spark)
+    updates.start_team_games(workspace, awkward_data, date(2025, 11, 29))
+    features.refresh_model_data(workspace)
+    assert saving_shuffles == {"team_games": 1, "model_data": 0}
