@@ -14,7 +14,7 @@ from formbook.operators.form import add_form
 from formbook.operators.joins import lookup
 from formbook.operators.names import resolve_substring
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, forecasts, ingest, log_reports, names, schedule, updates
+from formbook.plans import features, forecasts, ingest, log_reports, names, routines, schedule, updates
 from formbook.sources.landed import read_team_logs, scan_game_logs
 from formbook.sources.workspace import Workspace
 from tests.feeds import write_feeds
@@ -151,3 +151,8 @@ def test_updatable_features_are_saved_where_they_are_computed(spark, awkward_dat
     updates.start_team_games(workspace, awkward_data, date(2025, 11, 29))
     features.refresh_model_data(workspace)
     assert saving_shuffles == {"team_games": 1, "model_data": 0}
+
+
+def test_the_backfill_shuffles_its_lines_only_to_unite_and_roll(spark, awkward_data, saving_shuffles):
+    assert "Exchange" not in nodes(routines.backfill_to_model_data(spark, awkward_data))
+    assert saving_shuffles["team_games"] == 1 and saving_shuffles["model_data"] == 0
