@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.sources.scratch import RollingScratch, materialize
+from formbook.sources.scratch import RollingScratch, materialize, materialize_bucketed
 
 log = logging.getLogger("formbook")
 
@@ -27,6 +27,7 @@ def solve_fixed_point(
     max_passes: int = 500,
     separate_by: str | None = None,
     reach: float = np.inf,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Give every node the ``value`` that ``improve`` moves by at most the node's ``tolerance``.
 
@@ -34,7 +35,8 @@ def solve_fixed_point(
     better one; values start at 0. Each pass continues from the blend of the last few results whose
     changes cancel best (Anderson acceleration), which takes a fraction of the passes of plain
     repetition. Values stay in stored tables, which the next pass frees, and only a few sums per
-    problem and pass are collected.
+    problem and pass are collected. The tables lie in ``buckets`` of the key, by default one per shuffle
+    partition, so the remembered results are never shuffled.
 
     ``separate_by`` names a key column with few values, such as the season, each a problem that does not
     depend on the others. Every problem has its own blend, and once settled is left out of later passes.
@@ -42,9 +44,11 @@ def solve_fixed_point(
     that is far from linear within the range of floats.
     """
     keys = nodes.drop("tolerance").columns
+    buckets = buckets or int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     problem = F.col(separate_by).cast("string") if separate_by else F.lit("")
     empty = F.array().cast("array<double>")
-    current = nodes.withColumns({"value": F.lit(0.0), "results": empty, "changes": empty})
+    start = {"value": F.lit(0.0), "results": empty, "changes": empty}
+    current = nodes.repartition(buckets, *keys).withColumns(start)
     changes, solution = F.col("changes"), [*keys, F.col("results")[0].alias("value")]
     is_settled = F.abs(changes[0]) <= F.greatest("tolerance", F.lit(NOISE))
     products, solved = defaultdict(lambda: np.zeros((0, 0))), []
@@ -56,7 +60,8 @@ def solve_fixed_point(
         history = [F.slice(F.array_prepend(n, v), 1, depth).alias(n) for n, v in newest.items()]
         with scratch.step():
             improved = improve(current.select(*keys, "value")).withColumnRenamed("value", "result")
-            state = materialize(current.join(improved, keys).select(*nodes.columns, *history), "values")
+            joined = current.join(improved.repartition(buckets, *keys).hint("shuffle_hash"), keys)
+            state = materialize_bucketed(joined.select(nodes.columns + history), keys, "values", buckets)
 
         sums = [F.sum(changes[0] * changes[age]) for age in range(depth)]
         progress = state.groupBy(problem).agg(F.count("*") - F.count_if(is_settled), *sums).collect()

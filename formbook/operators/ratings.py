@@ -1,11 +1,11 @@
 """Season ratings that allow for the strength of the opposition.
 
-Games are first summed per team and opponent, and laid out once by opponent. Each pass then sends
-the ratings to those sums and aggregates, so neither a season nor a hot team has to fit into one task.
-A season that has settled sends no more ratings, so its sums drop out before any shuffle.
+Games are first summed per team and opponent, and laid out once in parts of equal size. Each pass then
+sends every part the ratings that it needs and aggregates, so the sums never move and neither a season
+nor a hot team has to fit into one task. A season that has settled sends no more ratings.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.dates import season_label
@@ -13,46 +13,55 @@ from formbook.operators.fixed_point import solve_fixed_point
 from formbook.sources.scratch import materialize, materialize_bucketed
 
 TEAM = ["season", "team_id"]
-OPPONENT = ["season", "opponent_id"]
-MEETINGS_PER_ROUTE = 100_000
+PART = ["season", "part"]
+MEETINGS_PER_PART = 25_000
+MEETINGS_PER_TASK = 1_000_000
 
 
 class RoutedMeetings:
-    """Meetings in buckets of their opponent's route, so that joining its rating does not move them.
+    """Meetings in parts, by ranges of their team, so that joining ratings does not move them.
 
-    A route is a team and a salt. A team has one for every ``MEETINGS_PER_ROUTE`` of its opponents.
+    A part gets its ratings as one array, first its opponents' and then its own teams'. Each meeting
+    knows its two slots in there, so a rating travels once to a part, however often it is used.
     """
 
     def __init__(self, meetings: DataFrame):
-        ways = meetings.groupBy(*TEAM).agg(F.ceil(F.count("*") / MEETINGS_PER_ROUTE).alias("ways"))
-        self._hot_teams = materialize(ways.where(F.col("ways") > 1), "hot-teams")
-        partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = min(partitions, meetings.count() // MEETINGS_PER_ROUTE + 2)
-        for team, other in (("team_id", "opponent_id"), ("opponent_id", "team_id")):
-            salt = F.pmod(F.xxhash64(other), F.coalesce("ways", F.lit(1)))
-            hot_teams = self._hot_teams.toDF("season", team, "ways")
-            salted = meetings.join(hot_teams, ["season", team], "left")
-            meetings = salted.withColumn(f"{team}_route", _route(team, salt)).drop("ways")
-        key = "opponent_id_route"
-        self._rows = materialize_bucketed(meetings.repartition(buckets, key), key, "meetings", buckets)
+        rows, cores = meetings.count(), meetings.sparkSession.sparkContext.defaultParallelism
+        parts = rows // MEETINGS_PER_PART + 1
+        self.buckets = min(parts + 1, cores * (rows // (cores * MEETINGS_PER_TASK) + 1))
+        ranged = meetings.repartitionByRange(parts, *TEAM, "opponent_id")
+        in_part = Window.partitionBy(*PART)
+        own_slot = F.max("other_slot").over(in_part) + F.dense_rank().over(in_part.orderBy("team_id"))
+        slotted = (
+            ranged.withColumn("part", F.spark_partition_id())
+            .repartition(self.buckets, *PART)
+            .withColumn("other_slot", F.dense_rank().over(in_part.orderBy("opponent_id")) - 1)
+            .withColumn("own_slot", own_slot)
+        )
+        self._rows = materialize_bucketed(slotted, PART, "meetings", self.buckets)
+        own = self._rows.selectExpr(*PART, "team_id", "own_slot AS slot", "true AS is_own")
+        routes = own.union(self._rows.selectExpr(*PART, "opponent_id", "other_slot", "false")).distinct()
+        by_team = routes.repartition(self.buckets, *TEAM)
+        self._routes = materialize_bucketed(by_team, TEAM, "routes", self.buckets)
 
     def with_opponents(self, ratings: DataFrame) -> DataFrame:
         """The meetings with their opponent's ``value`` as ``other``."""
-        return self._rows.join(self._on_routes(ratings, "opponent_id", "other"), "opponent_id_route")
+        return self._with(ratings, self._routes.where(~F.col("is_own")), ["other"])
 
     def with_both(self, ratings: DataFrame) -> DataFrame:
-        """The meetings with ``other`` and, for one shuffle, also the team's ``own`` value."""
-        own = self._on_routes(ratings, "team_id", "own")
-        return self.with_opponents(ratings).join(own, "team_id_route")
-
-    def _on_routes(self, ratings: DataFrame, team: str, name: str) -> DataFrame:
-        salts = F.sequence(F.lit(0), F.coalesce("ways", F.lit(1)) - 1)
-        salted = ratings.join(self._hot_teams, TEAM, "left").withColumn("salt", F.explode(salts))
-        return salted.select(_route("team_id", F.col("salt")), "value").toDF(f"{team}_route", name)
-
-
-def _route(team: str, salt: Column) -> Column:
-    return F.concat_ws("/", "season", team, salt)
+        """The meetings with ``other`` and also the team's ``own`` value."""
+        return self._with(ratings, self._routes, ["other", "own"])
+
+    def _with(self, ratings: DataFrame, routes: DataFrame, names: list[str]) -> DataFrame:
+        by_slot = F.sort_array(F.collect_list(F.struct("slot", "value")))["value"]
+        arrays = (
+            routes.join(ratings.hint("shuffle_hash"), TEAM)
+            .repartition(self.buckets, *PART)
+            .groupBy(*PART)
+            .agg(by_slot.alias("values"))
+        )
+        values = {name: F.col("values")[F.col(f"{name}_slot")] for name in names}
+        return self._rows.join(arrays.hint("shuffle_hash"), PART).withColumns(values).drop("values")
 
 
 def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e-6) -> DataFrame:
@@ -116,7 +125,7 @@ def win_strengths(pairs: DataFrame, prior_wins: float = 5, max_error: float = 1e
         )
 
     nodes = _with_tolerance(teams, max_error, anchor_games=2 * prior_wins)
-    solved = solve_fixed_point(nodes, improve, separate_by="season", reach=1.0)
+    solved = solve_fixed_point(nodes, improve, separate_by="season", reach=1.0, buckets=routed.buckets)
     return teams.join(solved, TEAM).select(*teams.columns, F.exp("value").alias("strength"))
 
 
