@@ -29,7 +29,8 @@ class RoutedMeetings:
         rows, cores = meetings.count(), meetings.sparkSession.sparkContext.defaultParallelism
         parts = rows // MEETINGS_PER_PART + 1
         self.buckets = min(parts + 1, cores * (rows // (cores * MEETINGS_PER_TASK) + 1))
-        ranged = meetings.repartitionByRange(parts, *TEAM, "opponent_id")
+        key = [*TEAM, "opponent_id"]
+        ranged = meetings.dropna(subset=key).repartitionByRange(parts, *key)
         in_part = Window.partitionBy(*PART)
         own_slot = F.max("other_slot").over(in_part) + F.dense_rank().over(in_part.orderBy("team_id"))
         slotted = (
@@ -91,8 +92,9 @@ def adjusted_points(pairs: DataFrame, penalty: float = 10, max_error: float = 1e
 
     defence = solve_fixed_point(
         _with_tolerance(teams, max_error, anchor_games=penalty),
-        lambda defences: best_reply("conceded", materialize(best_reply("scored", defences), "offences")),
+        lambda defences: best_reply("conceded", best_reply("scored", defences)),
         separate_by="season",
+        buckets=routed.buckets,
     )
     offence = best_reply("scored", defence)
     return (
