@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.values import flag, quoted
 from formbook.operators.columns import numeric_columns
+from formbook.session import keep_code_compilable
 from formbook.sources.scratch import materialize
 
 LABEL = "home_win"
@@ -35,6 +36,7 @@ def feature_columns(df: DataFrame, label: str = LABEL, policy: str = "pregame")
 
 def feature_matrix(model_data: DataFrame, *keep: str) -> DataFrame:
     """Matchups cut down to their key, label, pre-game features and the columns to ``keep``."""
+    keep_code_compilable(model_data.sparkSession)
     wanted = ["home_team_id", "away_team_id", LABEL, *feature_columns(model_data), *keep]
     return model_data.select(F.col("home_game_id").alias("game_id"), *dict.fromkeys(wanted))
 
@@ -52,6 +54,7 @@ def align_features(df: DataFrame, features: Sequence[str], keep: Sequence[str] =
 
 def finite_features(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Make the features doubles, with 0 for whatever is missing or not a finite number."""
+    keep_code_compilable(df.sparkSession)
     return df.withColumns({name: _finite(name) for name in features})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formbook.ml import features, logistic, metrics, models
 from formbook.ml.split import class_quotas, stratified_split
+from formbook.session import METHOD_LIMIT_SETTING
 from tests import brute_force
 
 FORM = ["home_pts_roll_3", "away_pts_roll_3", "home_is_b2b"]
@@ -175,3 +176,12 @@ def test_the_linear_fit_keeps_no_unpacked_copy_of_its_table(games, monkeypatch):
     monkeypatch.setattr(type(games), "persist", None)
     home, away, _ = models.train_linear(games, {"home_win": "projected"}).stages[-1].coefficients
     assert home > 0 > away
+
+
+def test_wide_rows_get_compilable_code_unless_the_session_has_its_own_limit(spark, games, settings):
+    with settings({METHOD_LIMIT_SETTING: "20000"}):
+        features.finite_features(games, FORM)
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "20000"
+        spark.conf.unset(METHOD_LIMIT_SETTING)
+        features.finite_features(games, FORM)
+        assert spark.conf.get(METHOD_LIMIT_SETTING) == "8000"
