@@ -7,6 +7,7 @@ from formbook import defaults
 from formbook.ml.features import stored_matrix
 from formbook.ml.models import has_model, load_model, persist_model, score, train_forest
 from formbook.operators.form import latest_per_team
+from formbook.operators.joins import in_buckets
 from formbook.operators.matchups import model_rows
 from formbook.operators.schedule import (
     flatten_results,
@@ -19,7 +20,7 @@ from formbook.plans.features import TEAM_GAMES, saved_features
 from formbook.plans.master import last_results
 from formbook.schemas import DATE, DOUBLE, INT, LISTING_KEY, LONG, STORED_MASTER, TEXT, record
 from formbook.sources.landed import read_aliases, spread_documents
-from formbook.sources.scratch import materialize
+from formbook.sources.scratch import materialize, scratch_scope
 from formbook.sources.workspace import Workspace
 from formbook.streaming.runner import read_stream, work_off
 
@@ -72,8 +73,9 @@ def stream_schedule_scoring(
     team_games = saved_features(workspace, data_dir, TEAM_GAMES)
     model_path = workspace.path("schedule_scoring", "forest")
     if not has_model(spark, model_path):
-        matrix = stored_matrix(model_rows(team_games))
-        persist_model(spark, train_forest(matrix, num_trees=trees, max_depth=max_depth), model_path)
+        with scratch_scope(spark):
+            matrix = stored_matrix(model_rows(in_buckets(team_games, ["game_id"])))
+            persist_model(spark, train_forest(matrix, num_trees=trees, max_depth=max_depth), model_path)
 
     forest = load_model(spark, model_path)
     latest = materialize(latest_per_team(team_games), "latest-team-games")

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -17,6 +18,7 @@ from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
 from formbook.plans import features, forecasts, ingest, log_reports, names, routines, schedule, updates
 from formbook.sources.landed import read_team_logs, scan_game_logs
 from formbook.sources.workspace import Workspace
+from formbook.streaming.schedule import stream_schedule_scoring
 from tests.feeds import write_feeds
 
 
@@ -156,3 +158,10 @@ def test_updatable_features_are_saved_where_they_are_computed(spark, awkward_dat
 def test_the_backfill_shuffles_its_lines_only_to_unite_and_roll(spark, awkward_data, saving_shuffles):
     assert "Exchange" not in nodes(routines.backfill_to_model_data(spark, awkward_data))
     assert saving_shuffles["team_games"] == 1 and saving_shuffles["model_data"] == 0
+
+
+def test_the_scoring_stream_keeps_no_training_table(spark, awkward_data):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*/matrix-*"))
+    assert not stream_schedule_scoring(spark, awkward_data, trees=2, max_depth=1).isEmpty()
+    assert set(scratch.glob("*/matrix-*")) == before
