@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from formbook.ml import models
+from formbook.plans import master, releases
 from formbook.sources import scratch
 from formbook.sources.workspace import Workspace
 
+TINY_FOREST = {"trees": 2, "max_depth": 2}
+
 
 @pytest.fixture
 def shuffles_left(spark):
@@ -52,3 +55,17 @@ def test_a_session_that_wants_its_shuffles_keeps_them(spark):
         assert spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING, None) == "false"
     finally:
         spark.conf.unset(scratch.SHUFFLE_CLEANUP_SETTING)
+
+
+@pytest.fixture
+def scratch_left(spark):
+    """List the labels of the scratch tables made in this test that are still there."""
+    folder = Path(scratch.scratch_path(spark, "unused")).parent
+    before = set(folder.glob("*"))
+    return lambda: {path.name.rpartition("-")[0] for path in set(folder.glob("*")) - before}
+
+
+def test_parsed_results_go_once_they_are_in_the_master(spark, awkward_data, scratch_left):
+    assert master.upsert_games_master(spark, awkward_data).where("snapshot_id IS NOT NULL").count() > 0
+    assert releases.run_updater(spark, awkward_data, **TINY_FOREST).first().status == "current"
+    assert "output" in scratch_left() and "results" not in scratch_left()
