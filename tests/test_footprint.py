@@ -4,11 +4,14 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from formbook.ml import models
-from formbook.plans import master, releases
+from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
+from formbook.plans import features, master, releases
 from formbook.sources import scratch
 from formbook.sources.workspace import Workspace
+from tests.test_plans import plan_of
 
 TINY_FOREST = {"trees": 2, "max_depth": 2}
 
@@ -69,3 +72,25 @@ def test_parsed_results_go_once_they_are_in_the_master(spark, awkward_data, scra
     assert master.upsert_games_master(spark, awkward_data).where("snapshot_id IS NOT NULL").count() > 0
     assert releases.run_updater(spark, awkward_data, **TINY_FOREST).first().status == "current"
     assert "output" in scratch_left() and "results" not in scratch_left()
+
+
+@pytest.fixture
+def scratch_plans(monkeypatch, settings):
+    """The plan of each scratch table by its label, with joins as for tables too large to broadcast."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(writer, path, **options):
+        plans[Path(path).name.rpartition("-")[0]] = plan_of(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "10000"}):
+        yield plans
+
+
+def test_the_stored_matrix_is_paired_without_a_shuffle(spark, awkward_data, scratch_plans, scratch_left):
+    stored = features.stored_pregame_matrix(spark, awkward_data)
+    assert "Exchange" not in scratch_plans["matrix"] and scratch_left() == {"matrix"}
+    expected = features.pregame_feature_matrix(spark, awkward_data)
+    assert stored.dtypes == expected.dtypes
+    assert sorted(stored.collect()) == sorted(expected.collect()) != []
