@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from formbook.ml import models
+from formbook.operators import form, joins
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
 from formbook.plans import features, master, releases
 from formbook.sources import scratch
@@ -94,3 +95,19 @@ def test_the_stored_matrix_is_paired_without_a_shuffle(spark, awkward_data, scra
     expected = features.pregame_feature_matrix(spark, awkward_data)
     assert stored.dtypes == expected.dtypes
     assert sorted(stored.collect()) == sorted(expected.collect()) != []
+
+
+@pytest.mark.parametrize("words, most_sorted", [(joins.BITMAP_WORDS, 250), (1, 10_000)])
+def test_the_newest_rows_are_found_without_sorting_the_history(spark, monkeypatch, words, most_sorted):
+    team_games = spark.range(10_000).selectExpr(
+        "string(id) AS game_id",
+        "id % 100 AS team_id",
+        "string(nullif(id % 100, 7)) AS team_name",
+        "if(id % 100 = 3 OR id % 11 = 0, NULL, date'2025-01-01' + int(id / 150)) AS game_date",
+    )
+    latest, given = form.latest_per_team, []
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    monkeypatch.setattr(form, "latest_per_team", lambda df: given.append(df.count()) or latest(df))
+    found = form.latest_of_stored(team_games).collect()
+    assert len(found) == 99 and sorted(found) == sorted(latest(team_games).collect())
+    assert given[0] <= most_sorted
