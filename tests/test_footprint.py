@@ -1,5 +1,6 @@
 """Jobs hold only the files that they still need, and their tasks do not grow with the tables."""
 
+import re
 import time
 from pathlib import Path
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrameWriter
 from formbook.ml import models
 from formbook.operators import form, joins
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, master, releases
+from formbook.plans import features, master, predictions, releases
 from formbook.sources import scratch
+from formbook.sources.landed import read_team_logs
 from formbook.sources.workspace import Workspace
 from tests.test_plans import plan_of
 
@@ -111,3 +113,30 @@ def test_the_newest_rows_are_found_without_sorting_the_history(spark, monkeypatc
     found = form.latest_of_stored(team_games).collect()
     assert len(found) == 99 and sorted(found) == sorted(latest(team_games).collect())
     assert given[0] <= most_sorted
+
+
+@pytest.fixture
+def needed_tasks(spark, awkward_data, monkeypatch):
+    """Make the awkward logs too many for the session's eight partitions; the tasks that they need."""
+    rows = read_team_logs(spark, awkward_data).count()
+    monkeypatch.setattr(joins, "WIDE_ROWS_PER_TASK", rows / 10.5)
+    return 11
+
+
+def shuffle_sizes(plan: str) -> list[int]:
+    return [int(size) for size in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)]
+
+
+def test_form_is_rolled_in_as_many_tasks_as_it_needs(spark, awkward_data, settings, needed_tasks):
+    logs = read_team_logs(spark, awkward_data)
+    sliced = features.team_games_from(logs).collect()
+    with settings({MIN_SLICE_ROWS_SETTING: "10000"}):
+        assert shuffle_sizes(plan_of(features.team_games_from(logs))) == [needed_tasks]
+    with settings({MIN_SLICE_ROWS_SETTING: "10000", "spark.sql.shuffle.partitions": "12"}):
+        assert sorted(map(str, sliced)) == sorted(map(str, features.team_games_from(logs).collect()))
+
+
+def test_publishing_predictions_leaves_no_scratch(spark, awkward_data, scratch_left, settings):
+    with settings({MIN_SLICE_ROWS_SETTING: "10000"}):
+        assert predictions.predict_upcoming_games(spark, awkward_data, **TINY_FOREST).count() > 0
+    assert scratch_left() == {"output"}
