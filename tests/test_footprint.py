@@ -140,3 +140,12 @@ def test_publishing_predictions_leaves_no_scratch(spark, awkward_data, scratch_l
     with settings({MIN_SLICE_ROWS_SETTING: "10000"}):
         assert predictions.predict_upcoming_games(spark, awkward_data, **TINY_FOREST).count() > 0
     assert scratch_left() == {"output"}
+
+
+def test_buckets_stay_sortable_in_a_session_with_few_partitions(spark, monkeypatch, settings):
+    monkeypatch.setattr(joins, "WIDE_ROWS_PER_TASK", 50)
+    copy = joins.in_buckets(spark.range(1000, numPartitions=4), ["id"])
+    with settings({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}):
+        ids, tasks = zip(*copy.selectExpr("id", "spark_partition_id()").collect())
+    assert len(set(tasks)) == 20 and sorted(ids) == list(range(1000))
+    assert "Exchange" not in plan_of(copy.join(joins.shuffled(copy), "id"))
