@@ -10,10 +10,11 @@ from pyspark.sql import DataFrameWriter
 from formbook.ml import models
 from formbook.operators import form, joins
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, master, predictions, releases
+from formbook.plans import features, master, predictions, releases, routines
 from formbook.sources import scratch
 from formbook.sources.landed import read_team_logs
 from formbook.sources.workspace import Workspace
+from tests.feeds import league_feeds, write_feeds
 from tests.test_plans import plan_of
 
 TINY_FOREST = {"trees": 2, "max_depth": 2}
@@ -149,3 +150,12 @@ def test_buckets_stay_sortable_in_a_session_with_few_partitions(spark, monkeypat
         ids, tasks = zip(*copy.selectExpr("id", "spark_partition_id()").collect())
     assert len(set(tasks)) == 20 and sorted(ids) == list(range(1000))
     assert "Exchange" not in plan_of(copy.join(joins.shuffled(copy), "id"))
+
+
+def test_the_routine_run_finishes_when_no_join_is_broadcast(spark, tmp_path, scratch_plans, settings):
+    data_dir = write_feeds(tmp_path / "feeds", **league_feeds())
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        result = routines.update_train_predict(spark, data_dir, str(tmp_path / "out"), **TINY_FOREST)
+        assert "Union" not in plan_of(result)
+        rows = result.collect()
+    assert len(rows) == Workspace(spark, str(tmp_path / "out")).read(predictions.PREDICTIONS).count() > 0
