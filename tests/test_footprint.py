@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from formbook.ml import models
 from formbook.operators import form, joins
+from formbook.operators.schedule import newest_usable
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
 from formbook.plans import features, master, predictions, releases, routines
 from formbook.sources import scratch
@@ -159,3 +161,15 @@ def test_the_routine_run_finishes_when_no_join_is_broadcast(spark, tmp_path, scr
         assert "Union" not in plan_of(result)
         rows = result.collect()
     assert len(rows) == Workspace(spark, str(tmp_path / "out")).read(predictions.PREDICTIONS).count() > 0
+
+
+def test_the_newest_snapshots_are_parsed_on_all_cores(spark):
+    body = '{"leagueSchedule": {"gameDates": [{"gameDate": "2025-12-02", "games": [{"gameId": "1"}]}]}}'
+    fetches = spark.range(2000, numPartitions=10).selectExpr(
+        "id AS snapshot_id", "id % 200 AS league_id", "timestamp_ntz'2025-12-01' AS fetched_at"
+    )
+    newest = newest_usable(fetches.withColumn("body", F.lit(body)))
+    assert sorted(row.snapshot_id for row in newest.collect()) == list(range(1800, 2000))
+    parts = [file for file in newest.inputFiles() if "latest-snapshots" in file]
+    shares = spark.read.parquet(*parts).groupBy("_metadata.file_name").count()
+    assert shares.count() >= min(4, spark.sparkContext.defaultParallelism)
