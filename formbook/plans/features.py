@@ -134,7 +134,8 @@ def matchups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both sides of the pairing share one shuffle, and only the columns that a job uses are computed.
     """
-    return model_rows(team_games_from(read_team_logs(spark, data_dir)))
+    logs = read_team_logs(spark, data_dir)
+    return model_rows(team_games_from(logs), logs.count())
 
 
 def stored_pregame_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

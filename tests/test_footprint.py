@@ -12,7 +12,7 @@ from formbook.ml import models
 from formbook.operators import form, joins
 from formbook.operators.schedule import newest_usable
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, master, predictions, releases, routines
+from formbook.plans import features, master, predictions, releases, routines, training
 from formbook.sources import scratch
 from formbook.sources.landed import read_team_logs
 from formbook.sources.workspace import Workspace
@@ -173,3 +173,8 @@ def test_the_newest_snapshots_are_parsed_on_all_cores(spark):
     parts = [file for file in newest.inputFiles() if "latest-snapshots" in file]
     shares = spark.read.parquet(*parts).groupBy("_metadata.file_name").count()
     assert shares.count() >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_the_logistic_fit_pairs_in_enough_tasks(spark, awkward_data, scratch_plans, needed_tasks):
+    assert training.fit_logistic_coefficients(spark, awkward_data).count() == 63
+    assert set(shuffle_sizes(scratch_plans["matrix"])) == {needed_tasks}
