@@ -36,7 +36,8 @@ def training_serving_drift(
 ) -> DataFrame:
     """Compare each feature's values in training with those that upcoming games are scored on."""
     team_games = build_team_games(spark, data_dir)
-    return feature_drift(model_rows(team_games), upcoming_matchups(team_games, data_dir, run_date))
+    trained_on = model_rows(team_games, team_games.count())
+    return feature_drift(trained_on, upcoming_matchups(team_games, data_dir, run_date))
 
 
 def forest_feature_importance(

@@ -12,7 +12,7 @@ from formbook.ml import models
 from formbook.operators import form, joins
 from formbook.operators.schedule import newest_usable
 from formbook.operators.slices import MIN_SLICE_ROWS_SETTING
-from formbook.plans import features, master, predictions, releases, routines, training
+from formbook.plans import features, master, model_studies, predictions, releases, routines, training
 from formbook.sources import scratch
 from formbook.sources.landed import read_team_logs
 from formbook.sources.workspace import Workspace
@@ -178,3 +178,8 @@ def test_the_newest_snapshots_are_parsed_on_all_cores(spark):
 def test_the_logistic_fit_pairs_in_enough_tasks(spark, awkward_data, scratch_plans, needed_tasks):
     assert training.fit_logistic_coefficients(spark, awkward_data).count() == 63
     assert set(shuffle_sizes(scratch_plans["matrix"])) == {needed_tasks}
+
+
+def test_the_backtest_pairs_in_enough_tasks(spark, awkward_data, scratch_plans, needed_tasks):
+    model_studies.walk_forward_backtest(spark, awkward_data)
+    assert set(shuffle_sizes(scratch_plans["matrix"])) == {needed_tasks}
