@@ -90,7 +90,8 @@ def evaluate_margin_model(
     spark: SparkSession, data_dir: str, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:
     """Measure how well earlier seasons project the point margins of the current one."""
-    pairs = matchup_label(pair_matchups(team_games_from(read_team_logs(spark, data_dir))))
+    logs = read_team_logs(spark, data_dir)
+    pairs = matchup_label(pair_matchups(team_games_from(logs), logs.count()))
     games = pairs.withColumn("margin", F.col("home_pts").cast("double") - F.col("away_pts"))
     known = ["home_game_date", "margin"]
     matrix = stored_matrix(games.dropna(subset=known), *known)

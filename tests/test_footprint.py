@@ -183,3 +183,8 @@ def test_the_logistic_fit_pairs_in_enough_tasks(spark, awkward_data, scratch_pla
 def test_the_backtest_pairs_in_enough_tasks(spark, awkward_data, scratch_plans, needed_tasks):
     model_studies.walk_forward_backtest(spark, awkward_data)
     assert set(shuffle_sizes(scratch_plans["matrix"])) == {needed_tasks}
+
+
+def test_the_margin_model_pairs_in_enough_tasks(spark, awkward_data, scratch_plans, needed_tasks):
+    model_studies.evaluate_margin_model(spark, awkward_data)
+    assert set(shuffle_sizes(scratch_plans["matrix"])) == {needed_tasks}
